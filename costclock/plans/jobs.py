@@ -13,7 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costclock.operators import allocation, ingest, mapping, preview, replay, validation
+from costclock.operators import (
+    allocation,
+    attendees,
+    ingest,
+    intervals,
+    listing,
+    mapping,
+    outlook,
+    prediction,
+    preview,
+    replay,
+    summaries,
+    weekly,
+)
 from costclock.operators.imports import STATUS_COLUMNS
 from costclock.plans.pipeline import ACTIVE_CONFIG, Pipeline
 from costclock.sources import export
@@ -220,3 +233,160 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_config_id() -> int:
     return ACTIVE_CONFIG
+
+
+# --- weekly presentation ---------------------------------------------------
+
+
+def weekly_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's months as ISO-week tables in long form, minutes as integers."""
+    return weekly.weekly_long(daily_report(spark, data_dir), _p(spark, data_dir).unit_list)
+
+
+def weekly_cost_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report with minutes shown as decimal hours with a comma."""
+    return weekly.weekly_long(daily_report(spark, data_dir), _p(spark, data_dir).unit_list, hours=True)
+
+
+def weekly_cost_report_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report with each week's dates and values as lists."""
+    return weekly.weekly_nested(weekly_cost_report(spark, data_dir))
+
+
+# --- listings -----------------------------------------------------------------
+
+
+def list_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work days 101 to 110 in (date, employee) order."""
+    return listing.list_days(_p(spark, data_dir).stored().days, on_work=True, offset=100, limit=10)
+
+
+def list_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten punch-clock events in start order."""
+    return listing.list_events(_p(spark, data_dir).stored().events, source="kapow", offset=0, limit=10)
+
+
+def random_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten stored events picked by seed 7."""
+    return listing.random_page(_p(spark, data_dir).stored().events, seed=7, n=10)
+
+
+# --- analysis of the store ---------------------------------------------------
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _p(spark, data_dir).stored().events
+
+
+def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _p(spark, data_dir).stored().days
+
+
+def event_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.event_overlaps(_events(spark, data_dir))
+
+
+def busy_minutes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.busy_seconds_per_day(_events(spark, data_dir))
+
+
+def match_punch_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.match_punch_to_calendar(_events(spark, data_dir))
+
+
+def top_event_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_event_employees(_events(spark, data_dir))
+
+
+def sick_override_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return summaries.sick_override_days(p.stored().days, p.raw.timesheet_lines)
+
+
+def unit_minutes_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return summaries.unit_minutes_by_source(p.stored().events, p.unit_map)
+
+
+def approx_event_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return summaries.approx_event_duration_quantiles(p.stored().events, p.unit_map)
+
+
+def _live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    live = p.stored().outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month")
+    return attendees.live_calendar_lines(p.plan.distinct_calendar.drop("n_copies"), live)
+
+
+def approx_distinct_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendees.approx_distinct_attendees(_live_lines(spark, data_dir))
+
+
+def meeting_load_by_attendee(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendees.meeting_load_by_attendee(_live_lines(spark, data_dir))
+
+
+def approx_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.approx_active_employees(daily_report(spark, data_dir), _p(spark, data_dir).unit_keys)
+
+
+def monthly_cost_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_cost_unit_totals(daily_report(spark, data_dir), _p(spark, data_dir).unit_keys)
+
+
+def workforce_cost_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.workforce_cost_unit_totals(monthly_cost_unit_totals(spark, data_dir))
+
+
+def weekly_booked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.weekly_booked_totals(daily_report(spark, data_dir))
+
+
+def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return summaries.unmapped_categories(p.stored().events, p.mapped_by_source)
+
+
+def overbooked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.overbooked_summary(check_overbooked_days(spark, data_dir))
+
+
+def day_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.day_category_counts(_days(spark, data_dir))
+
+
+def events_on_non_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.events_on_non_work_days(_days(spark, data_dir), _events(spark, data_dir))
+
+
+def negative_duration_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.negative_duration_events(_events(spark, data_dir))
+
+
+def billed_punch_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.billed_punch_minutes(_events(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return summaries.category_variants(p.stored().events, p.unit_map)
+
+
+def predict_cost_unit_from_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out calendar lines with their unit and the unit predicted from the subject."""
+    p = _p(spark, data_dir)
+    accepted = p.imported().accepted.select("upload_id")
+    lines = p.plan.distinct_calendar.join(accepted, "upload_id", "left_semi")
+    outlook_units: dict[str, str] = {}
+    for row in p.unit_map.where(F.col("source") == "outlook").collect():
+        outlook_units.setdefault(row["category"], row["cost_unit"])
+    return prediction.predict_units(prediction.labelled_lines(lines, outlook_units))
+
+
+def forecast_booked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.forecast_booked_minutes(_days(spark, data_dir))
+
+
+def detect_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.detect_unusual_days(daily_report(spark, data_dir))
