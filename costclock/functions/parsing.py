@@ -46,17 +46,18 @@ def is_blank(*cols: str) -> Column:
     )
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+def _part(c: Column, sep: str, idx: int) -> Column:
+    return F.split_part(c, F.lit(sep), F.lit(idx))
 
 
 def dmy_date(c: Column) -> Column:
     """Parse ``d.M.yyyy`` into a date; null unless the text is a real date."""
-    iso = F.concat_ws(
-        "-",
-        _group(c, DMY_PATTERN, 3),
-        F.lpad(_group(c, DMY_PATTERN, 2), 2, "0"),
-        F.lpad(_group(c, DMY_PATTERN, 1), 2, "0"),
+    iso = F.concat(
+        _part(c, ".", 3),
+        F.lit("-"),
+        F.lpad(_part(c, ".", 2), 2, "0"),
+        F.lit("-"),
+        F.lpad(_part(c, ".", 1), 2, "0"),
     )
     return F.when(c.rlike(DMY_PATTERN), iso.try_cast("date"))
 
@@ -71,19 +72,15 @@ def hm_minutes(c: Column) -> Column:
 
     Hours run 0-23 and minutes 0-59, so ``24:00`` and ``7.30`` are rejected.
     """
-    h = _group(c, HM_PATTERN, 1).try_cast("int")
-    m = _group(c, HM_PATTERN, 2).try_cast("int")
+    h = _part(c, ":", 1).try_cast("int")
+    m = _part(c, ":", 2).try_cast("int")
     ok = c.rlike(HM_PATTERN) & (h <= 23) & (m <= 59)
-    return F.when(c == F.lit(""), F.lit(0).cast("long")).when(
-        ok, (h * 60 + m).cast("long")
-    )
+    return F.when(c == F.lit(""), F.lit(0).cast("long")).when(ok, (h * 60 + m).cast("long"))
 
 
 def hms_text(c: Column) -> Column:
     """Normalise ``H:m:s`` to ``HH:mm:ss``; null when unreadable or out of range."""
-    h = _group(c, HMS_PATTERN, 1)
-    m = _group(c, HMS_PATTERN, 2)
-    s = _group(c, HMS_PATTERN, 3)
+    h, m, s = (_part(c, ":", i) for i in (1, 2, 3))
     ok = (
         c.rlike(HMS_PATTERN)
         & (h.try_cast("int") <= 23)
@@ -92,7 +89,7 @@ def hms_text(c: Column) -> Column:
     )
     return F.when(
         ok,
-        F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(s, 2, "0")),
+        F.concat(F.lpad(h, 2, "0"), F.lit(":"), F.lpad(m, 2, "0"), F.lit(":"), F.lpad(s, 2, "0")),
     )
 
 

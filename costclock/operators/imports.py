@@ -144,6 +144,21 @@ class ImportPlan:
             )
         )
 
+    def use(self, **tables: DataFrame) -> "ImportPlan":
+        """Replace computed steps (``violations``, ``days``, ``events``) with written tables.
+
+        Later steps then build on the written rows instead of recomputing
+        the checks and ingestion.
+        """
+        for name, df in tables.items():
+            self.__dict__[name] = df
+            if name in ("days", "events"):
+                self.__dict__.pop("status", None)
+            if name == "violations":
+                for dependent in ("violation_counts", "accepted", "days", "outlook_events", "kapow_events", "events", "status"):
+                    self.__dict__.pop(dependent, None)
+        return self
+
     def out_of_range(self) -> DataFrame:
         return ingest.out_of_range_rows(
             self.accepted, self.distinct_calendar, self.raw.punch_sessions

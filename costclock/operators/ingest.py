@@ -30,8 +30,17 @@ STORED_EVENT_COLUMNS = EVENT_COLUMNS + ["id"]
 
 
 def row_id(*cols) -> "F.Column":
-    """Stable text id: a SHA-256 of the row's fields, nulls kept apart from text."""
-    return F.substring(F.sha2(F.to_json(F.struct(*cols)), 256), 1, 32)
+    """Stable 128-bit text id from the row's fields.
+
+    Two differently seeded 64-bit hashes; the null flags keep a null apart
+    from a missing value in another position.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+    flags = [c.isNull() for c in cols]
+    return F.concat(
+        F.lpad(F.hex(F.xxhash64(*cols, *flags)), 16, "0"),
+        F.lpad(F.hex(F.xxhash64(F.lit("costclock"), *cols, *flags)), 16, "0"),
+    )
 
 
 def ingest_timesheet(accepted: DataFrame, timesheet_lines: DataFrame) -> DataFrame:

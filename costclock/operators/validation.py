@@ -27,6 +27,7 @@ CALENDAR_REQUIRED = ["Betreff", "Beginnt am", "Beginnt um", "Endet am", "Endet u
 VIOLATION_COLUMNS = ["check", "upload_id", "employee_id", "feed", "field", "detail", "n_lines"]
 
 INVALID_VALUE = "invalid_value"
+MONTH_CHECKS = ("missing_date", "repeated_date", "unexpected_date")
 
 
 def _header_names(header: Column, sep: str, quoted: bool) -> Column:
@@ -107,18 +108,26 @@ def check_empty_files(
 
 
 def _field_problems(df: DataFrame, feed: str, problems: list[tuple[str, Column]]) -> DataFrame:
-    """Explode (field, bad) pairs into one row per offending field."""
+    """Explode (field, bad) pairs into one row per offending field.
+
+    The conditions are computed once in a projection (whole-stage codegen,
+    common subexpressions shared); the explode only reads the flags.
+    """
+    flags = df.select(
+        "upload_id",
+        "employee_id",
+        *[F.col(field).alias(f"_v{i}") for i, (field, _) in enumerate(problems)],
+        *[F.coalesce(bad, F.lit(False)).alias(f"_b{i}") for i, (_, bad) in enumerate(problems)],
+    )
     flagged = F.array_compact(
         F.array(
             *[
-                F.when(bad, F.struct(F.lit(field).alias("field"), F.col(field).alias("value")))
-                for field, bad in problems
+                F.when(F.col(f"_b{i}"), F.struct(F.lit(field).alias("field"), F.col(f"_v{i}").alias("value")))
+                for i, (field, _) in enumerate(problems)
             ]
         )
     )
-    return df.select(
-        "upload_id", "employee_id", F.explode(flagged).alias("p")
-    ).select(
+    return flags.select("upload_id", "employee_id", F.explode(flagged).alias("p")).select(
         F.lit(INVALID_VALUE).alias("check"),
         "upload_id",
         "employee_id",

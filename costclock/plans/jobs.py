@@ -25,6 +25,7 @@ from costclock.operators import (
     preview,
     replay,
     summaries,
+    validation,
     weekly,
 )
 from costclock.operators.imports import STATUS_COLUMNS
@@ -72,20 +73,37 @@ def ingest_punch_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_of(spark, data_dir, "kapow")
 
 
+def _violations(spark: SparkSession, data_dir: str, *checks: str) -> DataFrame:
+    """Rows of the import's violation table for the given checks."""
+    return _p(spark, data_dir).imported().violations.where(F.col("check").isin(*checks))
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).plan.required_columns
+    """Required header columns missing from uploaded files."""
+    return _violations(spark, data_dir, "missing_column").select(
+        "check", "upload_id", "employee_id", "feed", "detail"
+    )
 
 
 def check_empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).plan.empty_files
+    """Uploaded files that hold no data."""
+    return _violations(spark, data_dir, "empty_file").select(
+        "check", "upload_id", "employee_id", "feed", "detail"
+    )
 
 
 def check_row_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).plan.row_validity
+    """Raw field values that cannot be parsed or are out of their domain."""
+    return _violations(spark, data_dir, validation.INVALID_VALUE).select(
+        "check", "upload_id", "employee_id", "feed", "field", F.col("detail").alias("value")
+    )
 
 
 def check_month_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).plan.month_complete
+    """Missing, repeated and unexpected timesheet dates."""
+    return _violations(spark, data_dir, *validation.MONTH_CHECKS).select(
+        "check", "upload_id", "employee_id", "feed", F.col("detail").cast("date").alias("date"), "n_lines"
+    )
 
 
 def dedup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +181,7 @@ def expire_staged(spark: SparkSession, data_dir: str, now: dt.datetime = EXPIRY_
         replay.expired_at(p.imported().accepted, p.raw.upload_decisions, now), "expired_uploads"
     )
     for table in ("staged_days", "staged_events"):
-        p.wh.rewrite_without(table, expired, "upload_id", partition_by=["stage_date"])
+        p.wh.rewrite_without(table, expired, "upload_id", partition_by=["stage_month"])
     return expired
 
 

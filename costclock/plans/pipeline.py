@@ -5,7 +5,7 @@ stages and reports start from files instead of re-running earlier plans:
 
 1. **import** -- validate every upload, write violations and each upload's
    status, archive the accepted uploads' days and events (partitioned by
-   month), and stage them (partitioned by upload date).
+   month), and stage them (partitioned by month of upload).
 2. **commit** -- replay the preview decisions, write each upload's outcome,
    write the work-day and work-event store (partitioned by month) and clear
    committed and discarded uploads from staging.
@@ -98,9 +98,15 @@ class Pipeline:
         return self._imported
 
     def _run_import(self) -> Imported:
-        wh, plan = self.wh, self.plan
+        """Write violations, then ingest from the written violations, then statuses.
+
+        Each step reads the tables the previous one wrote, so the checks run
+        once however many tables depend on them.
+        """
+        wh = self.wh
+        plan = ImportPlan(self.raw)
         violations = wh.write(plan.violations, "violations", sort_within=["upload_id"])
-        status = wh.write(plan.status, "upload_status")
+        plan.use(violations=violations)
         days = wh.write(
             plan.days.withColumn("month", F.trunc("date", "month")),
             "imported_days",
@@ -113,17 +119,19 @@ class Pipeline:
             partition_by=["month"],
             sort_within=["employee_id", "start"],
         )
+        plan.use(days=days, events=events)
+        status = wh.write(plan.status, "upload_status")
         for table, rows in (("staged_days", days), ("staged_events", events)):
             wh.write(
                 rows.drop("month").withColumns(
                     {
                         "cache_id": F.col("upload_id"),
                         "cache_timestamp": F.col("uploaded_at"),
-                        "stage_date": F.to_date("uploaded_at"),
+                        "stage_month": F.trunc(F.to_date("uploaded_at"), "month"),
                     }
                 ),
                 table,
-                partition_by=["stage_date"],
+                partition_by=["stage_month"],
             )
         first = F.make_date("period_year", "period_month", F.lit(1))
         accepted = (
@@ -169,5 +177,5 @@ class Pipeline:
         )
         decided = outcomes.where(F.col("outcome").isin("committed", "discarded")).select("upload_id")
         for table in ("staged_days", "staged_events"):
-            wh.rewrite_without(table, decided, "upload_id", partition_by=["stage_date"])
+            wh.rewrite_without(table, decided, "upload_id", partition_by=["stage_month"])
         return Stored(outcomes=outcomes, days=days, events=events)

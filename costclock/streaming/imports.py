@@ -11,6 +11,7 @@ arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costclock.operators.imports import STATUS_COLUMNS, ImportPlan
 from costclock.operators.ingest import DAY_COLUMNS, EVENT_COLUMNS
@@ -42,15 +43,17 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     stream = table_stream(spark, data_dir, "uploads.parquet", raw.uploads.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         plan = ImportPlan(_batch_raw(raw, batch))
-        write_batch(plan.status, wh, STATUS_TABLE, batch_id)
+        part = F.col("batch_id") == F.lit(batch_id)
         write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id)
+        plan.use(violations=spark.read.parquet(wh.path(VIOLATIONS_TABLE)).where(part).drop("batch_id"))
         write_batch(plan.days.select(*DAY_COLUMNS, "id"), wh, DAYS_TABLE, batch_id)
-        write_batch(
-            plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id
+        write_batch(plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id)
+        plan.use(
+            days=spark.read.parquet(wh.path(DAYS_TABLE)).where(part).drop("batch_id"),
+            events=spark.read.parquet(wh.path(EVENTS_TABLE)).where(part).drop("batch_id"),
         )
-        batch.unpersist()
+        write_batch(plan.status, wh, STATUS_TABLE, batch_id)
 
     run_to_end(stream, wh, "import", process)
 
