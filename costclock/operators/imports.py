@@ -154,6 +154,9 @@ class ImportPlan:
             self.__dict__[name] = df
             if name in ("days", "events"):
                 self.__dict__.pop("status", None)
+            if name == "distinct_calendar":
+                for dependent in ("row_validity", "violations", "outlook_events", "events", "status"):
+                    self.__dict__.pop(dependent, None)
             if name == "violations":
                 for dependent in ("violation_counts", "accepted", "days", "outlook_events", "kapow_events", "events", "status"):
                     self.__dict__.pop(dependent, None)

@@ -107,7 +107,10 @@ def check_month_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).plan.distinct_calendar
+    """Distinct calendar lines per upload with their copy counts."""
+    p = _p(spark, data_dir)
+    p.imported()
+    return p.plan.distinct_calendar
 
 
 def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,19 +259,25 @@ def report_config_id() -> int:
 # --- weekly presentation ---------------------------------------------------
 
 
-def weekly_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cost_report(
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
     """Each employee's months as ISO-week tables in long form, minutes as integers."""
-    return weekly.weekly_long(daily_report(spark, data_dir), _p(spark, data_dir).unit_list)
+    return weekly.weekly_long(daily_report(spark, data_dir, start, end), _p(spark, data_dir).unit_list)
 
 
-def weekly_cost_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cost_report_hours(
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
     """The weekly report with minutes shown as decimal hours with a comma."""
-    return weekly.weekly_long(daily_report(spark, data_dir), _p(spark, data_dir).unit_list, hours=True)
+    return weekly.weekly_long(daily_report(spark, data_dir, start, end), _p(spark, data_dir).unit_list, hours=True)
 
 
-def weekly_cost_report_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cost_report_nested(
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
     """The weekly report with each week's dates and values as lists."""
-    return weekly.weekly_nested(weekly_cost_report(spark, data_dir))
+    return weekly.weekly_nested(weekly_cost_report(spark, data_dir, start, end))
 
 
 # --- listings -----------------------------------------------------------------

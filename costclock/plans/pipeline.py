@@ -105,6 +105,10 @@ class Pipeline:
         """
         wh = self.wh
         plan = ImportPlan(self.raw)
+        # Distinct calendar lines feed both the checks and the ingestion.
+        distinct = wh.write(plan.distinct_calendar, "calendar_distinct", sort_within=["upload_id"])
+        plan.use(distinct_calendar=distinct)
+        self.plan.use(distinct_calendar=distinct)
         violations = wh.write(plan.violations, "violations", sort_within=["upload_id"])
         plan.use(violations=violations)
         days = wh.write(
