@@ -3,9 +3,10 @@
 For each stored day, mapped event minutes are summed per cost unit on the
 event's start date, and the unexplained rest of the booked time goes to the
 default unit. Plan shape: the events' category occurrences meet the
-(broadcast, configuration-sized) mapping without a shuffle, are summed per
-(employee, date, unit) with map-side partial aggregation, pivoted per
-(employee, date), and joined to the days on (employee, date). The days and
+(broadcast, configuration-sized) mapping without a shuffle, are pivoted to
+one column per unit in a single aggregation keyed by (employee, date) with
+map-side partial aggregation, and joined to the days on the same key, so the
+join reuses the aggregation's partitioning. The days and
 events are read from month partitions, and the date range prunes them.
 """
 
@@ -67,6 +68,35 @@ def unit_minutes_by_day(events: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def pivot_unit_minutes(occ: DataFrame, unit_keys: list[str], slots: list[str]) -> DataFrame:
+    """One row per (employee, date): each unit's minutes in its own column.
+
+    A single aggregation keyed by (employee, date) with map-side partial
+    aggregation: per unit a sum and a presence flag. A unit's value is its
+    sum, 0 when it has no mapped occurrence, and 0 when the sum is negative
+    while another unit has occurrences that day (the result of a
+    ``MAX(CASE WHEN unit = u THEN sum ELSE 0 END)`` pivot).
+    """
+    agg = occ.groupBy("employee_id", "date").agg(
+        *[F.sum(F.when(F.col("cost_unit") == F.lit(k), F.col("minutes"))).alias(f"{s}_sum") for k, s in zip(unit_keys, slots)],
+        *[F.max(F.col("cost_unit") == F.lit(k)).alias(f"{s}_has") for k, s in zip(unit_keys, slots)],
+    )
+    zero = F.lit(0).cast("long")
+
+    def present(s: str) -> Column:
+        return F.when(F.coalesce(F.col(f"{s}_has"), F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+
+    n_units = reduce(add, [present(s) for s in slots])
+    cols = []
+    for s in slots:
+        total = F.col(f"{s}_sum").cast("long")
+        others = (n_units - present(s)) > 0
+        cols.append(
+            F.when(total.isNull(), zero).when((total < 0) & others, zero).otherwise(total).alias(s)
+        )
+    return agg.select("employee_id", "date", *cols)
+
+
 def daily_cost_report(
     days: DataFrame,
     events: DataFrame,
@@ -84,15 +114,11 @@ def daily_cost_report(
     report 0 throughout.
     """
     ev = events.where(in_range(F.to_date("start"), month_col, start, end))
-    per_unit = unit_minutes_by_day(ev, mapping)
     slots = [f"_u{i}" for i in range(len(unit_keys))]
-    pivot = per_unit.groupBy("employee_id", "date").agg(
-        *[
-            F.max(F.when(F.col("cost_unit") == F.lit(k), F.col("minutes")).otherwise(F.lit(0)))
-            .cast("long")
-            .alias(s)
-            for k, s in zip(unit_keys, slots)
-        ]
+    pivot = pivot_unit_minutes(
+        mapped_occurrences(ev.select("employee_id", "start", "end", "categories", "source"), mapping),
+        unit_keys,
+        slots,
     )
     d = days.where(in_range(F.col("date"), month_col, start, end)).select(
         "employee_id", "date", "day_category", "booked_minutes"

@@ -211,9 +211,7 @@ def daily_report(
     start: dt.date = REPORT_START,
     end: dt.date = REPORT_END,
 ) -> DataFrame:
-    p = _p(spark, data_dir)
-    st = p.stored()
-    return allocation.daily_cost_report(st.days, st.events, p.unit_map, p.unit_keys, start, end)
+    return _p(spark, data_dir).daily_report(start, end)
 
 
 def daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from scratch writes the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costclock.operators import mapping, replay
+from costclock.operators import allocation, mapping, replay
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
 from costclock.plans.warehouse import Warehouse
@@ -63,6 +64,7 @@ class Pipeline:
         self.wh = warehouse or Warehouse.for_data(spark, data_dir)
         self._imported: Imported | None = None
         self._stored: Stored | None = None
+        self._reports: dict[tuple[dt.date, dt.date], DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Pipeline":
@@ -183,3 +185,26 @@ class Pipeline:
         for table in ("staged_days", "staged_events"):
             wh.rewrite_without(table, decided, "upload_id", partition_by=["stage_month"])
         return Stored(outcomes=outcomes, days=days, events=events)
+
+    # stage 3: daily report ---------------------------------------------------
+
+    def daily_report(self, start: dt.date, end: dt.date) -> DataFrame:
+        """The daily cost report for a date range, written once and read back.
+
+        Weekly views, totals, gates and exports all start from it.
+        """
+        key = (start, end)
+        if key not in self._reports:
+            st = self.stored()
+            report = allocation.daily_cost_report(
+                st.days, st.events, self.unit_map, self.unit_keys, start, end
+            )
+            cols = report.columns
+            written = self.wh.write(
+                report.withColumn("month", F.trunc("date", "month")),
+                f"daily_report/{start.isoformat()}_{end.isoformat()}",
+                partition_by=["month"],
+                sort_within=["employee_id", "date"],
+            )
+            self._reports[key] = written.select(*cols)
+        return self._reports[key]
