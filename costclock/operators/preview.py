@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 SAMPLE_SIZE = 3
 REQUIRED_FEEDS = ("timesheet", "outlook")
+# Full precision for upload times in the sampled JSON rows.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
+    "ignoreNullFields": "false",
+}
 
 
 def feed_rows(days: DataFrame, events: DataFrame) -> DataFrame:
@@ -22,7 +28,7 @@ def feed_rows(days: DataFrame, events: DataFrame) -> DataFrame:
         "employee_id",
         F.lit("timesheet").alias("feed"),
         "id",
-        F.to_json(F.struct("date", "booked_minutes", "day_category")).alias("row"),
+        F.to_json(F.struct("uploaded_at", "date", "booked_minutes", "day_category"), JSON_OPTIONS).alias("row"),
     )
     ev = events.select(
         "upload_id",
@@ -30,8 +36,7 @@ def feed_rows(days: DataFrame, events: DataFrame) -> DataFrame:
         F.col("source").alias("feed"),
         "id",
         F.to_json(
-            F.struct("start", "end", "categories", "source", "additional_metadata"),
-            {"ignoreNullFields": "false"},
+            F.struct("start", "end", "categories", "source", "additional_metadata"), JSON_OPTIONS
         ).alias("row"),
     )
     return ts.unionByName(ev)
@@ -64,9 +69,18 @@ def import_preview(status: DataFrame, days: DataFrame, events: DataFrame, seed:
 
 
 def preview_batch(staged_days: DataFrame, staged_events: DataFrame, upload_id: int, seed: int) -> DataFrame:
-    """Preview of one staged batch; reads only that batch's rows."""
+    """Preview of one staged batch; reads only that batch's rows.
+
+    Raises when the batch lacks timesheet days or calendar events, which the
+    preview refuses.
+    """
     one = F.col("upload_id") == F.lit(upload_id)
-    return sample_batches(feed_rows(staged_days.where(one), staged_events.where(one)), seed)
+    days, events = staged_days.where(one), staged_events.where(one)
+    feeds = {r["feed"] for r in feed_rows(days, events).select("feed").distinct().collect()}
+    missing = [f for f in REQUIRED_FEEDS if f not in feeds]
+    if missing:
+        raise ValueError(f"staged batch {upload_id} has no rows for: {', '.join(missing)}")
+    return sample_batches(feed_rows(days, events), seed)
 
 
 def check_batch_complete(status: DataFrame, days: DataFrame, events: DataFrame) -> DataFrame:

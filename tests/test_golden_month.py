@@ -73,3 +73,28 @@ def test_weekly_hours_are_exact_floors(spark, golden_dir):
 
 def test_store_keys_are_clean(spark, golden_dir):
     assert jobs.check_keys(spark, golden_dir).count() == 0
+
+
+def test_preview_samples_are_rows_of_the_batch(spark, golden_dir):
+    import json
+
+    rows = {r["feed"]: r for r in jobs.import_preview(spark, golden_dir).collect()}
+    assert {f: r["n_rows"] for f, r in rows.items()} == {"timesheet": 30, "outlook": 6, "kapow": 4}
+    days = {r["date"].isoformat(): r for r in jobs.ingest_timesheet(spark, golden_dir).collect()}
+    for text in rows["timesheet"]["sample"]:
+        item = json.loads(text)
+        day = days[item["date"]]
+        assert (item["booked_minutes"], item["day_category"]) == (day["booked_minutes"], day["day_category"])
+    assert len(set(rows["outlook"]["sample"])) == 3
+    again = {r["feed"]: r["sample"] for r in jobs.import_preview(spark, golden_dir).collect()}
+    assert again == {f: r["sample"] for f, r in rows.items()}
+
+
+def test_single_batch_preview_reads_staging(spark, golden_dir):
+    from costclock.operators import preview
+    from costclock.plans.pipeline import Pipeline
+
+    p = Pipeline.of(spark, golden_dir)
+    p.imported()
+    out = preview.preview_batch(p.imported().days, p.imported().events, golden.UPLOAD, seed=1)
+    assert out.count() == 3
