@@ -49,6 +49,9 @@ def predict_units(examples: DataFrame, seed: int = 7) -> DataFrame:
     data = examples.withColumn("text", F.coalesce(F.col("subject"), F.lit("")))
     train = data.where(~holdout)
     test = data.where(holdout)
+    out_cols = ["upload_id", "subject", "start_date", "start_time", "label", "predicted"]
+    if train.isEmpty() or test.isEmpty():
+        return test.withColumn("predicted", F.lit(None).cast("string")).select(*out_cols).limit(0)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
@@ -57,4 +60,4 @@ def predict_units(examples: DataFrame, seed: int = 7) -> DataFrame:
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = back.transform(model.transform(test))
-    return scored.select("upload_id", "subject", "start_date", "start_time", "label", "predicted")
+    return scored.select(*out_cols)

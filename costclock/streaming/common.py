@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costclock.plans.warehouse import Warehouse
 
@@ -40,17 +42,23 @@ def run_to_end(
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the ``batch_id`` partition of a table."""
-    from pyspark.sql import functions as F
+def write_batch(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows as the ``batch_id`` partition of a table.
 
+    Returns the written rows read back (empty with the same schema when the
+    batch had none).
+    """
     wh.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), name, ["batch_id"])
+    schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
+    return read_table(wh.spark, wh, name, schema).where(
+        F.col("batch_id") == F.lit(batch_id)
+    ).drop("batch_id")
 
 
 def read_table(spark: SparkSession, wh: Warehouse, name: str, schema) -> DataFrame:
     """Read a table written by ``write_batch``; empty with ``schema`` if no batch ran."""
     try:
-        return spark.read.parquet(wh.path(name))
+        return spark.read.schema(schema).parquet(wh.path(name))
     except Exception as exc:  # the folder does not exist until the first batch
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise

@@ -34,6 +34,7 @@ DAYS_TABLE = "stream/work_days"
 EVENTS_TABLE = "stream/work_events"
 
 _FATE_SCHEMA = "upload_id bigint, decision string, decided_at timestamp"
+_LOG_SCHEMA = "upload_id bigint, decision string, decided_at timestamp, batch_id bigint"
 
 
 def _rewrite(
@@ -95,13 +96,13 @@ def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
-        log = wh.spark.read.parquet(wh.path(LOG_TABLE))
+        log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA)
         touched = batch.select("upload_id").distinct()
         fresh_fate = replay.first_decisions(log.join(touched, "upload_id", "left_semi"), accepted)
         old_fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
         fate = old_fate.join(touched, "upload_id", "left_anti").unionByName(fresh_fate)
         _rewrite(wh, FATE_TABLE, fate)
-        fate = spark.read.parquet(wh.path(FATE_TABLE))
+        fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
 
         scope_cols = ["employee_id", "period_year", "period_month"]
         scopes = (

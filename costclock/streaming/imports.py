@@ -11,7 +11,6 @@ arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costclock.operators.imports import STATUS_COLUMNS, ImportPlan
 from costclock.operators.ingest import DAY_COLUMNS, EVENT_COLUMNS
@@ -44,15 +43,10 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         plan = ImportPlan(_batch_raw(raw, batch))
-        part = F.col("batch_id") == F.lit(batch_id)
-        write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id)
-        plan.use(violations=spark.read.parquet(wh.path(VIOLATIONS_TABLE)).where(part).drop("batch_id"))
-        write_batch(plan.days.select(*DAY_COLUMNS, "id"), wh, DAYS_TABLE, batch_id)
-        write_batch(plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id)
-        plan.use(
-            days=spark.read.parquet(wh.path(DAYS_TABLE)).where(part).drop("batch_id"),
-            events=spark.read.parquet(wh.path(EVENTS_TABLE)).where(part).drop("batch_id"),
-        )
+        plan.use(violations=write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id))
+        days = write_batch(plan.days.select(*DAY_COLUMNS, "id"), wh, DAYS_TABLE, batch_id)
+        events = write_batch(plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id)
+        plan.use(days=days, events=events)
         write_batch(plan.status, wh, STATUS_TABLE, batch_id)
 
     run_to_end(stream, wh, "import", process)
@@ -69,6 +63,16 @@ def stream_import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, wh, STATUS_TABLE, schema).select(*STATUS_COLUMNS)
 
 
+STAGED_EVENTS_SCHEMA = (
+    "upload_id bigint, employee_id bigint, start timestamp_ntz, end timestamp_ntz, categories array<string>, "
+    "source string, additional_metadata string, uploaded_at timestamp, id string"
+)
+VIOLATIONS_SCHEMA = (
+    "check string, upload_id bigint, employee_id bigint, feed string, field string, detail string, "
+    "n_lines bigint, uploaded_at timestamp, period_year int, period_month int"
+)
+
+
 def staged_events_path(wh: Warehouse) -> str:
     return wh.path(EVENTS_TABLE)
 

@@ -28,8 +28,7 @@ def stream_upload_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = imports.ensure_imported(spark, data_dir)
     raw = RawTables.read(spark, data_dir)
     unit_map = mapping.cost_unit_map_for(raw.unit_configs, ACTIVE_CONFIG)
-    schema = spark.read.parquet(imports.staged_events_path(wh)).drop("batch_id").schema
-    stream = table_stream(spark, imports.staged_events_path(wh), None, schema)
+    stream = table_stream(spark, imports.staged_events_path(wh), None, imports.STAGED_EVENTS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         occ = allocation.mapped_occurrences(
@@ -57,9 +56,7 @@ def stream_upload_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import violations per hour of upload time and check, for monitoring."""
     wh = imports.ensure_imported(spark, data_dir)
-    path = imports.violations_path(wh)
-    schema = spark.read.parquet(path).drop("batch_id").schema
-    stream = table_stream(spark, path, None, schema)
+    stream = table_stream(spark, imports.violations_path(wh), None, imports.VIOLATIONS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(
