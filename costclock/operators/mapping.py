@@ -168,11 +168,16 @@ def config_units(unit_configs: DataFrame, config_id: int) -> list[tuple[str, str
 
 
 def cost_unit_map_for(unit_configs: DataFrame, config_id: int) -> DataFrame:
-    """(cost_unit, source, category) rows of one configuration, broadcast-ready."""
+    """(cost_unit, source, category) rows of one configuration.
+
+    Joined by broadcast when its size is checked to be at most
+    ``MAX_MAPPING_ROWS`` (one configuration lists a handful of categories);
+    beyond that the join is left to the planner.
+    """
     m = cost_unit_map(unit_configs).where(F.col("config_id") == config_id).select(
         "cost_unit", "source", "category"
     )
-    return F.broadcast(m)
+    return F.broadcast(m) if m.count() <= MAX_MAPPING_ROWS else m
 
 
 def mapped_by_source(unit_configs: DataFrame, config_id: int) -> dict[str, list[str]]:

@@ -84,7 +84,7 @@ class Pipeline:
     def unit_keys(self) -> list[str]:
         return [k for k, _ in self.unit_list]
 
-    @property
+    @cached_property
     def unit_map(self) -> DataFrame:
         return mapping.cost_unit_map_for(self.raw.unit_configs, ACTIVE_CONFIG)
 

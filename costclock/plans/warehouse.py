@@ -55,7 +55,13 @@ class Warehouse:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> DataFrame:
-        """Replace a table with ``df`` and return it read back."""
+        """Replace a table with ``df`` and return it read back.
+
+        Partitioned writes are rebalanced on the partition columns first: few
+        files per partition, and adaptive execution splits a skewed one.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
         writer = df.write.mode("overwrite")
@@ -68,7 +74,8 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions ``df`` has rows for."""
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
@@ -92,7 +99,10 @@ class Warehouse:
         scratch = self.path(f"_scratch/{name}-{uuid.uuid4().hex}")
         kept = self.read(name).join(drop.select(key).distinct(), key, "left_anti")
         kept.write.mode("overwrite").parquet(scratch)
-        writer = self.spark.read.schema(kept.schema).parquet(scratch).write.mode("overwrite")
+        copy = self.spark.read.schema(kept.schema).parquet(scratch)
+        if partition_by:
+            copy = copy.hint("rebalance", *partition_by)
+        writer = copy.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

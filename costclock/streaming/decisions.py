@@ -9,7 +9,11 @@ Each micro-batch:
    order and copies do not matter) and merges that into the outcome table;
 3. recomputes the live upload of every (employee, month) those uploads
    belong to (last commit wins, again a maximum) and rewrites only the store
-   months it touches, carrying over every other employee's rows.
+   partitions it touches -- (month, employee hash bucket) -- carrying over
+   every other employee's rows.
+
+The outcome table is split by a hash bucket of the upload id the same way,
+so a micro-batch reads and rewrites only the buckets of its own uploads.
 
 Rows of committed uploads are always taken from the import archive, so a
 late decision that changes which upload is live can restore older rows.
@@ -33,7 +37,11 @@ FATE_TABLE = "stream/upload_fate"
 DAYS_TABLE = "stream/work_days"
 EVENTS_TABLE = "stream/work_events"
 
-_FATE_SCHEMA = "upload_id bigint, decision string, decided_at timestamp"
+# Hash buckets that split the outcome table and each store month, so a
+# micro-batch rewrites only the buckets its decisions touch.
+BUCKETS = 16
+
+_FATE_SCHEMA = "upload_id bigint, decision string, decided_at timestamp, bucket int"
 _LOG_SCHEMA = "upload_id bigint, decision string, decided_at timestamp, batch_id bigint"
 
 
@@ -50,38 +58,46 @@ def _rewrite(
     if partition_by and dynamic:
         wh.replace_partitions(copy, name, partition_by)
     elif partition_by:
-        copy.write.mode("overwrite").partitionBy(*partition_by).parquet(wh.path(name))
+        copy.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(wh.path(name))
     else:
         copy.write.mode("overwrite").parquet(wh.path(name))
 
 
+def bucket_of(col: str) -> "F.Column":
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
 def _apply_store(
     wh: Warehouse,
     name: str,
     archive: DataFrame,
     live_ids: DataFrame,
     scopes: DataFrame,
-    months: list,
+    parts: list[tuple],
     columns: list[str],
     schema,
 ) -> None:
-    """Rewrite the store months in ``months`` for the changed (employee, month) scopes."""
-    month_set = [F.lit(m) for m in months]
-    old = read_table(wh.spark, wh, name, schema).where(F.col("month").isin(*month_set))
+    """Rewrite the touched (month, employee bucket) partitions for the changed scopes."""
+    keys = ["month", "emp_bucket"]
+    touched = F.lit(False)
+    for month, bucket in parts:
+        touched = touched | ((F.col("month") == F.lit(month)) & (F.col("emp_bucket") == F.lit(bucket)))
+    old = read_table(wh.spark, wh, name, schema).where(touched)
     kept = old.join(scopes, ["employee_id", "month"], "left_anti")
     fresh = (
-        archive.where(F.col("month").isin(*month_set))
+        archive.where(F.col("month").isin(*[F.lit(m) for m in {m for m, _ in parts}]))
         .join(live_ids, "upload_id", "left_semi")
-        .select(*columns, "month")
+        .withColumn("emp_bucket", bucket_of("employee_id"))
+        .select(*columns, *keys)
     )
-    merged = kept.select(*columns, "month").unionByName(fresh)
-    present = {r["month"] for r in merged.select("month").distinct().collect()}
-    if present == set(months):
-        _rewrite(wh, name, merged, ["month"])
+    merged = kept.select(*columns, *keys).unionByName(fresh)
+    present = {(r["month"], r["emp_bucket"]) for r in merged.select(*keys).distinct().collect()}
+    if present == set(parts):
+        _rewrite(wh, name, merged, keys)
     else:
-        # a month lost all its rows: dynamic overwrite cannot empty it, so rewrite all
-        others = read_table(wh.spark, wh, name, schema).where(~F.col("month").isin(*month_set))
-        _rewrite(wh, name, others.select(*columns, "month").unionByName(merged), ["month"], dynamic=False)
+        # a partition lost all its rows: dynamic overwrite cannot empty it, so rewrite all
+        others = read_table(wh.spark, wh, name, schema).where(~touched)
+        _rewrite(wh, name, others.select(*columns, *keys).unionByName(merged), keys, dynamic=False)
 
 
 def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -91,17 +107,20 @@ def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
     decisions_schema = p.raw.upload_decisions.schema
     stream = table_stream(spark, data_dir, "upload_decisions.parquet", decisions_schema)
     accepted = imp.accepted
-    day_schema = imp.days.select(*STORED_DAY_COLUMNS, "month").schema
-    event_schema = imp.events.select(*STORED_EVENT_COLUMNS, "month").schema
+    day_schema = imp.days.select(*STORED_DAY_COLUMNS, "month", bucket_of("employee_id").alias("emp_bucket")).schema
+    event_schema = imp.events.select(*STORED_EVENT_COLUMNS, "month", bucket_of("employee_id").alias("emp_bucket")).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
         log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA)
         touched = batch.select("upload_id").distinct()
-        fresh_fate = replay.first_decisions(log.join(touched, "upload_id", "left_semi"), accepted)
-        old_fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
+        buckets = [r["b"] for r in touched.select(bucket_of("upload_id").alias("b")).distinct().collect()]
+        fresh_fate = replay.first_decisions(
+            log.join(touched, "upload_id", "left_semi"), accepted
+        ).withColumn("bucket", bucket_of("upload_id"))
+        old_fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA).where(F.col("bucket").isin(*buckets))
         fate = old_fate.join(touched, "upload_id", "left_anti").unionByName(fresh_fate)
-        _rewrite(wh, FATE_TABLE, fate)
+        _rewrite(wh, FATE_TABLE, fate, ["bucket"])
         fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
 
         scope_cols = ["employee_id", "period_year", "period_month"]
@@ -117,12 +136,15 @@ def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
             .withColumn("outcome", F.lit("committed"))
         )
         live_ids = replay.live_uploads(committed).select("upload_id")
-        months = [r["month"] for r in scopes.select("month").distinct().collect()]
-        if not months:
+        parts = [
+            (r["month"], r["b"])
+            for r in scopes.select("month", bucket_of("employee_id").alias("b")).distinct().collect()
+        ]
+        if not parts:
             return
         scope_keys = scopes.select("employee_id", "month")
-        _apply_store(wh, DAYS_TABLE, imp.days, live_ids, scope_keys, months, STORED_DAY_COLUMNS, day_schema)
-        _apply_store(wh, EVENTS_TABLE, imp.events, live_ids, scope_keys, months, STORED_EVENT_COLUMNS, event_schema)
+        _apply_store(wh, DAYS_TABLE, imp.days, live_ids, scope_keys, parts, STORED_DAY_COLUMNS, day_schema)
+        _apply_store(wh, EVENTS_TABLE, imp.events, live_ids, scope_keys, parts, STORED_EVENT_COLUMNS, event_schema)
 
     run_to_end(stream, wh, "commit", process)
     return wh
@@ -131,7 +153,10 @@ def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
 def stream_commit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply decisions as they arrive; the stored work days after the last one."""
     wh = commit_stream(spark, data_dir)
-    schema = "employee_id bigint, date date, booked_minutes bigint, day_category string, upload_id bigint, id string, month date"
+    schema = (
+        "employee_id bigint, date date, booked_minutes bigint, day_category string, upload_id bigint, "
+        "id string, month date, emp_bucket int"
+    )
     return read_table(spark, wh, DAYS_TABLE, schema).select(*STORED_DAY_COLUMNS)
 
 
@@ -140,6 +165,6 @@ def stream_commit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = commit_stream(spark, data_dir)
     schema = (
         "upload_id bigint, employee_id bigint, start timestamp_ntz, end timestamp_ntz, "
-        "categories array<string>, source string, additional_metadata string, id string, month date"
+        "categories array<string>, source string, additional_metadata string, id string, month date, emp_bucket int"
     )
     return read_table(spark, wh, EVENTS_TABLE, schema).select(*STORED_EVENT_COLUMNS)
