@@ -186,8 +186,8 @@ ingested_days AS (
 ),
 ingested_outlook AS (
   SELECT c.upload_id, a.employee_id,
-         CAST(CAST({_dmy('c.start_date')} AS VARCHAR) || ' ' || {_hms('c.start_time')} AS TIMESTAMP) AS start,
-         CAST(CAST({_dmy('c.end_date')} AS VARCHAR) || ' ' || {_hms('c.end_time')} AS TIMESTAMP) AS "end",
+         TRY_CAST(CAST({_dmy('c.start_date')} AS VARCHAR) || ' ' || {_hms('c.start_time')} AS TIMESTAMP) AS start,
+         TRY_CAST(CAST({_dmy('c.end_date')} AS VARCHAR) || ' ' || {_hms('c.end_time')} AS TIMESTAMP) AS "end",
          CASE WHEN c.categories IS NULL OR c.categories = '' THEN ['outlook_default']
               ELSE string_split(c.categories, ';') END AS categories,
          'outlook' AS source, CAST(NULL AS VARCHAR) AS additional_metadata
@@ -196,10 +196,10 @@ ingested_outlook AS (
 ),
 ingested_kapow AS (
   SELECT s.upload_id, a.employee_id,
-         CAST(s.session_date || ' ' || {_hms('s.start')} AS TIMESTAMP) AS start,
-         CAST(s.session_date || ' ' || {_hms('s.stop')} AS TIMESTAMP) AS "end",
+         TRY_CAST(s.session_date || ' ' || {_hms('s.start')} AS TIMESTAMP) AS start,
+         TRY_CAST(s.session_date || ' ' || {_hms('s.stop')} AS TIMESTAMP) AS "end",
          [s.project_name] AS categories, 'kapow' AS source,
-         json_object('kapow_billed', CAST(s.billed AS INTEGER), 'kapow_note', s.note)::VARCHAR AS additional_metadata
+         json_object('kapow_billed', TRY_CAST(s.billed AS INTEGER), 'kapow_note', s.note)::VARCHAR AS additional_metadata
   FROM punch_sessions s JOIN accepted a USING (upload_id)
   WHERE TRY_CAST(s.session_date AS DATE) BETWEEN a.first_day AND a.last_day
 ),
@@ -338,3 +338,204 @@ CHECK_OVERBOOKED_DAYS_SQL = (
     "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _DAILY
     + "\nSELECT * FROM daily_report WHERE event_minutes_exceed_booked_minutes"
 )
+
+# --- decisions, staging and history -------------------------------------------
+
+_OUTCOMES = """,
+outcomes AS (
+  SELECT u.upload_id, u.employee_id, u.period_year, u.period_month,
+         CASE WHEN a.upload_id IS NULL THEN 'rejected'
+              WHEN f.decision = 'confirm' THEN 'committed'
+              WHEN f.decision = 'discard' THEN 'discarded'
+              ELSE 'expired' END AS outcome,
+         CASE WHEN a.upload_id IS NOT NULL THEN f.decided_at END AS decided_at,
+         u.upload_id IN (SELECT upload_id FROM live) AS live
+  FROM uploads u LEFT JOIN accepted a USING (upload_id) LEFT JOIN first_decision f USING (upload_id)
+)"""
+
+UPLOAD_OUTCOMES_SQL = "WITH" + _CHECKS + _REPLAY + _OUTCOMES + "\nSELECT * FROM outcomes"
+DISCARD_BATCH_SQL = (
+    "WITH" + _CHECKS + _REPLAY + _OUTCOMES
+    + "\nSELECT upload_id, employee_id, decided_at FROM outcomes WHERE outcome = 'discarded'"
+)
+EXPIRE_STAGED_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT a.upload_id, a.employee_id, a.uploaded_at FROM accepted a
+WHERE a.uploaded_at < TIMESTAMPTZ '2025-01-15 00:00:00+00' - INTERVAL 20 MINUTE
+  AND NOT EXISTS (
+    SELECT 1 FROM effective e
+    WHERE e.upload_id = a.upload_id AND e.decided_at <= TIMESTAMPTZ '2025-01-15 00:00:00+00')"""
+REIMPORT_HISTORY_SQL = "WITH" + _CHECKS + _REPLAY + _OUTCOMES + """
+SELECT u.employee_id, u.period_year, u.period_month, count(*) AS n_uploads,
+       count(a.upload_id) AS n_accepted,
+       count(*) FILTER (WHERE o.outcome = 'committed') AS n_committed,
+       max(CASE WHEN o.live THEN u.upload_id END) AS live_upload_id,
+       min(u.uploaded_at) AS first_uploaded_at, max(u.uploaded_at) AS last_uploaded_at
+FROM uploads u LEFT JOIN accepted a USING (upload_id) JOIN outcomes o USING (upload_id)
+GROUP BY u.employee_id, u.period_year, u.period_month"""
+CHECK_BATCH_COMPLETE_SQL = "WITH" + _CHECKS + """
+SELECT 'incomplete_batch' AS "check", a.upload_id, a.employee_id, f.feed
+FROM accepted a, (VALUES ('timesheet'), ('outlook')) f(feed)
+WHERE (f.feed = 'timesheet' AND NOT EXISTS (SELECT 1 FROM ingested_days d WHERE d.upload_id = a.upload_id))
+   OR (f.feed = 'outlook' AND NOT EXISTS (SELECT 1 FROM ingested_outlook o WHERE o.upload_id = a.upload_id))"""
+OUT_OF_RANGE_ROWS_SQL = "WITH" + _CHECKS + f"""
+SELECT upload_id, employee_id, feed,
+       count(*) FILTER (WHERE d < first_day) AS n_before,
+       count(*) FILTER (WHERE d > last_day) AS n_after
+FROM (
+  SELECT c.upload_id, a.employee_id, 'outlook' AS feed, {_dmy('c.start_date')} AS d, a.first_day, a.last_day
+  FROM cal_distinct c JOIN accepted a USING (upload_id) WHERE {_nonblank(_CAL_TEXT, 'c')}
+  UNION ALL
+  SELECT s.upload_id, a.employee_id, 'kapow', TRY_CAST(s.session_date AS DATE), a.first_day, a.last_day
+  FROM punch_sessions s JOIN accepted a USING (upload_id)
+)
+GROUP BY upload_id, employee_id, feed
+HAVING count(*) FILTER (WHERE d < first_day) > 0 OR count(*) FILTER (WHERE d > last_day) > 0"""
+VIOLATION_SUMMARY_SQL = "WITH" + _CHECKS + """
+SELECT v."check", v.feed, p.period_year, p.period_month, count(*) AS n_rows,
+       count(DISTINCT v.upload_id) AS n_uploads, count(DISTINCT v.employee_id) AS n_employees
+FROM violations v JOIN periods p USING (upload_id)
+GROUP BY v."check", v.feed, p.period_year, p.period_month"""
+
+# --- the store ----------------------------------------------------------------------
+
+_MIN = "trunc(date_diff('second', start, \"end\") / 60.0)::BIGINT"
+_STORE_N = """,
+store_events_n AS (SELECT *, row_number() OVER () AS ev FROM store_events),
+event_occurrences AS (
+  SELECT e.ev, e.source, c.cat, c.pos
+  FROM store_events_n e,
+       (SELECT unnest(e.categories) AS cat, generate_subscripts(e.categories, 1) AS pos) c
+),
+mapped_pairs AS (SELECT DISTINCT source, category FROM unit_map)"""
+
+DAY_CATEGORY_COUNTS_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT employee_id, year(date)::INTEGER AS year, month(date)::INTEGER AS month, count(*) AS n_days,
+       count(*) FILTER (WHERE day_category = 'on_work') AS on_work,
+       count(*) FILTER (WHERE day_category = 'off_work') AS off_work,
+       count(*) FILTER (WHERE day_category = 'overtime_leave') AS overtime_leave,
+       count(*) FILTER (WHERE day_category = 'vacation') AS vacation,
+       count(*) FILTER (WHERE day_category = 'sick_leave') AS sick_leave,
+       coalesce(sum(booked_minutes) FILTER (WHERE day_category = 'on_work'), 0)::BIGINT AS booked_minutes
+FROM store_days GROUP BY employee_id, year(date), month(date)"""
+NEGATIVE_DURATION_EVENTS_SQL = "WITH" + _CHECKS + _REPLAY + f"""
+SELECT employee_id, upload_id, start, "end", categories, source, {_MIN} AS minutes
+FROM store_events WHERE "end" < start"""
+BILLED_PUNCH_MINUTES_SQL = "WITH" + _CHECKS + _REPLAY + f"""
+SELECT employee_id, year(start)::INTEGER AS year, month(start)::INTEGER AS month, categories[1] AS project,
+       count(*) AS n_sessions,
+       coalesce(sum(m) FILTER (WHERE billed = 1), 0)::BIGINT AS billed_minutes,
+       coalesce(sum(m) FILTER (WHERE billed IS DISTINCT FROM 1), 0)::BIGINT AS unbilled_minutes
+FROM (SELECT *, {_MIN} AS m, TRY_CAST(json_extract(additional_metadata, '$.kapow_billed') AS INTEGER) AS billed
+      FROM store_events WHERE source = 'kapow')
+GROUP BY employee_id, year(start), month(start), categories[1]"""
+TOP_EVENT_EMPLOYEES_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT year, month, rank, employee_id, n_events FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY n_events DESC, employee_id)::INTEGER AS rank
+  FROM (SELECT year(start)::INTEGER AS year, month(start)::INTEGER AS month, employee_id, count(*) AS n_events
+        FROM store_events GROUP BY ALL)
+) WHERE rank <= 10"""
+EVENTS_ON_NON_WORK_DAYS_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT d.employee_id, d.date, d.day_category, d.booked_minutes, count(*) AS n_events,
+       sum(trunc(date_diff('second', e.start, e."end") / 60.0))::BIGINT AS event_minutes
+FROM store_days d JOIN store_events e ON e.employee_id = d.employee_id AND CAST(e.start AS DATE) = d.date
+WHERE d.day_category <> 'on_work'
+GROUP BY d.employee_id, d.date, d.day_category, d.booked_minutes"""
+LIST_DAYS_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY date, employee_id)::BIGINT AS position, employee_id, date, booked_minutes, day_category
+  FROM store_days WHERE day_category = 'on_work'
+) WHERE position BETWEEN 101 AND 110"""
+LIST_EVENTS_SQL = "WITH" + _CHECKS + _REPLAY + """
+SELECT * FROM (
+  SELECT row_number() OVER (
+           ORDER BY start, employee_id, "end", upload_id, array_to_string(categories, ';'), additional_metadata NULLS FIRST
+         )::BIGINT AS position,
+         employee_id, upload_id, start, "end", categories, source, additional_metadata
+  FROM store_events WHERE source = 'kapow'
+) WHERE position BETWEEN 1 AND 10"""
+UNIT_MINUTES_BY_SOURCE_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _STORE_N + f"""
+SELECT year(e.start)::INTEGER AS year, month(e.start)::INTEGER AS month, m.cost_unit, e.source,
+       sum(trunc(date_diff('second', e.start, e."end") / 60.0))::BIGINT AS minutes,
+       count(*) AS n_occurrences, count(DISTINCT e.ev) AS n_events
+FROM store_events_n e JOIN event_occurrences o ON o.ev = e.ev
+JOIN unit_map m ON m.source = e.source AND m.category = o.cat
+GROUP BY year(e.start), month(e.start), m.cost_unit, e.source"""
+CHECK_AMBIGUOUS_EVENTS_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _STORE_N + """,
+ambiguous AS (
+  SELECT o.ev, count(*) AS n, string_agg(o.cat, ' | ' ORDER BY o.pos) AS combo
+  FROM event_occurrences o JOIN mapped_pairs p ON p.source = o.source AND p.category = o.cat
+  GROUP BY o.ev HAVING count(*) > 1
+)
+SELECT e.employee_id, e.upload_id, e.start, e."end", e.categories, e.source,
+       a.n::BIGINT AS n_mapped_categories, a.combo AS invalid_category_combination
+FROM store_events_n e JOIN ambiguous a USING (ev)"""
+UNMAPPED_CATEGORIES_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _STORE_N + """,
+n_mapped AS (
+  SELECT e.ev, count(p.category) AS n
+  FROM store_events_n e LEFT JOIN event_occurrences o ON o.ev = e.ev
+  LEFT JOIN mapped_pairs p ON p.source = o.source AND p.category = o.cat
+  GROUP BY e.ev
+),
+unmapped AS (
+  SELECT DISTINCT o.ev, o.source, o.cat FROM event_occurrences o
+  WHERE NOT EXISTS (SELECT 1 FROM mapped_pairs p WHERE p.source = o.source AND p.category = o.cat)
+)
+SELECT u.source, u.cat AS category, count(*) AS n_events,
+       sum(trunc(date_diff('second', e.start, e."end") / 60.0))::BIGINT AS minutes,
+       count(*) FILTER (WHERE n.n = 0) AS n_only_unmapped
+FROM unmapped u JOIN store_events_n e USING (ev) JOIN n_mapped n USING (ev)
+GROUP BY u.source, u.cat"""
+CATEGORY_VARIANTS_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _STORE_N + r"""
+SELECT o.source, o.cat AS category, m.category AS mapped_category, m.cost_unit, count(*) AS n_occurrences
+FROM event_occurrences o JOIN unit_map m
+  ON m.source = o.source
+ AND lower(regexp_replace(o.cat, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(m.category, '^\s+|\s+$', '', 'g'))
+ AND o.cat <> m.category
+GROUP BY o.source, o.cat, m.category, m.cost_unit"""
+
+# --- from the daily report -----------------------------------------------------------
+
+_UNIT_ROWS = """,
+unit_rows AS (
+  SELECT employee_id, date, booked_minutes, u.cost_unit,
+         CASE u.cost_unit WHEN 'default_cost_unit' THEN default_cost_unit_inkl_non_event_minutes
+              WHEN 'overhead' THEN overhead WHEN 'harbor' THEN harbor WHEN 'lumen' THEN lumen
+              WHEN 'field_service' THEN field_service END AS minutes
+  FROM daily_report,
+       (VALUES ('default_cost_unit'), ('overhead'), ('harbor'), ('lumen'), ('field_service')) u(cost_unit)
+),
+monthly AS (
+  SELECT employee_id, year(date)::INTEGER AS year, month(date)::INTEGER AS month, cost_unit,
+         sum(minutes)::BIGINT AS minutes, sum(booked_minutes)::BIGINT AS booked_minutes,
+         CASE WHEN sum(booked_minutes) <> 0 THEN sum(minutes) / sum(booked_minutes) END AS share
+  FROM unit_rows GROUP BY employee_id, year(date), month(date), cost_unit
+)"""
+_REPORT = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _DAILY
+
+MONTHLY_COST_UNIT_TOTALS_SQL = _REPORT + _UNIT_ROWS + "\nSELECT * FROM monthly"
+WORKFORCE_COST_UNIT_TOTALS_SQL = _REPORT + _UNIT_ROWS + """
+SELECT year, month, cost_unit, sum(minutes)::BIGINT AS minutes,
+       count(*) FILTER (WHERE minutes <> 0) AS n_employees, count(*) AS n_reporting
+FROM monthly GROUP BY year, month, cost_unit"""
+WEEKLY_BOOKED_TOTALS_SQL = _REPORT + """
+SELECT employee_id, isoyear(date)::INTEGER AS iso_year, weekofyear(date)::INTEGER AS iso_week,
+       count(*) AS n_days, count(*) FILTER (WHERE day_category = 'on_work') AS n_work_days,
+       sum(booked_minutes)::BIGINT AS booked_minutes, sum(event_minutes)::BIGINT AS event_minutes,
+       sum(non_event_minutes)::BIGINT AS non_event_minutes
+FROM daily_report GROUP BY employee_id, isoyear(date), weekofyear(date)"""
+OVERBOOKED_SUMMARY_SQL = _REPORT + """
+SELECT employee_id, year(date)::INTEGER AS year, month(date)::INTEGER AS month, count(*) AS n_days,
+       sum(event_minutes - booked_minutes)::BIGINT AS excess_minutes,
+       max(event_minutes - booked_minutes)::BIGINT AS max_excess_minutes, min(date) AS first_date
+FROM daily_report WHERE event_minutes_exceed_booked_minutes
+GROUP BY employee_id, year(date), month(date)"""
+GATED_DAILY_COST_REPORT_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _DAILY + _STORE_N + """,
+blocked AS (
+  SELECT employee_id FROM daily_report WHERE event_minutes_exceed_booked_minutes
+  UNION
+  SELECT e.employee_id FROM store_events_n e JOIN (
+    SELECT o.ev FROM event_occurrences o JOIN mapped_pairs p ON p.source = o.source AND p.category = o.cat
+    GROUP BY o.ev HAVING count(*) > 1) a USING (ev)
+)
+SELECT * FROM daily_report WHERE employee_id NOT IN (SELECT employee_id FROM blocked)"""
+EXPORT_JSON_SQL = DAILY_COST_REPORT_SQL

@@ -23,6 +23,30 @@ CASES = [
     ("commit_batch_events", jobs.commit_batch_events, R.COMMIT_BATCH_EVENTS_SQL),
     ("daily_cost_report", jobs.daily_cost_report, R.DAILY_COST_REPORT_SQL),
     ("check_overbooked_days", jobs.check_overbooked_days, R.CHECK_OVERBOOKED_DAYS_SQL),
+    ("upload_outcomes", jobs.upload_outcomes, R.UPLOAD_OUTCOMES_SQL),
+    ("discard_batch", jobs.discard_batch, R.DISCARD_BATCH_SQL),
+    ("expire_staged", jobs.expire_staged, R.EXPIRE_STAGED_SQL),
+    ("reimport_history", jobs.reimport_history, R.REIMPORT_HISTORY_SQL),
+    ("check_batch_complete", jobs.check_batch_complete, R.CHECK_BATCH_COMPLETE_SQL),
+    ("out_of_range_rows", jobs.out_of_range_rows, R.OUT_OF_RANGE_ROWS_SQL),
+    ("violation_summary", jobs.violation_summary, R.VIOLATION_SUMMARY_SQL),
+    ("day_category_counts", jobs.day_category_counts, R.DAY_CATEGORY_COUNTS_SQL),
+    ("negative_duration_events", jobs.negative_duration_events, R.NEGATIVE_DURATION_EVENTS_SQL),
+    ("billed_punch_minutes", jobs.billed_punch_minutes, R.BILLED_PUNCH_MINUTES_SQL),
+    ("top_event_employees", jobs.top_event_employees, R.TOP_EVENT_EMPLOYEES_SQL),
+    ("events_on_non_work_days", jobs.events_on_non_work_days, R.EVENTS_ON_NON_WORK_DAYS_SQL),
+    ("list_days", jobs.list_days, R.LIST_DAYS_SQL),
+    ("list_events", jobs.list_events, R.LIST_EVENTS_SQL),
+    ("unit_minutes_by_source", jobs.unit_minutes_by_source, R.UNIT_MINUTES_BY_SOURCE_SQL),
+    ("check_ambiguous_events", jobs.check_ambiguous_events, R.CHECK_AMBIGUOUS_EVENTS_SQL),
+    ("unmapped_categories", jobs.unmapped_categories, R.UNMAPPED_CATEGORIES_SQL),
+    ("category_variants", jobs.category_variants, R.CATEGORY_VARIANTS_SQL),
+    ("monthly_cost_unit_totals", jobs.monthly_cost_unit_totals, R.MONTHLY_COST_UNIT_TOTALS_SQL),
+    ("workforce_cost_unit_totals", jobs.workforce_cost_unit_totals, R.WORKFORCE_COST_UNIT_TOTALS_SQL),
+    ("weekly_booked_totals", jobs.weekly_booked_totals, R.WEEKLY_BOOKED_TOTALS_SQL),
+    ("overbooked_summary", jobs.overbooked_summary, R.OVERBOOKED_SUMMARY_SQL),
+    ("gated_daily_cost_report", jobs.gated_daily_cost_report, R.GATED_DAILY_COST_REPORT_SQL),
+    ("export_json", jobs.export_json, R.EXPORT_JSON_SQL),
 ]
 
 
