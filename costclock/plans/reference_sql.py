@@ -539,3 +539,159 @@ blocked AS (
 )
 SELECT * FROM daily_report WHERE employee_id NOT IN (SELECT employee_id FROM blocked)"""
 EXPORT_JSON_SQL = DAILY_COST_REPORT_SQL
+
+# --- weekly presentation ----------------------------------------------------------------
+
+_WEEKLY = """,
+unit_labels AS (
+  SELECT k.cost_unit, coalesce(json_extract_string(u.config_json, '$.cost_units."' || k.cost_unit || '".label'), k.cost_unit) AS label
+  FROM unit_keys k JOIN unit_configs u USING (config_id) WHERE k.config_id = 1
+),
+metrics AS (
+  SELECT 0 AS metric_ordinal, 'day_category' AS metric, 'day_category' AS label, false AS highlighted
+  UNION ALL SELECT 1, 'default_cost_unit_inkl_non_event_minutes',
+         (SELECT label FROM unit_labels WHERE cost_unit = 'default_cost_unit') || ' (incl. non-event minutes)', true
+  UNION ALL SELECT 2, 'harbor', (SELECT label FROM unit_labels WHERE cost_unit = 'harbor'), true
+  UNION ALL SELECT 3, 'lumen', (SELECT label FROM unit_labels WHERE cost_unit = 'lumen'), true
+  UNION ALL SELECT 4, 'field_service', (SELECT label FROM unit_labels WHERE cost_unit = 'field_service'), true
+  UNION ALL SELECT 5, 'default_cost_unit',
+         (SELECT label FROM unit_labels WHERE cost_unit = 'default_cost_unit') || ' (only event minutes)', false
+  UNION ALL SELECT 6, 'overhead', (SELECT label FROM unit_labels WHERE cost_unit = 'overhead'), false
+  UNION ALL SELECT 7, 'booked_minutes', 'booked_minutes', false
+  UNION ALL SELECT 8, 'event_minutes', 'event_minutes', false
+  UNION ALL SELECT 9, 'non_event_minutes', 'non_event_minutes', false
+),
+weekly_cells AS (
+  SELECT r.employee_id, year(r.date)::INTEGER AS report_year, month(r.date)::INTEGER AS report_month,
+         dense_rank() OVER (PARTITION BY r.employee_id, year(r.date), month(r.date)
+                            ORDER BY isoyear(r.date), weekofyear(r.date))::INTEGER AS week_order,
+         isoyear(r.date)::INTEGER AS iso_year, weekofyear(r.date)::INTEGER AS iso_week,
+         'Calendar Week ' || weekofyear(r.date)::VARCHAR
+           || CASE WHEN isoyear(r.date) > year(r.date) THEN ' (following year)' ELSE '' END AS week_title,
+         r.date, m.metric_ordinal, m.metric, m.label, m.highlighted, r.day_category,
+         CASE m.metric WHEN 'default_cost_unit_inkl_non_event_minutes' THEN r.default_cost_unit_inkl_non_event_minutes
+              WHEN 'harbor' THEN r.harbor WHEN 'lumen' THEN r.lumen WHEN 'field_service' THEN r.field_service
+              WHEN 'default_cost_unit' THEN r.default_cost_unit WHEN 'overhead' THEN r.overhead
+              WHEN 'booked_minutes' THEN r.booked_minutes WHEN 'event_minutes' THEN r.event_minutes
+              WHEN 'non_event_minutes' THEN r.non_event_minutes END AS minutes
+  FROM daily_report r, metrics m
+),
+weekly AS (
+  SELECT employee_id, report_year, report_month, week_order, iso_year, iso_week, week_title, date,
+         metric_ordinal, metric, label, highlighted,
+         CASE WHEN metric = 'day_category' THEN day_category ELSE minutes::VARCHAR END AS value
+  FROM weekly_cells
+),
+weekly_hours AS (
+  SELECT employee_id, report_year, report_month, week_order, iso_year, iso_week, week_title, date,
+         metric_ordinal, metric, replace(label, 'minutes', 'hours') AS label, highlighted,
+         CASE WHEN metric = 'day_category' THEN day_category
+              ELSE CASE WHEN c < 0 THEN '-' ELSE '' END || (abs(c) // 100)::VARCHAR || ','
+                   || lpad((abs(c) % 100)::VARCHAR, 2, '0') END AS value
+  FROM (SELECT *, floor(minutes * 100 / 60.0)::BIGINT AS c FROM weekly_cells)
+)"""
+
+WEEKLY_COST_REPORT_SQL = _REPORT + _WEEKLY + "\nSELECT * FROM weekly"
+WEEKLY_COST_REPORT_HOURS_SQL = _REPORT + _WEEKLY + "\nSELECT * FROM weekly_hours"
+WEEKLY_COST_REPORT_NESTED_SQL = _REPORT + _WEEKLY + """
+SELECT employee_id, report_year, report_month, week_order, iso_year, iso_week, week_title,
+       metric_ordinal, metric, label, highlighted,
+       list(date ORDER BY date) AS dates, list(value ORDER BY date) AS "values"
+FROM weekly
+GROUP BY employee_id, report_year, report_month, week_order, iso_year, iso_week, week_title,
+         metric_ordinal, metric, label, highlighted"""
+
+# --- intervals, by brute force --------------------------------------------------------
+
+_INTERVALS = "WITH" + _CHECKS + _REPLAY + """,
+positive AS (SELECT row_number() OVER () AS pid, * FROM store_events WHERE "end" > start)"""
+
+EVENT_OVERLAPS_SQL = _INTERVALS + """
+SELECT a.employee_id, CAST(a.start AS DATE) AS date, count(*) AS n_pairs,
+       sum(date_diff('second', b.start, least(a."end", b."end")))::BIGINT AS overlap_seconds
+FROM positive a JOIN positive b
+  ON a.employee_id = b.employee_id
+ AND (a.start < b.start OR (a.start = b.start AND a.pid < b.pid))
+ AND b.start < a."end"
+GROUP BY a.employee_id, CAST(a.start AS DATE)"""
+BUSY_MINUTES_PER_DAY_SQL = _INTERVALS + """,
+seg AS (
+  SELECT p.employee_id, CAST(g.d AS DATE) AS date,
+         greatest(p.start, CAST(g.d AS TIMESTAMP)) AS s,
+         least(p."end", CAST(g.d AS TIMESTAMP) + INTERVAL 1 DAY) AS e
+  FROM positive p,
+       generate_series(CAST(p.start AS DATE), CAST(p."end" - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY) g(d)
+),
+points AS (
+  SELECT employee_id, date, s AS t, 1 AS delta FROM seg
+  UNION ALL SELECT employee_id, date, e, -1 FROM seg
+),
+sweep AS (
+  SELECT employee_id, date, t,
+         sum(delta) OVER (PARTITION BY employee_id, date ORDER BY t, delta ROWS UNBOUNDED PRECEDING) AS active,
+         lead(t) OVER (PARTITION BY employee_id, date ORDER BY t, delta) AS next_t
+  FROM points
+),
+busy AS (
+  SELECT employee_id, date,
+         sum(CASE WHEN active > 0 AND next_t IS NOT NULL THEN date_diff('second', t, next_t) ELSE 0 END) AS busy_seconds
+  FROM sweep GROUP BY employee_id, date
+),
+total AS (SELECT employee_id, date, sum(date_diff('second', s, e)) AS event_seconds FROM seg GROUP BY employee_id, date)
+SELECT employee_id, date, busy_seconds::BIGINT AS busy_seconds, event_seconds::BIGINT AS event_seconds
+FROM busy JOIN total USING (employee_id, date) WHERE busy_seconds > 0"""
+MATCH_PUNCH_TO_CALENDAR_SQL = _INTERVALS + """,
+k AS (SELECT * FROM positive WHERE source = 'kapow'),
+o AS (SELECT * FROM positive WHERE source = 'outlook'),
+pairs AS (
+  SELECT k.pid, o.start AS os, o."end" AS oe, o.categories AS oc,
+         date_diff('second', greatest(k.start, o.start), least(k."end", o."end")) AS ov
+  FROM k JOIN o ON o.employee_id = k.employee_id AND o.start < k."end" AND k.start < o."end"
+),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pid ORDER BY ov DESC, os, oe, array_to_string(oc, ';')) AS rn FROM pairs
+  ) WHERE rn = 1
+)
+SELECT k.employee_id, k.upload_id, k.start, k."end", k.categories[1] AS project,
+       b.os AS matched_start, b.oe AS matched_end, b.oc AS matched_categories,
+       coalesce(b.ov, 0)::BIGINT AS overlap_seconds
+FROM k LEFT JOIN best b USING (pid)"""
+
+# --- more views ---------------------------------------------------------------------------
+
+SICK_OVERRIDE_DAYS_SQL = "WITH" + _CHECKS + _REPLAY + f"""
+SELECT d.employee_id, d.date, d.upload_id, t.day_category AS original_code, t.comment, d.booked_minutes
+FROM store_days d JOIN ts_nonblank t ON t.upload_id = d.upload_id AND {_dmy('t.date')} = d.date
+WHERE contains(t.comment, 'Erkrankung im Dienst') AND lower(t.day_category) <> 'kr'"""
+MEETING_LOAD_BY_ATTENDEE_SQL = "WITH" + _CHECKS + _REPLAY + _OUTCOMES + f""",
+live_lines AS (
+  SELECT c.employee_id, c.attendees,
+         TRY_CAST(CAST({_dmy('c.start_date')} AS VARCHAR) || ' ' || {_hms('c.start_time')} AS TIMESTAMP) AS start,
+         TRY_CAST(CAST({_dmy('c.end_date')} AS VARCHAR) || ' ' || {_hms('c.end_time')} AS TIMESTAMP) AS "end",
+         o.period_year, o.period_month
+  FROM cal_distinct c JOIN outcomes o USING (upload_id) WHERE o.live
+),
+addresses AS (
+  SELECT employee_id, start, "end",
+         unnest(list_distinct(list_filter(
+           list_transform(string_split(coalesce(attendees, ''), ';'),
+                          lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+           lambda x: x <> ''))) AS attendee
+  FROM live_lines WHERE year(start) = period_year AND month(start) = period_month
+)
+SELECT attendee, year(start)::INTEGER AS year, month(start)::INTEGER AS month, count(*) AS n_lines,
+       sum(trunc(date_diff('second', start, "end") / 60.0))::BIGINT AS minutes,
+       count(DISTINCT employee_id) AS n_employees
+FROM addresses GROUP BY attendee, year(start), month(start)"""
+STREAM_UPLOAD_MINUTES_SQL = "WITH" + _CHECKS + _UNIT_MAP + """
+SELECT e.upload_id, e.employee_id, CAST(e.start AS DATE) AS date, m.cost_unit,
+       sum(trunc(date_diff('second', e.start, e."end") / 60.0))::BIGINT AS minutes, count(*) AS n_occurrences
+FROM (SELECT *, unnest(categories) AS cat FROM ingested_events) e
+JOIN unit_map m ON m.source = e.source AND m.category = e.cat
+GROUP BY e.upload_id, e.employee_id, CAST(e.start AS DATE), m.cost_unit"""
+STREAM_VIOLATION_COUNTS_SQL = "WITH" + _CHECKS + """
+SELECT date_trunc('hour', p.uploaded_at) AS window_start, v."check", count(*) AS n_rows,
+       count(DISTINCT v.upload_id) AS n_uploads
+FROM violations v JOIN periods p USING (upload_id)
+GROUP BY date_trunc('hour', p.uploaded_at), v."check\""""

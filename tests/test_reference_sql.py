@@ -6,6 +6,7 @@ from costclock.plans import jobs
 from costclock.plans import reference_sql as R
 from costclock.streaming import decisions as stream_decisions
 from costclock.streaming import imports as stream_imports
+from costclock.streaming import monitoring as stream_monitoring
 from oracle import compare
 
 CASES = [
@@ -47,6 +48,14 @@ CASES = [
     ("overbooked_summary", jobs.overbooked_summary, R.OVERBOOKED_SUMMARY_SQL),
     ("gated_daily_cost_report", jobs.gated_daily_cost_report, R.GATED_DAILY_COST_REPORT_SQL),
     ("export_json", jobs.export_json, R.EXPORT_JSON_SQL),
+    ("weekly_cost_report", jobs.weekly_cost_report, R.WEEKLY_COST_REPORT_SQL),
+    ("weekly_cost_report_hours", jobs.weekly_cost_report_hours, R.WEEKLY_COST_REPORT_HOURS_SQL),
+    ("weekly_cost_report_nested", jobs.weekly_cost_report_nested, R.WEEKLY_COST_REPORT_NESTED_SQL),
+    ("event_overlaps", jobs.event_overlaps, R.EVENT_OVERLAPS_SQL),
+    ("busy_minutes_per_day", jobs.busy_minutes_per_day, R.BUSY_MINUTES_PER_DAY_SQL),
+    ("match_punch_to_calendar", jobs.match_punch_to_calendar, R.MATCH_PUNCH_TO_CALENDAR_SQL),
+    ("sick_override_days", jobs.sick_override_days, R.SICK_OVERRIDE_DAYS_SQL),
+    ("meeting_load_by_attendee", jobs.meeting_load_by_attendee, R.MEETING_LOAD_BY_ATTENDEE_SQL),
 ]
 
 
@@ -67,3 +76,7 @@ def test_streams_match_batch(spark, data_root, folder):
     assert not a and not b
     a, b = compare(stream_decisions.stream_commit_events(spark, data_dir), data_dir, R.COMMIT_BATCH_EVENTS_SQL)
     assert not a and not b
+    a, b = compare(stream_monitoring.stream_upload_minutes(spark, data_dir), data_dir, R.STREAM_UPLOAD_MINUTES_SQL)
+    assert not a and not b
+    a, b = compare(stream_monitoring.stream_violation_counts(spark, data_dir), data_dir, R.STREAM_VIOLATION_COUNTS_SQL)
+    assert not a and not b
