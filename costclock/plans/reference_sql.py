@@ -695,3 +695,37 @@ SELECT date_trunc('hour', p.uploaded_at) AS window_start, v."check", count(*) AS
        count(DISTINCT v.upload_id) AS n_uploads
 FROM violations v JOIN periods p USING (upload_id)
 GROUP BY date_trunc('hour', p.uploaded_at), v."check\""""
+
+# --- configuration checks ---------------------------------------------------------
+
+CHECK_MAPPING_SQL = "WITH" + _UNIT_MAP.lstrip(",") + """,
+unit_fields AS (
+  SELECT k.config_id, k.cost_unit, f.field,
+         json_extract(u.config_json, '$.cost_units."' || k.cost_unit || '".' || f.field) AS value
+  FROM unit_keys k JOIN unit_configs u USING (config_id), (VALUES ('label'), ('outlook'), ('kapow')) f(field)
+),
+names AS (
+  SELECT config_id, cost_unit AS name, true AS is_key FROM unit_keys
+  UNION ALL
+  SELECT c.config_id, r.name, false FROM unit_configs c,
+    (VALUES ('employee_id'), ('date'), ('day_category'), ('booked_minutes'), ('event_minutes'),
+            ('event_minutes_exceed_booked_minutes'), ('non_event_minutes'),
+            ('default_cost_unit_inkl_non_event_minutes')) r(name)
+)
+SELECT c.config_id, 'missing_unit' AS "check", r.key AS detail
+FROM unit_configs c, (VALUES ('default_cost_unit'), ('overhead')) r(key)
+WHERE NOT EXISTS (SELECT 1 FROM unit_keys k WHERE k.config_id = c.config_id AND k.cost_unit = r.key)
+UNION ALL
+SELECT config_id, 'missing_field', cost_unit || '.' || field FROM unit_fields
+WHERE value IS NULL OR json_type(value) = 'NULL'
+UNION ALL
+SELECT f.config_id, 'missing_default_category', 'outlook_default' FROM unit_fields f
+WHERE f.cost_unit = 'default_cost_unit' AND f.field = 'outlook'
+  AND NOT coalesce(list_contains(from_json(f.value, '["VARCHAR"]'), 'outlook_default'), false)
+UNION ALL
+SELECT config_id, 'category_repeated', source || ':' || category FROM unit_map_all
+GROUP BY config_id, source, category HAVING count(*) > 1
+UNION ALL
+SELECT config_id, 'key_collision', string_agg(name, ',' ORDER BY name) FROM names
+GROUP BY config_id, lower(name)
+HAVING count(*) FILTER (WHERE is_key) >= 1 AND count(*) >= 2"""

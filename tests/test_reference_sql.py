@@ -20,6 +20,7 @@ CASES = [
     ("ingest_calendar", jobs.ingest_calendar, R.INGEST_CALENDAR_SQL),
     ("ingest_punch_clock", jobs.ingest_punch_clock, R.INGEST_PUNCH_CLOCK_SQL),
     ("cost_unit_map", jobs.cost_unit_map, R.COST_UNIT_MAP_SQL),
+    ("check_mapping", jobs.check_mapping, R.CHECK_MAPPING_SQL),
     ("commit_batch", jobs.commit_batch, R.COMMIT_BATCH_SQL),
     ("commit_batch_events", jobs.commit_batch_events, R.COMMIT_BATCH_EVENTS_SQL),
     ("daily_cost_report", jobs.daily_cost_report, R.DAILY_COST_REPORT_SQL),
