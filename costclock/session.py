@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: UTC for timestamp instants, adaptive execution
-# for skew and partition coalescing, dynamic partition overwrite for the store.
+# Settings the jobs are planned for: adaptive execution coalesces small
+# shuffle partitions, splits skewed joins and rebalances partitioned writes.
+# Results do not depend on the session time zone (event times are zone-less,
+# upload times are instants).
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
 }
 
 

@@ -94,7 +94,7 @@ def write_tables(
         uploads = [
             dict(
                 upload_id=UPLOAD, employee_id=EMPLOYEE, period_year=2025, period_month=6, uploaded_at=UPLOADED_AT,
-                timesheet_file="EZeit_2025-06.csv", timesheet_header="date;time_worked;day_category;comment",
+                timesheet_file="timesheet_2025-06.csv", timesheet_header="date;time_worked;day_category;comment",
                 timesheet_bytes=900, calendar_file="Kalender.CSV", calendar_header=CAL_HEADER, calendar_bytes=700,
                 punch_file="kapow.xml", punch_bytes=800,
             )
