@@ -65,6 +65,8 @@ class Pipeline:
         self._imported: Imported | None = None
         self._stored: Stored | None = None
         self._reports: dict[tuple[dt.date, dt.date], DataFrame] = {}
+        # stages write tables; one thread runs a stage, others wait for its result
+        self._stage_lock = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Pipeline":
@@ -95,9 +97,10 @@ class Pipeline:
     # stage 1: import ------------------------------------------------------
 
     def imported(self) -> Imported:
-        if self._imported is None:
-            self._imported = self._run_import()
-        return self._imported
+        with self._stage_lock:
+            if self._imported is None:
+                self._imported = self._run_import()
+            return self._imported
 
     def _run_import(self) -> Imported:
         """Write violations, then ingest from the written violations, then statuses.
@@ -157,9 +160,10 @@ class Pipeline:
     # stage 2: commit -------------------------------------------------------
 
     def stored(self) -> Stored:
-        if self._stored is None:
-            self._stored = self._run_commit()
-        return self._stored
+        with self._stage_lock:
+            if self._stored is None:
+                self._stored = self._run_commit()
+            return self._stored
 
     def _run_commit(self) -> Stored:
         imp = self.imported()
@@ -194,6 +198,11 @@ class Pipeline:
         Weekly views, totals, gates and exports all start from it.
         """
         key = (start, end)
+        with self._stage_lock:
+            return self._daily_report(key)
+
+    def _daily_report(self, key: tuple[dt.date, dt.date]) -> DataFrame:
+        start, end = key
         if key not in self._reports:
             st = self.stored()
             report = allocation.daily_cost_report(
