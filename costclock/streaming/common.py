@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from costclock.plans.warehouse import Warehouse
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str | None, schema) -> DataFrame:
+def table_stream(
+    spark: SparkSession, folder: str, file_glob: str | None, schema, files_per_batch: int = 16
+) -> DataFrame:
     """A file stream over a folder, optionally only the files matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 16)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

@@ -7,10 +7,9 @@ Each micro-batch:
 2. recomputes the fate of the uploads it touches from their whole log
    (``replay.first_decisions`` is an order-independent minimum, so arrival
    order and copies do not matter) and merges that into the outcome table;
-3. recomputes the live upload of every (employee, month) those uploads
-   belong to (last commit wins, again a maximum) and rewrites only the store
-   partitions it touches -- (month, employee hash bucket) -- carrying over
-   every other employee's rows.
+3. rebuilds the store partitions those uploads fall in -- (month, employee
+   hash bucket) -- from the live uploads (last commit of each employee-month,
+   again a maximum) and the import archive, never from the store itself.
 
 The outcome table is split by a hash bucket of the upload id the same way,
 so a micro-batch reads and rewrites only the buckets of its own uploads.
@@ -71,44 +70,61 @@ def _apply_store(
     wh: Warehouse,
     name: str,
     archive: DataFrame,
-    live_ids: DataFrame,
-    scopes: DataFrame,
+    committed: DataFrame,
     parts: list[tuple],
     columns: list[str],
-    schema,
 ) -> None:
-    """Rewrite the touched (month, employee bucket) partitions for the changed scopes."""
+    """Rebuild the touched (month, employee bucket) partitions from the live uploads.
+
+    ``committed`` holds every committed upload with its decision time and
+    scope. The content comes only from it and the import archive, never from
+    the store itself, so a replayed micro-batch rebuilds exactly the same
+    partitions. Only scopes inside the touched partitions are considered.
+    """
     keys = ["month", "emp_bucket"]
     touched = F.lit(False)
     for month, bucket in parts:
         touched = touched | ((F.col("month") == F.lit(month)) & (F.col("emp_bucket") == F.lit(bucket)))
-    old = read_table(wh.spark, wh, name, schema).where(touched)
-    kept = old.join(scopes, ["employee_id", "month"], "left_anti")
-    fresh = (
-        archive.where(F.col("month").isin(*[F.lit(m) for m in {m for m, _ in parts}]))
-        .join(live_ids, "upload_id", "left_semi")
-        .withColumn("emp_bucket", bucket_of("employee_id"))
-        .select(*columns, *keys)
-    )
-    merged = kept.select(*columns, *keys).unionByName(fresh)
-    present = {(r["month"], r["emp_bucket"]) for r in merged.select(*keys).distinct().collect()}
+    scoped = committed.withColumns(
+        {
+            "month": F.make_date("period_year", "period_month", F.lit(1)),
+            "emp_bucket": bucket_of("employee_id"),
+        }
+    ).where(touched)
+
+    def rows(live: DataFrame) -> DataFrame:
+        return (
+            archive.join(live.select("upload_id"), "upload_id", "left_semi")
+            .withColumn("emp_bucket", bucket_of("employee_id"))
+            .select(*columns, *keys)
+        )
+
+    fresh = rows(replay.live_uploads(scoped)).where(touched)
+    present = {(r["month"], r["emp_bucket"]) for r in fresh.select(*keys).distinct().collect()}
     if present == set(parts):
-        _rewrite(wh, name, merged, keys)
+        _rewrite(wh, name, fresh, keys)
     else:
-        # a partition lost all its rows: dynamic overwrite cannot empty it, so rewrite all
-        others = read_table(wh.spark, wh, name, schema).where(~touched)
-        _rewrite(wh, name, others.select(*columns, *keys).unionByName(merged), keys, dynamic=False)
-
-
-def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
+        # a partition has no rows left: dynamic overwrite cannot empty it, so rebuild all
+        _rewrite(wh, name, rows(replay.live_uploads(committed)), keys, dynamic=False)
+
+
+def commit_stream(
+    spark: SparkSession,
+    data_dir: str,
+    decisions_folder: str | None = None,
+    decisions_glob: str | None = "upload_decisions.parquet",
+    files_per_batch: int = 16,
+) -> Warehouse:
+    """Apply every decision file available now; the decisions default to the data folder's table."""
     p = Pipeline.of(spark, data_dir)
     imp = p.imported()
     wh = Warehouse.for_data(spark, data_dir)
     decisions_schema = p.raw.upload_decisions.schema
-    stream = table_stream(spark, data_dir, "upload_decisions.parquet", decisions_schema)
+    stream = table_stream(
+        spark, decisions_folder or data_dir, decisions_glob if decisions_folder is None else None,
+        decisions_schema, files_per_batch,
+    )
     accepted = imp.accepted
-    day_schema = imp.days.select(*STORED_DAY_COLUMNS, "month", bucket_of("employee_id").alias("emp_bucket")).schema
-    event_schema = imp.events.select(*STORED_EVENT_COLUMNS, "month", bucket_of("employee_id").alias("emp_bucket")).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
@@ -124,40 +140,41 @@ def commit_stream(spark: SparkSession, data_dir: str) -> Warehouse:
         fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
 
         scope_cols = ["employee_id", "period_year", "period_month"]
-        scopes = (
-            accepted.join(touched, "upload_id", "left_semi")
-            .select(*scope_cols, F.col("period_first").alias("month"))
+        parts = [
+            (r["month"], r["b"])
+            for r in accepted.join(touched, "upload_id", "left_semi")
+            .select(F.col("period_first").alias("month"), bucket_of("employee_id").alias("b"))
             .distinct()
-        )
+            .collect()
+        ]
+        if not parts:
+            return
         committed = (
             fate.where(F.col("decision") == "confirm")
             .join(accepted.select("upload_id", *scope_cols), "upload_id")
-            .join(scopes.select(*scope_cols), scope_cols, "left_semi")
             .withColumn("outcome", F.lit("committed"))
         )
-        live_ids = replay.live_uploads(committed).select("upload_id")
-        parts = [
-            (r["month"], r["b"])
-            for r in scopes.select("month", bucket_of("employee_id").alias("b")).distinct().collect()
-        ]
-        if not parts:
-            return
-        scope_keys = scopes.select("employee_id", "month")
-        _apply_store(wh, DAYS_TABLE, imp.days, live_ids, scope_keys, parts, STORED_DAY_COLUMNS, day_schema)
-        _apply_store(wh, EVENTS_TABLE, imp.events, live_ids, scope_keys, parts, STORED_EVENT_COLUMNS, event_schema)
+        _apply_store(wh, DAYS_TABLE, imp.days, committed, parts, STORED_DAY_COLUMNS)
+        _apply_store(wh, EVENTS_TABLE, imp.events, committed, parts, STORED_EVENT_COLUMNS)
 
     run_to_end(stream, wh, "commit", process)
     return wh
 
 
+_DAYS_SCHEMA = (
+    "employee_id bigint, date date, booked_minutes bigint, day_category string, upload_id bigint, "
+    "id string, month date, emp_bucket int"
+)
+
+
+def stored_days(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The work days the decision stream has stored so far."""
+    return read_table(spark, wh, DAYS_TABLE, _DAYS_SCHEMA).select(*STORED_DAY_COLUMNS)
+
+
 def stream_commit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply decisions as they arrive; the stored work days after the last one."""
-    wh = commit_stream(spark, data_dir)
-    schema = (
-        "employee_id bigint, date date, booked_minutes bigint, day_category string, upload_id bigint, "
-        "id string, month date, emp_bucket int"
-    )
-    return read_table(spark, wh, DAYS_TABLE, schema).select(*STORED_DAY_COLUMNS)
+    return stored_days(spark, commit_stream(spark, data_dir))
 
 
 def stream_commit_events(spark: SparkSession, data_dir: str) -> DataFrame:
