@@ -29,7 +29,7 @@ from costclock.operators import (
     weekly,
 )
 from costclock.operators.imports import STATUS_COLUMNS
-from costclock.plans.pipeline import ACTIVE_CONFIG, Pipeline
+from costclock.plans.pipeline import Pipeline
 from costclock.sources import export
 
 # Default report range: the months the uploads cover.
@@ -53,6 +53,7 @@ def import_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work-day rows of accepted uploads: date, booked minutes and day category."""
     return _p(spark, data_dir).imported().days.select(*ingest.DAY_COLUMNS)
 
 
@@ -66,10 +67,12 @@ def _events_of(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 
 def ingest_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar events of accepted uploads starting in the upload's month."""
     return _events_of(spark, data_dir, "outlook")
 
 
 def ingest_punch_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punch-clock sessions of accepted uploads dated in the upload's month."""
     return _events_of(spark, data_dir, "kapow")
 
 
@@ -114,6 +117,7 @@ def dedup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted upload and feed, calendar lines and sessions dated outside its month."""
     p = _p(spark, data_dir)
     return ingest.out_of_range_rows(
         p.imported().accepted, p.plan.distinct_calendar, p.raw.punch_sessions
@@ -121,6 +125,7 @@ def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per check, feed and period month, for monitoring."""
     v = _p(spark, data_dir).imported().violations
     return v.groupBy("check", "feed", "period_year", "period_month").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -130,11 +135,13 @@ def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted uploads whose batch lacks timesheet days or calendar events."""
     imp = _p(spark, data_dir).imported()
     return preview.check_batch_complete(imp.status, imp.days, imp.events)
 
 
 def import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted upload and feed: row count and a repeatable sample of three rows."""
     imp = _p(spark, data_dir).imported()
     return preview.import_preview(imp.status, imp.days, imp.events, PREVIEW_SEED)
 
@@ -143,10 +150,12 @@ def import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_unit_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration flattened to (unit, feed, category) rows in unit order."""
     return mapping.cost_unit_map(_p(spark, data_dir).raw.unit_configs)
 
 
 def check_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules each cost-unit configuration breaks."""
     return mapping.check_mapping(_p(spark, data_dir).raw.unit_configs)
 
 
@@ -159,10 +168,12 @@ def commit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final work-event store after replaying all decisions."""
     return _p(spark, data_dir).stored().events.select(*ingest.STORED_EVENT_COLUMNS)
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fate of every upload (rejected, committed, discarded, expired) and whether it is live."""
     return _p(spark, data_dir).stored().outcomes.select(*replay.OUTCOME_COLUMNS)
 
 
@@ -189,11 +200,13 @@ def expire_staged(spark: SparkSession, data_dir: str, now: dt.datetime = EXPIRY_
 
 
 def reimport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and month: uploads, acceptances, commits and the live upload."""
     p = _p(spark, data_dir)
     return replay.reimport_history(p.raw.uploads, p.imported().status, p.stored().outcomes)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems with the store's keys: duplicate ids or days, nulls in required columns."""
     from costclock.operators import quality
 
     st = _p(spark, data_dir).stored()
@@ -211,6 +224,7 @@ def daily_report(
     start: dt.date = REPORT_START,
     end: dt.date = REPORT_END,
 ) -> DataFrame:
+    """The daily cost report for a date range (written once per range and reused)."""
     return _p(spark, data_dir).daily_report(start, end)
 
 
@@ -220,11 +234,13 @@ def daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ambiguous_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events with more than one mapped category occurrence."""
     p = _p(spark, data_dir)
     return allocation.check_ambiguous_events(p.stored().events, p.mapped_by_source)
 
 
 def check_overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report days whose mapped event minutes exceed booked minutes."""
     return allocation.check_overbooked_days(daily_report(spark, data_dir))
 
 
@@ -250,10 +266,6 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.write_json_records(report, p.wh.path("exports/daily_cost_report"), spark)
 
 
-def report_config_id() -> int:
-    return ACTIVE_CONFIG
-
-
 # --- weekly presentation ---------------------------------------------------
 
 
@@ -308,32 +320,39 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and day, overlapping event pairs and their shared seconds."""
     return intervals.event_overlaps(_events(spark, data_dir))
 
 
 def busy_minutes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and day, time covered by events (overlaps once) beside the plain sum."""
     return intervals.busy_seconds_per_day(_events(spark, data_dir))
 
 
 def match_punch_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each punch session with the calendar event that overlaps it most."""
     return intervals.match_punch_to_calendar(_events(spark, data_dir))
 
 
 def top_event_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the ten employees with the most stored events."""
     return summaries.top_event_employees(_events(spark, data_dir))
 
 
 def sick_override_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored days the sick-leave comment turned into sick leave, with the original code."""
     p = _p(spark, data_dir)
     return summaries.sick_override_days(p.stored().days, p.raw.timesheet_lines)
 
 
 def unit_minutes_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, unit and feed, mapped event minutes, occurrences and events."""
     p = _p(spark, data_dir)
     return summaries.unit_minutes_by_source(p.stored().events, p.unit_map)
 
 
 def approx_event_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of mapped event minutes per unit and month."""
     p = _p(spark, data_dir)
     return summaries.approx_event_duration_quantiles(p.stored().events, p.unit_map)
 
@@ -345,55 +364,68 @@ def _live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and month, approximate distinct attendees of live calendar lines."""
     return attendees.approx_distinct_attendees(_live_lines(spark, data_dir))
 
 
 def meeting_load_by_attendee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per attendee and month, live calendar lines listing them and their minutes."""
     return attendees.meeting_load_by_attendee(_live_lines(spark, data_dir))
 
 
 def approx_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week and unit, approximate number of employees with time on the unit."""
     return summaries.approx_active_employees(daily_report(spark, data_dir), _p(spark, data_dir).unit_keys)
 
 
 def monthly_cost_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee, month and unit, allocated minutes and share of booked time."""
     return summaries.monthly_cost_unit_totals(daily_report(spark, data_dir), _p(spark, data_dir).unit_keys)
 
 
 def workforce_cost_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and unit, allocated minutes across the workforce."""
     return summaries.workforce_cost_unit_totals(monthly_cost_unit_totals(spark, data_dir))
 
 
 def weekly_booked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and ISO week, booked, event and non-event minutes."""
     return summaries.weekly_booked_totals(daily_report(spark, data_dir))
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories no unit maps, with the events carrying them and their minutes."""
     p = _p(spark, data_dir)
     return summaries.unmapped_categories(p.stored().events, p.mapped_by_source)
 
 
 def overbooked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and month, overbooked days and by how much."""
     return summaries.overbooked_summary(check_overbooked_days(spark, data_dir))
 
 
 def day_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and month, stored days by category."""
     return summaries.day_category_counts(_days(spark, data_dir))
 
 
 def events_on_non_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored non-work days that have events, whose time the report zeroes."""
     return summaries.events_on_non_work_days(_days(spark, data_dir), _events(spark, data_dir))
 
 
 def negative_duration_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events that end before they start."""
     return summaries.negative_duration_events(_events(spark, data_dir))
 
 
 def billed_punch_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee, month and project, billed and unbilled punch-clock minutes."""
     return summaries.billed_punch_minutes(_events(spark, data_dir))
 
 
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored categories differing from a mapped one only by case or outer spaces."""
     p = _p(spark, data_dir)
     return summaries.category_variants(p.stored().events, p.unit_map)
 
@@ -410,8 +442,10 @@ def predict_cost_unit_from_subject(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def forecast_booked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's forecast booked minutes for the month after the latest stored one."""
     return outlook.forecast_booked_minutes(_days(spark, data_dir))
 
 
 def detect_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work days whose booked or event minutes are unusual for the employee."""
     return outlook.detect_unusual_days(daily_report(spark, data_dir))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from costclock.operators import allocation, mapping
 from costclock.plans.pipeline import ACTIVE_CONFIG
-from costclock.plans.warehouse import Warehouse
 from costclock.sources.raw import RawTables
 from costclock.streaming import imports
 from costclock.streaming.common import read_table, run_to_end, table_stream, write_batch
