@@ -6,77 +6,71 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import golden
 from costclock.plans import jobs
 from costclock.streaming import decisions
 
+FIRST = golden.UPLOAD
 SECOND = golden.UPLOAD + 1
+OTHER = golden.UPLOAD + 2
+# Employees 7 and 8 fall in different store hash buckets, so undoing the other
+# employee's only commit empties a whole store partition.
+OTHER_EMPLOYEE = 8
 T0 = golden.UPLOADED_AT
 
 
-def _two_uploads(folder: str) -> str:
-    """The golden month uploaded twice by the same employee (made-up copies)."""
+def _minutes(k: int) -> dt.datetime:
+    return T0 + dt.timedelta(minutes=k)
+
+
+def _uploads(folder: str) -> str:
+    """The golden month uploaded twice by one employee and once by another (made-up copies)."""
     golden.write_tables(folder)
     for name in ("uploads", "timesheet_lines", "calendar_lines", "punch_sessions"):
         path = os.path.join(folder, f"{name}.parquet")
         table = pq.read_table(path)
         df = table.to_pandas()
-        copy = df.copy()
-        copy["upload_id"] = SECOND
-        pq.write_table(pa.Table.from_pandas(pd.concat([df, copy]), schema=table.schema, preserve_index=False), path)
+        second = df.copy()
+        second["upload_id"] = SECOND
+        other = df.copy()
+        other["upload_id"] = OTHER
+        other["employee_id"] = OTHER_EMPLOYEE
+        rows = pd.concat([df, second, other])
+        pq.write_table(pa.Table.from_pandas(rows, schema=table.schema, preserve_index=False), path)
     return folder
 
 
-def _decision_files(folder: str, batches: list[list[tuple]]) -> str:
+def test_out_of_order_decisions_end_like_the_batch_replay(spark, tmp_path):
+    data = _uploads(str(tmp_path / "data"))
+    batches = [
+        [(SECOND, "confirm", _minutes(10)), (OTHER, "confirm", _minutes(10))],
+        [(FIRST, "confirm", _minutes(5)), (OTHER, "discard", _minutes(5))],
+        # an earlier discard of the second upload arrives last, twice
+        [(SECOND, "discard", _minutes(7)), (SECOND, "discard", _minutes(7))],
+    ]
     ts = pa.timestamp("us", tz="UTC")
     schema = pa.schema([("upload_id", pa.int64()), ("decision", pa.string()), ("decided_at", ts)])
-    os.makedirs(folder, exist_ok=True)
-    everything = []
+    stream_dir = tmp_path / "decisions"
+    stream_dir.mkdir()
+    cols = ["upload_id", "decision", "decided_at"]
     for i, rows in enumerate(batches):
-        df = pd.DataFrame(rows, columns=["upload_id", "decision", "decided_at"])
-        pq.write_table(pa.Table.from_pandas(df, schema=schema, preserve_index=False), os.path.join(folder, f"part-{i:03d}.parquet"))
-        everything += rows
-    return folder, pd.DataFrame(everything, columns=["upload_id", "decision", "decided_at"]), schema
-
-
-def _run(spark, tmp_path, batches):
-    data = _two_uploads(str(tmp_path / "data"))
-    stream_dir, all_rows, schema = _decision_files(str(tmp_path / "decisions"), batches)
-    pq.write_table(pa.Table.from_pandas(all_rows, schema=schema, preserve_index=False), os.path.join(data, "upload_decisions.parquet"))
-    wh = decisions.commit_stream(spark, data, decisions_folder=stream_dir, files_per_batch=1)
-    streamed = decisions.stored_days(spark, wh).select("employee_id", "date", "booked_minutes", "day_category", "upload_id")
-    batch = jobs.commit_batch(spark, data).select(*streamed.columns)
-    return sorted(map(tuple, streamed.collect())), sorted(map(tuple, batch.collect()))
-
-
-def test_late_earlier_discard_restores_the_other_upload(spark, tmp_path):
-    def m(k):
-        return T0 + dt.timedelta(minutes=k)
-
-    streamed, batch = _run(
-        spark,
-        tmp_path,
-        [
-            [(SECOND, "confirm", m(10))],
-            [(golden.UPLOAD, "confirm", m(5))],
-            [(SECOND, "discard", m(7)), (SECOND, "discard", m(7))],
-        ],
+        table = pa.Table.from_pandas(pd.DataFrame(rows, columns=cols), schema=schema, preserve_index=False)
+        pq.write_table(table, str(stream_dir / f"part-{i:03d}.parquet"))
+    everything = pd.DataFrame([r for b in batches for r in b], columns=cols)
+    pq.write_table(
+        pa.Table.from_pandas(everything, schema=schema, preserve_index=False),
+        os.path.join(data, "upload_decisions.parquet"),
     )
-    assert streamed == batch
-    assert {r[-1] for r in streamed} == {golden.UPLOAD}
-
 
-def test_store_empties_when_the_only_commit_is_undone(spark, tmp_path):
-    def m(k):
-        return T0 + dt.timedelta(minutes=k)
-
-    streamed, batch = _run(
-        spark,
-        tmp_path,
-        [
-            [(golden.UPLOAD, "confirm", m(10))],
-            [(golden.UPLOAD, "discard", m(5))],
-        ],
-    )
-    assert streamed == batch == []
+    wh = decisions.commit_stream(spark, data, decisions_folder=str(stream_dir), files_per_batch=1)
+    keep = ["employee_id", "date", "booked_minutes", "day_category", "upload_id"]
+    streamed = sorted(map(tuple, decisions.stored_days(spark, wh).select(*keep).collect()))
+    batch = sorted(map(tuple, jobs.commit_batch(spark, data).select(*keep).collect()))
+    assert streamed == batch
+    assert {r[-1] for r in streamed} == {FIRST}
+    outcomes = {r["upload_id"]: r["outcome"] for r in jobs.upload_outcomes(spark, data).collect()}
+    assert outcomes == {FIRST: "committed", SECOND: "discarded", OTHER: "discarded"}
+    events = decisions.stored_days(spark, wh).where(F.col("employee_id") == OTHER_EMPLOYEE)
+    assert events.count() == 0
