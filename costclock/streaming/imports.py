@@ -3,14 +3,15 @@
 Uploads are read as a stream; each micro-batch runs the same checks and
 ingestion as the batch import (``operators.imports.ImportPlan``) on the
 uploads it holds. All checks are per upload, so a micro-batch's results
-equal the batch import's rows for those uploads. The line tables are joined
-to the batch's upload ids; an upload's lines are present when its row
-arrives.
+equal the batch import's rows for those uploads. The line tables are
+restricted to the batch's upload ids (pushed into the scans when the batch is
+small enough); an upload's lines are present when its row arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costclock.operators.imports import STATUS_COLUMNS, ImportPlan
 from costclock.operators.ingest import DAY_COLUMNS, EVENT_COLUMNS
@@ -24,13 +25,31 @@ DAYS_TABLE = "stream/staged_days"
 EVENTS_TABLE = "stream/staged_events"
 
 
+# Largest micro-batch whose upload ids are pushed into the line scans as a
+# literal IN filter (Parquet skips row groups outside it); larger batches
+# restrict the lines with a semi-join instead.
+MAX_PUSHED_IDS = 1000
+
+
 def _batch_raw(raw: RawTables, uploads: DataFrame) -> RawTables:
     ids = uploads.select("upload_id")
+    first = ids.limit(MAX_PUSHED_IDS + 1).collect()
+    if len(first) <= MAX_PUSHED_IDS:
+        listed = F.col("upload_id").isin([r["upload_id"] for r in first])
+
+        def restrict(lines: DataFrame) -> DataFrame:
+            return lines.where(listed)
+
+    else:
+
+        def restrict(lines: DataFrame) -> DataFrame:
+            return lines.join(ids, "upload_id", "left_semi")
+
     return RawTables(
         uploads=uploads,
-        timesheet_lines=raw.timesheet_lines.join(ids, "upload_id", "left_semi"),
-        calendar_lines=raw.calendar_lines.join(ids, "upload_id", "left_semi"),
-        punch_sessions=raw.punch_sessions.join(ids, "upload_id", "left_semi"),
+        timesheet_lines=restrict(raw.timesheet_lines),
+        calendar_lines=restrict(raw.calendar_lines),
+        punch_sessions=restrict(raw.punch_sessions),
         upload_decisions=raw.upload_decisions,
         unit_configs=raw.unit_configs,
     )
