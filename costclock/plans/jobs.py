@@ -358,9 +358,7 @@ def approx_event_duration_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _p(spark, data_dir)
-    live = p.stored().outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month")
-    return attendees.live_calendar_lines(p.plan.distinct_calendar.drop("n_copies"), live)
+    return _p(spark, data_dir).live_calendar_lines()
 
 
 def approx_distinct_attendees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costclock.operators import allocation, mapping, replay
+from costclock.operators import allocation, attendees, mapping, replay
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
 from costclock.plans.warehouse import Warehouse
@@ -65,6 +65,7 @@ class Pipeline:
         self._imported: Imported | None = None
         self._stored: Stored | None = None
         self._reports: dict[tuple[dt.date, dt.date], DataFrame] = {}
+        self._reports_by_name: dict[str, DataFrame] = {}
         # stages write tables; one thread runs a stage, others wait for its result
         self._stage_lock = threading.RLock()
 
@@ -217,3 +218,18 @@ class Pipeline:
             )
             self._reports[key] = written.select(*cols)
         return self._reports[key]
+
+    # live calendar lines ---------------------------------------------------------
+
+    def live_calendar_lines(self) -> DataFrame:
+        """Distinct calendar lines of live uploads starting in their month, written once."""
+        with self._stage_lock:
+            if "live_calendar_lines" not in self._reports_by_name:
+                st = self.stored()
+                live = st.outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month")
+                lines = attendees.live_calendar_lines(self.plan.distinct_calendar.drop("n_copies"), live)
+                self._reports_by_name["live_calendar_lines"] = self.wh.write(
+                    lines.select("employee_id", "upload_id", "attendees", "start", "end"),
+                    "live_calendar_lines",
+                )
+            return self._reports_by_name["live_calendar_lines"]
