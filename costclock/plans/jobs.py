@@ -283,6 +283,18 @@ def weekly_cost_report_hours(
     return weekly.weekly_long(daily_report(spark, data_dir, start, end), _p(spark, data_dir).unit_list, hours=True)
 
 
+def gated_weekly_cost_report(
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
+    """The weekly report of employees the daily gate lets through (no ambiguous or overbooked events)."""
+    p = _p(spark, data_dir)
+    report = daily_report(spark, data_dir, start, end)
+    blocked = allocation.blocked_employees(
+        check_ambiguous_events(spark, data_dir), allocation.check_overbooked_days(report)
+    )
+    return weekly.weekly_long(allocation.gated_report(report, blocked), p.unit_list)
+
+
 def weekly_cost_report_nested(
     spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
 ) -> DataFrame:

@@ -729,3 +729,17 @@ UNION ALL
 SELECT config_id, 'key_collision', string_agg(name, ',' ORDER BY name) FROM names
 GROUP BY config_id, lower(name)
 HAVING count(*) FILTER (WHERE is_key) >= 1 AND count(*) >= 2"""
+
+GATED_WEEKLY_COST_REPORT_SQL = (
+    "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _DAILY + _STORE_N + """,
+blocked AS (
+  SELECT employee_id FROM daily_report WHERE event_minutes_exceed_booked_minutes
+  UNION
+  SELECT e.employee_id FROM store_events_n e JOIN (
+    SELECT o.ev FROM event_occurrences o JOIN mapped_pairs p ON p.source = o.source AND p.category = o.cat
+    GROUP BY o.ev HAVING count(*) > 1) a USING (ev)
+),
+gated_report AS (SELECT * FROM daily_report WHERE employee_id NOT IN (SELECT employee_id FROM blocked))"""
+    + _WEEKLY.replace("FROM daily_report r, metrics m", "FROM gated_report r, metrics m")
+    + "\nSELECT * FROM weekly"
+)

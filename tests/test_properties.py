@@ -109,3 +109,12 @@ def test_commit_is_idempotent(spark, sf):
     p._stored = None
     again = sorted(p.stored().days.collect())
     assert first == again
+
+
+def test_gated_weekly_report_keeps_exactly_the_passed_employees(spark, sf):
+    weekly_rows = jobs.weekly_cost_report(spark, sf)
+    gated = jobs.gated_weekly_cost_report(spark, sf)
+    passed = jobs.gated_daily_cost_report(spark, sf).select("employee_id").distinct()
+    expected = weekly_rows.join(passed, "employee_id", "left_semi")
+    assert gated.count() > 0
+    assert gated.exceptAll(expected).count() == 0 and expected.exceptAll(gated).count() == 0

@@ -52,6 +52,7 @@ CASES = [
     ("weekly_cost_report", jobs.weekly_cost_report, R.WEEKLY_COST_REPORT_SQL),
     ("weekly_cost_report_hours", jobs.weekly_cost_report_hours, R.WEEKLY_COST_REPORT_HOURS_SQL),
     ("weekly_cost_report_nested", jobs.weekly_cost_report_nested, R.WEEKLY_COST_REPORT_NESTED_SQL),
+    ("gated_weekly_cost_report", jobs.gated_weekly_cost_report, R.GATED_WEEKLY_COST_REPORT_SQL),
     ("event_overlaps", jobs.event_overlaps, R.EVENT_OVERLAPS_SQL),
     ("busy_minutes_per_day", jobs.busy_minutes_per_day, R.BUSY_MINUTES_PER_DAY_SQL),
     ("match_punch_to_calendar", jobs.match_punch_to_calendar, R.MATCH_PUNCH_TO_CALENDAR_SQL),
