@@ -62,12 +62,16 @@ def file_dir(tmp_path_factory, spark):
     _calendar_csv(str(raw / "cal.csv"))
     _punch_xml(str(raw / "kapow.xml"))
     open(raw / "empty.csv", "w").close()
+    with open(raw / "header_only.csv", "w", encoding="utf-8") as f:
+        f.write("date;time_worked;day_category;comment\n")
     manifest = spark.createDataFrame(
         [
             (golden.UPLOAD, golden.EMPLOYEE, 2025, 6, golden.UPLOADED_AT,
              str(raw / "ts.csv"), str(raw / "cal.csv"), str(raw / "kapow.xml")),
             (golden.UPLOAD + 1, golden.EMPLOYEE, 2025, 5, golden.UPLOADED_AT,
              str(raw / "empty.csv"), str(raw / "cal.csv"), None),
+            (golden.UPLOAD + 2, golden.EMPLOYEE, 2025, 4, golden.UPLOADED_AT,
+             str(raw / "header_only.csv"), str(raw / "cal.csv"), None),
         ],
         "upload_id long, employee_id long, period_year int, period_month int, uploaded_at timestamp, "
         "timesheet_path string, calendar_path string, punch_path string",
@@ -111,3 +115,10 @@ def test_files_give_the_golden_report(spark, file_dir):
     for d, exp in golden.EXPECTED.items():
         r = rows[d]
         assert (r["booked_minutes"], r["mrh"], r["cut"], r["event_minutes"]) == (exp[1], exp[4], exp[5], exp[6])
+
+
+def test_empty_and_header_only_files_are_flagged(spark, file_dir):
+    rows = {(r["upload_id"], r["feed"]) for r in jobs.check_empty_files(spark, file_dir).collect()}
+    assert (golden.UPLOAD + 1, "timesheet") in rows
+    assert (golden.UPLOAD + 2, "timesheet") in rows
+    assert not any(u == golden.UPLOAD for u, _ in rows)
