@@ -195,3 +195,16 @@ def test_check_mapping_on_shipped_drafts(spark, data_root):
         (6, "missing_field", "lumen.kapow"),
         (7, "key_collision", "Lumen,lumen"),
     }
+
+
+def test_batch_without_calendar_events_is_refused(spark, tmp_path):
+    from costclock.operators import preview
+    from costclock.plans.pipeline import Pipeline
+
+    may_only = [r for r in golden.CALENDAR if r[1].endswith(".5.2025")]
+    folder = golden.write_tables(str(tmp_path), calendar=may_only)
+    rows = [(r["upload_id"], r["feed"]) for r in jobs.check_batch_complete(spark, folder).collect()]
+    assert rows == [(golden.UPLOAD, "outlook")]
+    imp = Pipeline.of(spark, folder).imported()
+    with pytest.raises(ValueError, match="outlook"):
+        preview.preview_batch(imp.days, imp.events, golden.UPLOAD, seed=1)
