@@ -98,3 +98,20 @@ def test_single_batch_preview_reads_staging(spark, golden_dir):
     p.imported()
     out = preview.preview_batch(p.imported().days, p.imported().events, golden.UPLOAD, seed=1)
     assert out.count() == 3
+
+
+def test_export_writes_json_records(spark, data_root):
+    import glob
+    import json
+
+    from costclock.plans.pipeline import Pipeline
+
+    data_dir = f"{data_root}/sf0.001"
+    back = jobs.export_json(spark, data_dir)
+    folder = Pipeline.of(spark, data_dir).wh.path("exports/daily_cost_report").replace("file:", "")
+    lines = [line for path in glob.glob(f"{folder}/*.json") for line in open(path, encoding="utf-8") if line.strip()]
+    assert len(lines) == back.count() > 0
+    record = json.loads(lines[0])
+    assert list(record) == back.columns
+    assert isinstance(record["event_minutes_exceed_booked_minutes"], bool)
+    assert len(record["date"]) == 10 and record["date"][4] == "-"
