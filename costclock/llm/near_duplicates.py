@@ -137,12 +137,12 @@ def _confirm_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     more than two blocks.
     """
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = F.max(F.struct("n", "component"))["component"].alias("main")
-    buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), main).where("parts > 1")
-    rows = members.join(buckets, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = rows.where("component <> main").select("bucket", "id", "component", F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("left"))
-    right = rows.select("bucket", "id", "component", every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"))
+    buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
+    rows = members.join(buckets, "bucket").withColumns({"outside": F.ceil((F.col("n") - F.col("main.n")) / BLOCK), "all": F.ceil(F.col("n") / BLOCK)})
+    block = lambda blocks: F.pmod(F.xxhash64("id"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    left = rows.where("component <> main.component").select("bucket", "id", "component", block("outside").alias("i"), every("all").alias("j"), F.lit(True).alias("left"))
+    right = rows.select("bucket", "id", "component", every("outside").alias("i"), block("all").alias("j"), F.lit(False).alias("left"))
 
     def compare(table: pa.Table) -> pa.Table:
         is_left = table.column("left").to_numpy()
