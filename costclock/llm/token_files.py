@@ -2,7 +2,7 @@
 
 The corpus becomes one stream of ids in the order of the documents' keys, cut into
 sequences of equal length. Each task writes its range of documents as one Arrow file of
-record batches with two fixed-size-list columns: `ids`, and `mask`, which is 0 on padding.
+record batches with two fixed-size-list columns: `ids`, and `mask`, whose bits are 0 on padding.
 Any sequence can be read without copying or decoding what lies before it. A second
 small file beside it says where each document begins.
 """
@@ -41,21 +41,21 @@ class TokenFile:
         self.length = self._reader.schema.field("ids").type.list_size
 
     def batch(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of a record batch, one row for each sequence, as views of the file."""
-        batch = self._reader.get_batch(i)
-        flat = [batch.column(c).flatten().to_numpy(zero_copy_only=True).reshape(-1, self.length) for c in ("ids", "mask")]
-        return flat[0], flat[1]
+        """Ids and mask of a record batch, one row for each sequence. The ids are a view of the file; the mask's bits are unpacked."""
+        ids, mask = (self._reader.get_batch(i).column(c).flatten() for c in ("ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True).reshape(-1, self.length), mask.to_numpy(zero_copy_only=False).reshape(-1, self.length)
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence i, as views of the file."""
-        ids, mask = self.batch(i // BATCH_SEQUENCES)
-        return ids[i % BATCH_SEQUENCES], mask[i % BATCH_SEQUENCES]
+        """Ids (a view of the file) and mask of sequence i."""
+        ids, mask = (self._reader.get_batch(i // BATCH_SEQUENCES).column(c)[i % BATCH_SEQUENCES].values for c in ("ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=False)
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """`count` ids from position `start` of the file's stream."""
         size, parts = self.length * BATCH_SEQUENCES, []
         while count:
-            ids = self.batch(start // size)[0].reshape(-1)[start % size :][:count]
+            whole = self._reader.get_batch(start // size).column("ids").flatten()
+            ids = whole.to_numpy(zero_copy_only=True)[start % size :][:count]
             parts.append(ids)
             start, count = start + len(ids), count - len(ids)
         return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint32)
@@ -80,12 +80,12 @@ def write_token_files(
         names = [f"{root}/{kind}-{part:06d}.arrow" for kind in ("tokens", "documents")]
         drafts = [f"{name}.{uuid.uuid4().hex}" for name in names]
         number = pa.uint16() if coder.vocabulary <= 1 << 16 else pa.uint32()
-        schema = pa.schema([("ids", pa.list_(number, length)), ("mask", pa.list_(pa.uint8(), length))])
+        schema = pa.schema([("ids", pa.list_(number, length)), ("mask", pa.list_(pa.bool_(), length))])
         left, total, rows = np.zeros(0, number.to_pandas_dtype()), 0, 0
         index = None
 
         def sequences(ids: np.ndarray, real: int) -> pa.RecordBatch:
-            mask = (np.arange(len(ids)) < real).astype(np.uint8)
+            mask = np.arange(len(ids)) < real
             return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)], schema=schema)
 
         with files.open_output_stream(drafts[0]) as out, files.open_output_stream(drafts[1]) as starts, pa.ipc.new_file(out, schema) as writer:
