@@ -6,8 +6,8 @@ probabilities, and the sentence model is fitted through that formula. The fitted
 model then also says which sentences give offence.
 
 A sentence's features are its words and their beginnings, which also covers
-inflected and compound forms. Only features that occur far more often in toxic
-documents than in others can raise a sentence's probability.
+inflected and compound forms. Only features that occur mostly in toxic documents can
+raise a sentence's probability, so long clean texts do not add up many faint hints.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ class ToxicityModel:
         return [1 - (1 - self.leak) * clean, sentences]
 
 
-def _select_features(rows: DataFrame, least_gain: float, most: int) -> tuple[np.ndarray, float]:
+def _select_features(rows: DataFrame, least_gain: float, least_share: float, most: int) -> tuple[np.ndarray, float]:
     """The features tied most strongly to the label, by likelihood ratio, and the share of toxic rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,7 @@ def _select_features(rows: DataFrame, least_gain: float, most: int) -> tuple[np.
     seen = rows.mapInArrow(count, "feature long, toxic long, n long").groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("n").alias("n"))
     part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
     gain = 2 * (part(F.col("t"), F.col("n") * share) + part(F.col("n") - F.col("t"), F.col("n") * (1 - share)))
-    best = seen.where(F.col("t") > F.col("n") * share).withColumn("gain", gain).where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "feature").limit(most)
+    best = seen.where(F.col("t") >= F.col("n") * max(share, least_share)).withColumn("gain", gain).where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "feature").limit(most)
     return np.sort(np.array([r.feature for r in best.select("feature").collect()], dtype=np.int64).view(np.uint64)), share
 
 
@@ -116,7 +116,7 @@ def _fit_noisy_or(bags: np.ndarray, sentences: np.ndarray, features: np.ndarray,
 
     Row i says that sentence sentences[i] has feature features[i]; sentence s lies in document bags[s].
     """
-    parameters = np.concatenate([np.full(count, 1.0), [-2.0, -4.0]])
+    parameters = np.concatenate([np.zeros(count), [-4.0, -4.0]])
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
@@ -134,7 +134,8 @@ def _fit_noisy_or(bags: np.ndarray, sentences: np.ndarray, features: np.ndarray,
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", most_documents: int = 20_000, most_features: int = 8_192, least_gain: float = 20.0
+    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", most_documents: int = 20_000, most_features: int = 8_192, least_gain: float = 20.0,
+    least_share: float = 0.5,
 ) -> ToxicityModel:
     """Learns from `labels` (key, toxic 0 or 1) and the texts they belong to.
 
@@ -151,7 +152,7 @@ def fit_toxicity(
     )
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").where("text is not null")
     rows = rows.groupBy(F.xxhash64("text").alias("same"), F.length("text").alias("size")).agg(F.min_by("text", "key").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic")
-    features, share = _select_features(rows, least_gain, most_features)
+    features, share = _select_features(rows, least_gain, least_share, most_features)
     if not len(features):
         return ToxicityModel(leak=share)
 
