@@ -25,8 +25,11 @@ def _with_repeated_words(measured: DataFrame) -> DataFrame:
     worked out again for every element.
     """
     hashes, nothing = F.col("_hashes"), F.array().cast("array<long>")
-    window = lambda i: F.xxhash64(*(F.get(hashes, i + F.lit(k)) for k in range(WINDOW)))
-    keys = F.when(F.size(hashes) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW), window)).otherwise(nothing)
+    windows = lambda words, key: F.when(F.size(hashes) >= words, F.transform(F.sequence(F.lit(0), F.size(hashes) - words), key)).otherwise(nothing)
+    # where no half of a window repeats, no window does, which holds for most texts
+    half = lambda i: F.xxhash64(*(F.get(hashes, i + F.lit(k)) for k in range(WINDOW // 2)))
+    halves_repeat = F.size(F.array_distinct("_halves")) < F.size("_halves")
+    keys = F.when(halves_repeat, windows(WINDOW, lambda i: F.xxhash64(F.get("_halves", i), F.get("_halves", i + WINDOW // 2)))).otherwise(nothing)
     place = lambda key, i: F.struct(key.alias("key"), i.alias("i"))
     ranked = F.when(F.size(F.array_distinct("_keys")) < F.size("_keys"), F.array_sort(F.transform("_keys", place)))
     same = lambda i, j: F.coalesce(F.get("_ranked", i)["key"] == F.get("_ranked", j)["key"], F.lit(False))
@@ -34,8 +37,8 @@ def _with_repeated_words(measured: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
     count = lambda state, i: F.struct((state["n"] + F.least(F.lit(WINDOW), i - state["last"])).alias("n"), i.alias("last"))
     covered = F.aggregate(F.array_sort(F.array_compact("_marked")), start, count, lambda state: state["n"])
-    steps = measured.withColumn("_keys", keys).withColumn("_ranked", ranked).withColumn("_marked", marked)
-    return steps.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_keys", "_ranked", "_marked")
+    steps = measured.withColumn("_halves", windows(WINDOW // 2, half)).withColumn("_keys", keys).withColumn("_ranked", ranked).withColumn("_marked", marked)
+    return steps.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_halves", "_keys", "_ranked", "_marked")
 
 
 def _measured(docs: DataFrame, text: str) -> DataFrame:
@@ -56,9 +59,9 @@ def _measured(docs: DataFrame, text: str) -> DataFrame:
 
 def _ngrams(hashes: Column, buckets: int) -> Column:
     """Buckets of the single words and of the pairs of neighbours."""
-    bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
-    pairs = F.transform(hashes, lambda word, i: bucket(word, F.get(hashes, i + 1)))
-    return F.concat(F.transform(hashes, lambda word: bucket(word)), F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
+    bucket = lambda x: F.pmod(x, F.lit(buckets)).cast("int")
+    pairs = F.transform(hashes, lambda word, i: bucket(word.bitwiseXOR(F.shiftright(F.get(hashes, i + 1), 1))))
+    return F.concat(F.transform(hashes, bucket), F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
 
 
 def quality_verdicts(
@@ -75,11 +78,9 @@ def quality_verdicts(
     scratch = Scratch(docs.sparkSession, "quality")
     measured = _measured(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text")
     good = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct().withColumn("_good", F.lit(1))
-    words = measured.select("_key", F.explode(_ngrams(F.col("_hashes"), buckets)).alias("bucket"))
-    by_document = words.groupBy("bucket").agg(F.count("*").alias("n"))
-    chosen = measured.join(good, "_key", "left_semi").select(F.explode(_ngrams(F.col("_hashes"), buckets)).alias("bucket"))
-    in_good = chosen.groupBy("bucket").agg(F.count("*").alias("good"))
-    counts = scratch.write(by_document.join(in_good, "bucket", "left").select("bucket", "n", F.coalesce("good", F.lit(0)).alias("good")), "counts")
+    marked = _measured(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(good, "_key", "left"), "_text")
+    seen = marked.select("_good", F.explode(_ngrams(F.col("_hashes"), buckets)).alias("bucket"))
+    counts = scratch.write(seen.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_good").alias("good")), "counts")
     # one number for each bucket, whatever the size of the corpus
     total, total_good = counts.agg(F.sum("n"), F.sum("good")).first()
     weights = [0.0] * buckets
