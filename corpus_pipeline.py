@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costclock.llm import decontamination, line_dedup, near_duplicates, packing, queries, toxicity
+from costclock.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
 from costclock.llm.frames import Scratch
 from costclock.llm.tokens import tokenizer_file
 
+#: Documents of at least this toxicity go. It lies between clean and toxic texts, so that few clean ones are lost.
+REJECTED = 0.4
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model rejects go."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.reject_toxic(docs, model, queries.TOXIC)
+    return toxicity.reject_toxic(docs, model, REJECTED)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

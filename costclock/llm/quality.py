@@ -65,7 +65,7 @@ def _ngrams(hashes: Column, buckets: int) -> Column:
 
 
 def quality_verdicts(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = 1 << 16, threshold: float = -0.15,
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = 1 << 16, threshold: float = -0.17,
     least_words: int = 20, most_repeated_percent: int = 30,
 ) -> DataFrame:
     """(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, llr, kept) of each row.
