@@ -94,7 +94,7 @@ def _select_features(rows: DataFrame, least_gain: float, least_share: float, mos
     """The features tied most strongly to the label, by likelihood ratio, and the share of toxic rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
+        for part in chunks(batches, "text", 1 << 20):  # every word makes several rows here
             found, toxic = _features(part.column("text")), part.column("toxic").to_numpy()
             one = pd.DataFrame({"feature": found.features.view(np.int64), "text": found.texts}).drop_duplicates()
             sums = one.assign(toxic=toxic[one["text"]], n=1).groupby("feature")[["toxic", "n"]].sum().reset_index()
