@@ -12,16 +12,17 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z ends each pattern, since $ would also match before a final line break.
 # d.M.yyyy: one or two digit day and month, four digit year, nothing else.
-DMY_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+DMY_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 # yyyy-MM-dd as written by the punch clock.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # H:m, one or two digits each (timesheet hours worked).
-HM_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+HM_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 # H:m:s, one or two digits each, seconds required, no zone offset.
-HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # An integer as the punch clock writes billing flags.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Timesheet day codes, lower-cased, and the day category each stands for.
 DAY_CODES = {

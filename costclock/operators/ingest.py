@@ -109,7 +109,7 @@ def ingest_punch_clock(accepted: DataFrame, punch_sessions: DataFrame) -> DataFr
     )
     metadata = F.to_json(
         F.struct(
-            F.col("billed").try_cast("int").alias("kapow_billed"),
+            F.col("billed").try_cast("decimal(38,0)").alias("kapow_billed"),
             F.col("note").alias("kapow_note"),
         )
     )

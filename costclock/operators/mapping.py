@@ -86,6 +86,10 @@ def check_mapping(unit_configs: DataFrame) -> DataFrame:
     """One row per configuration and broken rule."""
     u = units(unit_configs)
     keys = u.groupBy("config_id").agg(F.collect_set("cost_unit").alias("keys"))
+    # a configuration without any unit, or that can't be read, lacks the required ones too
+    keys = unit_configs.select("config_id").distinct().join(keys, "config_id", "left").select(
+        "config_id", F.coalesce("keys", F.array().cast("array<string>")).alias("keys")
+    )
     missing_unit = keys.select(
         "config_id",
         F.lit("missing_unit").alias("check"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costclock.functions import parsing as P
+from costclock.operators.mapping import DEFAULT_UNIT
 from costclock.sources.raw import CALENDAR_TEXT
 
 HOLDOUT_MODULUS = 5
@@ -50,8 +51,9 @@ def predict_units(examples: DataFrame, seed: int = 7) -> DataFrame:
     train = data.where(~holdout)
     test = data.where(holdout)
     out_cols = ["upload_id", "subject", "start_date", "start_time", "label", "predicted"]
-    if train.isEmpty() or test.isEmpty():
-        return test.withColumn("predicted", F.lit(None).cast("string")).select(*out_cols).limit(0)
+    if train.isEmpty():
+        # nothing to learn from: every event goes where unexplained time goes
+        return test.withColumn("predicted", F.lit(DEFAULT_UNIT)).select(*out_cols)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from costclock.operators import allocation, attendees, mapping, replay
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
-from costclock.plans.warehouse import Warehouse
+from costclock.plans.warehouse import Warehouse, tables_version
 from costclock.sources.raw import RawTables
 
 # Configuration in force for reports.
@@ -71,10 +71,12 @@ class Pipeline:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Pipeline":
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+        # new uploads or decisions make a new version, so results never lag behind the tables
+        version = tables_version(spark, data_dir)
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), version)
         with cls._lock:
             if key not in cls._instances:
-                cls._instances[key] = cls(spark, data_dir)
+                cls._instances[key] = cls(spark, data_dir, Warehouse.for_data(spark, data_dir, version))
             return cls._instances[key]
 
     # configuration -------------------------------------------------------

@@ -258,45 +258,37 @@ unit_map_all AS (
 ),
 unit_map AS (SELECT cost_unit, source, category FROM unit_map_all WHERE config_id = 1)"""
 
-_DAILY = """,
-report_events AS (
-  SELECT employee_id, CAST(start AS DATE) AS date, source,
-         trunc(date_diff('second', start, "end") / 60.0)::BIGINT AS minutes, unnest(categories) AS category
-  FROM store_events WHERE CAST(start AS DATE) BETWEEN DATE '2024-09-01' AND DATE '2025-02-28'
-),
-unit_day AS (
-  SELECT e.employee_id, e.date, m.cost_unit, sum(e.minutes) AS minutes
-  FROM report_events e JOIN unit_map m ON e.source = m.source AND e.category = m.category
-  GROUP BY ALL
-),
-report_base AS (
-  SELECT d.employee_id, d.date, d.day_category,
-         CASE WHEN d.day_category = 'on_work' THEN d.booked_minutes ELSE 0 END AS booked_minutes,
-         u.cost_unit,
-         CASE WHEN d.day_category = 'on_work' THEN u.minutes ELSE 0 END AS minutes
-  FROM store_days d LEFT JOIN unit_day u ON u.employee_id = d.employee_id AND u.date = d.date
-  WHERE d.date BETWEEN DATE '2024-09-01' AND DATE '2025-02-28'
-),
-pivoted AS (
-  SELECT employee_id, date, day_category, booked_minutes,
-    coalesce(max(CASE WHEN cost_unit = 'default_cost_unit' THEN minutes ELSE 0 END), 0)::BIGINT AS default_cost_unit,
-    coalesce(max(CASE WHEN cost_unit = 'overhead' THEN minutes ELSE 0 END), 0)::BIGINT AS overhead,
-    coalesce(max(CASE WHEN cost_unit = 'harbor' THEN minutes ELSE 0 END), 0)::BIGINT AS harbor,
-    coalesce(max(CASE WHEN cost_unit = 'lumen' THEN minutes ELSE 0 END), 0)::BIGINT AS lumen,
-    coalesce(max(CASE WHEN cost_unit = 'field_service' THEN minutes ELSE 0 END), 0)::BIGINT AS field_service
-  FROM report_base GROUP BY employee_id, date, day_category, booked_minutes
-),
-daily AS (
-  SELECT *, default_cost_unit + overhead + harbor + lumen + field_service AS event_minutes
-  FROM pivoted
+REPORT_UNITS = ("default_cost_unit", "overhead", "harbor", "lumen", "field_service")
+
+# A unit's value on a day: the sum of its events' whole minutes, once for each category
+# that the unit lists. It is 0 without such events, on days that are not work days, and
+# where a negative sum meets events of another unit.
+_UNIT_VALUES = ",\n".join(
+    f"""         (SELECT CASE WHEN d.day_category <> 'on_work' OR m.total < 0 AND m.units > 1 THEN 0 ELSE m.total END
+          FROM unit_minutes m WHERE (m.employee_id, m.date, m.cost_unit) = (d.employee_id, d.date, '{unit}')) AS {unit}"""
+    for unit in REPORT_UNITS
+)
+_DAILY = f""",
+unit_minutes AS (
+  SELECT employee_id, start::DATE AS date, cost_unit, count(*) OVER (PARTITION BY employee_id, start::DATE) AS units,
+         sum(date_diff('second', start, "end") // 60)::BIGINT AS total
+  FROM (SELECT *, unnest(categories) AS category FROM store_events) JOIN unit_map USING (source, category)
+  GROUP BY employee_id, start::DATE, cost_unit
+),
+unit_columns AS (
+  SELECT employee_id, date, day_category, if(day_category = 'on_work', booked_minutes, 0)::BIGINT AS booked_minutes,
+{_UNIT_VALUES}
+  FROM store_days d
+  WHERE date >= DATE '2024-09-01' AND date < DATE '2025-03-01'
+),
+filled AS (
+  SELECT employee_id, date, day_category, booked_minutes, {", ".join(f"ifnull({u}, 0)::BIGINT AS {u}" for u in REPORT_UNITS)}
+  FROM unit_columns
 ),
 daily_report AS (
-  SELECT employee_id, date, day_category, booked_minutes::BIGINT AS booked_minutes,
-         default_cost_unit, overhead, harbor, lumen, field_service, event_minutes::BIGINT AS event_minutes,
-         event_minutes > booked_minutes AS event_minutes_exceed_booked_minutes,
-         (booked_minutes - event_minutes)::BIGINT AS non_event_minutes,
-         (default_cost_unit + booked_minutes - event_minutes)::BIGINT AS default_cost_unit_inkl_non_event_minutes
-  FROM daily
+  SELECT *, ({" + ".join(REPORT_UNITS)})::BIGINT AS event_minutes, event_minutes > booked_minutes AS event_minutes_exceed_booked_minutes,
+         booked_minutes - event_minutes AS non_event_minutes, default_cost_unit + non_event_minutes AS default_cost_unit_inkl_non_event_minutes
+  FROM filled
 )"""
 
 CHECK_REQUIRED_COLUMNS_SQL = "WITH" + _CHECKS + "\nSELECT * FROM required_columns"

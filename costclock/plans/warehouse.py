@@ -2,9 +2,9 @@
 
 All tables live under one root folder in the cluster's shared checkpoint
 location (``spark.checkpoint.dir``), so they survive the loss of any
-executor and cut the lineage of the plans that read them. Every write goes
-through Spark's file commit protocol: a job that dies half way leaves the
-previous version in place, and rerunning it writes the same rows again.
+executor and cut the lineage of the plans that read them. A job that dies while
+it replaces a table can leave it incomplete; running the job again writes the same
+rows from the raw tables.
 """
 
 from __future__ import annotations
@@ -23,6 +23,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def tables_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes when a table of the folder gains, loses or replaces a file."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for entry in files.listStatus(folder):
+        size = files.getContentSummary(entry.getPath())
+        found.append((entry.getPath().getName(), entry.getModificationTime(), size.getLength(), size.getFileCount()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 class Warehouse:
     """Named Parquet tables under one root folder."""
 
@@ -32,9 +43,15 @@ class Warehouse:
         self._schemas: dict = {}
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """A warehouse private to this application and input folder."""
+    def for_streams(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The tables and progress of the streams over an input folder, which later applications continue."""
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{shared_root(spark)}/costclock/streams/{digest}")
+
+    @classmethod
+    def for_data(cls, spark: SparkSession, data_dir: str, version: str = "") -> "Warehouse":
+        """A warehouse private to this application, input folder and version of its content."""
+        digest = hashlib.sha1((data_dir.rstrip("/") + version).encode()).hexdigest()[:12]
         app = spark.sparkContext.applicationId
         return cls(spark, f"{shared_root(spark)}/costclock/{app}/{digest}")
 

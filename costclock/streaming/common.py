@@ -28,6 +28,13 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table, which is one file or a folder of files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{data_dir}/{name}.parquet", None) if status.isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def run_to_end(
     stream: DataFrame,
     wh: Warehouse,

@@ -29,7 +29,7 @@ from costclock.operators import replay
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
 from costclock.plans.pipeline import Pipeline
 from costclock.plans.warehouse import Warehouse
-from costclock.streaming.common import read_table, run_to_end, table_stream, write_batch
+from costclock.streaming.common import read_table, run_to_end, table_source, table_stream, write_batch
 
 LOG_TABLE = "stream/decision_log"
 FATE_TABLE = "stream/upload_fate"
@@ -112,18 +112,15 @@ def commit_stream(
     spark: SparkSession,
     data_dir: str,
     decisions_folder: str | None = None,
-    decisions_glob: str | None = "upload_decisions.parquet",
     files_per_batch: int = 16,
 ) -> Warehouse:
     """Apply every decision file available now; the decisions default to the data folder's table."""
     p = Pipeline.of(spark, data_dir)
     imp = p.imported()
-    wh = Warehouse.for_data(spark, data_dir)
+    wh = Warehouse.for_streams(spark, data_dir)
     decisions_schema = p.raw.upload_decisions.schema
-    stream = table_stream(
-        spark, decisions_folder or data_dir, decisions_glob if decisions_folder is None else None,
-        decisions_schema, files_per_batch,
-    )
+    source = (decisions_folder, None) if decisions_folder else table_source(spark, data_dir, "upload_decisions")
+    stream = table_stream(spark, *source, decisions_schema, files_per_batch)
     accepted = imp.accepted
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from costclock.operators.imports import STATUS_COLUMNS, ImportPlan
 from costclock.operators.ingest import DAY_COLUMNS, EVENT_COLUMNS
 from costclock.plans.warehouse import Warehouse
 from costclock.sources.raw import RawTables
-from costclock.streaming.common import read_table, run_to_end, table_stream, write_batch
+from costclock.streaming.common import read_table, run_to_end, table_source, table_stream, write_batch
 
 STATUS_TABLE = "stream/upload_status"
 VIOLATIONS_TABLE = "stream/violations"
@@ -58,7 +58,7 @@ def _batch_raw(raw: RawTables, uploads: DataFrame) -> RawTables:
 def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Run the continuous import over every upload available now."""
     raw = RawTables.read(spark, data_dir)
-    stream = table_stream(spark, data_dir, "uploads.parquet", raw.uploads.schema)
+    stream = table_stream(spark, *table_source(spark, data_dir, "uploads"), raw.uploads.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         plan = ImportPlan(_batch_raw(raw, batch))
@@ -73,7 +73,7 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
 
 def stream_import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import uploads as a stream; one status row per upload, as the batch import gives."""
-    wh = Warehouse.for_data(spark, data_dir)
+    wh = Warehouse.for_streams(spark, data_dir)
     import_stream(spark, data_dir, wh)
     schema = (
         "upload_id bigint, employee_id bigint, status string, n_days bigint, "
@@ -101,7 +101,7 @@ def violations_path(wh: Warehouse) -> str:
 
 
 def ensure_imported(spark: SparkSession, data_dir: str) -> Warehouse:
-    wh = Warehouse.for_data(spark, data_dir)
+    wh = Warehouse.for_streams(spark, data_dir)
     import_stream(spark, data_dir, wh)
     return wh
 

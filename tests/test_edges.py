@@ -25,20 +25,20 @@ def test_floor_hours_text(spark):
 
 
 def test_negative_session_alone_stays_negative(spark, tmp_path):
-    punch = golden.PUNCH + [("mrh", "session", "2025-06-03", "23:00:00", "00:30:00", "0", "")]
+    punch = golden.PUNCH + [("ferry", "session", "2025-06-03", "23:00:00", "00:30:00", "0", "")]
     rows = _report(spark, golden.write_tables(str(tmp_path), punch=punch))
     r = rows[dt.date(2025, 6, 3)]
-    assert (r["mrh"], r["non_event_minutes"]) == (-1350, 1818)
+    assert (r["ferry"], r["non_event_minutes"]) == (-1350, 1818)
 
 
 def test_negative_session_next_to_other_units_shows_zero(spark, tmp_path):
-    punch = golden.PUNCH + [("mrh", "session", "2025-06-02", "23:00:00", "00:30:00", "0", "")]
+    punch = golden.PUNCH + [("ferry", "session", "2025-06-02", "23:00:00", "00:30:00", "0", "")]
     rows = _report(spark, golden.write_tables(str(tmp_path), punch=punch))
     r = rows[dt.date(2025, 6, 2)]
-    assert (r["mrh"], r["event_minutes"]) == (0, 39)
+    assert (r["ferry"], r["event_minutes"]) == (0, 39)
 
 
-@pytest.mark.parametrize("cats,n", [("mrh;cut", 2), ("routine;gemeinkosten", 2), ("mrh;mrh", 2), ("private; mrh", 0)])
+@pytest.mark.parametrize("cats,n", [("ferry;quarry", 2), ("upkeep;training", 2), ("ferry;ferry", 2), ("private; ferry", 0)])
 def test_ambiguous_categories(spark, tmp_path, cats, n):
     cal = golden.CALENDAR + [("Doppelt", "3.6.2025", "08:00:00", "3.6.2025", "09:00:00", cats)]
     folder = golden.write_tables(str(tmp_path), calendar=cal)
@@ -48,7 +48,7 @@ def test_ambiguous_categories(spark, tmp_path, cats, n):
     else:
         assert [r["n_mapped_categories"] for r in rows] == [n]
         assert rows[0]["invalid_category_combination"] == " | ".join(
-            c for c in cats.split(";") if c in ("mrh", "cut", "routine", "gemeinkosten")
+            c for c in cats.split(";") if c in ("ferry", "quarry", "upkeep", "training")
         )
 
 
@@ -63,7 +63,7 @@ def test_all_day_event_overbooks(spark, tmp_path):
 
 
 def test_duplicate_subject_lines_both_count(spark, tmp_path):
-    cal = golden.CALENDAR + [("Standup B", "2.6.2025", "09:00:00", "2.6.2025", "09:30:00", "routine")]
+    cal = golden.CALENDAR + [("Standup B", "2.6.2025", "09:00:00", "2.6.2025", "09:30:00", "upkeep")]
     rows = _report(spark, golden.write_tables(str(tmp_path), calendar=cal))
     assert rows[dt.date(2025, 6, 2)]["overhead"] == 60
 
@@ -71,7 +71,7 @@ def test_duplicate_subject_lines_both_count(spark, tmp_path):
 def test_repeated_punch_sessions_both_count_with_distinct_ids(spark, tmp_path):
     punch = golden.PUNCH + [golden.PUNCH[0]]
     folder = golden.write_tables(str(tmp_path), punch=punch)
-    assert _report(spark, folder)[dt.date(2025, 6, 2)]["mrh"] == 120
+    assert _report(spark, folder)[dt.date(2025, 6, 2)]["ferry"] == 120
     events = jobs.commit_batch_events(spark, folder)
     assert events.select("id").distinct().count() == events.count() == 11
 
@@ -170,7 +170,7 @@ def test_expiry_keeps_an_upload_exactly_twenty_minutes_old(spark, tmp_path):
 def test_week_order_across_years(spark, year, month, weeks, titles):
     first = dt.date(year, month, 1)
     days = [first + dt.timedelta(days=i) for i in range(31) if (first + dt.timedelta(days=i)).month == month]
-    units = [("default_cost_unit", "UDP"), ("overhead", "OH")]
+    units = [("default_cost_unit", "Base work"), ("overhead", "OH")]
     cols = ["default_cost_unit", "overhead", "booked_minutes", "event_minutes", "non_event_minutes",
             "default_cost_unit_inkl_non_event_minutes"]
     report = spark.createDataFrame(

@@ -27,7 +27,7 @@ def test_daily_report_matches_hand_worked_values(spark, golden_dir):
     for d, exp in golden.EXPECTED.items():
         r = rows[d]
         got = (
-            r["day_category"], r["booked_minutes"], r["default_cost_unit"], r["overhead"], r["mrh"], r["cut"],
+            r["day_category"], r["booked_minutes"], r["default_cost_unit"], r["overhead"], r["ferry"], r["quarry"],
             r["event_minutes"], r["non_event_minutes"], r["default_cost_unit_inkl_non_event_minutes"],
         )
         assert got == exp, d
@@ -39,7 +39,7 @@ def test_daily_report_matches_hand_worked_values(spark, golden_dir):
 def test_columns_follow_config_order(spark, golden_dir):
     cols = jobs.daily_report(spark, golden_dir, *JUNE).columns
     assert cols == [
-        "employee_id", "date", "day_category", "booked_minutes", "default_cost_unit", "overhead", "mrh", "cut",
+        "employee_id", "date", "day_category", "booked_minutes", "default_cost_unit", "overhead", "ferry", "quarry",
         "event_minutes", "event_minutes_exceed_booked_minutes", "non_event_minutes",
         "default_cost_unit_inkl_non_event_minutes",
     ]
@@ -52,19 +52,19 @@ def test_weekly_report_covers_weeks_22_to_27(spark, golden_dir):
     assert {r["week_order"] for r in rows} == {1, 2, 3, 4, 5, 6}
     first = [r for r in rows if r["date"] == dt.date(2025, 6, 2)]
     assert [r["metric"] for r in sorted(first, key=lambda r: r["metric_ordinal"])] == [
-        "day_category", "default_cost_unit_inkl_non_event_minutes", "mrh", "cut", "default_cost_unit",
+        "day_category", "default_cost_unit_inkl_non_event_minutes", "ferry", "quarry", "default_cost_unit",
         "overhead", "booked_minutes", "event_minutes", "non_event_minutes",
     ]
     labels = {r["metric"]: r["label"] for r in first}
-    assert labels["default_cost_unit_inkl_non_event_minutes"] == "UDP (incl. non-event minutes)"
-    assert labels["default_cost_unit"] == "UDP (only event minutes)"
+    assert labels["default_cost_unit_inkl_non_event_minutes"] == "Base work (incl. non-event minutes)"
+    assert labels["default_cost_unit"] == "Base work (only event minutes)"
 
 
 def test_weekly_hours_are_exact_floors(spark, golden_dir):
     rows = jobs.weekly_cost_report_hours(spark, golden_dir, *JUNE).collect()
     cell = {(r["date"], r["metric"]): r["value"] for r in rows}
     assert cell[(dt.date(2025, 6, 2), "default_cost_unit_inkl_non_event_minutes")] == "5,83"
-    assert cell[(dt.date(2025, 6, 2), "mrh")] == "1,66"
+    assert cell[(dt.date(2025, 6, 2), "ferry")] == "1,66"
     assert cell[(dt.date(2025, 6, 2), "default_cost_unit")] == "0,15"
     assert cell[(dt.date(2025, 6, 3), "booked_minutes")] == "7,80"
     labels = {r["metric"]: r["label"] for r in rows}

@@ -24,7 +24,7 @@ def test_rerun_neither_skips_nor_repeats(spark, sf):
     again = _bag(imports.stream_import_uploads(spark, sf))
     assert first == again
     assert len(first) == spark.read.parquet(f"{sf}/uploads.parquet").count()
-    wh = Warehouse.for_data(spark, sf)
+    wh = Warehouse.for_streams(spark, sf)
     staged = spark.read.parquet(wh.path(imports.EVENTS_TABLE))
     assert staged.count() == staged.select("id").distinct().count() == jobs.ingest_calendar(spark, sf).count() + jobs.ingest_punch_clock(spark, sf).count()
 
