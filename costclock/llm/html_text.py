@@ -86,6 +86,8 @@ def parse(page: str) -> Element:
         if stack[-1].name == "table" and name in ("td", "th"):
             stack[-1].children.append(Element("tr"))
             stack.append(stack[-1].children[-1])
+        if len(stack) > MOST_DEPTH:
+            stack.pop()
         element = Element(name, name not in HIDDEN and not _INVISIBLE.search(found[3]))
         stack[-1].children.append(element)
         if name in RAW:
@@ -94,8 +96,6 @@ def parse(page: str) -> Element:
             element.children.append(html.unescape(content) if name == "textarea" else content)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            if len(stack) > MOST_DEPTH:
-                stack.pop()
             stack.append(element)
     return root
 
