@@ -78,7 +78,7 @@ def quality_verdicts(
     scratch = Scratch(docs.sparkSession, "quality")
     measured = _measured(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text")
     good = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct().withColumn("_good", F.lit(1))
-    marked = _measured(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(good, "_key", "left"), "_text")
+    marked = _measured(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(good.hint("merge"), "_key", "left"), "_text")
     seen = marked.select("_good", F.explode(_ngrams(F.col("_hashes"), buckets)).alias("bucket"))
     counts = scratch.write(seen.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_good").alias("good")), "counts")
     # one number for each bucket, whatever the size of the corpus
