@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Blocks that each old shard is divided into.
 BLOCKS = 1024
+#: Parts of a new shard that different tasks may write.
+SLICES = 64
 
 
 def minimum_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> np.ndarray:
@@ -107,8 +109,11 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, key: str = "doc_id", t
     plan = assign_blocks(sums, capacity, cost) if len(sums) else sums.assign(shard=0, before=0)
     # one row for each block of an old shard, whatever the size of the corpus
     table = docs.sparkSession.createDataFrame(plan[["old", "block", "shard", "before"]].astype("int64"), "`old of row` int, `block of row` int, `shard of row` int, before long")
-    within = Window.partitionBy("old of row", "block of row").orderBy(F.col(key), F.xxhash64(text))
-    found = placed.join(F.broadcast(table), ["old of row", "block of row"]).withColumn("slot of row", F.col("before") + F.row_number().over(within) - 1)
+    # one shuffle both numbers the rows and brings those of a shard together for writing
+    slices = ["shard of row", "slice of row"]
+    within = Window.partitionBy(*slices, "old of row", "block of row").orderBy(F.col(key), F.xxhash64(text))
+    targets = placed.join(F.broadcast(table), ["old of row", "block of row"]).withColumn("slice of row", F.col("block of row") % SLICES)
+    found = targets.repartition(*slices).withColumn("slot of row", F.col("before") + F.row_number().over(within) - 1)
     own = [c for c in kept if c.lower() not in ("size", "shard", "slot", "moved")]
     return found.select(*own, F.col("size of row").alias("size"), F.col("shard of row").alias("shard"), F.col("slot of row").alias("slot"), (F.col("shard of row") != F.col("old of row")).alias("moved"), F.col("old of row").alias("from_shard"))
 
@@ -121,6 +126,6 @@ def rewrite_shards(resharded: DataFrame, path: str) -> DataFrame:
     moves = resharded.where("moved").select("from_shard", "shard").distinct().collect()  # pairs of shards
     affected = sorted({s for row in moves for s in row})
     changed = resharded.where(F.col("shard").isin(affected)) if affected else resharded.limit(0)
-    changed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    changed.write.partitionBy("shard").parquet(path)
     new = resharded.sparkSession.read.schema(changed.schema).parquet(path).select(resharded.columns)
     return new.union(resharded.where(~F.col("shard").isin(affected))) if affected else resharded
