@@ -15,10 +15,6 @@ def duration_minutes(start: str = "start", end: str = "end") -> Column:
     return F.expr(f"(`{end}` - `{start}`) div interval '1' minute").cast("long")
 
 
-def duration_seconds(start: str = "start", end: str = "end") -> Column:
-    return F.expr(f"(`{end}` - `{start}`) div interval '1' second").cast("long")
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a zone-less timestamp, wall clock."""
     return (
@@ -29,20 +25,6 @@ def epoch_seconds(ts: Column) -> Column:
     )
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from one zone-less timestamp to another, wall clock."""
-    return epoch_seconds(end) - epoch_seconds(start)
-
-
-def day_start(d: Column) -> Column:
-    """Midnight of a date as a zone-less timestamp."""
-    return d.cast("timestamp_ntz")
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
 def iso_year(d: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), d).cast("int")
 

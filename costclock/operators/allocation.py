@@ -30,12 +30,10 @@ REPORT_TAIL = [
 ]
 
 
-def report_columns(unit_keys: list[str]) -> list[str]:
-    return ["employee_id", "date", "day_category", "booked_minutes", *unit_keys, *REPORT_TAIL]
-
-
-def in_range(date_col: Column, month_col: str | None, start: dt.date, end: dt.date) -> Column:
-    """Inclusive date range, plus the month-partition predicate that prunes files."""
+def in_range(date_col: Column, month_col: str | None, start: dt.date | None, end: dt.date | None) -> Column:
+    """Inclusive date range, plus the month-partition predicate that prunes files; null is no range."""
+    if start is None or end is None:
+        return F.lit(True)
     cond = date_col.between(F.lit(start), F.lit(end))
     if month_col is not None:
         cond = cond & F.col(month_col).between(
@@ -59,15 +57,6 @@ def mapped_occurrences(events: DataFrame, mapping: DataFrame) -> DataFrame:
     return occ.join(mapping, ["source", "category"])
 
 
-def unit_minutes_by_day(events: DataFrame, mapping: DataFrame) -> DataFrame:
-    """(employee_id, date, cost_unit, minutes) summed over mapped occurrences."""
-    return (
-        mapped_occurrences(events.select("employee_id", "start", "end", "categories", "source"), mapping)
-        .groupBy("employee_id", "date", "cost_unit")
-        .agg(F.sum("minutes").alias("minutes"))
-    )
-
-
 def pivot_unit_minutes(occ: DataFrame, unit_keys: list[str], slots: list[str]) -> DataFrame:
     """One row per (employee, date): each unit's minutes in its own column.
 
@@ -102,8 +91,8 @@ def daily_cost_report(
     events: DataFrame,
     mapping: DataFrame,
     unit_keys: list[str],
-    start: dt.date,
-    end: dt.date,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     month_col: str | None = "month",
 ) -> DataFrame:
     """One row per stored day in range, booked time split across cost units.

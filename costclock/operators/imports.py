@@ -69,6 +69,8 @@ class ImportPlan:
         v = validation.as_violations(
             self.required_columns, self.empty_files, self.row_validity, self.month_complete
         )
+        if self.raw.unreadable_files is not None:
+            v = v.unionByName(validation.unreadable_as_violations(self.raw.unreadable_files))
         return v.join(
             self.uploads.select("upload_id", "uploaded_at", "period_year", "period_month"),
             "upload_id",
@@ -161,8 +163,3 @@ class ImportPlan:
                 for dependent in ("violation_counts", "accepted", "days", "outlook_events", "kapow_events", "events", "status"):
                     self.__dict__.pop(dependent, None)
         return self
-
-    def out_of_range(self) -> DataFrame:
-        return ingest.out_of_range_rows(
-            self.accepted, self.distinct_calendar, self.raw.punch_sessions
-        )

@@ -1,12 +1,11 @@
 """Interval analysis of stored events: overlaps, busy time, punch matching.
 
-Pairs of events are only ever formed inside one (employee, hour) bucket:
-each event is listed once for every hour it covers, and each candidate pair
-is counted in exactly one bucket, the hour of the later start, which both
-intervals cover. The join therefore emits only overlapping pairs, and a
-heavy calendar (a shared account) is split across its hours instead of
-forming one group. Busy time is computed per (employee, date) with a sorted
-window (gaps and islands), never by pairing.
+Events of an employee that share start and end are one interval with a count, so
+the number of intervals is bounded by distinct times, however many events a shared
+calendar holds. An interval lies in the buckets of a width that fits its length, at
+most a few dozen whatever its end date; another one overlaps it if it starts inside,
+which is looked up in the bucket of that start. Busy time is computed per
+(employee, date) with a sorted window (gaps and islands), never by pairing.
 """
 
 from __future__ import annotations
@@ -16,134 +15,102 @@ from pyspark.sql import functions as F
 
 from costclock.functions.timecalc import epoch_seconds
 
-BUCKET_SECONDS = 3600
-
-
-def _bucket(ts: Column) -> Column:
-    return F.floor(epoch_seconds(ts) / F.lit(BUCKET_SECONDS)).cast("long")
+#: Bucket widths in seconds, from an hour on; an interval takes the first that is at least a 32nd of its length.
+WIDTHS = [3600 * 32**k for k in range(6)]
 
 
 def _positive(events: DataFrame) -> DataFrame:
-    return events.where(F.col("end") > F.col("start"))
+    """Events that end after they start, with both times in seconds as ``s`` and ``e``."""
+    return events.where(F.col("end") > F.col("start")).withColumns({"s": epoch_seconds(F.col("start")), "e": epoch_seconds(F.col("end"))})
 
 
-def _covered_buckets(prefix: str) -> Column:
-    start, end = F.col(f"{prefix}start"), F.col(f"{prefix}end")
-    last = F.floor((epoch_seconds(end) - F.lit(1)) / F.lit(BUCKET_SECONDS)).cast("long")
-    return F.explode(F.sequence(_bucket(start), last))
+def _covering(intervals: DataFrame) -> DataFrame:
+    """``intervals`` (s, e) once for each bucket (width, bucket) that they cover."""
+    width = F.coalesce(*[F.when(F.col("e") - F.col("s") <= 32 * w, F.lit(w)) for w in WIDTHS], F.lit(WIDTHS[-1])).cast("long")
+    number = lambda t: F.floor(t / F.col("width")).cast("long")
+    return intervals.withColumn("width", width).withColumn("bucket", F.explode(F.sequence(number(F.col("s")), number(F.col("e") - 1))))
 
 
-def _later(a: str, b: str) -> Column:
-    """True when event ``b`` comes after event ``a`` in (start, id) order."""
-    return (F.col(f"{a}start") < F.col(f"{b}start")) | (
-        (F.col(f"{a}start") == F.col(f"{b}start")) & (F.col(f"{a}id") < F.col(f"{b}id"))
+def _starting(intervals: DataFrame) -> DataFrame:
+    """``intervals`` (s, e) with the bucket of their start in every width."""
+    return intervals.withColumn("width", F.explode(F.array(*[F.lit(w).cast("long") for w in WIDTHS]))).withColumn(
+        "bucket", F.floor(F.col("s") / F.col("width")).cast("long")
     )
 
 
+def _named(df: DataFrame, prefix: str, *columns: str) -> DataFrame:
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in columns})
+
+
 def event_overlaps(events: DataFrame) -> DataFrame:
     """Per employee and date of the earlier start: overlapping pairs and shared seconds."""
-    ev = _positive(events).select("employee_id", "id", "start", "end")
-    present = ev.select(
-        "employee_id",
-        F.col("id").alias("a_id"),
-        F.col("start").alias("a_start"),
-        F.col("end").alias("a_end"),
-        _covered_buckets("").alias("bucket"),
+    same = _positive(events).groupBy("employee_id", "s", "e").agg(F.count("*").alias("n"))
+    day = lambda s: F.date_from_unix_date(F.floor(s / 86400).cast("int")).alias("date")
+    equal = same.where("n > 1").select(
+        "employee_id", day(F.col("s")), F.expr("n * (n - 1) div 2").alias("pairs"), (F.col("e") - F.col("s")).alias("shared")
     )
-    starts = ev.select(
-        "employee_id",
-        F.col("id").alias("b_id"),
-        F.col("start").alias("b_start"),
-        F.col("end").alias("b_end"),
-        _bucket(F.col("start")).alias("bucket"),
-    )
-    pairs = present.join(starts, ["employee_id", "bucket"]).where(
-        _later("a_", "b_") & (F.col("a_end") > F.col("b_start"))
+    first, later = _named(_covering(same), "a_", "s", "e", "n"), _named(_starting(same), "b_", "s", "e", "n")
+    starts_later = (F.col("b_s") > F.col("a_s")) | ((F.col("b_s") == F.col("a_s")) & (F.col("b_e") > F.col("a_e")))
+    different = first.join(later, ["employee_id", "width", "bucket"]).where(starts_later & (F.col("b_s") < F.col("a_e"))).select(
+        "employee_id", day(F.col("a_s")), (F.col("a_n") * F.col("b_n")).alias("pairs"), (F.least("a_e", "b_e") - F.col("b_s")).alias("shared")
     )
-    shared = epoch_seconds(F.least("a_end", "b_end")) - epoch_seconds(F.col("b_start"))
-    return pairs.groupBy("employee_id", F.to_date("a_start").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.sum(shared).cast("long").alias("overlap_seconds")
+    return equal.unionByName(different).groupBy("employee_id", "date").agg(
+        F.sum("pairs").cast("long").alias("n_pairs"), F.sum(F.col("pairs") * F.col("shared")).cast("long").alias("overlap_seconds")
     )
 
 
 def busy_seconds_per_day(events: DataFrame) -> DataFrame:
-    """Per employee and date: union of event time within the day, beside the plain sum."""
-    ev = _positive(events).select("employee_id", "start", "end")
+    """Per employee and date: union of event time within the day, beside the plain sum.
+
+    Events that start in the same second of a day are one row before the window, which
+    thus sorts at most 86,400 rows for an employee's day.
+    """
     last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
-    per_day = ev.select(
-        "employee_id",
-        "start",
-        "end",
-        F.explode(F.sequence(F.to_date("start"), last_day)).alias("date"),
-    )
-    seg = per_day.select(
-        "employee_id",
-        "date",
-        F.greatest(F.col("start"), F.col("date").cast("timestamp_ntz")).alias("s"),
-        F.least(F.col("end"), F.date_add("date", 1).cast("timestamp_ntz")).alias("e"),
-    ).select("employee_id", "date", epoch_seconds(F.col("s")).alias("s"), epoch_seconds(F.col("e")).alias("e"))
-    w = Window.partitionBy("employee_id", "date").orderBy("s", "e")
-    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    islands = seg.withColumn(
-        "new_island", F.when(reach.isNull() | (F.col("s") > reach), F.lit(1)).otherwise(F.lit(0))
-    ).withColumn("island", F.sum("new_island").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_island = islands.groupBy("employee_id", "date", "island").agg(
-        (F.max("e") - F.min("s")).alias("busy"), F.sum(F.col("e") - F.col("s")).alias("total")
+    per_day = _positive(events).select("employee_id", "s", "e", F.explode(F.sequence(F.to_date("start"), last_day)).alias("date"))
+    midnight = F.unix_date("date").cast("long") * 86400
+    starts = (
+        per_day.select("employee_id", "date", F.greatest("s", midnight).alias("s"), F.least("e", midnight + 86400).alias("e"))
+        .groupBy("employee_id", "date", "s")
+        .agg(F.max("e").alias("e"), F.sum(F.col("e") - F.col("s")).alias("total"))
     )
+    before = Window.partitionBy("employee_id", "date").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    # what an event adds to the time covered by those that start earlier
+    added = F.greatest(F.col("e") - F.greatest("s", F.coalesce("reach", "s")), F.lit(0))
     return (
-        per_island.groupBy("employee_id", "date")
-        .agg(F.sum("busy").cast("long").alias("busy_seconds"), F.sum("total").cast("long").alias("event_seconds"))
+        starts.withColumn("reach", F.max("e").over(before))
+        .groupBy("employee_id", "date")
+        .agg(F.sum(added).cast("long").alias("busy_seconds"), F.sum("total").cast("long").alias("event_seconds"))
         .where(F.col("busy_seconds") > 0)
     )
 
 
 def match_punch_to_calendar(events: DataFrame) -> DataFrame:
     """Each stored punch session with the calendar event overlapping it most."""
-    ev = _positive(events)
-    kapow = ev.where(F.col("source") == "kapow").select(
-        "employee_id", "upload_id", "id", "start", "end", "categories"
-    )
-    outlook = ev.where(F.col("source") == "outlook").select(
-        "employee_id",
-        F.col("id").alias("o_id"),
-        F.col("start").alias("o_start"),
-        F.col("end").alias("o_end"),
-        F.col("categories").alias("o_categories"),
-    )
-    k_present = kapow.select(
-        "employee_id",
-        F.col("id").alias("k_id"),
-        F.col("start").alias("k_start"),
-        F.col("end").alias("k_end"),
-        _covered_buckets("").alias("bucket"),
-    )
-    o_present = outlook.select("*", _covered_buckets("o_").alias("bucket"))
-    later_start = F.greatest("k_start", "o_start")
-    pairs = k_present.join(o_present, ["employee_id", "bucket"]).where(
-        (F.col("k_start") < F.col("o_end"))
-        & (F.col("o_start") < F.col("k_end"))
-        & (F.col("bucket") == _bucket(later_start))
+    ev, times = _positive(events), ["employee_id", "s", "e"]
+    sessions = ev.where(F.col("source") == "kapow")
+    distinct = sessions.select(*times).distinct().withColumns({"k_s": F.col("s"), "k_e": F.col("e")})
+    # of calendar events at the same time, the first by categories is the match
+    label = F.struct(F.array_join("categories", ";").alias("text"), F.col("categories").alias("list"))
+    calendar = ev.where(F.col("source") == "outlook").groupBy(*times).agg(F.min(label).alias("label")).withColumns({"o_s": F.col("s"), "o_e": F.col("e")})
+    keys, own, other = ["employee_id", "width", "bucket"], ["k_s", "k_e"], ["o_s", "o_e", "label"]
+    join = lambda left, right: left.select(*keys, *(c for c in left.columns if c in own + other)).join(
+        right.select(*keys, *(c for c in right.columns if c in own + other)), keys
     )
-    shared = epoch_seconds(F.least("k_end", "o_end")) - epoch_seconds(later_start)
-    best = pairs.groupBy("k_id").agg(
-        F.min(
-            F.struct(
-                (-shared).alias("neg_overlap"),
-                F.col("o_start").alias("start"),
-                F.col("o_end").alias("end"),
-                F.array_join("o_categories", ";").alias("cats"),
-                F.col("o_categories").alias("categories"),
-            )
-        ).alias("m")
+    pairs = (
+        join(_covering(distinct), _starting(calendar)).where("o_s >= k_s and o_s < k_e").select("employee_id", *own, *other)
+        .unionByName(join(_covering(calendar), _starting(distinct)).where("k_s > o_s and k_s < o_e").select("employee_id", *own, *other))
     )
-    return kapow.join(best, kapow["id"] == best["k_id"], "left").select(
+    shared = F.least("k_e", "o_e") - F.greatest("k_s", "o_s")
+    best = pairs.groupBy("employee_id", *own).agg(F.min(F.struct((-shared).alias("negative"), "o_s", "o_e", "label")).alias("m"))
+    at = lambda seconds: F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return sessions.join(best.withColumnsRenamed({"k_s": "s", "k_e": "e"}), times, "left").select(
         "employee_id",
         "upload_id",
         "start",
         "end",
         F.col("categories")[0].alias("project"),
-        F.col("m.start").alias("matched_start"),
-        F.col("m.end").alias("matched_end"),
-        F.col("m.categories").alias("matched_categories"),
-        F.coalesce(-F.col("m.neg_overlap"), F.lit(0)).cast("long").alias("overlap_seconds"),
+        at(F.col("m.o_s")).alias("matched_start"),
+        at(F.col("m.o_e")).alias("matched_end"),
+        F.col("m.label.list").alias("matched_categories"),
+        F.coalesce(-F.col("m.negative"), F.lit(0)).cast("long").alias("overlap_seconds"),
     )

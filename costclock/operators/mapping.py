@@ -2,8 +2,7 @@
 
 A configuration is JSON ``{"cost_units": {key: {"label", "outlook", "kapow"}}}``
 with units in order. It is flattened to rows of (unit, feed, category); the
-mapping is configuration data of fixed size, so joining it by broadcast is
-safe (``cost_unit_map_for`` checks the bound).
+mapping is configuration data of fixed size.
 """
 
 from __future__ import annotations
@@ -29,9 +28,6 @@ RESERVED_NAMES = [
     "non_event_minutes",
     "default_cost_unit_inkl_non_event_minutes",
 ]
-# Largest mapping we accept for a broadcast join; a configuration lists a
-# handful of units and categories.
-MAX_MAPPING_ROWS = 100_000
 
 _UNIT_SCHEMA = "struct<label: string, outlook: array<string>, kapow: array<string>>"
 _CONFIG_SCHEMA = f"struct<cost_units: map<string, {_UNIT_SCHEMA}>>"
@@ -174,14 +170,10 @@ def config_units(unit_configs: DataFrame, config_id: int) -> list[tuple[str, str
 def cost_unit_map_for(unit_configs: DataFrame, config_id: int) -> DataFrame:
     """(cost_unit, source, category) rows of one configuration.
 
-    Joined by broadcast when its size is checked to be at most
-    ``MAX_MAPPING_ROWS`` (one configuration lists a handful of categories);
-    beyond that the join is left to the planner.
+    Joins of it carry no hint: the planner knows the size of the configurations'
+    file and broadcasts it while that is small.
     """
-    m = cost_unit_map(unit_configs).where(F.col("config_id") == config_id).select(
-        "cost_unit", "source", "category"
-    )
-    return F.broadcast(m) if m.count() <= MAX_MAPPING_ROWS else m
+    return cost_unit_map(unit_configs).where(F.col("config_id") == config_id).select("cost_unit", "source", "category")
 
 
 def mapped_by_source(unit_configs: DataFrame, config_id: int) -> dict[str, list[str]]:
@@ -193,8 +185,6 @@ def mapped_by_source(unit_configs: DataFrame, config_id: int) -> dict[str, list[
         .select("source", "category")
         .collect()
     )
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError("cost-unit mapping too large to inline")
     out: dict[str, list[str]] = {f: [] for f in FEEDS}
     for r in rows:
         out.setdefault(r["source"], []).append(r["category"])

@@ -95,3 +95,23 @@ def check_batch_complete(status: DataFrame, days: DataFrame, events: DataFrame)
     return wanted.join(present, ["upload_id", "feed"], "left_anti").select(
         F.lit("incomplete_batch").alias("check"), "upload_id", "employee_id", "feed"
     )
+
+
+def missing_feeds(days: DataFrame, events: DataFrame) -> list[str]:
+    """Required feeds that have no rows in the batch."""
+    has = {"timesheet": not days.isEmpty(), "outlook": not events.where(F.col("source") == "outlook").isEmpty()}
+    return [feed for feed in REQUIRED_FEEDS if not has[feed]]
+
+
+def all_rows(days: DataFrame, events: DataFrame) -> DataFrame:
+    """Every row of one batch, feed by feed, with the number of rows of its feed."""
+    rows = days.select(F.lit("timesheet").alias("feed"), "date", "booked_minutes", "day_category").unionByName(
+        events.select(
+            F.col("source").alias("feed"), F.to_date("start").alias("date"), "start", "end", "categories", "additional_metadata"
+        ),
+        allowMissingColumns=True,
+    )
+    counts = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows.join(counts, "feed").select(
+        "feed", "n_rows", "date", "booked_minutes", "day_category", "start", "end", "categories", "additional_metadata"
+    )

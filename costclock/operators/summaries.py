@@ -235,7 +235,7 @@ def category_variants(events: DataFrame, mapping: DataFrame) -> DataFrame:
     ).distinct()
     return (
         occ.withColumn("folded", _fold(F.col("category")))
-        .join(F.broadcast(mapped), ["source", "folded"])
+        .join(mapped, ["source", "folded"])
         .where(F.col("category") != F.col("mapped_category"))
         .select("source", "category", "mapped_category", "cost_unit", "n_occurrences")
     )

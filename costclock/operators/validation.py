@@ -305,3 +305,12 @@ def as_violations(
             )
         )
     )
+
+
+def unreadable_as_violations(unreadable_files: DataFrame) -> DataFrame:
+    """Files that could not be read, in the columns of ``as_violations``."""
+    return unreadable_files.select(
+        F.lit("unreadable_file").alias("check"), "upload_id", "employee_id", "feed",
+        F.lit(None).cast("string").alias("field"), F.col("path").alias("detail"),
+        F.lit(None).cast("long").alias("n_lines"),
+    )

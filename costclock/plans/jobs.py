@@ -9,6 +9,7 @@ pure plans over the raw tables or the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from costclock.operators import (
     allocation,
     attendees,
+    changes,
+    closing,
     ingest,
     intervals,
     listing,
@@ -23,20 +26,26 @@ from costclock.operators import (
     outlook,
     prediction,
     preview,
+    quality,
     replay,
     summaries,
     validation,
     weekly,
 )
 from costclock.operators.imports import STATUS_COLUMNS
-from costclock.plans.pipeline import Pipeline
+from costclock.plans.pipeline import ACTIVE_CONFIG, Pipeline
 from costclock.sources import export
+from costclock.sources.raw import CALENDAR_TEXT, PUNCH_TEXT, TIMESHEET_TEXT
+
+log = logging.getLogger(__name__)
 
 # Default report range: the months the uploads cover.
 REPORT_START = dt.date(2024, 9, 1)
 REPORT_END = dt.date(2025, 2, 28)
 # Instant of the staging cleanup run.
 EXPIRY_NOW = dt.datetime(2025, 1, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Instant up to which totals have been booked elsewhere.
+BOOKED_AT = dt.datetime(2025, 1, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 PREVIEW_SEED = 42
 
 
@@ -146,6 +155,55 @@ def import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.import_preview(imp.status, imp.days, imp.events, PREVIEW_SEED)
 
 
+def preview_upload(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
+    """All rows of one accepted upload, by default the latest, for review before the decision.
+
+    An upload that was rejected or lacks a required feed is refused: the result is
+    empty, and a warning names what is missing.
+    """
+    p = _p(spark, data_dir)
+    if upload_id is None:
+        latest = p.imported().accepted.orderBy(F.desc("uploaded_at"), F.desc("upload_id")).first()
+        upload_id = latest.upload_id if latest else None
+    days, events = p.rows_of(upload_id)
+    missing = preview.missing_feeds(days, events)
+    if missing:
+        log.warning("upload %s is refused: no rows of %s", upload_id, ", ".join(missing))
+        days, events = days.where(F.lit(False)), events.where(F.lit(False))
+    return preview.all_rows(days, events)
+
+
+# --- original files ----------------------------------------------------------
+
+
+def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the original files into the line tables; every record of every file.
+
+    Files that can't be read are listed in the import's violations.
+    """
+    raw = _p(spark, data_dir).files().raw
+    tables = {"timesheet": raw.timesheet_lines, "calendar": raw.calendar_lines, "punch": raw.punch_sessions}
+    first, *rest = (lines.withColumn("feed", F.lit(feed)) for feed, lines in tables.items())
+    for lines in rest:
+        first = first.unionByName(lines, allowMissingColumns=True)
+    return first.select("upload_id", "employee_id", "feed", "row_number", *TIMESHEET_TEXT, *CALENDAR_TEXT, *PUNCH_TEXT)
+
+
+def close_month_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From original files to each employee's cost-unit totals, or the reason why there are none.
+
+    The violations of rejected uploads, ambiguous events and overbooked days are written as tables.
+    """
+    p = _p(spark, data_dir).files()
+    imp = p.imported()
+    counted = p.wh.write(closing.latest_accepted(imp.accepted), "counted_uploads")
+    days, events = (rows.join(counted.select("upload_id"), "upload_id", "left_semi") for rows in (imp.days, imp.events))
+    report = p.wh.write(allocation.daily_cost_report(days, events, p.unit_map, p.unit_keys), "daily_report")
+    ambiguous = p.wh.write(allocation.check_ambiguous_events(events, p.mapped_by_source), "ambiguous_events")
+    p.wh.write(allocation.check_overbooked_days(report), "overbooked_days")
+    return closing.closed_months(p.raw.uploads, counted, report, ambiguous, p.unit_keys)
+
+
 # --- configuration ---------------------------------------------------------
 
 
@@ -159,6 +217,12 @@ def check_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.check_mapping(_p(spark, data_dir).raw.unit_configs)
 
 
+def mapping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each other configuration would shift mapped minutes between units."""
+    p = _p(spark, data_dir)
+    return changes.mapping_impact(p.stored().events, p.raw.unit_configs, ACTIVE_CONFIG)
+
+
 # --- decisions and store ---------------------------------------------------
 
 
@@ -194,8 +258,7 @@ def expire_staged(spark: SparkSession, data_dir: str, now: dt.datetime = EXPIRY_
     expired = p.wh.write(
         replay.expired_at(p.imported().accepted, p.raw.upload_decisions, now), "expired_uploads"
     )
-    for table in ("staged_days", "staged_events"):
-        p.wh.rewrite_without(table, expired, "upload_id", partition_by=["stage_month"])
+    p.unstage(expired)
     return expired
 
 
@@ -205,10 +268,43 @@ def reimport_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.reimport_history(p.raw.uploads, p.imported().status, p.stored().outcomes)
 
 
+def decision_feedback(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
+    """What each decision stored and replaced, or only the decision on one upload."""
+    p = _p(spark, data_dir)
+    found = closing.decision_feedback(p.stored().outcomes, p.imported().status)
+    return found if upload_id is None else found.where(F.col("upload_id") == upload_id)
+
+
+def missing_months(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
+    """Months without committed data of each employee, and why."""
+    p = _p(spark, data_dir)
+    return closing.missing_months(p.raw.uploads, p.imported().status, p.stored().outcomes, start, end)
+
+
+def restated_cost_units(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = BOOKED_AT, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
+    """Monthly cost-unit totals that corrections committed after ``as_of`` have changed.
+
+    Only months whose live upload has changed since are allocated again.
+    """
+    p = _p(spark, data_dir)
+    imp, outcomes = p.imported(), p.stored().outcomes
+    known = p.raw.upload_decisions.where(F.col("decided_at") <= F.lit(as_of))
+    then = replay.live_uploads(replay.outcomes(p.raw.uploads, imp.status, known, imp.accepted))
+    corrected = p.wh.write(changes.corrected_months(then, outcomes.where("live")), "corrected_months")
+
+    def totals(upload: str) -> DataFrame:
+        ids = corrected.select(F.col(upload).alias("upload_id"))
+        days, events = (rows.join(ids, "upload_id", "left_semi") for rows in (imp.days, imp.events))
+        report = allocation.daily_cost_report(days, events, p.unit_map, p.unit_keys, start, end)
+        return summaries.monthly_cost_unit_totals(report, p.unit_keys)
+
+    return changes.restated_totals(totals("then_id"), totals("now_id"), corrected)
+
+
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems with the store's keys: duplicate ids or days, nulls in required columns."""
-    from costclock.operators import quality
-
     st = _p(spark, data_dir).stored()
     return quality.check_keys(
         st.days.select(*ingest.STORED_DAY_COLUMNS), st.events.select(*ingest.STORED_EVENT_COLUMNS)
@@ -228,9 +324,9 @@ def daily_report(
     return _p(spark, data_dir).daily_report(start, end)
 
 
-def daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cost_report(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """Daily split of booked minutes across cost units, ungated."""
-    return daily_report(spark, data_dir)
+    return daily_report(spark, data_dir, start, end)
 
 
 def check_ambiguous_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,18 +335,18 @@ def check_ambiguous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.check_ambiguous_events(p.stored().events, p.mapped_by_source)
 
 
-def check_overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_overbooked_days(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """Report days whose mapped event minutes exceed booked minutes."""
-    return allocation.check_overbooked_days(daily_report(spark, data_dir))
+    return allocation.check_overbooked_days(daily_report(spark, data_dir, start, end))
 
 
-def gated_daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_daily_cost_report(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """The daily report without employees whose events map ambiguously or overbook.
 
     The withheld employees' violations are written to the warehouse.
     """
     p = _p(spark, data_dir)
-    report = daily_report(spark, data_dir)
+    report = daily_report(spark, data_dir, start, end)
     ambiguous = check_ambiguous_events(spark, data_dir)
     overbooked = allocation.check_overbooked_days(report)
     blocked = p.wh.write(allocation.blocked_employees(ambiguous, overbooked), "blocked_employees")
@@ -259,10 +355,10 @@ def gated_daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.gated_report(report, blocked)
 
 
-def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_json(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """Write the daily report as JSON records and read them back."""
     p = _p(spark, data_dir)
-    report = daily_report(spark, data_dir)
+    report = daily_report(spark, data_dir, start, end)
     return export.write_json_records(report, p.wh.path("exports/daily_cost_report"), spark)
 
 
@@ -305,19 +401,19 @@ def weekly_cost_report_nested(
 # --- listings -----------------------------------------------------------------
 
 
-def list_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work days 101 to 110 in (date, employee) order."""
-    return listing.list_days(_p(spark, data_dir).stored().days, on_work=True, offset=100, limit=10)
+def list_days(spark: SparkSession, data_dir: str, on_work: bool = True, offset: int = 100, limit: int = 10) -> DataFrame:
+    """A page of stored days in (date, employee) order, only work days if ``on_work``."""
+    return listing.list_days(_p(spark, data_dir).stored().days, on_work, offset, limit)
 
 
-def list_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten punch-clock events in start order."""
-    return listing.list_events(_p(spark, data_dir).stored().events, source="kapow", offset=0, limit=10)
+def list_events(spark: SparkSession, data_dir: str, source: str | None = "kapow", offset: int = 0, limit: int = 10) -> DataFrame:
+    """A page of stored events in start order, of one feed or (null) of all."""
+    return listing.list_events(_p(spark, data_dir).stored().events, source, offset, limit)
 
 
-def random_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten stored events picked by seed 7."""
-    return listing.random_page(_p(spark, data_dir).stored().events, seed=7, n=10)
+def random_page(spark: SparkSession, data_dir: str, seed: int = 7, n: int = 10) -> DataFrame:
+    """``n`` stored events picked by ``seed``."""
+    return listing.random_page(_p(spark, data_dir).stored().events, seed, n)
 
 
 # --- analysis of the store ---------------------------------------------------

@@ -5,7 +5,8 @@ stages and reports start from files instead of re-running earlier plans:
 
 1. **import** -- validate every upload, write violations and each upload's
    status, archive the accepted uploads' days and events (partitioned by
-   month), and stage them (partitioned by month of upload).
+   month), and stage them: staging is a list of uploads whose rows lie in
+   the archive, so rows are written once.
 2. **commit** -- replay the preview decisions, write each upload's outcome,
    write the work-day and work-event store (partitioned by month) and clear
    committed and discarded uploads from staging.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,7 +30,8 @@ from costclock.operators import allocation, attendees, mapping, replay
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
 from costclock.plans.warehouse import Warehouse, tables_version
-from costclock.sources.raw import RawTables
+from costclock.sources.files import save_upload_tables
+from costclock.sources.raw import RawTables, table_path
 
 # Configuration in force for reports.
 ACTIVE_CONFIG = 1
@@ -56,14 +59,15 @@ class Pipeline:
     _instances: dict[tuple[str, str], "Pipeline"] = {}
     _lock = threading.Lock()
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw: RawTables | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables.read(spark, data_dir)
+        self.raw = raw or RawTables.read(spark, data_dir)
         self.plan = ImportPlan(self.raw)
         self.wh = warehouse or Warehouse.for_data(spark, data_dir)
         self._imported: Imported | None = None
         self._stored: Stored | None = None
+        self._files: Pipeline | None = None
         self._reports: dict[tuple[dt.date, dt.date], DataFrame] = {}
         self._reports_by_name: dict[str, DataFrame] = {}
         # stages write tables; one thread runs a stage, others wait for its result
@@ -133,18 +137,6 @@ class Pipeline:
         )
         plan.use(days=days, events=events)
         status = wh.write(plan.status, "upload_status")
-        for table, rows in (("staged_days", days), ("staged_events", events)):
-            wh.write(
-                rows.drop("month").withColumns(
-                    {
-                        "cache_id": F.col("upload_id"),
-                        "cache_timestamp": F.col("uploaded_at"),
-                        "stage_month": F.trunc(F.to_date("uploaded_at"), "month"),
-                    }
-                ),
-                table,
-                partition_by=["stage_month"],
-            )
         first = F.make_date("period_year", "period_month", F.lit(1))
         accepted = (
             self.raw.uploads.join(status.where(F.col("status") == "accepted").select("upload_id"), "upload_id")
@@ -158,6 +150,8 @@ class Pipeline:
                 F.last_day(first).alias("period_last"),
             )
         )
+        accepted = wh.write(accepted, "accepted_uploads")
+        wh.write(accepted, "staged_uploads")
         return Imported(status=status, violations=violations, days=days, events=events, accepted=accepted)
 
     # stage 2: commit -------------------------------------------------------
@@ -189,10 +183,24 @@ class Pipeline:
             sort_within=["employee_id", "start"],
         )
         decided = outcomes.where(F.col("outcome").isin("committed", "discarded")).select("upload_id")
-        for table in ("staged_days", "staged_events"):
-            wh.rewrite_without(table, decided, "upload_id", partition_by=["stage_month"])
+        self.unstage(decided)
         return Stored(outcomes=outcomes, days=days, events=events)
 
+    # staging ---------------------------------------------------------------
+
+    def unstage(self, uploads: DataFrame) -> None:
+        """Remove uploads, and with them their rows, from staging."""
+        self.wh.write(self.wh.read("staged_uploads").join(uploads.select("upload_id"), "upload_id", "left_anti"), "staged_uploads")
+
+    def rows_of(self, upload_id: int) -> tuple[DataFrame, DataFrame]:
+        """The days and events of one accepted upload, read from its month's files only."""
+        imp = self.imported()
+        found = imp.accepted.where(F.col("upload_id") == upload_id).select("employee_id", "period_first").first()
+        own = F.lit(False)
+        if found:  # the archive is split by month and sorted by employee
+            own = (F.col("month") == F.lit(found.period_first)) & (F.col("employee_id") == found.employee_id) & (F.col("upload_id") == upload_id)
+        return imp.days.where(own), imp.events.where(own)
+
     # stage 3: daily report ---------------------------------------------------
 
     def daily_report(self, start: dt.date, end: dt.date) -> DataFrame:
@@ -200,9 +208,10 @@ class Pipeline:
 
         Weekly views, totals, gates and exports all start from it.
         """
-        key = (start, end)
+        if start > end:
+            raise ValueError(f"the report's start {start} lies after its end {end}")
         with self._stage_lock:
-            return self._daily_report(key)
+            return self._daily_report((start, end))
 
     def _daily_report(self, key: tuple[dt.date, dt.date]) -> DataFrame:
         start, end = key
@@ -221,6 +230,27 @@ class Pipeline:
             self._reports[key] = written.select(*cols)
         return self._reports[key]
 
+    # original files ------------------------------------------------------------
+
+    def files(self) -> "Pipeline":
+        """The import of the uploads that ``raw_files`` holds as original files.
+
+        The files are read into line tables first, which the import then starts from.
+        """
+        with self._stage_lock:
+            if self._files is None:
+                contents = self.spark.read.parquet(table_path(self.data_dir, "raw_files"))
+                root = f"files/{uuid.uuid4().hex}"
+                folder = save_upload_tables(contents, self.wh.path(root))
+                table = lambda name: self.spark.read.parquet(table_path(folder, name))
+                raw = RawTables(
+                    **{name: table(name) for name in ("uploads", "timesheet_lines", "calendar_lines", "punch_sessions", "unreadable_files")},
+                    upload_decisions=self.raw.upload_decisions,
+                    unit_configs=self.raw.unit_configs,
+                )
+                self._files = Pipeline(self.spark, folder, Warehouse(self.spark, f"{folder}/tables"), raw)
+            return self._files
+
     # live calendar lines ---------------------------------------------------------
 
     def live_calendar_lines(self) -> DataFrame:

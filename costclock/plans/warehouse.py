@@ -2,9 +2,8 @@
 
 All tables live under one root folder in the cluster's shared checkpoint
 location (``spark.checkpoint.dir``), so they survive the loss of any
-executor and cut the lineage of the plans that read them. A job that dies while
-it replaces a table can leave it incomplete; running the job again writes the same
-rows from the raw tables.
+executor and cut the lineage of the plans that read them. A table is replaced by
+writing a new version beside it and reading that one from then on.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas: dict = {}
+        self._versions: dict[str, tuple[str, StructType]] = {}
 
     @classmethod
     def for_streams(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
@@ -59,11 +59,9 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table; tables written by this instance keep their schema even when empty."""
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(self.path(name))
+        """The latest complete version of a table that this instance wrote."""
+        version, schema = self._versions[name]
+        return self.spark.read.schema(schema).parquet(self.path(version))
 
     def write(
         self,
@@ -72,20 +70,23 @@ class Warehouse:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> DataFrame:
-        """Replace a table with ``df`` and return it read back.
+        """Write ``df`` as a new version of a table and return it read back.
 
-        Partitioned writes are rebalanced on the partition columns first: few
-        files per partition, and adaptive execution splits a skewed one.
+        Earlier versions stay as they are, so ``df`` may read the table it replaces,
+        and a write that fails leaves the table unchanged. Partitioned writes are
+        rebalanced on the partition columns first: few files per partition, and
+        adaptive execution splits a skewed one.
         """
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
-        writer = df.write.mode("overwrite")
+        version = f"{name}/{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._schemas[name] = df.schema
+        writer.parquet(self.path(version))
+        self._versions[name] = version, df.schema
         return self.read(name)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
@@ -97,30 +98,3 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def rewrite_without(
-        self, name: str, drop: DataFrame, key: str, partition_by: list[str] | None = None
-    ) -> DataFrame:
-        """Rewrite a table without the rows whose ``key`` appears in ``drop``.
-
-        The kept rows are first written to a fresh scratch folder, because a
-        table cannot be overwritten while it is being read; the scratch copy
-        then replaces the table.
-        """
-        scratch = self.path(f"_scratch/{name}-{uuid.uuid4().hex}")
-        kept = self.read(name).join(drop.select(key).distinct(), key, "left_anti")
-        kept.write.mode("overwrite").parquet(scratch)
-        copy = self.spark.read.schema(kept.schema).parquet(scratch)
-        if partition_by:
-            copy = copy.hint("rebalance", *partition_by)
-        writer = copy.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)

@@ -2,25 +2,25 @@
 
 An upload is a timesheet CSV (``;``-separated), a calendar CSV export
 (``,``-separated, German headers) and optionally a punch-clock XML file.
-``read_upload_files`` turns a manifest of such files into the same tables
-the jobs read (``uploads``, ``timesheet_lines``, ``calendar_lines``,
-``punch_sessions``), keeping every field as raw text.
-
-Files are bound to columns by header name. Spark binds a multi-file CSV read
-by position, so files are grouped by their header line and each group is
-read on its own, then the groups are unioned by name. Only the list of
-distinct headers and their files reaches the driver (file discovery); the
-rows never do. Multi-line CSV and XML are read one file per task.
+Files arrive as a table that holds each upload's files byte for byte, or as a
+folder plus a manifest of paths, which ``read_contents`` turns into such a table.
+
+Each file is one row, so headers, encodings and quoted line breaks are dealt with
+inside the task that holds the file, in any order and mix. Records leave the task in
+small batches; neither paths nor rows pass through Spark's driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import csv
+import io
+from collections.abc import Callable, Iterator
+from itertools import islice
+from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from costclock.sources.raw import CALENDAR_TEXT, PUNCH_TEXT, TIMESHEET_TEXT
 
@@ -39,210 +39,135 @@ CALENDAR_HEADERS = {
     "Beschreibung": "description",
 }
 TIMESHEET_HEADERS = {c: c for c in TIMESHEET_TEXT}
-# Attributes of a punch-clock child element and the columns they fill.
-PUNCH_ATTRIBUTES = {"_date": "session_date", "_start": "start", "_stop": "stop", "_billed": "billed", "_note": "note"}
-# Never present in the files: lets empty fields read as "" instead of null.
-_NO_NULL_TOKEN = "\u0000"
-
-MANIFEST_COLUMNS = [
-    "upload_id",
-    "employee_id",
-    "period_year",
-    "period_month",
-    "uploaded_at",
-    "timesheet_path",
-    "calendar_path",
-    "punch_path",
-]
-
-
-@dataclass(frozen=True)
-class UploadTables:
-    uploads: DataFrame
-    timesheet_lines: DataFrame
-    calendar_lines: DataFrame
-    punch_sessions: DataFrame
-
-
-def _file_name(path_col):
-    return F.regexp_extract(path_col, r"([^/]+)$", 1)
-
-
-def norm(c):
-    """File-system form of a path: binaryFile and text report ``file:`` URIs."""
-    return F.regexp_replace(c, "^file:", "")
-
-
-def file_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, header, n_bytes) per file; empty files have no header and 0 bytes."""
-    if not paths:
-        return spark.createDataFrame([], "path string, header string, n_bytes long")
-    sizes = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(F.col("path"), F.col("length").alias("n_bytes"))
-    )
-    heads = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"),
-    )
-    listed = spark.createDataFrame([(p,) for p in paths], "given string").select(
-        F.col("given"), F.col("given").alias("path")
-    )
-    return (
-        listed.join(sizes.withColumn("k", norm(F.col("path"))).drop("path"), norm(F.col("path")) == F.col("k"), "left")
-        .drop("k")
-        .join(heads.withColumn("k", norm(F.col("path"))).drop("path"), norm(F.col("path")) == F.col("k"), "left")
-        .select(F.col("given").alias("path"), "header", F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"))
-    )
+# Attributes of a punch-clock child element, in the order of the columns they fill.
+PUNCH_ATTRIBUTES = ["date", "start", "stop", "billed", "note"]
+
+FEEDS = {"timesheet": TIMESHEET_TEXT, "calendar": CALENDAR_TEXT, "punch": PUNCH_TEXT}
+RECORDS_PER_BATCH = 10_000
+
+
+def decoded(content: bytes) -> str:
+    """UTF-8 without its byte-order mark if the bytes are valid UTF-8, else ISO-8859-1."""
+    try:
+        return content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return content.decode("iso-8859-1")
+
+
+def csv_records(content: bytes, sep: str, headers: dict[str, str]) -> Iterator[list[str | None]]:
+    """The file's records as values in the order of ``headers``; what a line lacks is null."""
+    csv.field_size_limit(1 << 31)
+    lines = csv.reader(io.StringIO(decoded(content), newline=""), delimiter=sep)
+    names = next(lines, [])
+    places = [names.index(name) if name in names else None for name in headers]
+    for line in lines:
+        if line:
+            yield [line[i] if i is not None and i < len(line) else None for i in places]
+
+
+def punch_records(content: bytes) -> Iterator[list[str | None]]:
+    """One record per child of each project below the root; none if the XML is malformed."""
+    try:
+        root = ElementTree.fromstring(content)
+    except ElementTree.ParseError:
+        return
+    for project in root.findall("project"):
+        for child in project:
+            yield [project.get("name"), child.tag, *(child.get(a) for a in PUNCH_ATTRIBUTES)]
+
+
+_PARSERS: dict[str, Callable[[bytes], Iterator[list[str | None]]]] = {
+    "timesheet": lambda content: csv_records(content, ";", TIMESHEET_HEADERS),
+    "calendar": lambda content: csv_records(content, ",", CALENDAR_HEADERS),
+    "punch": punch_records,
+}
 
 
-def read_delimited(
-    spark: SparkSession,
-    files: DataFrame,
-    sep: str,
-    headers: dict[str, str],
-    text_columns: list[str],
-) -> DataFrame:
-    """Rows of CSV files as raw text, bound by header name.
+def file_records(files: DataFrame, feed: str) -> DataFrame:
+    """(upload_id, employee_id, row_number, text columns) of one feed's files.
 
-    ``files`` holds (upload_id, employee_id, path, header). Columns named in
-    ``headers`` fill the matching line-table column; a column a file lacks is
-    null, an empty field is the empty string.
+    ``row_number`` counts a file's records from 1. Lines without any character are
+    skipped, lines of empty fields are records. A missing file has no records.
     """
-    groups: dict[str, list[str]] = {}
-    for row in files.where(F.col("header").isNotNull()).select("header", "path").distinct().collect():
-        groups.setdefault(row["header"], []).append(row["path"])
-    parts = []
-    for paths in groups.values():
-        df = (
-            spark.read.option("header", True)
-            .option("sep", sep)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", _NO_NULL_TOKEN)
-            .option("enforceSchema", False)
-            .csv(paths)
-        )
-        present = {c.lstrip("\ufeff"): c for c in df.columns}
-        cols = [
-            F.coalesce(F.col(f"`{present[src]}`"), F.lit("")).alias(dst)
-            for src, dst in headers.items()
-            if src in present
-        ]
-        parts.append(df.select(F.col("_metadata.file_path").alias("file_path"), *cols))
-    schema = T.StructType(
-        [T.StructField("file_path", T.StringType())] + [T.StructField(c, T.StringType()) for c in text_columns]
-    )
-    rows = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, spark.createDataFrame([], schema)
-    )
-    keyed = files.select("upload_id", "employee_id", norm(F.col("path")).alias("k"))
-    return rows.join(keyed, norm(F.col("file_path")) == F.col("k")).select(
-        "employee_id", "upload_id", *text_columns
+    columns = FEEDS[feed]
+    fields = [("upload_id", pa.int64()), ("employee_id", pa.int64()), ("row_number", pa.int64())]
+    schema = pa.schema(fields + [(c, pa.string()) for c in columns])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):  # one file at a time
+                upload, employee, content = (column[i].as_py() for column in batch.columns)
+                records = enumerate(_PARSERS[feed](content), start=1)
+                while part := list(islice(records, RECORDS_PER_BATCH)):
+                    rows = zip(*((upload, employee, n, *values) for n, values in part))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(rows, schema)], schema=schema)
+
+    text = ", ".join(f"`{c}` string" for c in columns)
+    given = files.where(F.col(f"{feed}_content").isNotNull())
+    return given.select("upload_id", "employee_id", f"{feed}_content").mapInArrow(
+        parse, f"upload_id long, employee_id long, row_number long, {text}"
     )
 
 
-def read_punch_xml(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """One row per child element of each top-level ``project`` element.
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """(upload_id, employee_id, feed, path) of punch-clock files with content that is not well-formed XML.
 
-    Child tags are discovered from the files; attribute values stay text.
+    Every sequence of bytes is a readable CSV.
     """
-    paths = [r["path"] for r in files.select("path").distinct().collect()]
-    schema = T.StructType(
-        [T.StructField(c, T.LongType()) for c in ("employee_id", "upload_id")]
-        + [T.StructField(c, T.StringType()) for c in PUNCH_TEXT]
-    )
-    if not paths:
-        return spark.createDataFrame([], schema)
-    projects = (
-        spark.read.format("xml")
-        .option("rowTag", "project")
-        .option("inferSchema", False)
-        .option("attributePrefix", "_")
-        .option("ignoreSurroundingSpaces", False)
-        .load(paths)
-    )
-    parts = []
-    for field in projects.schema.fields:
-        if field.name.startswith("_"):
-            continue
-        kind = field.dataType
-        children = F.col(f"`{field.name}`")
-        if isinstance(kind, T.StructType):
-            children = F.array(children)
-            kind = T.ArrayType(kind)
-        attrs = {f.name for f in kind.elementType.fields} if isinstance(kind.elementType, T.StructType) else set()
-        child = projects.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_name").alias("project_name") if "_name" in projects.columns else F.lit(None).cast("string").alias("project_name"),
-            F.explode(children).alias("c"),
-        )
-        parts.append(
-            child.select(
-                "file_path",
-                "project_name",
-                F.lit(field.name).alias("child_tag"),
-                *[
-                    (F.col(f"c.{a}").cast("string") if a in attrs else F.lit(None).cast("string")).alias(col)
-                    for a, col in PUNCH_ATTRIBUTES.items()
-                ],
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = reduce(DataFrame.unionByName, parts)
-    keyed = files.select("upload_id", "employee_id", norm(F.col("path")).alias("k"))
-    return rows.join(keyed, norm(F.col("file_path")) == F.col("k")).select(
-        "employee_id", "upload_id", *PUNCH_TEXT
+
+    def malformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad = []
+            for content in batch.column("punch_content"):
+                try:
+                    ElementTree.fromstring(content.as_py())
+                    bad.append(False)
+                except ElementTree.ParseError:
+                    bad.append(True)
+            yield batch.select(["upload_id", "employee_id", "path"]).filter(pa.array(bad, pa.bool_()))
+
+    given = files.where(F.octet_length("punch_content") > 0)
+    found = given.select("upload_id", "employee_id", F.col("punch_path").alias("path"), "punch_content").mapInArrow(
+        malformed, "upload_id long, employee_id long, path string"
     )
+    return found.select("upload_id", "employee_id", F.lit("punch").alias("feed"), "path")
 
 
-def read_upload_files(spark: SparkSession, manifest: DataFrame) -> UploadTables:
-    """Turn a manifest of uploaded files into the raw upload tables.
+def _header(content: str) -> Column:
+    """A CSV file's first line as text, null for an empty file."""
+    raw = F.col(content).cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode(F.col(content), "ISO-8859-1"))
+    return F.when(F.octet_length(content) > 0, F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", ""))
 
-    ``manifest`` has one row per upload: ``upload_id``, ``employee_id``,
-    ``period_year``, ``period_month``, ``uploaded_at`` and the paths of its
-    ``timesheet_path``, ``calendar_path`` and optional ``punch_path`` files.
-    """
-    feeds = {"timesheet": "timesheet_path", "calendar": "calendar_path", "punch": "punch_path"}
-    paths = sorted(
-        {
-            r[c]
-            for r in manifest.select(*feeds.values()).collect()
-            for c in feeds.values()
-            if r[c] is not None
-        }
-    )
-    facts = F.broadcast(file_facts(spark, paths)) if len(paths) < 100_000 else file_facts(spark, paths)
-    uploads = manifest
-    for feed, col in feeds.items():
-        f = facts.select(
-            F.col("path").alias(col), F.col("header").alias(f"{feed}_header"), F.col("n_bytes").alias(f"{feed}_bytes")
-        )
-        uploads = uploads.join(f, col, "left").withColumn(
-            f"{feed}_file", F.when(F.col(col).isNotNull(), _file_name(F.col(col)))
-        )
-    uploads = uploads.withColumn(
-        "punch_bytes", F.when(F.col("punch_path").isNotNull(), F.col("punch_bytes"))
-    ).select(
+
+def uploads_of(files: DataFrame) -> DataFrame:
+    """The ``uploads`` table of the files: names, header lines and sizes."""
+    name = lambda feed: F.regexp_extract(f"{feed}_path", r"([^/]+)\z", 1).alias(f"{feed}_file")
+    size = lambda feed: F.octet_length(f"{feed}_content").cast("long")
+    return files.select(
         "upload_id", "employee_id", "period_year", "period_month", "uploaded_at",
-        "timesheet_file", "timesheet_header", "timesheet_bytes",
-        "calendar_file", "calendar_header", "calendar_bytes",
-        "punch_file", "punch_bytes",
+        name("timesheet"), _header("timesheet_content").alias("timesheet_header"),
+        F.coalesce(size("timesheet"), F.lit(0)).alias("timesheet_bytes"),
+        name("calendar"), _header("calendar_content").alias("calendar_header"),
+        F.coalesce(size("calendar"), F.lit(0)).alias("calendar_bytes"),
+        name("punch"), size("punch").alias("punch_bytes"),
     )
 
-    def feed_files(feed: str) -> DataFrame:
-        col = feeds[feed]
-        return manifest.where(F.col(col).isNotNull()).select(
-            "upload_id", "employee_id", F.col(col).alias("path")
-        ).join(facts.select("path", "header"), "path", "left")
 
-    timesheet = read_delimited(spark, feed_files("timesheet"), ";", TIMESHEET_HEADERS, TIMESHEET_TEXT)
-    calendar = read_delimited(spark, feed_files("calendar"), ",", CALENDAR_HEADERS, CALENDAR_TEXT)
-    punch = read_punch_xml(spark, feed_files("punch"))
-    return UploadTables(uploads=uploads, timesheet_lines=timesheet, calendar_lines=calendar, punch_sessions=punch)
+def read_contents(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
+    """``manifest`` with the bytes of its files, which lie anywhere below ``folder``.
+
+    ``manifest`` has one row per upload: ``upload_id``, ``employee_id``,
+    ``period_year``, ``period_month``, ``uploaded_at`` and the paths
+    ``timesheet_path``, ``calendar_path`` and ``punch_path`` (null without such a file).
+    """
+    plain = lambda path: F.regexp_replace(path, "^file:/+", "/")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = manifest
+    for feed in FEEDS:
+        content = found.select(plain(F.col("path")).alias("_path"), F.col("content").alias(f"{feed}_content"))
+        files = files.join(content, plain(F.col(f"{feed}_path")) == F.col("_path"), "left").drop("_path")
+    return files
 
 
 def save_tables(folder: str, **tables: DataFrame) -> str:
@@ -250,3 +175,17 @@ def save_tables(folder: str, **tables: DataFrame) -> str:
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return folder
+
+
+def save_upload_tables(files: DataFrame, folder: str) -> str:
+    """Read all files and write ``uploads``, the three line tables and ``unreadable_files``.
+
+    Each feed is read on its own, from its own column of contents.
+    """
+    lines = {"timesheet": "timesheet_lines", "calendar": "calendar_lines", "punch": "punch_sessions"}
+    return save_tables(
+        folder,
+        uploads=uploads_of(files),
+        unreadable_files=unreadable_files(files),
+        **{table: file_records(files, feed) for feed, table in lines.items()},
+    )

@@ -44,7 +44,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The six input tables of one data folder, as lazy DataFrames."""
+    """The six input tables of one data folder, as lazy DataFrames.
+
+    ``unreadable_files`` lists files whose content could not be read, where the
+    line tables were made from the original files.
+    """
 
     uploads: DataFrame
     timesheet_lines: DataFrame
@@ -52,6 +56,7 @@ class RawTables:
     punch_sessions: DataFrame
     upload_decisions: DataFrame
     unit_configs: DataFrame
+    unreadable_files: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":

@@ -1,27 +1,22 @@
 """Continuous commit of preview decisions.
 
 Decisions may arrive late, out of ``decided_at`` order and more than once.
-Each micro-batch:
+Each micro-batch only adds rows, in its own ``batch_id`` partitions:
 
-1. appends its decisions to a decision log (its own ``batch_id`` partition);
-2. recomputes the fate of the uploads it touches from their whole log
+1. its decisions, to a decision log;
+2. the fate of the uploads it touches, worked out from their whole log
    (``replay.first_decisions`` is an order-independent minimum, so arrival
-   order and copies do not matter) and merges that into the outcome table;
-3. rebuilds the store partitions those uploads fall in -- (month, employee
-   hash bucket) -- from the live uploads (last commit of each employee-month,
-   again a maximum) and the import archive, never from the store itself.
+   order and copies do not matter);
+3. the days and events of uploads that it commits for the first time.
 
-The outcome table is split by a hash bucket of the upload id the same way,
-so a micro-batch reads and rewrites only the buckets of its own uploads.
-
-Rows of committed uploads are always taken from the import archive, so a
-late decision that changes which upload is live can restore older rows.
+So a micro-batch writes in proportion to its own uploads, and one that is
+replayed after a stop writes the same partitions again. The store is what the
+live uploads -- the last commit of each employee's month -- have added; a late
+decision that changes which upload is live brings back rows that are still there.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,80 +27,22 @@ from costclock.plans.warehouse import Warehouse
 from costclock.streaming.common import read_table, run_to_end, table_source, table_stream, write_batch
 
 LOG_TABLE = "stream/decision_log"
-FATE_TABLE = "stream/upload_fate"
-DAYS_TABLE = "stream/work_days"
-EVENTS_TABLE = "stream/work_events"
-
-# Hash buckets that split the outcome table and each store month, so a
-# micro-batch rewrites only the buckets its decisions touch.
-BUCKETS = 16
+FATE_TABLE = "stream/upload_fates"
+DAYS_TABLE = "stream/committed_days"
+EVENTS_TABLE = "stream/committed_events"
 
-_FATE_SCHEMA = "upload_id bigint, decision string, decided_at timestamp, bucket int"
 _LOG_SCHEMA = "upload_id bigint, decision string, decided_at timestamp, batch_id bigint"
+# rows_batch is the micro-batch that added the upload's rows
+_FATE_SCHEMA = (
+    "upload_id bigint, decision string, decided_at timestamp, employee_id bigint, period_year int, "
+    "period_month int, rows_batch bigint, batch_id bigint"
+)
 
 
-def _rewrite(
-    wh: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None = None, dynamic: bool = True
-) -> None:
-    """Replace a table that ``df`` may read from, through a scratch copy.
-
-    With ``dynamic``, only the partitions ``df`` has rows for are replaced.
-    """
-    scratch = wh.path(f"_scratch/{name.replace('/', '_')}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(scratch)
-    copy = wh.spark.read.schema(df.schema).parquet(scratch)
-    if partition_by and dynamic:
-        wh.replace_partitions(copy, name, partition_by)
-    elif partition_by:
-        copy.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(wh.path(name))
-    else:
-        copy.write.mode("overwrite").parquet(wh.path(name))
-
-
-def bucket_of(col: str) -> "F.Column":
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _apply_store(
-    wh: Warehouse,
-    name: str,
-    archive: DataFrame,
-    committed: DataFrame,
-    parts: list[tuple],
-    columns: list[str],
-) -> None:
-    """Rebuild the touched (month, employee bucket) partitions from the live uploads.
-
-    ``committed`` holds every committed upload with its decision time and
-    scope. The content comes only from it and the import archive, never from
-    the store itself, so a replayed micro-batch rebuilds exactly the same
-    partitions. Only scopes inside the touched partitions are considered.
-    """
-    keys = ["month", "emp_bucket"]
-    touched = F.lit(False)
-    for month, bucket in parts:
-        touched = touched | ((F.col("month") == F.lit(month)) & (F.col("emp_bucket") == F.lit(bucket)))
-    scoped = committed.withColumns(
-        {
-            "month": F.make_date("period_year", "period_month", F.lit(1)),
-            "emp_bucket": bucket_of("employee_id"),
-        }
-    ).where(touched)
-
-    def rows(live: DataFrame) -> DataFrame:
-        return (
-            archive.join(live.select("upload_id"), "upload_id", "left_semi")
-            .withColumn("emp_bucket", bucket_of("employee_id"))
-            .select(*columns, *keys)
-        )
-
-    fresh = rows(replay.live_uploads(scoped)).where(touched)
-    present = {(r["month"], r["emp_bucket"]) for r in fresh.select(*keys).distinct().collect()}
-    if present == set(parts):
-        _rewrite(wh, name, fresh, keys)
-    else:
-        # a partition has no rows left: dynamic overwrite cannot empty it, so rebuild all
-        _rewrite(wh, name, rows(replay.live_uploads(committed)), keys, dynamic=False)
+def _latest_fates(fates: DataFrame) -> DataFrame:
+    """Each upload's fate as of the last micro-batch that touched it."""
+    columns = [c for c in fates.columns if c not in ("upload_id", "batch_id")]
+    return fates.groupBy("upload_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("f")).select("upload_id", "f.*")
 
 
 def commit_stream(
@@ -118,55 +55,54 @@ def commit_stream(
     p = Pipeline.of(spark, data_dir)
     imp = p.imported()
     wh = Warehouse.for_streams(spark, data_dir)
-    decisions_schema = p.raw.upload_decisions.schema
     source = (decisions_folder, None) if decisions_folder else table_source(spark, data_dir, "upload_decisions")
-    stream = table_stream(spark, *source, decisions_schema, files_per_batch)
-    accepted = imp.accepted
+    stream = table_stream(spark, *source, p.raw.upload_decisions.schema, files_per_batch)
+    scope = imp.accepted.select("upload_id", "employee_id", "period_year", "period_month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
-        log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA)
         touched = batch.select("upload_id").distinct()
-        buckets = [r["b"] for r in touched.select(bucket_of("upload_id").alias("b")).distinct().collect()]
-        fresh_fate = replay.first_decisions(
-            log.join(touched, "upload_id", "left_semi"), accepted
-        ).withColumn("bucket", bucket_of("upload_id"))
-        old_fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA).where(F.col("bucket").isin(*buckets))
-        fate = old_fate.join(touched, "upload_id", "left_anti").unionByName(fresh_fate)
-        _rewrite(wh, FATE_TABLE, fate, ["bucket"])
-        fate = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
-
-        scope_cols = ["employee_id", "period_year", "period_month"]
-        parts = [
-            (r["month"], r["b"])
-            for r in accepted.join(touched, "upload_id", "left_semi")
-            .select(F.col("period_first").alias("month"), bucket_of("employee_id").alias("b"))
-            .distinct()
-            .collect()
-        ]
-        if not parts:
-            return
-        committed = (
-            fate.where(F.col("decision") == "confirm")
-            .join(accepted.select("upload_id", *scope_cols), "upload_id")
-            .withColumn("outcome", F.lit("committed"))
+        log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA).where(F.col("batch_id") <= batch_id)
+        earlier = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        added = earlier.join(touched, "upload_id", "left_semi").groupBy("upload_id").agg(F.max("rows_batch").alias("added"))
+        fates = (
+            replay.first_decisions(log.join(touched, "upload_id", "left_semi"), imp.accepted)
+            .join(scope, "upload_id")
+            .join(added, "upload_id", "left")
+            .withColumn("rows_batch", F.coalesce("added", F.when(F.col("decision") == "confirm", F.lit(batch_id).cast("long"))))
+            .drop("added")
         )
-        _apply_store(wh, DAYS_TABLE, imp.days, committed, parts, STORED_DAY_COLUMNS)
-        _apply_store(wh, EVENTS_TABLE, imp.events, committed, parts, STORED_EVENT_COLUMNS)
+        fates = write_batch(fates, wh, FATE_TABLE, batch_id)
+        # the month lets the archive's other partitions be skipped
+        new = fates.where(F.col("rows_batch") == batch_id).select("upload_id", F.make_date("period_year", "period_month", F.lit(1)).alias("month"))
+        for name, archive, columns in ((DAYS_TABLE, imp.days, STORED_DAY_COLUMNS), (EVENTS_TABLE, imp.events, STORED_EVENT_COLUMNS)):
+            write_batch(archive.join(new, ["upload_id", "month"], "left_semi").select(*columns), wh, name, batch_id)
 
     run_to_end(stream, wh, "commit", process)
     return wh
 
 
+def _stored(spark: SparkSession, wh: Warehouse, name: str, schema: str, columns: list[str]) -> DataFrame:
+    """What the live uploads have added to a table."""
+    fates = _latest_fates(read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA))
+    committed = fates.where(F.col("decision") == "confirm").withColumn("outcome", F.lit("committed"))
+    live = replay.live_uploads(committed).select("upload_id")
+    return read_table(spark, wh, name, schema).join(live, "upload_id", "left_semi").select(*columns)
+
+
 _DAYS_SCHEMA = (
     "employee_id bigint, date date, booked_minutes bigint, day_category string, upload_id bigint, "
-    "id string, month date, emp_bucket int"
+    "id string, batch_id bigint"
+)
+_EVENTS_SCHEMA = (
+    "upload_id bigint, employee_id bigint, start timestamp_ntz, end timestamp_ntz, "
+    "categories array<string>, source string, additional_metadata string, id string, batch_id bigint"
 )
 
 
 def stored_days(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The work days the decision stream has stored so far."""
-    return read_table(spark, wh, DAYS_TABLE, _DAYS_SCHEMA).select(*STORED_DAY_COLUMNS)
+    return _stored(spark, wh, DAYS_TABLE, _DAYS_SCHEMA, STORED_DAY_COLUMNS)
 
 
 def stream_commit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +112,4 @@ def stream_commit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_commit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored work events after the decision stream."""
-    wh = commit_stream(spark, data_dir)
-    schema = (
-        "upload_id bigint, employee_id bigint, start timestamp_ntz, end timestamp_ntz, "
-        "categories array<string>, source string, additional_metadata string, id string, month date, emp_bucket int"
-    )
-    return read_table(spark, wh, EVENTS_TABLE, schema).select(*STORED_EVENT_COLUMNS)
+    return _stored(spark, commit_stream(spark, data_dir), EVENTS_TABLE, _EVENTS_SCHEMA, STORED_EVENT_COLUMNS)

@@ -4,8 +4,7 @@ Uploads are read as a stream; each micro-batch runs the same checks and
 ingestion as the batch import (``operators.imports.ImportPlan``) on the
 uploads it holds. All checks are per upload, so a micro-batch's results
 equal the batch import's rows for those uploads. The line tables are
-restricted to the batch's upload ids (pushed into the scans when the batch is
-small enough); an upload's lines are present when its row arrives.
+restricted to the batch's uploads; an upload's lines are present when its row arrives.
 """
 
 from __future__ import annotations
@@ -19,31 +18,18 @@ from costclock.plans.warehouse import Warehouse
 from costclock.sources.raw import RawTables
 from costclock.streaming.common import read_table, run_to_end, table_source, table_stream, write_batch
 
+CALENDAR_TABLE = "stream/calendar_distinct"
 STATUS_TABLE = "stream/upload_status"
 VIOLATIONS_TABLE = "stream/violations"
 DAYS_TABLE = "stream/staged_days"
 EVENTS_TABLE = "stream/staged_events"
 
 
-# Largest micro-batch whose upload ids are pushed into the line scans as a
-# literal IN filter (Parquet skips row groups outside it); larger batches
-# restrict the lines with a semi-join instead.
-MAX_PUSHED_IDS = 1000
-
-
 def _batch_raw(raw: RawTables, uploads: DataFrame) -> RawTables:
     ids = uploads.select("upload_id")
-    first = ids.limit(MAX_PUSHED_IDS + 1).collect()
-    if len(first) <= MAX_PUSHED_IDS:
-        listed = F.col("upload_id").isin([r["upload_id"] for r in first])
-
-        def restrict(lines: DataFrame) -> DataFrame:
-            return lines.where(listed)
-
-    else:
 
-        def restrict(lines: DataFrame) -> DataFrame:
-            return lines.join(ids, "upload_id", "left_semi")
+    def restrict(lines: DataFrame) -> DataFrame:
+        return lines.join(ids, "upload_id", "left_semi")
 
     return RawTables(
         uploads=uploads,
@@ -62,6 +48,8 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         plan = ImportPlan(_batch_raw(raw, batch))
+        # checks and ingestion both start from the distinct calendar lines
+        plan.use(distinct_calendar=write_batch(plan.distinct_calendar, wh, CALENDAR_TABLE, batch_id))
         plan.use(violations=write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id))
         days = write_batch(plan.days.select(*DAY_COLUMNS, "id"), wh, DAYS_TABLE, batch_id)
         events = write_batch(plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id)

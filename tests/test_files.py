@@ -76,15 +76,11 @@ def file_dir(tmp_path_factory, spark):
         "upload_id long, employee_id long, period_year int, period_month int, uploaded_at timestamp, "
         "timesheet_path string, calendar_path string, punch_path string",
     )
-    tables = files.read_upload_files(spark, manifest)
     ref = golden.write_tables(str(root / "ref"))
     out = str(root / "tables")
+    files.save_upload_tables(files.read_contents(spark, manifest, str(raw)), out)
     files.save_tables(
         out,
-        uploads=tables.uploads,
-        timesheet_lines=tables.timesheet_lines,
-        calendar_lines=tables.calendar_lines,
-        punch_sessions=tables.punch_sessions,
         upload_decisions=spark.read.parquet(os.path.join(ref, "upload_decisions.parquet")),
         unit_configs=spark.read.parquet(os.path.join(ref, "unit_configs.parquet")),
     )
@@ -114,7 +110,7 @@ def test_files_give_the_golden_report(spark, file_dir):
     rows = {r["date"]: r for r in jobs.daily_report(spark, file_dir, *JUNE).collect()}
     for d, exp in golden.EXPECTED.items():
         r = rows[d]
-        assert (r["booked_minutes"], r["mrh"], r["cut"], r["event_minutes"]) == (exp[1], exp[4], exp[5], exp[6])
+        assert (r["booked_minutes"], r["ferry"], r["quarry"], r["event_minutes"]) == (exp[1], exp[4], exp[5], exp[6])
 
 
 def test_empty_and_header_only_files_are_flagged(spark, file_dir):
@@ -122,3 +118,19 @@ def test_empty_and_header_only_files_are_flagged(spark, file_dir):
     assert (golden.UPLOAD + 1, "timesheet") in rows
     assert (golden.UPLOAD + 2, "timesheet") in rows
     assert not any(u == golden.UPLOAD for u, _ in rows)
+
+
+def test_odd_csv_records():
+    """Made-up calendar lines with quotes, line breaks, short and blank lines, in ISO-8859-1."""
+    text = 'Ort,"Betreff",Extra\r\n"a, ""b""\nc",\xfcber,1\r\n\r\nonly\r\n,,\r\n'
+    places = [list(files.CALENDAR_HEADERS).index(n) for n in ("Betreff", "Ort", "Kategorien")]
+    got = [[r[i] for i in places] for r in files.csv_records(text.encode("latin-1"), ",", files.CALENDAR_HEADERS)]
+    assert got == [["\xfcber", 'a, "b"\nc', None], [None, "only", None], ["", "", None]]
+    assert got == [[r[i] for i in places] for r in files.csv_records(("\ufeff" + text).encode(), ",", files.CALENDAR_HEADERS)]
+    assert list(files.csv_records(b"", ",", files.CALENDAR_HEADERS)) == []
+
+
+def test_odd_punch_files():
+    nested = b'<k><project name="p"><pause date="d"/><project name="q"><session/></project></project><x><project><session/></project></x></k>'
+    assert [r[:3] for r in files.punch_records(nested)] == [["p", "pause", "d"], ["p", "project", None]]
+    assert list(files.punch_records(nested[:40])) == list(files.punch_records(b"")) == []

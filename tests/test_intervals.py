@@ -107,3 +107,23 @@ def test_match_punch_brute_force(spark, seed):
             o = best[1]
             want.append((k[0], k[3], k[4], k[5][0], o[3], o[4], tuple(o[5]), -best[0][0]))
     assert got == sorted(want, key=order)
+
+
+def test_shared_calendar_and_far_off_end(spark):
+    """100,000 made-up events in one hour of one account, and one that ends in the year 9999."""
+    events = spark.range(100_000).selectExpr(
+        "7L employee_id", "1L upload_id", "cast(id as string) id",
+        "timestamp_ntz'2024-10-01 09:00:00' + make_dt_interval(0, 0, int(id % 60)) start",
+        "timestamp_ntz'2024-10-01 10:00:00' end", "array('a') categories", "'outlook' source",
+    )
+    far = spark.createDataFrame([(7, 1, "far", dt.datetime(2024, 10, 1, 8), dt.datetime(9999, 1, 1), ["a"], "outlook")], SCHEMA)
+    (row,) = intervals.event_overlaps(events.unionByName(far)).collect()
+    per_minute = [100_000 // 60 + (m < 100_000 % 60) for m in range(60)]
+    shared, later = 0, 0
+    for m in reversed(range(60)):  # a pair shares the time from its later start on
+        n = per_minute[m]
+        earlier = sum(per_minute[:m]) + 1  # and the far event
+        shared += (n * (n - 1) // 2 + n * earlier) * (60 - m) * 60
+        later += n
+    assert row["n_pairs"] == later * (later - 1) // 2 + later
+    assert row["overlap_seconds"] == shared
