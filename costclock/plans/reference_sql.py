@@ -735,3 +735,66 @@ gated_report AS (SELECT * FROM daily_report WHERE employee_id NOT IN (SELECT emp
     + _WEEKLY.replace("FROM daily_report r, metrics m", "FROM gated_report r, metrics m")
     + "\nSELECT * FROM weekly"
 )
+
+# --- corrections, missing months and mapping changes ------------------------------
+
+MISSING_MONTHS_SQL = "WITH" + _CHECKS + _REPLAY + """,
+months AS (SELECT unnest(range(DATE '2024-09-01', DATE '2025-03-01', INTERVAL 1 MONTH)) AS first),
+wanted AS (
+  SELECT e.employee_id, year(first)::INTEGER AS year, month(first)::INTEGER AS month
+  FROM (SELECT DISTINCT employee_id FROM uploads) e, months
+)
+SELECT w.*,
+       CASE WHEN count(u.upload_id) = 0 THEN 'not_uploaded' WHEN count(a.upload_id) = 0 THEN 'rejected'
+            ELSE 'not_confirmed' END AS reason,
+       count(u.upload_id) AS n_uploads, max(u.uploaded_at) AS last_uploaded_at
+FROM wanted w
+LEFT JOIN uploads u ON (u.employee_id, u.period_year, u.period_month) = (w.employee_id, w.year, w.month)
+LEFT JOIN accepted a ON a.upload_id = u.upload_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM store_days s WHERE s.employee_id = w.employee_id AND year(s.date) = w.year AND month(s.date) = w.month)
+GROUP BY ALL"""
+
+DECISION_FEEDBACK_SQL = "WITH" + _CHECKS + _REPLAY + _OUTCOMES + """,
+sized AS (
+  SELECT o.*, (SELECT count(*) FROM ingested_days d WHERE d.upload_id = o.upload_id) AS days,
+         (SELECT count(*) FROM ingested_events e WHERE e.upload_id = o.upload_id) AS events
+  FROM outcomes o WHERE outcome IN ('committed', 'discarded')
+),
+replaced AS (
+  SELECT b.upload_id, arg_max(a.days, (a.decided_at, a.upload_id)) AS days, arg_max(a.events, (a.decided_at, a.upload_id)) AS events
+  FROM sized a JOIN sized b ON (a.employee_id, a.period_year, a.period_month) = (b.employee_id, b.period_year, b.period_month)
+   AND (a.decided_at, a.upload_id) < (b.decided_at, b.upload_id)
+  WHERE a.outcome = 'committed' AND b.outcome = 'committed' GROUP BY b.upload_id
+)
+SELECT s.upload_id, s.employee_id, CASE s.outcome WHEN 'committed' THEN 'confirm' ELSE 'discard' END AS decision, s.decided_at,
+       CASE s.outcome WHEN 'committed' THEN s.days ELSE 0 END AS n_days,
+       CASE s.outcome WHEN 'committed' THEN s.events ELSE 0 END AS n_events,
+       coalesce(r.days, 0) AS n_days_replaced, coalesce(r.events, 0) AS n_events_replaced
+FROM sized s LEFT JOIN replaced r USING (upload_id)"""
+
+_KNOWN_DECISIONS = "(SELECT * FROM upload_decisions WHERE decided_at <= TIMESTAMPTZ '2025-01-15 00:00:00+00')"
+RESTATED_COST_UNITS_SQL = f"""
+SELECT employee_id, year, month, cost_unit, t.minutes AS minutes_then, n.minutes AS minutes_now,
+       n.minutes - t.minutes AS difference, o.upload_id
+FROM ({MONTHLY_COST_UNIT_TOTALS_SQL.replace("upload_decisions", _KNOWN_DECISIONS)}) t
+JOIN ({MONTHLY_COST_UNIT_TOTALS_SQL}) n USING (employee_id, year, month, cost_unit)
+JOIN ({UPLOAD_OUTCOMES_SQL}) o USING (employee_id)
+WHERE o.live AND o.period_year = year AND o.period_month = month AND t.minutes <> n.minutes"""
+
+MAPPING_IMPACT_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + _STORE_N + f""",
+mapped AS (
+  SELECT m.config_id, year(e.start)::INTEGER AS year, month(e.start)::INTEGER AS month, m.cost_unit, sum({_MIN})::BIGINT AS minutes
+  FROM store_events_n e JOIN event_occurrences o ON o.ev = e.ev
+  JOIN unit_map_all m ON m.source = e.source AND m.category = o.cat GROUP BY ALL
+),
+keys AS (
+  SELECT DISTINCT c.config_id, m.year, m.month, m.cost_unit
+  FROM unit_configs c JOIN mapped m ON m.config_id IN (1, c.config_id) WHERE c.config_id <> 1
+)
+SELECT k.*, coalesce(f.minutes, 0) AS minutes_in_force, coalesce(p.minutes, 0) AS minutes_proposed,
+       coalesce(p.minutes, 0) - coalesce(f.minutes, 0) AS difference
+FROM keys k
+LEFT JOIN mapped f ON f.config_id = 1 AND (f.year, f.month, f.cost_unit) = (k.year, k.month, k.cost_unit)
+LEFT JOIN mapped p ON p.config_id = k.config_id AND (p.year, p.month, p.cost_unit) = (k.year, k.month, k.cost_unit)
+WHERE coalesce(p.minutes, 0) <> coalesce(f.minutes, 0)"""

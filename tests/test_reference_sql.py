@@ -57,6 +57,10 @@ CASES = [
     ("busy_minutes_per_day", jobs.busy_minutes_per_day, R.BUSY_MINUTES_PER_DAY_SQL),
     ("match_punch_to_calendar", jobs.match_punch_to_calendar, R.MATCH_PUNCH_TO_CALENDAR_SQL),
     ("sick_override_days", jobs.sick_override_days, R.SICK_OVERRIDE_DAYS_SQL),
+    ("missing_months", jobs.missing_months, R.MISSING_MONTHS_SQL),
+    ("decision_feedback", jobs.decision_feedback, R.DECISION_FEEDBACK_SQL),
+    ("restated_cost_units", jobs.restated_cost_units, R.RESTATED_COST_UNITS_SQL),
+    ("mapping_impact", jobs.mapping_impact, R.MAPPING_IMPACT_SQL),
     ("meeting_load_by_attendee", jobs.meeting_load_by_attendee, R.MEETING_LOAD_BY_ATTENDEE_SQL),
 ]
 
