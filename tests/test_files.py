@@ -78,7 +78,9 @@ def file_dir(tmp_path_factory, spark):
     )
     ref = golden.write_tables(str(root / "ref"))
     out = str(root / "tables")
-    files.save_upload_tables(files.read_contents(spark, manifest, str(raw)), out)
+    contents = files.read_contents(spark, manifest, str(raw))
+    files.save_upload_tables(contents, out)
+    files.save_tables(out, raw_files=contents)
     files.save_tables(
         out,
         upload_decisions=spark.read.parquet(os.path.join(ref, "upload_decisions.parquet")),
@@ -134,3 +136,22 @@ def test_odd_punch_files():
     nested = b'<k><project name="p"><pause date="d"/><project name="q"><session/></project></project><x><project><session/></project></x></k>'
     assert [r[:3] for r in files.punch_records(nested)] == [["p", "pause", "d"], ["p", "project", None]]
     assert list(files.punch_records(nested[:40])) == list(files.punch_records(b"")) == []
+
+
+def test_month_closed_from_files(spark, file_dir):
+    rows = {r["period_month"]: r for r in jobs.close_month_from_files(spark, file_dir).collect()}
+    june = rows[6]
+    assert (june["status"], june["upload_id"], june["booked_minutes"]) == ("reported", golden.UPLOAD, 1308)
+    assert [june[u] for u in ("default_cost_unit", "overhead", "ferry", "quarry")] == [1013, 30, 100, 165]
+    assert [(rows[m]["status"], rows[m]["upload_id"], rows[m]["booked_minutes"]) for m in (4, 5)] == [("rejected", None, None)] * 2
+
+
+def test_preview_of_one_upload(spark, file_dir):
+    rows = jobs.preview_upload(spark, file_dir, golden.UPLOAD).collect()
+    assert {(r["feed"], r["n_rows"]) for r in rows} == {("timesheet", 30), ("outlook", 6), ("kapow", 4)} and len(rows) == 40
+    assert jobs.preview_upload(spark, file_dir, golden.UPLOAD + 1).count() == 0
+
+
+def test_reversed_range_is_refused(spark, file_dir):
+    with pytest.raises(ValueError):
+        jobs.daily_cost_report(spark, file_dir, *reversed(JUNE))
