@@ -16,6 +16,8 @@ from .frames import Scratch
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
+#: Occurrences added to both counts of an n-gram, which draw the ratio of a rare one towards 0.
+PRIOR = 5
 
 
 def _with_repeated_words(measured: DataFrame) -> DataFrame:
@@ -85,7 +87,8 @@ def quality_verdicts(
     total, total_good = counts.agg(F.sum("n"), F.sum("good")).first()
     weights = [0.0] * buckets
     if total_good:
-        ratio = F.log(((F.col("good") + 0.5) / (total_good + 0.5 * buckets)) / ((F.col("n") + 0.5) / (total + 0.5 * buckets)))
+        # few occurrences say little: a clean document's own n-grams must not count against it
+        ratio = F.log((F.col("good") + PRIOR) / (F.col("n") * (total_good / total) + PRIOR))
         for row in counts.select("bucket", ratio.alias("weight")).toLocalIterator():
             weights[row.bucket] = row.weight
     table = F.split(F.lit(",".join(f"{w:.5g}" for w in weights)), ",").cast("array<double>")

@@ -182,3 +182,10 @@ def test_quality_counts(spark, odd_docs):
     assert (got[91].n_words, got[91].kept, got[4].n_words, got[4].kept) == (21, True, 0, False)
     assert (got[9].n_dup_lines, got[8].word_chars) == (8, 70_000)
     assert quality.quality_verdicts(docs.limit(0), docs, buckets=256).count() == 0
+
+
+def test_clean_documents_outside_the_trusted_ones_are_kept(spark):
+    random, vocabulary = np.random.default_rng(2), [f"word{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(random.choice(vocabulary, 60))) for i in range(80)], "doc_id long, text string")
+    got = quality.quality_verdicts(docs, docs.where("doc_id < 60"), buckets=1 << 12)
+    assert got.where("kept").count() == 80
