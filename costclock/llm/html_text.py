@@ -34,6 +34,8 @@ _CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
     "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+#: What a head may hold; anything else ends it and begins the body.
+_IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
 #: A deeper element becomes a sibling, as in browsers.
 MOST_DEPTH = 200
 #: A cell wider than this does not widen its column.
@@ -41,7 +43,8 @@ WIDEST_COLUMN = 60
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _INVISIBLE = re.compile(r"""(?:^|\s)hidden(?=$|[\s=/])|\bstyle\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)|\btype\s*=\s*["']?hidden""", re.I)
-_SPACE = re.compile(r"[ \t\n\r\f]+")
+_BLANK = " \t\n\r\f"
+_SPACE = re.compile(f"[{_BLANK}]+")
 
 
 @dataclass
@@ -59,8 +62,10 @@ def parse(page: str) -> Element:
     stack, at = [root], 0
     while at < len(page):
         found = _TOKEN.search(page, at)
-        if page_text := page[at : found.start() if found else len(page)]:
-            stack[-1].children.append(html.unescape(page_text))
+        if page_text := html.unescape(page[at : found.start() if found else len(page)]):
+            if stack[-1].name == "head" and page_text.strip(_BLANK):
+                stack.pop()
+            stack[-1].children.append(page_text)
         if not found:
             break
         at, name = found.end(), (found[2] or "").lower()
@@ -77,6 +82,8 @@ def parse(page: str) -> Element:
                 if stack[depth].name in border:
                     break
             continue
+        if stack[-1].name == "head" and name not in _IN_HEAD:
+            stack.pop()
         closes, borders = _CLOSES.get(name, ({"p"}, {"table", "td", "th", "li", "button"}) if name in BLOCK else (set(), set()))
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].name in borders:

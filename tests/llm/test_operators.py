@@ -138,6 +138,12 @@ def test_html_layout():
     assert html_text.page_text(None) is None and html_text.page_text("") == "" and html_text.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_html_head_without_end():
+    assert html_text.page_text("<head><title>T</title><p>Hello") == "Hello"
+    assert html_text.page_text("<html><head><meta charset=utf-8>\n<style>p {}</style> Hello <b>you</b></head> there") == "Hello you there"
+    assert html_text.page_text("<head><noscript><img src=x>no</noscript><title>T</title></head><body>Hello") == "Hello"
+
+
 def test_line_dedup_matches_brute_force(spark, odd_docs):
     common = "This line of at least forty characters is in many documents"
     rows = [(i, f"own {i} line with more than forty characters in it\n  {common.upper() if i % 2 else common} \nend") for i in range(20, 29)]
