@@ -34,6 +34,9 @@ _CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
     "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+#: Parts of a table that hold only other parts; browsers put other content before the table.
+_FRAME = frozenset("table thead tbody tfoot tr".split())
+_PARTS = _FRAME | frozenset("caption colgroup col td th".split())
 #: What a head may hold; anything else ends it and begins the body.
 _IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
 #: A deeper element becomes a sibling, as in browsers.
@@ -56,6 +59,26 @@ class Element:
     children: list = field(default_factory=list)
 
 
+def _open_table(stack: list[Element]) -> int:
+    """Where in `stack` the table stands whose next part may begin; 0 in a cell, a caption or outside tables."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth].name in ("td", "th", "caption"):
+            return 0
+        if stack[depth].name == "table":
+            return depth
+    return 0
+
+
+def _append(stack: list[Element], node: Element | str) -> None:
+    """Adds a node to the innermost open element, or before the table if it can't stand in that part of one."""
+    part = node.name in _PARTS if isinstance(node, Element) else not node.strip(_BLANK)
+    table = 0 if part or stack[-1].name not in _FRAME else _open_table(stack)
+    if table:
+        stack[table - 1].children.insert(-1, node)
+    else:
+        stack[-1].children.append(node)
+
+
 def parse(page: str) -> Element:
     """The element tree of a page. Unknown end tags are ignored, open elements end with their parents."""
     root = Element("#page")
@@ -65,7 +88,7 @@ def parse(page: str) -> Element:
         if page_text := html.unescape(page[at : found.start() if found else len(page)]):
             if stack[-1].name == "head" and page_text.strip(_BLANK):
                 stack.pop()
-            stack[-1].children.append(page_text)
+            _append(stack, page_text)
         if not found:
             break
         at, name = found.end(), (found[2] or "").lower()
@@ -90,13 +113,21 @@ def parse(page: str) -> Element:
                 break
             if stack[depth].name in closes:
                 del stack[depth:]
-        if stack[-1].name == "table" and name in ("td", "th"):
+        if name in _PARTS or name == "form":
+            table = _open_table(stack)
+            if table and name == "form":
+                continue  # it stays empty, and the cells after it belong to the row
+            if table and name == "table":
+                del stack[table:]
+            while table and name != "table" and stack[-1].name not in _FRAME:
+                stack.pop()
+        if stack[-1].name in _FRAME - {"tr"} and name in ("td", "th"):
             stack[-1].children.append(Element("tr"))
             stack.append(stack[-1].children[-1])
         if len(stack) > MOST_DEPTH:
             stack.pop()
         element = Element(name, name not in HIDDEN and not _INVISIBLE.search(found[3]))
-        stack[-1].children.append(element)
+        _append(stack, element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             content = page[at : end.start() if end else len(page)]

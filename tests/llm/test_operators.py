@@ -144,6 +144,13 @@ def test_html_head_without_end():
     assert html_text.page_text("<head><noscript><img src=x>no</noscript><title>T</title></head><body>Hello") == "Hello"
 
 
+def test_html_table_rows_keep_all_content():
+    assert html_text.page_text("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>c<td>d</table>end") == "a  b\nc  d\n\nend"
+    assert html_text.page_text("<div>see <table><tr>text <a href=x>link</a><td>a<td>b</tr></table></div>") == "see text link\n\na  b"
+    assert html_text.page_text("<table><tbody><tr><div><td>a<td><table><tr><td>in</table><tr><td>b</table>") == "a  in\nb"
+    assert html_text.page_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
+
+
 def test_line_dedup_matches_brute_force(spark, odd_docs):
     common = "This line of at least forty characters is in many documents"
     rows = [(i, f"own {i} line with more than forty characters in it\n  {common.upper() if i % 2 else common} \nend") for i in range(20, 29)]
