@@ -45,7 +45,7 @@ MOST_DEPTH = 200
 WIDEST_COLUMN = 60
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_INVISIBLE = re.compile(r"""(?:^|\s)hidden(?=$|[\s=/])|\bstyle\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)|\btype\s*=\s*["']?hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _BLANK = " \t\n\r\f"
 _SPACE = re.compile(f"[{_BLANK}]+")
 
@@ -59,6 +59,19 @@ class Element:
     children: list = field(default_factory=list)
 
 
+def _is_invisible(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide the element: hidden itself, or its style."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden":
+            return True
+        if name.lower() == "style":
+            rules = (rule.partition(":") for rule in html.unescape("".join(values)).lower().split(";"))
+            style = {key.strip(): value.replace("!important", "").strip() for key, _, value in rules}
+            if style.get("display") == "none" or style.get("visibility") == "hidden":
+                return True
+    return False
+
+
 def _open_table(stack: list[Element]) -> int:
     """Where in `stack` the table stands whose next part may begin; 0 in a cell, a caption or outside tables."""
     for depth in range(len(stack) - 1, 0, -1):
@@ -126,7 +139,7 @@ def parse(page: str) -> Element:
             stack.append(stack[-1].children[-1])
         if len(stack) > MOST_DEPTH:
             stack.pop()
-        element = Element(name, name not in HIDDEN and not _INVISIBLE.search(found[3]))
+        element = Element(name, name not in HIDDEN and not _is_invisible(found[3]))
         _append(stack, element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)

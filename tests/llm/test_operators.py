@@ -151,6 +151,13 @@ def test_html_table_rows_keep_all_content():
     assert html_text.page_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
 
 
+def test_html_hidden_is_an_attribute_not_a_word():
+    for shown in ('title="The hidden cost of rent"', 'style="overflow: hidden !important"', "data-x='a hidden b' class=hidden", 'alt="style=\'display:none\'"'):
+        assert html_text.page_text(f"<a {shown}>text</a>") == "text"
+    for gone in ("hidden", 'class="a" HIDDEN=""', "style='color: red; display : none !important'", "style=visibility:hidden"):
+        assert html_text.page_text(f"<a {gone}>text</a>") == ""
+
+
 def test_line_dedup_matches_brute_force(spark, odd_docs):
     common = "This line of at least forty characters is in many documents"
     rows = [(i, f"own {i} line with more than forty characters in it\n  {common.upper() if i % 2 else common} \nend") for i in range(20, 29)]
