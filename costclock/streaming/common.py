@@ -18,21 +18,31 @@ from pyspark.sql import types as T
 from costclock.plans.warehouse import Warehouse
 
 
-def table_stream(
-    spark: SparkSession, folder: str, file_glob: str | None, schema, files_per_batch: int = 16
-) -> DataFrame:
-    """A file stream over a folder, optionally only the files matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
-
-
-def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
-    """Folder and file filter that stream a table, which is one file or a folder of files."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    return (f"{data_dir}/{name}.parquet", None) if status.isDirectory() else (data_dir, f"{name}.parquet")
+def table_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 16) -> DataFrame:
+    """A file stream over a folder."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def table_source(wh: Warehouse, data_dir: str, name: str, table: DataFrame, key: list[str]) -> str:
+    """The folder that streams a table, which is one file or a folder of files.
+
+    A file stream knows files by their paths and would miss the new rows of a file that
+    is replaced. So the rows of a one-file table whose ``key`` is new are added to a
+    folder of their own, and that one is streamed.
+    """
+    context = wh.spark.sparkContext
+    hadoop_path, conf = context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+    path = hadoop_path(f"{data_dir}/{name}.parquet")
+    if path.getFileSystem(conf).getFileStatus(path).isDirectory():
+        return f"{data_dir}/{name}.parquet"
+    feed = f"stream/feeds/{name}"
+    seen = read_table(wh.spark, wh, feed, table.schema).select(*(F.col(k).alias(f"seen_{k}") for k in key))
+    same = [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in key]
+    new = table.join(seen, same, "left_anti")
+    to = hadoop_path(wh.path(feed))
+    if not to.getFileSystem(conf).exists(to) or not new.isEmpty():
+        new.write.mode("append").parquet(wh.path(feed))
+    return wh.path(feed)
 
 
 def run_to_end(

@@ -55,8 +55,9 @@ def commit_stream(
     p = Pipeline.of(spark, data_dir)
     imp = p.imported()
     wh = Warehouse.for_streams(spark, data_dir)
-    source = (decisions_folder, None) if decisions_folder else table_source(spark, data_dir, "upload_decisions")
-    stream = table_stream(spark, *source, p.raw.upload_decisions.schema, files_per_batch)
+    table = p.raw.upload_decisions
+    source = decisions_folder or table_source(wh, data_dir, "upload_decisions", table, table.columns)
+    stream = table_stream(spark, source, table.schema, files_per_batch)
     scope = imp.accepted.select("upload_id", "employee_id", "period_year", "period_month")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -44,9 +44,12 @@ def _batch_raw(raw: RawTables, uploads: DataFrame) -> RawTables:
 def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Run the continuous import over every upload available now."""
     raw = RawTables.read(spark, data_dir)
-    stream = table_stream(spark, *table_source(spark, data_dir, "uploads"), raw.uploads.schema)
+    stream = table_stream(spark, table_source(wh, data_dir, "uploads", raw.uploads, ["upload_id"]), raw.uploads.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # an upload that arrives again has been imported
+        done = read_table(spark, wh, STATUS_TABLE, "upload_id bigint, batch_id bigint").where(F.col("batch_id") < batch_id)
+        batch = batch.join(done, "upload_id", "left_anti")
         plan = ImportPlan(_batch_raw(raw, batch))
         # checks and ingestion both start from the distinct calendar lines
         plan.use(distinct_calendar=write_batch(plan.distinct_calendar, wh, CALENDAR_TABLE, batch_id))

@@ -27,7 +27,7 @@ def stream_upload_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = imports.ensure_imported(spark, data_dir)
     raw = RawTables.read(spark, data_dir)
     unit_map = mapping.cost_unit_map_for(raw.unit_configs, ACTIVE_CONFIG)
-    stream = table_stream(spark, imports.staged_events_path(wh), None, imports.STAGED_EVENTS_SCHEMA)
+    stream = table_stream(spark, imports.staged_events_path(wh), imports.STAGED_EVENTS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         occ = allocation.mapped_occurrences(
@@ -55,7 +55,7 @@ def stream_upload_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import violations per hour of upload time and check, for monitoring."""
     wh = imports.ensure_imported(spark, data_dir)
-    stream = table_stream(spark, imports.violations_path(wh), None, imports.VIOLATIONS_SCHEMA)
+    stream = table_stream(spark, imports.violations_path(wh), imports.VIOLATIONS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import golden
 from costclock.plans import jobs
-from costclock.streaming import decisions
+from costclock.streaming import decisions, imports
 
 FIRST = golden.UPLOAD
 SECOND = golden.UPLOAD + 1
@@ -74,3 +74,28 @@ def test_out_of_order_decisions_end_like_the_batch_replay(spark, tmp_path):
     assert outcomes == {FIRST: "committed", SECOND: "discarded", OTHER: "discarded"}
     events = decisions.stored_days(spark, wh).where(F.col("employee_id") == OTHER_EMPLOYEE)
     assert events.count() == 0
+
+
+KEPT = ["employee_id", "date", "booked_minutes", "day_category", "upload_id"]
+
+
+def _decide(folder, rows) -> None:
+    schema = pa.schema([("upload_id", pa.int64()), ("decision", pa.string()), ("decided_at", pa.timestamp("us", tz="UTC"))])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), os.path.join(folder, "upload_decisions.parquet"))
+
+
+def _bag(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_rows_of_a_replaced_file_are_read_once(spark, tmp_path):
+    data = str(tmp_path / "data")
+    golden.write_tables(data)
+    _decide(data, [(FIRST, "confirm", _minutes(5))])
+    assert imports.stream_import_uploads(spark, data).count() == 1
+    assert {r.upload_id for r in decisions.stream_commit_decisions(spark, data).collect()} == {FIRST}
+    _uploads(data)
+    _decide(data, [(FIRST, "confirm", _minutes(5)), (OTHER, "confirm", _minutes(6))])
+    assert sorted(r.upload_id for r in imports.stream_import_uploads(spark, data).collect()) == [FIRST, SECOND, OTHER]
+    streamed = _bag(decisions.stream_commit_decisions(spark, data).select(*KEPT))
+    assert streamed == _bag(jobs.commit_batch(spark, data).select(*KEPT)) and {r[-1] for r in streamed} == {FIRST, OTHER}
