@@ -13,6 +13,9 @@ So a micro-batch writes in proportion to its own uploads, and one that is
 replayed after a stop writes the same partitions again. The store is what the
 live uploads -- the last commit of each employee's month -- have added; a late
 decision that changes which upload is live brings back rows that are still there.
+
+A decision may also arrive before its upload is accepted. It waits in the log, and each
+run first settles the uploads that have been accepted since.
 """
 
 from __future__ import annotations
@@ -60,25 +63,44 @@ def commit_stream(
     stream = table_stream(spark, source, table.schema, files_per_batch)
     scope = imp.accepted.select("upload_id", "employee_id", "period_year", "period_month")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
-        touched = batch.select("upload_id").distinct()
-        log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA).where(F.col("batch_id") <= batch_id)
-        earlier = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA).where(F.col("batch_id") < batch_id)
-        added = earlier.join(touched, "upload_id", "left_semi").groupBy("upload_id").agg(F.max("rows_batch").alias("added"))
-        fates = (
-            replay.first_decisions(log.join(touched, "upload_id", "left_semi"), imp.accepted)
+    def fates_of(uploads: DataFrame, log: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+        added = earlier.join(uploads, "upload_id", "left_semi").groupBy("upload_id").agg(F.max("rows_batch").alias("added"))
+        return (
+            replay.first_decisions(log.join(uploads, "upload_id", "left_semi"), imp.accepted)
             .join(scope, "upload_id")
             .join(added, "upload_id", "left")
             .withColumn("rows_batch", F.coalesce("added", F.when(F.col("decision") == "confirm", F.lit(batch_id).cast("long"))))
             .drop("added")
         )
-        fates = write_batch(fates, wh, FATE_TABLE, batch_id)
+
+    def add_rows(fates: DataFrame, batch_id: int) -> None:
         # the month lets the archive's other partitions be skipped
         new = fates.where(F.col("rows_batch") == batch_id).select("upload_id", F.make_date("period_year", "period_month", F.lit(1)).alias("month"))
         for name, archive, columns in ((DAYS_TABLE, imp.days, STORED_DAY_COLUMNS), (EVENTS_TABLE, imp.events, STORED_EVENT_COLUMNS)):
             write_batch(archive.join(new, ["upload_id", "month"], "left_semi").select(*columns), wh, name, batch_id)
 
+    def settle_waiting() -> None:
+        """Applies logged decisions whose uploads have been accepted since.
+
+        Its partitions have negative numbers, so that any later micro-batch counts as later.
+        """
+        log, earlier = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA), read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA)
+        batch_id = min(earlier.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+        waiting = log.select("upload_id").distinct().join(earlier, "upload_id", "left_anti")
+        fates = fates_of(waiting, log, earlier, batch_id)
+        if not fates.isEmpty():
+            # the fates come last: after a stop, uploads without one are settled again
+            add_rows(fates, batch_id)
+            write_batch(fates, wh, FATE_TABLE, batch_id)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("upload_id", "decision", "decided_at"), wh, LOG_TABLE, batch_id)
+        log = read_table(spark, wh, LOG_TABLE, _LOG_SCHEMA).where(F.col("batch_id") <= batch_id)
+        earlier = read_table(spark, wh, FATE_TABLE, _FATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        fates = fates_of(batch.select("upload_id").distinct(), log, earlier, batch_id)
+        add_rows(write_batch(fates, wh, FATE_TABLE, batch_id), batch_id)
+
+    settle_waiting()
     run_to_end(stream, wh, "commit", process)
     return wh
 

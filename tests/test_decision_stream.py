@@ -99,3 +99,16 @@ def test_rows_of_a_replaced_file_are_read_once(spark, tmp_path):
     assert sorted(r.upload_id for r in imports.stream_import_uploads(spark, data).collect()) == [FIRST, SECOND, OTHER]
     streamed = _bag(decisions.stream_commit_decisions(spark, data).select(*KEPT))
     assert streamed == _bag(jobs.commit_batch(spark, data).select(*KEPT)) and {r[-1] for r in streamed} == {FIRST, OTHER}
+
+
+def test_a_decision_waits_for_its_upload(spark, tmp_path):
+    data = str(tmp_path / "data")
+    golden.write_tables(data)
+    rows = [(FIRST, "confirm", _minutes(5)), (OTHER, "confirm", _minutes(6))]
+    _decide(data, rows)
+    assert {r.upload_id for r in decisions.stream_commit_decisions(spark, data).collect()} == {FIRST}
+    _uploads(data)
+    _decide(data, rows)
+    for _ in range(2):
+        streamed = _bag(decisions.stream_commit_decisions(spark, data).select(*KEPT))
+        assert streamed == _bag(jobs.commit_batch(spark, data).select(*KEPT)) and {r[-1] for r in streamed} == {FIRST, OTHER}
