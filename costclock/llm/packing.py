@@ -22,8 +22,8 @@ from .words import chunks, text_bytes
 
 #: What a cut costs, in tokens of padding.
 SENTENCE_CUT, FORCED_CUT = 2, 12
-#: A sentence of more tokens may also be cut inside, at this distance.
-LONG_SENTENCE = 24
+#: A sentence that is longer than the window may also be cut inside, at this distance.
+INNER_CUTS = 24
 _ENDS_SENTENCE = np.array([b in b".!?\n" for b in range(256)])
 
 
@@ -55,11 +55,12 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> np.ndarra
     return np.array(cuts[::-1], dtype=np.int64)
 
 
-def _candidates(doc_ends: np.ndarray, sentence_ends: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places where the stream may be cut, at most `step` apart, and what each cut costs."""
+def _candidates(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places where the stream may be cut, at most `window` apart, and what each cut costs."""
+    step = min(INNER_CUTS, window)
     natural = np.union1d(doc_ends, sentence_ends)
     gaps = np.diff(natural, prepend=0)
-    inner = [np.arange(end - gap + step, end, step) for end, gap in zip(natural[gaps > step], gaps[gaps > step])]
+    inner = [np.arange(end - gap + step, end, step) for end, gap in zip(natural[gaps > window], gaps[gaps > window])]
     forced = np.concatenate([*inner, np.zeros(0, dtype=np.int64)])
     places = np.concatenate([natural, forced])
     costs = np.concatenate([np.where(np.isin(natural, doc_ends), 0, SENTENCE_CUT), np.full(len(forced), FORCED_CUT)])
@@ -120,7 +121,7 @@ def pack_documents(
             sizes = np.append(sizes, np.diff(ends, prepend=0))
             own = part.column("key")
             keys = own if keys is None else pa.concat_arrays([keys, own])
-            cuts = choose_cuts(*_candidates(doc_ends, sentence_ends[sentence_ends > 0], min(LONG_SENTENCE, window)), window)
+            cuts = choose_cuts(*_candidates(doc_ends, sentence_ends[sentence_ends > 0], window), window)
             if len(cuts):
                 yield emit(cuts)
         if len(ids):

@@ -86,6 +86,18 @@ def test_packing_keeps_every_token(odd_docs, window):
     assert packing.pack_documents(docs.limit(0), tokenizer_file(name)).count() == 0
 
 
+def test_packing_cuts_no_sentence_that_fits(spark, odd_docs):
+    name, random = "word_bpe_49k.json", np.random.default_rng(4)
+    text = lambda: " ".join(" ".join(random.choice(PROSE.split(), random.integers(30, 50))) + "." for _ in range(9))
+    docs = spark.createDataFrame([(i, text()) for i in range(60)], "doc_id long, text string").coalesce(1)
+    last = defaultdict(dict)
+    for r in packing.pack_documents(docs, tokenizer_file(name), window=128).orderBy("sequence_id", "offset").collect():
+        last[r.sequence_id >> 32][r.sequence_id] = int(np.frombuffer(r.token_ids, "<u4")[-1])
+    ends = {1, Tokenizer.from_file(tokenizer_file(name)).encode("word.", add_special_tokens=False).ids[-1]}
+    # the rest of a task's stream is cut into powers of two
+    assert all(set(list(found.values())[:-8]) <= ends for found in last.values()) and max(map(len, last.values())) > 8
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(5)
     for _ in range(30):
