@@ -184,7 +184,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: str = "text") -> DataFrame:
-    """The rows of `docs` whose toxicity is below `threshold`, with the columns they had."""
+    """The rows of `docs` whose toxicity is below `threshold`, with the columns they had.
+
+    A model without features gives every text the same score, so it rejects none.
+    """
+    if not len(model.features):
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, text):

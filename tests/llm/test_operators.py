@@ -70,6 +70,11 @@ def test_toxicity_learns_sentences_from_document_labels(spark, odd_docs):
     assert toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.limit(0)).score(pa.array([None, "x"]))[0].tolist() == [0, 0]
 
 
+def test_labels_of_one_kind_reject_nothing(spark, odd_docs):
+    model = toxicity.fit_toxicity(odd_docs, spark.createDataFrame([(1, 1), (3, 1)], "doc_id long, toxic int"))
+    assert toxicity.reject_toxic(odd_docs, model, 0.4).count() == odd_docs.count()
+
+
 @pytest.mark.parametrize("window", [16, 2048])
 def test_packing_keeps_every_token(odd_docs, window):
     name, docs = "word_bpe_49k.json", odd_docs.where("doc_id <> 7")
