@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality, resharding, token_files, toxicity
+from . import decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality, repeated_passages, resharding, token_files, toxicity
 from .frames import Scratch, is_held_out
 from .tokens import tokenizer_file
 
@@ -80,3 +80,9 @@ def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are good enough to train on, by rules and by likeness to those labelled good."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     return quality.quality_verdicts(docs, labels.where("quality = 1"))
+
+
+def first_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages of 100 bytes that occur earlier are gone."""
+    left = repeated_passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
