@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality, repeated_passages, resharding, token_files, toxicity
+from . import decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality, repeated_passages, resharding, token_alignment, token_files, toxicity
 from .frames import Scratch, is_held_out
 from .tokens import tokenizer_file
 
@@ -86,3 +86,10 @@ def first_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of 100 bytes that occur earlier are gone."""
     left = repeated_passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    found = token_alignment.align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
