@@ -94,13 +94,14 @@ def daily_cost_report(
     start: dt.date | None = None,
     end: dt.date | None = None,
     month_col: str | None = "month",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per stored day in range, booked time split across cost units.
 
     A unit column holds the day's mapped minutes for that unit; as in a
     ``MAX(CASE ... ELSE 0)`` pivot, a negative sum shows as 0 when another
     unit also has mapped events that day. Days that are not work days
-    report 0 throughout.
+    report 0 throughout. Columns of ``days`` named in ``keep`` follow at the end.
     """
     ev = events.where(in_range(F.to_date("start"), month_col, start, end))
     slots = [f"_u{i}" for i in range(len(unit_keys))]
@@ -110,7 +111,7 @@ def daily_cost_report(
         slots,
     )
     d = days.where(in_range(F.col("date"), month_col, start, end)).select(
-        "employee_id", "date", "day_category", "booked_minutes"
+        "employee_id", "date", "day_category", "booked_minutes", *keep
     )
     on_work = F.col("day_category") == F.lit("on_work")
     zero = F.lit(0).cast("long")
@@ -120,6 +121,7 @@ def daily_cost_report(
         "day_category",
         F.when(on_work, F.col("booked_minutes")).otherwise(zero).alias("booked_minutes"),
         *[F.when(on_work, F.coalesce(F.col(s), zero)).otherwise(zero).alias(s) for s in slots],
+        *keep,
     )
     event_minutes = reduce(add, [F.col(s) for s in slots]) if slots else zero
     default_slot = slots[unit_keys.index(DEFAULT_UNIT)]
@@ -139,6 +141,7 @@ def daily_cost_report(
         "booked_minutes",
         *[F.col(s).alias(k) for k, s in zip(unit_keys, slots)],
         *REPORT_TAIL,
+        *keep,
     )
 
 

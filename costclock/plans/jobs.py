@@ -269,10 +269,14 @@ def reimport_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_feedback(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
-    """What each decision stored and replaced, or only the decision on one upload."""
+    """Put every decision into effect, or only that on one upload; what each stored and replaced.
+
+    With an ``upload_id``, the stores change in its employee's month only, and so does staging.
+    """
     p = _p(spark, data_dir)
-    found = closing.decision_feedback(p.stored().outcomes, p.imported().status)
-    return found if upload_id is None else found.where(F.col("upload_id") == upload_id)
+    if upload_id is None:
+        return closing.decision_feedback(p.stored().outcomes, p.imported().status)
+    return closing.decision_feedback(p.decide(upload_id), p.imported().status).where(F.col("upload_id") == upload_id)
 
 
 def missing_months(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
@@ -320,7 +324,7 @@ def daily_report(
     start: dt.date = REPORT_START,
     end: dt.date = REPORT_END,
 ) -> DataFrame:
-    """The daily cost report for a date range (written once per range and reused)."""
+    """The daily cost report for a date range."""
     return _p(spark, data_dir).daily_report(start, end)
 
 

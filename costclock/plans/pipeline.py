@@ -1,40 +1,52 @@
 """The batch pipeline over one data folder.
 
-Stages, each written as tables in the warehouse and read back, so later
-stages and reports start from files instead of re-running earlier plans:
-
-1. **import** -- validate every upload, write violations and each upload's
-   status, archive the accepted uploads' days and events (partitioned by
-   month), and stage them: staging is a list of uploads whose rows lie in
-   the archive, so rows are written once.
-2. **commit** -- replay the preview decisions, write each upload's outcome,
-   write the work-day and work-event store (partitioned by month) and clear
-   committed and discarded uploads from staging.
-
-Each stage runs at most once per application and folder; rerunning a stage
-from scratch writes the same tables.
+Its stages keep their tables in a store (``plans.store``) that later applications go on
+from, and each does only what is new:
+
+1. **import** -- validate the uploads that no import has seen, write their violations and
+   status, archive the accepted ones' days and events (partitioned by month), and stage
+   them: staging begins with the archive's files, so rows are written once.
+2. **commit** -- replay the preview decisions, replace the months whose last commit has
+   changed in the work-day and work-event store, and delete the decided uploads' rows from
+   staging.
+3. **report** -- allocate booked time for the months that a commit has changed.
+
+An upload's lines never change; one whose entry in ``uploads`` has changed is imported
+again. Each stage's changes come into force together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import logging
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costclock.operators import allocation, attendees, mapping, replay
+from costclock.operators.closing import PERIOD
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
+from costclock.plans.store import Store, StoreChanged
 from costclock.plans.warehouse import Warehouse, tables_version
 from costclock.sources.files import save_upload_tables
 from costclock.sources.raw import RawTables, table_path
 
+log = logging.getLogger(__name__)
+T = TypeVar("T")
+
 # Configuration in force for reports.
 ACTIVE_CONFIG = 1
+STAGED = ("staged_days", "staged_events")
+IMPORTED = ("calendar_distinct", "violations", "imported_days", "imported_events", "upload_status", "accepted_uploads", "import_log", *STAGED)
+BY_DATE, BY_START = ["employee_id", "date"], ["employee_id", "start"]
 
 
 @dataclass
@@ -54,21 +66,22 @@ class Stored:
 
 
 class Pipeline:
-    """Import and commit stages of one data folder, run at most once each."""
+    """Import, commit and report stages of one data folder as it is now."""
 
     _instances: dict[tuple[str, str], "Pipeline"] = {}
     _lock = threading.Lock()
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw: RawTables | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw: RawTables | None = None, store: Store | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = raw or RawTables.read(spark, data_dir)
         self.plan = ImportPlan(self.raw)
         self.wh = warehouse or Warehouse.for_data(spark, data_dir)
+        self.store = store or Store.of(spark, data_dir)
         self._imported: Imported | None = None
         self._stored: Stored | None = None
         self._files: Pipeline | None = None
-        self._reports: dict[tuple[dt.date, dt.date], DataFrame] = {}
+        self._report: DataFrame | None = None
         self._reports_by_name: dict[str, DataFrame] = {}
         # stages write tables; one thread runs a stage, others wait for its result
         self._stage_lock = threading.RLock()
@@ -101,96 +114,166 @@ class Pipeline:
     def mapped_by_source(self) -> dict[str, list[str]]:
         return mapping.mapped_by_source(self.raw.unit_configs, ACTIVE_CONFIG)
 
+    def _run(self, stage: Callable[[], T]) -> T:
+        """Run a stage on the store as it is now, and again if another job changes it meanwhile."""
+        while True:
+            self.store.reload()
+            try:
+                return stage()
+            except StoreChanged:
+                log.info("the store has changed; %s starts again", stage.__name__)
+
     # stage 1: import ------------------------------------------------------
 
     def imported(self) -> Imported:
         with self._stage_lock:
             if self._imported is None:
-                self._imported = self._run_import()
+                self._imported = self._run(self._import_new)
+                self.plan.use(distinct_calendar=self.store.read("calendar_distinct"))
             return self._imported
 
-    def _run_import(self) -> Imported:
-        """Write violations, then ingest from the written violations, then statuses.
+    def _import_new(self) -> Imported:
+        """Import the uploads that are new, and take out those that are gone or have changed."""
+        store, version = self.store, tables_version(self.spark, self.data_dir, "uploads")
+        if store.notes.get("uploads") != version:
+            uploads = self.raw.uploads
+            entries = uploads.select("upload_id", F.xxhash64(*uploads.columns).alias("entry"))
+            if "import_log" in store:
+                seen = store.read("import_log")
+                new = self.wh.write(entries.join(seen, ["upload_id", "entry"], "left_anti"), "new_uploads")
+                gone = self.wh.write(seen.join(entries, ["upload_id", "entry"], "left_anti"), "gone_uploads")
+                if not gone.isEmpty():
+                    for name in IMPORTED:
+                        store.remove(name, gone)
+                if not new.isEmpty():
+                    self._add_uploads(self.raw.of_uploads(uploads.join(new, "upload_id", "left_semi")), new)
+            else:
+                self._add_uploads(self.raw, entries)
+            store.publish(uploads=version)
+        return Imported(
+            status=store.read("upload_status"), violations=store.read("violations"), days=store.read("imported_days"),
+            events=store.read("imported_events"), accepted=store.read("accepted_uploads"),
+        )
+
+    def _add_uploads(self, raw: RawTables, entries: DataFrame) -> None:
+        """Validate uploads and add them to the tables of the import.
 
         Each step reads the tables the previous one wrote, so the checks run
         once however many tables depend on them.
         """
-        wh = self.wh
-        plan = ImportPlan(self.raw)
+        store, plan = self.store, ImportPlan(raw)
         # Distinct calendar lines feed both the checks and the ingestion.
-        distinct = wh.write(plan.distinct_calendar, "calendar_distinct", sort_within=["upload_id"])
-        plan.use(distinct_calendar=distinct)
-        self.plan.use(distinct_calendar=distinct)
-        violations = wh.write(plan.violations, "violations", sort_within=["upload_id"])
-        plan.use(violations=violations)
-        days = wh.write(
-            plan.days.withColumn("month", F.trunc("date", "month")),
-            "imported_days",
-            partition_by=["month"],
-            sort_within=["employee_id", "date"],
-        )
-        events = wh.write(
-            plan.events.withColumn("month", F.trunc(F.to_date("start"), "month")),
-            "imported_events",
-            partition_by=["month"],
-            sort_within=["employee_id", "start"],
-        )
+        plan.use(distinct_calendar=store.add("calendar_distinct", plan.distinct_calendar, sort_within=["upload_id"]))
+        plan.use(violations=store.add("violations", plan.violations, sort_within=["upload_id"]))
+        days = store.add("imported_days", plan.days.withColumn("month", F.trunc("date", "month")), ["month"], BY_DATE)
+        events = store.add("imported_events", plan.events.withColumn("month", F.trunc(F.to_date("start"), "month")), ["month"], BY_START)
         plan.use(days=days, events=events)
-        status = wh.write(plan.status, "upload_status")
+        for staged, source in zip(STAGED, ("imported_days", "imported_events")):
+            store.share(staged, source)
+        status = store.add("upload_status", plan.status)
         first = F.make_date("period_year", "period_month", F.lit(1))
-        accepted = (
-            self.raw.uploads.join(status.where(F.col("status") == "accepted").select("upload_id"), "upload_id")
-            .select(
-                "upload_id",
-                "employee_id",
-                "uploaded_at",
-                "period_year",
-                "period_month",
-                first.alias("period_first"),
-                F.last_day(first).alias("period_last"),
-            )
+        accepted = raw.uploads.join(status.where(F.col("status") == "accepted").select("upload_id"), "upload_id").select(
+            "upload_id", "employee_id", "uploaded_at", "period_year", "period_month", first.alias("period_first"), F.last_day(first).alias("period_last")
         )
-        accepted = wh.write(accepted, "accepted_uploads")
-        wh.write(accepted, "staged_uploads")
-        return Imported(status=status, violations=violations, days=days, events=events, accepted=accepted)
+        store.add("accepted_uploads", accepted)
+        store.add("import_log", entries)
 
     # stage 2: commit -------------------------------------------------------
 
     def stored(self) -> Stored:
         with self._stage_lock:
             if self._stored is None:
-                self._stored = self._run_commit()
+                self.imported()
+                self._stored = self._run(self._commit_new)
             return self._stored
 
-    def _run_commit(self) -> Stored:
-        imp = self.imported()
-        wh = self.wh
-        outcomes = wh.write(
-            replay.outcomes(self.raw.uploads, imp.status, self.raw.upload_decisions, imp.accepted),
-            "upload_outcomes",
-        )
-        live = outcomes.where(F.col("live")).select("upload_id")
-        days = wh.write(
-            imp.days.join(live, "upload_id", "left_semi").select(*STORED_DAY_COLUMNS, "month"),
-            "work_days",
-            partition_by=["month"],
-            sort_within=["employee_id", "date"],
-        )
-        events = wh.write(
-            imp.events.join(live, "upload_id", "left_semi").select(*STORED_EVENT_COLUMNS, "month"),
-            "work_events",
-            partition_by=["month"],
-            sort_within=["employee_id", "start"],
-        )
-        decided = outcomes.where(F.col("outcome").isin("committed", "discarded")).select("upload_id")
-        self.unstage(decided)
-        return Stored(outcomes=outcomes, days=days, events=events)
+    def _commit_new(self) -> Stored:
+        """Replay the decisions and replace the months whose live upload has changed."""
+        store, imp = self.store, self._imported
+        version = tables_version(self.spark, self.data_dir, "uploads", "upload_decisions")
+        if store.notes.get("decisions") != version:
+            outcomes = store.replace("upload_outcomes", replay.outcomes(self.raw.uploads, imp.status, self.raw.upload_decisions, imp.accepted))
+            self._store_months(outcomes)
+            store.publish(decisions=version)
+        return Stored(outcomes=store.read("upload_outcomes"), days=store.read("work_days"), events=store.read("work_events"))
+
+    def _store_months(self, outcomes: DataFrame, employee_id: int | None = None, month: dt.date | None = None) -> None:
+        """Bring the stores and staging in line with outcomes: of all uploads, or of one employee's month."""
+        imp = self._imported
+        one = None if month is None else (F.col("employee_id") == employee_id) & (F.col("month") == F.lit(month))
+        live = outcomes.where("live").select("upload_id", "employee_id", F.make_date("period_year", "period_month", F.lit(1)).alias("month"))
+        rows = {
+            "work_days": lambda new: (imp.days.join(new, ["upload_id", "month"], "left_semi").select(*STORED_DAY_COLUMNS, "month"), BY_DATE),
+            "work_events": lambda new: (imp.events.join(new, ["upload_id", "month"], "left_semi").select(*STORED_EVENT_COLUMNS, "month"), BY_START),
+        }
+        self._follow(live, "live_uploads", rows, one)
+        decided = outcomes.where(F.col("outcome").isin("committed", "discarded"))
+        for name in STAGED:
+            self.store.remove(name, decided, one)
+
+    def _follow(self, live: DataFrame, log_table: str, tables: dict[str, Callable], among: Column | None = None) -> None:
+        """Bring tables that hold the rows of live uploads in line with ``live``.
+
+        ``log_table`` lists the uploads they hold. Rows of those that are no longer live go;
+        each table's function gives the rows, and their order, of those that are new.
+        """
+        store = self.store
+        if log_table in store:
+            held = store.read(log_table)
+            held = held if among is None else held.where(among)
+            new = self.wh.write(live.join(held, "upload_id", "left_anti"), f"{log_table}_new")
+            old = self.wh.write(held.join(live, "upload_id", "left_anti"), f"{log_table}_old")
+            if not old.isEmpty():
+                for name in (*tables, log_table):
+                    store.remove(name, old, among)
+            if new.isEmpty():
+                return
+        else:
+            new = self.wh.write(live, f"{log_table}_new")
+        for name, rows_of in tables.items():
+            rows, order = rows_of(new)
+            store.add(name, rows, ["month"], order)
+        store.add(log_table, new)
+
+    def decide(self, upload_id: int) -> DataFrame:
+        """Put the decision on one upload into effect; the outcomes of its employee's month.
+
+        Only this month is replaced in the stores, and only its decided uploads leave staging.
+        """
+        with self._stage_lock:
+            accepted = self.imported().accepted
+            found = accepted.where(F.col("upload_id") == upload_id).select(*PERIOD, "period_first").first()
+            scope = F.lit(False)
+            if found:
+                scope = (F.col("employee_id") == found.employee_id) & (F.col("period_year") == found.period_year) & (F.col("period_month") == found.period_month)
+            own = self.raw.uploads.where(scope).select("upload_id")
+            decisions = self.raw.upload_decisions.join(own, "upload_id", "left_semi")
+            outcomes = self.wh.write(replay.outcomes(self.raw.uploads.where(scope), self._imported.status, decisions, accepted.where(scope)), "month_outcomes")
+
+            def put() -> None:
+                self._store_months(outcomes, found.employee_id, found.period_first)
+                self.store.publish()
+
+            if found:
+                self._run(put)
+            return outcomes
 
     # staging ---------------------------------------------------------------
 
     def unstage(self, uploads: DataFrame) -> None:
-        """Remove uploads, and with them their rows, from staging."""
-        self.wh.write(self.wh.read("staged_uploads").join(uploads.select("upload_id"), "upload_id", "left_anti"), "staged_uploads")
+        """Delete the rows of uploads from both staging tables."""
+
+        def remove() -> None:
+            if sum(self.store.remove(name, uploads) for name in STAGED):
+                self.store.publish()
+
+        with self._stage_lock:
+            self._run(remove)
+
+    def staged(self) -> tuple[DataFrame, DataFrame]:
+        """The days and events that wait for a decision."""
+        days, events = map(self.store.read, STAGED)
+        return days, events
 
     def rows_of(self, upload_id: int) -> tuple[DataFrame, DataFrame]:
         """The days and events of one accepted upload, read from its month's files only."""
@@ -204,31 +287,36 @@ class Pipeline:
     # stage 3: daily report ---------------------------------------------------
 
     def daily_report(self, start: dt.date, end: dt.date) -> DataFrame:
-        """The daily cost report for a date range, written once and read back.
+        """The daily cost report for a date range.
 
         Weekly views, totals, gates and exports all start from it.
         """
         if start > end:
             raise ValueError(f"the report's start {start} lies after its end {end}")
         with self._stage_lock:
-            return self._daily_report((start, end))
-
-    def _daily_report(self, key: tuple[dt.date, dt.date]) -> DataFrame:
-        start, end = key
-        if key not in self._reports:
-            st = self.stored()
-            report = allocation.daily_cost_report(
-                st.days, st.events, self.unit_map, self.unit_keys, start, end
-            )
-            cols = report.columns
-            written = self.wh.write(
-                report.withColumn("month", F.trunc("date", "month")),
-                f"daily_report/{start.isoformat()}_{end.isoformat()}",
-                partition_by=["month"],
-                sort_within=["employee_id", "date"],
-            )
-            self._reports[key] = written.select(*cols)
-        return self._reports[key]
+            if self._report is None:
+                self.stored()
+                self._report = self._run(self._report_new)
+            return self._report.where(allocation.in_range(F.col("date"), "month", start, end)).drop("upload_id", "month")
+
+    def _report_new(self) -> DataFrame:
+        """Allocate the booked time of months whose live upload has changed; of all if the mapping has."""
+        store, st = self.store, self._stored
+        config = self.raw.unit_configs.where(F.col("config_id") == ACTIVE_CONFIG).select("config_json").first()
+        mapping_version = hashlib.sha1(str(config).encode()).hexdigest()
+        version = f"{store.notes['decisions']} {mapping_version}"
+        if store.notes.get("report") != version:
+            if not store.notes.get("report", "").endswith(mapping_version):
+                store.forget("daily_report", "reported_uploads")
+
+            def report(new: DataFrame) -> tuple[DataFrame, list[str]]:
+                days, events = (rows.join(new, ["upload_id", "month"], "left_semi") for rows in (st.days, st.events))
+                made = allocation.daily_cost_report(days, events, self.unit_map, self.unit_keys, keep=("upload_id", "month"))
+                return made, BY_DATE
+
+            self._follow(store.read("live_uploads"), "reported_uploads", {"daily_report": report})
+            store.publish(report=version)
+        return store.read("daily_report")
 
     # original files ------------------------------------------------------------
 
@@ -248,7 +336,7 @@ class Pipeline:
                     upload_decisions=self.raw.upload_decisions,
                     unit_configs=self.raw.unit_configs,
                 )
-                self._files = Pipeline(self.spark, folder, Warehouse(self.spark, f"{folder}/tables"), raw)
+                self._files = Pipeline(self.spark, folder, Warehouse(self.spark, f"{folder}/tables"), raw, Store(self.spark, f"{folder}/store"))
             return self._files
 
     # live calendar lines ---------------------------------------------------------

@@ -23,17 +23,26 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def tables_version(spark: SparkSession, data_dir: str) -> str:
-    """Changes when a table of the folder gains, loses or replaces a file."""
+def tables_version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Changes when a table of the folder, or one of ``tables``, gains, loses or replaces a file."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
     for entry in files.listStatus(folder):
-        size = files.getContentSummary(entry.getPath())
-        found.append((entry.getPath().getName(), entry.getModificationTime(), size.getLength(), size.getFileCount()))
+        name = entry.getPath().getName()
+        if not tables or name.removesuffix(".parquet") in tables:
+            size = files.getContentSummary(entry.getPath())
+            found.append((name, entry.getModificationTime(), size.getLength(), size.getFileCount()))
     return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
 
 
+def arranged(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
+    """Rows laid out for a write: few files per partition, of which adaptive execution splits a skewed one."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    return df.sortWithinPartitions(*(partition_by or []), *sort_within) if sort_within else df
+
+
 class Warehouse:
     """Named Parquet tables under one root folder."""
 
@@ -73,16 +82,10 @@ class Warehouse:
         """Write ``df`` as a new version of a table and return it read back.
 
         Earlier versions stay as they are, so ``df`` may read the table it replaces,
-        and a write that fails leaves the table unchanged. Partitioned writes are
-        rebalanced on the partition columns first: few files per partition, and
-        adaptive execution splits a skewed one.
+        and a write that fails leaves the table unchanged.
         """
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)
-        if sort_within:
-            df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
         version = f"{name}/{uuid.uuid4().hex}"
-        writer = df.write
+        writer = arranged(df, partition_by, sort_within).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version))

@@ -8,9 +8,10 @@ read eagerly here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TIMESHEET_TEXT = ["date", "time_worked", "day_category", "comment"]
 CALENDAR_TEXT = [
@@ -28,6 +29,9 @@ CALENDAR_TEXT = [
 ]
 PUNCH_TEXT = ["project_name", "child_tag", "session_date", "start", "stop", "billed", "note"]
 
+# Uploads whose ids a query names one by one.
+FEW_UPLOADS = 1000
+
 TABLES = (
     "uploads",
     "timesheet_lines",
@@ -61,3 +65,18 @@ class RawTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         return cls(**{name: spark.read.parquet(table_path(data_dir, name)) for name in TABLES})
+
+    def of_uploads(self, uploads: DataFrame) -> "RawTables":
+        """The same tables with only the rows of ``uploads``.
+
+        The ids of a few uploads stand in the query, so that files and row groups without
+        them are not read.
+        """
+        ids = uploads.select("upload_id").distinct()
+        few = [r.upload_id for r in ids.limit(FEW_UPLOADS + 1).collect()]
+        if len(few) <= FEW_UPLOADS:
+            own = lambda lines: lines.where(F.col("upload_id").isin(few))
+        else:
+            own = lambda lines: lines.join(ids, "upload_id", "left_semi")
+        lines = ("timesheet_lines", "calendar_lines", "punch_sessions") + (("unreadable_files",) if self.unreadable_files is not None else ())
+        return replace(self, uploads=uploads, **{name: own(getattr(self, name)) for name in lines})

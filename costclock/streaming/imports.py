@@ -25,22 +25,6 @@ DAYS_TABLE = "stream/staged_days"
 EVENTS_TABLE = "stream/staged_events"
 
 
-def _batch_raw(raw: RawTables, uploads: DataFrame) -> RawTables:
-    ids = uploads.select("upload_id")
-
-    def restrict(lines: DataFrame) -> DataFrame:
-        return lines.join(ids, "upload_id", "left_semi")
-
-    return RawTables(
-        uploads=uploads,
-        timesheet_lines=restrict(raw.timesheet_lines),
-        calendar_lines=restrict(raw.calendar_lines),
-        punch_sessions=restrict(raw.punch_sessions),
-        upload_decisions=raw.upload_decisions,
-        unit_configs=raw.unit_configs,
-    )
-
-
 def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Run the continuous import over every upload available now."""
     raw = RawTables.read(spark, data_dir)
@@ -50,7 +34,7 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
         # an upload that arrives again has been imported
         done = read_table(spark, wh, STATUS_TABLE, "upload_id bigint, batch_id bigint").where(F.col("batch_id") < batch_id)
         batch = batch.join(done, "upload_id", "left_anti")
-        plan = ImportPlan(_batch_raw(raw, batch))
+        plan = ImportPlan(raw.of_uploads(batch))
         # checks and ingestion both start from the distinct calendar lines
         plan.use(distinct_calendar=write_batch(plan.distinct_calendar, wh, CALENDAR_TABLE, batch_id))
         plan.use(violations=write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id))

@@ -1,7 +1,7 @@
 """A hand-worked month for one employee, written as raw tables.
 
 All rows are made up for the tests. June 2025: a timesheet, a calendar
-export and punch-clock sessions, plus one confirm decision and a mapping to four
+export and punch-clock sessions, plus one confirm decision and a mapping to six
 units. Expected report values are worked out by hand.
 """
 
@@ -19,12 +19,16 @@ EMPLOYEE = 7
 UPLOAD = 1001
 UPLOADED_AT = dt.datetime(2025, 7, 1, 9, 0, 0, tzinfo=dt.timezone.utc)
 
+# One unit has several punch-clock projects, one has no category at all, and "ferry" is a
+# calendar category and a project; "quarry" is only a category.
 CONFIG = {
     "cost_units": {
-        "default_cost_unit": {"label": "Base work", "outlook": ["outlook_default"], "kapow": []},
-        "overhead": {"label": "Running the office", "outlook": ["upkeep", "training"], "kapow": []},
-        "ferry": {"label": "Ferry line", "outlook": ["ferry"], "kapow": ["ferry"]},
-        "quarry": {"label": "Quarry", "outlook": ["quarry"], "kapow": ["survey_12"]},
+        "default_cost_unit": {"label": "Base work", "outlook": ["outlook_default", "post"], "kapow": ["sorting"]},
+        "ferry": {"label": "Ferry line", "outlook": ["ferry"], "kapow": ["ferry", "pier_works", "night_boats"]},
+        "quarry": {"label": "Quarry", "outlook": ["quarry", "blasting", "gravel"], "kapow": []},
+        "overhead": {"label": "Running the office", "outlook": ["upkeep"], "kapow": ["errands"]},
+        "museum": {"label": None, "outlook": [], "kapow": ["museum_shop"]},
+        "archive": {"label": "Archive", "outlook": [], "kapow": []},
     }
 }
 
@@ -55,21 +59,21 @@ CALENDAR = [
 
 PUNCH = [
     ("ferry", "session", "2025-06-02", "14:00:00", "14:20:40", "0", ""),
-    ("ferry", "session", "2025-06-02", "15:00:00", "15:20:40", "1", "Entwurf"),
+    ("museum_shop", "session", "2025-06-02", "15:00:00", "15:20:40", "1", "Entwurf"),
     ("ferry", "session", "2025-07-01", "09:00:00", "10:00:00", "0", ""),
-    ("survey_12", "session", "2025-06-06", "08:00:00", "09:15:00", "0", ""),
+    ("pier_works", "session", "2025-06-06", "08:00:00", "09:15:00", "0", ""),
     ("quarry", "session", "2025-06-06", "10:00:00", "11:00:00", "0", ""),
 ]
 
-# date -> (day_category, booked, default, overhead, ferry, quarry, event, non_event, default incl.)
+# date -> (day_category, booked, default, overhead, ferry, quarry, event, non_event, default incl., museum)
 EXPECTED = {
-    dt.date(2025, 6, 2): ("on_work", 480, 9, 30, 100, 0, 139, 341, 350),
-    dt.date(2025, 6, 3): ("on_work", 468, 0, 0, 0, 0, 0, 468, 468),
-    dt.date(2025, 6, 4): ("vacation", 0, 0, 0, 0, 0, 0, 0, 0),
-    dt.date(2025, 6, 5): ("sick_leave", 0, 0, 0, 0, 0, 0, 0, 0),
-    dt.date(2025, 6, 6): ("on_work", 360, 0, 0, 0, 165, 165, 195, 195),
-    dt.date(2025, 6, 9): ("overtime_leave", 0, 0, 0, 0, 0, 0, 0, 0),
-    dt.date(2025, 6, 10): ("sick_leave", 0, 0, 0, 0, 0, 0, 0, 0),
+    dt.date(2025, 6, 2): ("on_work", 480, 9, 30, 80, 0, 139, 341, 350, 20),
+    dt.date(2025, 6, 3): ("on_work", 468, 0, 0, 0, 0, 0, 468, 468, 0),
+    dt.date(2025, 6, 4): ("vacation", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    dt.date(2025, 6, 5): ("sick_leave", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    dt.date(2025, 6, 6): ("on_work", 360, 0, 0, 75, 90, 165, 195, 195, 0),
+    dt.date(2025, 6, 9): ("overtime_leave", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    dt.date(2025, 6, 10): ("sick_leave", 0, 0, 0, 0, 0, 0, 0, 0, 0),
 }
 
 CAL_HEADER = '"Betreff","Beginnt am","Beginnt um","Endet am","Endet um","Kategorien"'

@@ -35,10 +35,10 @@ def test_negative_session_next_to_other_units_shows_zero(spark, tmp_path):
     punch = golden.PUNCH + [("ferry", "session", "2025-06-02", "23:00:00", "00:30:00", "0", "")]
     rows = _report(spark, golden.write_tables(str(tmp_path), punch=punch))
     r = rows[dt.date(2025, 6, 2)]
-    assert (r["ferry"], r["event_minutes"]) == (0, 39)
+    assert (r["ferry"], r["event_minutes"]) == (0, 59)
 
 
-@pytest.mark.parametrize("cats,n", [("ferry;quarry", 2), ("upkeep;training", 2), ("ferry;ferry", 2), ("private; ferry", 0)])
+@pytest.mark.parametrize("cats,n", [("ferry;quarry", 2), ("gravel;blasting", 2), ("ferry;ferry", 2), ("private; ferry", 0)])
 def test_ambiguous_categories(spark, tmp_path, cats, n):
     cal = golden.CALENDAR + [("Doppelt", "3.6.2025", "08:00:00", "3.6.2025", "09:00:00", cats)]
     folder = golden.write_tables(str(tmp_path), calendar=cal)
@@ -48,7 +48,7 @@ def test_ambiguous_categories(spark, tmp_path, cats, n):
     else:
         assert [r["n_mapped_categories"] for r in rows] == [n]
         assert rows[0]["invalid_category_combination"] == " | ".join(
-            c for c in cats.split(";") if c in ("ferry", "quarry", "upkeep", "training")
+            c for c in cats.split(";") if c in ("ferry", "quarry", "gravel", "blasting")
         )
 
 
@@ -71,7 +71,7 @@ def test_duplicate_subject_lines_both_count(spark, tmp_path):
 def test_repeated_punch_sessions_both_count_with_distinct_ids(spark, tmp_path):
     punch = golden.PUNCH + [golden.PUNCH[0]]
     folder = golden.write_tables(str(tmp_path), punch=punch)
-    assert _report(spark, folder)[dt.date(2025, 6, 2)]["ferry"] == 120
+    assert _report(spark, folder)[dt.date(2025, 6, 2)]["ferry"] == 100
     events = jobs.commit_batch_events(spark, folder)
     assert events.select("id").distinct().count() == events.count() == 11
 

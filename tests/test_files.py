@@ -142,7 +142,7 @@ def test_month_closed_from_files(spark, file_dir):
     rows = {r["period_month"]: r for r in jobs.close_month_from_files(spark, file_dir).collect()}
     june = rows[6]
     assert (june["status"], june["upload_id"], june["booked_minutes"]) == ("reported", golden.UPLOAD, 1308)
-    assert [june[u] for u in ("default_cost_unit", "overhead", "ferry", "quarry")] == [1013, 30, 100, 165]
+    assert [june[u] for u in ("default_cost_unit", "overhead", "ferry", "quarry", "museum")] == [1013, 30, 155, 90, 20]
     assert [(rows[m]["status"], rows[m]["upload_id"], rows[m]["booked_minutes"]) for m in (4, 5)] == [("rejected", None, None)] * 2
 
 

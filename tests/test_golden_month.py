@@ -28,7 +28,7 @@ def test_daily_report_matches_hand_worked_values(spark, golden_dir):
         r = rows[d]
         got = (
             r["day_category"], r["booked_minutes"], r["default_cost_unit"], r["overhead"], r["ferry"], r["quarry"],
-            r["event_minutes"], r["non_event_minutes"], r["default_cost_unit_inkl_non_event_minutes"],
+            r["event_minutes"], r["non_event_minutes"], r["default_cost_unit_inkl_non_event_minutes"], r["museum"],
         )
         assert got == exp, d
     quiet = [r for d, r in rows.items() if d not in golden.EXPECTED]
@@ -39,20 +39,20 @@ def test_daily_report_matches_hand_worked_values(spark, golden_dir):
 def test_columns_follow_config_order(spark, golden_dir):
     cols = jobs.daily_report(spark, golden_dir, *JUNE).columns
     assert cols == [
-        "employee_id", "date", "day_category", "booked_minutes", "default_cost_unit", "overhead", "ferry", "quarry",
-        "event_minutes", "event_minutes_exceed_booked_minutes", "non_event_minutes",
+        "employee_id", "date", "day_category", "booked_minutes", "default_cost_unit", "ferry", "quarry", "overhead",
+        "museum", "archive", "event_minutes", "event_minutes_exceed_booked_minutes", "non_event_minutes",
         "default_cost_unit_inkl_non_event_minutes",
     ]
 
 
 def test_weekly_report_covers_weeks_22_to_27(spark, golden_dir):
     rows = jobs.weekly_cost_report(spark, golden_dir, *JUNE).collect()
-    assert len(rows) == 30 * 9
+    assert len(rows) == 30 * 11
     assert sorted({r["iso_week"] for r in rows}) == [22, 23, 24, 25, 26, 27]
     assert {r["week_order"] for r in rows} == {1, 2, 3, 4, 5, 6}
     first = [r for r in rows if r["date"] == dt.date(2025, 6, 2)]
     assert [r["metric"] for r in sorted(first, key=lambda r: r["metric_ordinal"])] == [
-        "day_category", "default_cost_unit_inkl_non_event_minutes", "ferry", "quarry", "default_cost_unit",
+        "day_category", "default_cost_unit_inkl_non_event_minutes", "ferry", "quarry", "museum", "archive", "default_cost_unit",
         "overhead", "booked_minutes", "event_minutes", "non_event_minutes",
     ]
     labels = {r["metric"]: r["label"] for r in first}
@@ -64,7 +64,7 @@ def test_weekly_hours_are_exact_floors(spark, golden_dir):
     rows = jobs.weekly_cost_report_hours(spark, golden_dir, *JUNE).collect()
     cell = {(r["date"], r["metric"]): r["value"] for r in rows}
     assert cell[(dt.date(2025, 6, 2), "default_cost_unit_inkl_non_event_minutes")] == "5,83"
-    assert cell[(dt.date(2025, 6, 2), "ferry")] == "1,66"
+    assert cell[(dt.date(2025, 6, 2), "ferry")] == "1,33"
     assert cell[(dt.date(2025, 6, 2), "default_cost_unit")] == "0,15"
     assert cell[(dt.date(2025, 6, 3), "booked_minutes")] == "7,80"
     labels = {r["metric"]: r["label"] for r in rows}

@@ -1,6 +1,6 @@
 """Tables in several files, and uploads that arrive while an application runs."""
 
-import shutil
+import os
 
 from costclock.plans import jobs
 from costclock.streaming.decisions import stream_commit_decisions
@@ -9,13 +9,14 @@ from costclock.streaming.imports import stream_import_uploads
 
 def test_streams_read_folders_and_new_uploads_appear(spark, data_root, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(f"{data_root}/sf0.001", folder)
+    folder.mkdir()
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        if name not in ("uploads.parquet", "upload_decisions.parquet"):
+            (folder / name).symlink_to(f"{data_root}/sf0.001/{name}")
     uploads = spark.read.parquet(f"{data_root}/sf0.001/uploads.parquet")
     last = uploads.agg({"upload_id": "max"}).first()[0]
     for name, rows in (("uploads", uploads.where(f"upload_id <> {last}")), ("upload_decisions", spark.read.parquet(f"{data_root}/sf0.001/upload_decisions.parquet"))):
-        rows.repartition(3).write.parquet(str(tmp_path / name))
-        (folder / f"{name}.parquet").unlink()
-        shutil.copytree(tmp_path / name, folder / f"{name}.parquet")
+        rows.repartition(3).write.parquet(str(folder / f"{name}.parquet"))
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     data_dir = str(folder)
 
