@@ -44,10 +44,14 @@ MOST_DEPTH = 200
 #: A cell wider than this does not widen its column.
 WIDEST_COLUMN = 60
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _BLANK = " \t\n\r\f"
 _SPACE = re.compile(f"[{_BLANK}]+")
+_TAG_NAME = re.compile(rf"[a-zA-Z][^{_BLANK}/>]*")
+#: White space and slashes before an attribute, its name, and the sign that a value follows.
+_ATTRIBUTE = re.compile(rf"[{_BLANK}/]*([^{_BLANK}/>][^{_BLANK}/>=]*)?([{_BLANK}]*=[{_BLANK}]*)?")
+_UNQUOTED = re.compile(rf"[^{_BLANK}>]*")
+#: Browsers let a cell cover no more columns.
+MOST_COLUMNS = 1000
 
 
 @dataclass
@@ -57,19 +61,63 @@ class Element:
     name: str
     visible: bool = True
     children: list = field(default_factory=list)
+    columns: int = 1
+    rows: int = 1
+
+
+def _next_tag(page: str, at: int) -> tuple[int, int, bool, str, dict[str, str]]:
+    """The next tag from `at` on: where it begins and ends, whether it is an end tag, name and attributes.
+
+    Comments and declarations have no name. What never ends reaches to the end of the
+    page. As in browsers a quote opens a value only directly after "=". The scan never
+    goes back, so its time grows with the page only.
+    """
+    size = len(page)
+    while (begin := page.find("<", at)) >= 0:
+        closing = page.startswith("/", begin + 1)
+        name = _TAG_NAME.match(page, begin + 1 + closing)
+        if name:
+            break
+        if closing or page.startswith(("!", "?"), begin + 1):
+            mark = "-->" if page.startswith("<!--", begin) else ">"
+            end = page.find(mark, begin + 2)
+            return begin, size if end < 0 else end + len(mark), False, "", {}
+        at = begin + 1
+    else:
+        return size, size, False, "", {}
+    at, attributes = name.end(), {}
+    while True:
+        found = _ATTRIBUTE.match(page, at)
+        at = found.end()
+        value = ""
+        if found[1] and found[2]:
+            if page.startswith(('"', "'"), at):
+                end = page.find(page[at], at + 1)
+                if end < 0:
+                    return begin, size, False, "", {}
+                value, at = page[at + 1 : end], end + 1
+            else:
+                rest = _UNQUOTED.match(page, at)
+                value, at = rest[0], rest.end()
+        if found[1]:
+            attributes.setdefault(found[1].lower(), value)
+        elif at >= size:
+            return begin, size, False, "", {}
+        elif page[at] == ">":
+            return begin, at + 1, closing, name[0].lower(), attributes
 
 
-def _is_invisible(attributes: str) -> bool:
+def _is_invisible(attributes: dict[str, str]) -> bool:
     """Whether the attributes of a start tag hide the element: hidden itself, or its style."""
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden":
-            return True
-        if name.lower() == "style":
-            rules = (rule.partition(":") for rule in html.unescape("".join(values)).lower().split(";"))
-            style = {key.strip(): value.replace("!important", "").strip() for key, _, value in rules}
-            if style.get("display") == "none" or style.get("visibility") == "hidden":
-                return True
-    return False
+    rules = (rule.partition(":") for rule in html.unescape(attributes.get("style", "")).lower().split(";"))
+    style = {key.strip(): value.replace("!important", "").strip() for key, _, value in rules}
+    return "hidden" in attributes or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell covers; 0 rows are all that follow."""
+    digits = re.match(r"\s*(\d{1,9})", attributes.get(name, ""), re.A)
+    return min(int(digits[1]) or (most if name == "rowspan" else 1), most) if digits else 1
 
 
 def _open_table(stack: list[Element]) -> int:
@@ -97,17 +145,15 @@ def parse(page: str) -> Element:
     root = Element("#page")
     stack, at = [root], 0
     while at < len(page):
-        found = _TOKEN.search(page, at)
-        if page_text := html.unescape(page[at : found.start() if found else len(page)]):
+        begin, end, closing, name, attributes = _next_tag(page, at)
+        if page_text := html.unescape(page[at:begin]):
             if stack[-1].name == "head" and page_text.strip(_BLANK):
                 stack.pop()
             _append(stack, page_text)
-        if not found:
-            break
-        at, name = found.end(), (found[2] or "").lower()
+        at = end
         if not name:
             continue
-        if found[1]:
+        if closing:
             if name == "p" and all(e.name != "p" for e in stack):
                 stack[-1].children.append(Element("p"))
             border = {"table"} if name not in ("table", "html", "body") else set()
@@ -139,7 +185,9 @@ def parse(page: str) -> Element:
             stack.append(stack[-1].children[-1])
         if len(stack) > MOST_DEPTH:
             stack.pop()
-        element = Element(name, name not in HIDDEN and not _is_invisible(found[3]))
+        element = Element(name, name not in HIDDEN and not _is_invisible(attributes))
+        if name in ("td", "th"):
+            element.columns, element.rows = _span(attributes, "colspan", MOST_COLUMNS), _span(attributes, "rowspan", 65534)
         _append(stack, element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
@@ -195,31 +243,47 @@ def _inside(element: Element, exact: bool = False) -> list[str]:
     return layout.result()
 
 
-def _rows(element: Element) -> list[list[list[str]]]:
-    """The visible rows of a table, each cell as its lines."""
+def _rows(element: Element) -> list[list[tuple[list[str], int, int]]]:
+    """The visible rows of a table, each cell as its lines and the columns and rows that it covers."""
     rows = []
     for child in element.children:
         if isinstance(child, Element) and child.visible:
             if child.name == "tr":
-                rows.append([_inside(c) for c in child.children if isinstance(c, Element) and c.visible and c.name in ("td", "th")])
+                rows.append([(_inside(c), c.columns, c.rows) for c in child.children if isinstance(c, Element) and c.visible and c.name in ("td", "th")])
             elif child.name in ("thead", "tbody", "tfoot"):
                 rows += _rows(child)
             else:
-                rows.append([_inside(child)])
+                rows.append([(_inside(child), 1, 1)])
         elif isinstance(child, str) and child.strip():
-            rows.append([[_SPACE.sub(" ", child).strip()]])
+            rows.append([([_SPACE.sub(" ", child).strip()], 1, 1)])
     return rows
 
 
 def _table(element: Element) -> list[str]:
-    rows, widths, lines = _rows(element), {}, []
-    for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = max(widths.get(column, 0), *(len(x) for x in cell if len(x) <= WIDEST_COLUMN), 0)
-    for row in rows:
-        for level in range(max((len(cell) for cell in row), default=0)):
-            cells = [(cell[level] if level < len(cell) else "").ljust(widths[column]) for column, cell in enumerate(row)]
-            lines.append("  ".join(cells).rstrip())
+    """The lines of a table; a cell stands where its first column begins."""
+    placed, widths, taken, lines = [], {}, {}, []
+    for number, row in enumerate(_rows(element)):
+        column, cells = 0, []
+        for cell, across, down in row:
+            while taken.get(column, 0) > number:  # a cell above reaches down to here
+                column += 1
+            cells.append((column, cell))
+            own = max((len(x) for x in cell if len(x) <= WIDEST_COLUMN), default=0) if across == 1 else 0
+            widths[column] = max(widths.get(column, 0), own)
+            if down > 1:
+                taken.update((c, number + down) for c in range(column, column + across))
+            column += across
+        placed.append(cells)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column], at = at, at + widths[column] + 2
+    for cells in placed:
+        for level in range(max((len(cell) for _, cell in cells), default=0)):
+            line = ""
+            for column, cell in cells:
+                if level < len(cell) and cell[level]:
+                    line = (line + "  " if line else "").ljust(starts[column]) + cell[level]
+            lines.append(line.rstrip())
     return lines
 
 

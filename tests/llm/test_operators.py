@@ -1,6 +1,7 @@
 """The corpus operators against brute force and exact round trips, on small odd tables."""
 
 import hashlib
+import time
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -30,6 +31,10 @@ def test_languages(spark, odd_docs):
     assert got.where("lang = lang_pred and score between 0.5 and 1").count() == 60
     odd = language_id.identify_languages(odd_docs, model).collect()
     assert all((r.lang_pred == "und") == (not any(map(str.isalpha, r.text or ""))) for r in odd)
+    # neighbours in a batch don't matter, and numbers are no letters
+    short = [*texts.values(), "ja", "½ ²", "a", None, "où"]
+    alone = [[x[0] for x in model.predict(pa.array([t], pa.string()))] for t in short]
+    assert [list(x) for x in zip(*model.predict(pa.array(short)))] == alone and alone[4][0] == "und"
     nothing = language_id.identify_languages(odd_docs, language_id.fit_languages(odd_docs.limit(0)))
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
     for n in (2, 4, 9, 40):
@@ -168,6 +173,24 @@ def test_html_table_rows_keep_all_content():
     assert html_text.page_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
 
 
+def test_html_attributes_as_browsers_read_them():
+    assert html_text.page_text("Don't <a title=it's href=x>link</a> and isn't") == "Don't link and isn't"
+    assert html_text.page_text("<a title='a > b' x = \"c\">d</a> 1 < 2 <!-- > -->e</ >f<br/>g") == "d 1 < 2 ef\ng"
+    assert html_text.page_text("kept <a href='never closed>text") == "kept"
+
+
+def test_html_unfinished_tags_take_little_time():
+    begin = time.perf_counter()
+    for broken in ("<a ", "<a x='", "<a b=", "</", "<!", "<a =\" "):
+        html_text.page_text("text " + broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - begin < 20
+
+
+def test_html_cells_over_several_columns_and_rows():
+    page = "<table><tr><th colspan=2>both<th>last<tr><td>a<td>bbbb<td>c<tr><td rowspan=2>down<td>x<td>y<tr><td>z<td colspan=0>w</table>"
+    assert html_text.page_text(page) == "both        last\na     bbbb  c\ndown  x     y\n      z     w"
+
+
 def test_html_hidden_is_an_attribute_not_a_word():
     for shown in ('title="The hidden cost of rent"', 'style="overflow: hidden !important"', "data-x='a hidden b' class=hidden", 'alt="style=\'display:none\'"'):
         assert html_text.page_text(f"<a {shown}>text</a>") == "text"
@@ -226,3 +249,13 @@ def test_clean_documents_outside_the_trusted_ones_are_kept(spark):
     docs = spark.createDataFrame([(i, " ".join(random.choice(vocabulary, 60))) for i in range(80)], "doc_id long, text string")
     got = quality.quality_verdicts(docs, docs.where("doc_id < 60"), buckets=1 << 12)
     assert got.where("kept").count() == 80
+
+
+def test_columns_named_like_those_of_steps_in_between(spark):
+    names = ["gone", "found", "before", "from_shard", "kept", "component_id", "key", "own", "item"]
+    docs = spark.createDataFrame([(i, PROSE, 0, *names) for i in (1, 2)], ["doc_id", "text", "old", *names])
+    assert [r.gone for r in near_duplicates.drop_near_duplicates(docs).collect()] == ["gone"]
+    benchmark = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 0
+    plan = resharding.reshard(docs, "old", 2)
+    assert sorted(r.before for r in resharding.rewrite_shards(plan, f"{Scratch(spark, 'test').path}/files").collect()) == ["before"] * 2
