@@ -9,7 +9,6 @@ wrong bits do no harm, and a close second codeword marks the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from .words import ALPHANUMERIC, ASCII_LOWER, KEEP, chunks, eight_bytes, text_by
 
 UNDETERMINED = "und"
 NGRAMS = (2, 3)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def codewords(classes: int) -> np.ndarray:
@@ -51,6 +49,8 @@ def _ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndar
         grams = ((windows & KEEP[n]) * np.uint64(0x9E3779B97F4A7C15 + 2 * n)) >> np.uint64(40)
         grams = (grams % np.uint64(buckets - 1) + np.uint64(1)).astype(np.int32)
         grams[letters == 32] = 0  # bucket 0 weighs nothing
+        for left in range(1, n):  # nor does what would reach into the next text
+            grams[(offsets[1:] - left)[np.diff(offsets) >= left]] = 0
         yield grams, offsets
 
 
@@ -80,7 +80,7 @@ class LanguageModel:
         odds /= odds.sum(axis=0)
         best, ranked = odds.argmax(axis=0), np.sort(odds, axis=0)
         second = ranked[-2] if len(ranked) > 1 else np.zeros(len(texts))
-        lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()])
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()])
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
         return [names, np.where(lettered, ranked[-1], 0.0), ~lettered | (ranked[-1] < 2 * second)]
 
