@@ -128,5 +128,5 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` whose key no contaminated document has."""
-    found = find_contamination(docs, benchmark, key, **options).select(F.col(key).alias("found")).distinct()
-    return docs.join(found, F.col(key).eqNullSafe(F.col("found")), "left_anti")
+    found = find_contamination(docs, benchmark, key, **options).select(key).distinct()
+    return docs.alias("own").join(found.alias("found"), F.col(f"own.{key}").eqNullSafe(F.col(f"found.{key}")), "left_anti")

@@ -172,7 +172,7 @@ def near_duplicates(
 ) -> DataFrame:
     """(key, n_shingles, component_id, kept) of each row of `docs`; kept is true for the least key of a component.
 
-    Two documents are linked if their shingle sets have a Jaccard similarity of at least
+    Keys are whole numbers. Two documents are linked if their shingle sets have a Jaccard similarity of at least
     `least_percent` percent. Documents without words have no shingles and no links. Rows
     that repeat a key share a component; of different texts the least is compared. Rows without a key are kept, outside any component.
     """
@@ -205,5 +205,5 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
     """The rows of `docs` but those that are near-duplicates of a document with a lesser key."""
     groups = near_duplicates(docs, key, text, shingle_words, least_percent)
-    gone = groups.where("not kept").select(F.col(key).alias("gone")).distinct()
-    return docs.join(gone, F.col(key) == F.col("gone"), "left_anti")
+    gone = groups.where("not kept").select(key).distinct()
+    return docs.alias("own").join(gone.alias("gone"), F.col(f"own.{key}") == F.col(f"gone.{key}"), "left_anti")

@@ -91,14 +91,15 @@ def assign_blocks(blocks: pd.DataFrame, capacity: list[int], cost: np.ndarray) -
 
 
 def reshard(docs: DataFrame, old_shard: str, shards: int, key: str = "doc_id", text: str = "text", weights: list[float] | None = None) -> DataFrame:
-    """`docs` with size, shard (0 to shards - 1), slot and moved.
+    """`docs` with size, shard (0 to shards - 1), slot, moved and from_shard.
 
     `old_shard` names a column with the present shard, from 0; a null one counts as 0.
     `weights` are the new shards' shares of the bytes, equal by default. A document's size
-    is its text's UTF-8 bytes plus 1. Slots number a shard's documents from 0 without gaps.
+    is its text's UTF-8 bytes plus 1, so 1 for a null text. Repeated rows are documents of their own. Slots number a shard's documents from 0 without gaps.
     Columns with these names are replaced. The result is the plan only, see `rewrite_shards`.
     """
-    kept = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot", "moved") or c == old_shard]
+    new = ("size", "shard", "slot", "moved", "from_shard")
+    kept = [c for c in docs.columns if c.lower() not in new or c == old_shard]
     placed = docs.select(*kept, (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size of row"), F.coalesce(F.col(old_shard), F.lit(0)).cast("int").alias("old of row"), F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int").alias("block of row"))
     sums = placed.groupBy("old of row", "block of row").agg(F.sum("size of row").alias("size"), F.count("*").alias("n")).toPandas()
     sums.columns = ["old", "block", "size", "n"]
@@ -108,13 +109,13 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, key: str = "doc_id", t
     cost = 1.0 - np.eye(olds, shards)
     plan = assign_blocks(sums, capacity, cost) if len(sums) else sums.assign(shard=0, before=0)
     # one row for each block of an old shard, whatever the size of the corpus
-    table = docs.sparkSession.createDataFrame(plan[["old", "block", "shard", "before"]].astype("int64"), "`old of row` int, `block of row` int, `shard of row` int, before long")
+    table = docs.sparkSession.createDataFrame(plan[["old", "block", "shard", "before"]].astype("int64"), "`old of row` int, `block of row` int, `shard of row` int, `before of row` long")
     # one shuffle both numbers the rows and brings those of a shard together for writing
     slices = ["shard of row", "slice of row"]
     within = Window.partitionBy(*slices, "old of row", "block of row").orderBy(F.col(key), F.xxhash64(text))
     targets = placed.join(F.broadcast(table), ["old of row", "block of row"]).withColumn("slice of row", F.col("block of row") % SLICES)
-    found = targets.repartition(*slices).withColumn("slot of row", F.col("before") + F.row_number().over(within) - 1)
-    own = [c for c in kept if c.lower() not in ("size", "shard", "slot", "moved")]
+    found = targets.repartition(*slices).withColumn("slot of row", F.col("before of row") + F.row_number().over(within) - 1)
+    own = [c for c in kept if c.lower() not in new]
     return found.select(*own, F.col("size of row").alias("size"), F.col("shard of row").alias("shard"), F.col("slot of row").alias("slot"), (F.col("shard of row") != F.col("old of row")).alias("moved"), F.col("old of row").alias("from_shard"))
 
 
