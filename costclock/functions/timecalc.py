@@ -33,8 +33,8 @@ def iso_week(d: Column) -> Column:
     return F.weekofyear(d).cast("int")
 
 
-def floor_hours_text(minutes: Column) -> Column:
-    """Minutes as hours floored to two places, written with a decimal comma.
+def floor_hours_text(minutes: Column, decimal_mark: str = ",") -> Column:
+    """Minutes as hours floored to two places, written with a decimal comma or another mark.
 
     Exact integer arithmetic: 468 gives ``7,80``, 9 gives ``0,15`` and -1
     gives ``-0,02``.
@@ -47,6 +47,6 @@ def floor_hours_text(minutes: Column) -> Column:
     return F.concat(
         sign,
         (mag / 100).cast("long").cast("string"),
-        F.lit(","),
+        F.lit(decimal_mark),
         F.lpad((mag % 100).cast("string"), 2, "0"),
     )

@@ -38,22 +38,21 @@ def attendee_addresses(text):
     return F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
 
 
-def approx_distinct_attendees(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per employee and month: exact line count, approximate distinct attendees.
+def distinct_attendees(lines: DataFrame) -> DataFrame:
+    """Per employee and month: line count and number of distinct attendees.
 
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-    group, so a shared calendar with many attendees costs no more memory.
+    Lines are counted by attendee first, so a shared calendar with many attendees is
+    spread over tasks, and the usual short lists need no sketch.
     """
-    per_addr = lines.select(
+    per_address = lines.select(
         "employee_id",
         F.year("start").cast("int").alias("year"),
         F.month("start").cast("int").alias("month"),
         F.posexplode_outer(attendee_addresses(F.col("attendees"))).alias("pos", "attendee"),
     )
-    return per_addr.groupBy("employee_id", "year", "month").agg(
-        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_lines"),
-        F.approx_count_distinct("attendee", rsd).cast("double").alias("approx_distinct_attendees"),
-    )
+    month = ["employee_id", "year", "month"]
+    counted = per_address.groupBy(*month, "attendee").agg(F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_lines"))
+    return counted.groupBy(*month).agg(F.sum("n_lines").alias("n_lines"), F.count("attendee").cast("double").alias("approx_distinct_attendees"))
 
 
 def meeting_load_by_attendee(lines: DataFrame) -> DataFrame:

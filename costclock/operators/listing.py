@@ -17,17 +17,18 @@ def _page(df: DataFrame, order: list[Column], offset: int, limit: int) -> DataFr
     return page.withColumn("position", (F.row_number().over(w) + F.lit(offset)).cast("long"))
 
 
-def list_days(days: DataFrame, on_work: bool = False, offset: int = 0, limit: int = 10) -> DataFrame:
-    """Stored days in (date, employee) order, optionally work days only."""
+def _order(columns: list[Column], seed: int | None) -> list[Column]:
+    """The given order, or with a seed a random one that the same seed repeats."""
+    return columns if seed is None else [F.xxhash64(F.lit(seed), F.col("id")), F.col("id")]
+
+
+def list_days(days: DataFrame, on_work: bool = False, offset: int = 0, limit: int = 10, seed: int | None = None, ids_only: bool = False) -> DataFrame:
+    """Stored days in (date, employee) or random order, optionally work days or ids only."""
     if on_work:
         days = days.where(F.col("day_category") == "on_work")
-    page = _page(
-        days.select("employee_id", "date", "booked_minutes", "day_category"),
-        [F.col("date"), F.col("employee_id")],
-        offset,
-        limit,
-    )
-    return page.select("position", "employee_id", "date", "booked_minutes", "day_category")
+    order = _order([F.col("date"), F.col("employee_id")], seed)
+    page = _page(days.select("employee_id", "date", "booked_minutes", "day_category", "id"), order, offset, limit)
+    return page.select("position", "id") if ids_only else page.select("position", "employee_id", "date", "booked_minutes", "day_category")
 
 
 EVENT_PAGE_COLUMNS = [
@@ -41,11 +42,13 @@ EVENT_PAGE_COLUMNS = [
 ]
 
 
-def list_events(events: DataFrame, source: str | None = None, offset: int = 0, limit: int = 10) -> DataFrame:
-    """Stored events in start order, optionally of one feed."""
+def list_events(
+    events: DataFrame, source: str | None = None, offset: int = 0, limit: int = 10, seed: int | None = None, ids_only: bool = False
+) -> DataFrame:
+    """Stored events in start or random order, optionally of one feed or ids only."""
     if source is not None:
         events = events.where(F.col("source") == source)
-    ev = events.select(*EVENT_PAGE_COLUMNS, F.array_join("categories", ";").alias("_cats"))
+    ev = events.select(*EVENT_PAGE_COLUMNS, "id", F.array_join("categories", ";").alias("_cats"))
     order = [
         F.col("start"),
         F.col("employee_id"),
@@ -54,7 +57,8 @@ def list_events(events: DataFrame, source: str | None = None, offset: int = 0, l
         F.col("_cats"),
         F.col("additional_metadata").asc_nulls_first(),
     ]
-    return _page(ev, order, offset, limit).select("position", *EVENT_PAGE_COLUMNS)
+    page = _page(ev, _order(order, seed), offset, limit)
+    return page.select("position", "id") if ids_only else page.select("position", *EVENT_PAGE_COLUMNS)
 
 
 def random_page(events: DataFrame, seed: int = 7, n: int = 10) -> DataFrame:

@@ -52,13 +52,25 @@ def sick_override_days(days: DataFrame, timesheet_lines: DataFrame) -> DataFrame
 
 
 def unit_minutes_by_source(events: DataFrame, mapping: DataFrame) -> DataFrame:
-    occ = mapped_occurrences(events.select("id", "start", "end", "categories", "source"), mapping)
-    per_event = occ.groupBy("id", *_ym("start"), "cost_unit", "source").agg(
-        F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("n_occurrences")
+    """Per month, unit and feed: mapped minutes, category occurrences and events.
+
+    The mapping is configuration data and stands in the query, so each event's units are
+    counted within its row and only sums are shuffled.
+    """
+    units: dict[tuple[str, str], list[str]] = {}
+    for row in mapping.select("source", "category", "cost_unit").collect():
+        units.setdefault((row.source, row.category), []).append(row.cost_unit)
+    nothing = F.array().cast("array<string>")
+    listed = [x for (source, category), found in units.items() for x in (F.lit(f"{source}:{category}"), F.array(*map(F.lit, found)))]
+    of = lambda category: F.coalesce(F.try_element_at(F.create_map(*listed), F.concat("source", F.lit(":"), category)), nothing) if listed else nothing
+    carried = F.flatten(F.transform("categories", of))
+    count = lambda unit: F.struct(unit.alias("cost_unit"), F.size(F.filter("units", lambda u: u == unit)).alias("n"))
+    per_event = events.select(*_ym("start"), "source", duration_minutes().alias("minutes"), carried.alias("units")).select(
+        "year", "month", "source", "minutes", F.inline(F.transform(F.array_distinct("units"), count))
     )
     return per_event.groupBy("year", "month", "cost_unit", "source").agg(
-        F.sum("minutes").cast("long").alias("minutes"),
-        F.sum("n_occurrences").cast("long").alias("n_occurrences"),
+        F.sum(F.col("minutes") * F.col("n")).cast("long").alias("minutes"),
+        F.sum("n").cast("long").alias("n_occurrences"),
         F.count(F.lit(1)).alias("n_events"),
     )
 

@@ -153,16 +153,36 @@ def timesheet_problems(timesheet_lines: DataFrame) -> DataFrame:
     )
 
 
-def dedup_calendar(calendar_lines: DataFrame) -> DataFrame:
+def _line_hash() -> Column:
+    return F.xxhash64("upload_id", *CALENDAR_TEXT)
+
+
+def repeated_line_hashes(calendar_lines: DataFrame) -> DataFrame:
+    """Hashes that two or more lines have, so all that may be copies of each other.
+
+    Only hashes are shuffled, not the lines' long texts.
+    """
+    hashes = calendar_lines.select(_line_hash().alias("line_hash"))
+    return hashes.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_hash")
+
+
+def dedup_calendar(calendar_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per distinct calendar line within an upload, with its copy count.
 
     Calendar synchronisation repeats lines; equal means every text column
     matches, null equal to null. Lines of different uploads never collapse.
-    Partial aggregation collapses copies before the shuffle.
+    ``repeated`` may hold the ``repeated_line_hashes``: other lines then pass
+    as they are, and only lines that share a hash are compared in full. Partial
+    aggregation collapses copies before the shuffle.
     """
-    return calendar_lines.groupBy("upload_id", "employee_id", *CALENDAR_TEXT).agg(
-        F.count(F.lit(1)).alias("n_copies")
-    )
+    columns = ["upload_id", "employee_id", *CALENDAR_TEXT]
+    compared = calendar_lines.select(*columns)
+    if repeated is not None:
+        hashed = compared.withColumn("line_hash", _line_hash())
+        single = hashed.join(repeated, "line_hash", "left_anti").select(*columns, F.lit(1).cast("long").alias("n_copies"))
+        compared = hashed.join(repeated, "line_hash", "left_semi")
+    grouped = compared.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return grouped if repeated is None else single.unionByName(grouped)
 
 
 def calendar_problems(distinct_lines: DataFrame) -> DataFrame:

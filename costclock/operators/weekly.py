@@ -62,11 +62,11 @@ def metric_layout(units: list[tuple[str, str | None]]) -> list[tuple[str, str, b
     return layout
 
 
-def weekly_long(report: DataFrame, units: list[tuple[str, str | None]], hours: bool = False) -> DataFrame:
+def weekly_long(report: DataFrame, units: list[tuple[str, str | None]], hours: bool = False, decimal_mark: str = ",") -> DataFrame:
     """One row per report date and metric, with ISO week, title and label.
 
-    With ``hours``, minute values become hours floored to two places with a
-    decimal comma, and labels say hours instead of minutes.
+    With ``hours``, minute values become hours floored to two places with the
+    given decimal mark, and labels say hours instead of minutes.
     """
     layout = metric_layout(units)
     base = report.select(
@@ -83,7 +83,7 @@ def weekly_long(report: DataFrame, units: list[tuple[str, str | None]], hours: b
         if metric == "day_category":
             return F.col("day_category")
         c = F.col(metric)
-        return floor_hours_text(c) if hours else c.cast("string")
+        return floor_hours_text(c, decimal_mark) if hours else c.cast("string")
 
     def label(text: str) -> str:
         return text.replace("minutes", "hours") if hours else text

@@ -377,10 +377,10 @@ def weekly_cost_report(
 
 
 def weekly_cost_report_hours(
-    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+    spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END, decimal_comma: bool = True
 ) -> DataFrame:
-    """The weekly report with minutes shown as decimal hours with a comma."""
-    return weekly.weekly_long(daily_report(spark, data_dir, start, end), _p(spark, data_dir).unit_list, hours=True)
+    """The weekly report with minutes shown as decimal hours, with a comma or a point."""
+    return weekly.weekly_long(daily_report(spark, data_dir, start, end), _p(spark, data_dir).unit_list, hours=True, decimal_mark="," if decimal_comma else ".")
 
 
 def gated_weekly_cost_report(
@@ -405,14 +405,24 @@ def weekly_cost_report_nested(
 # --- listings -----------------------------------------------------------------
 
 
-def list_days(spark: SparkSession, data_dir: str, on_work: bool = True, offset: int = 100, limit: int = 10) -> DataFrame:
-    """A page of stored days in (date, employee) order, only work days if ``on_work``."""
-    return listing.list_days(_p(spark, data_dir).stored().days, on_work, offset, limit)
+def list_days(
+    spark: SparkSession, data_dir: str, on_work: bool = True, offset: int = 100, limit: int = 10, seed: int | None = None, ids_only: bool = False
+) -> DataFrame:
+    """A page of stored days in (date, employee) order, only work days if ``on_work``.
+
+    With a ``seed`` the order is random; ``ids_only`` gives the ids alone.
+    """
+    return listing.list_days(_p(spark, data_dir).stored().days, on_work, offset, limit, seed, ids_only)
 
 
-def list_events(spark: SparkSession, data_dir: str, source: str | None = "kapow", offset: int = 0, limit: int = 10) -> DataFrame:
-    """A page of stored events in start order, of one feed or (null) of all."""
-    return listing.list_events(_p(spark, data_dir).stored().events, source, offset, limit)
+def list_events(
+    spark: SparkSession, data_dir: str, source: str | None = "kapow", offset: int = 0, limit: int = 10, seed: int | None = None, ids_only: bool = False
+) -> DataFrame:
+    """A page of stored events in start order, of one feed or (null) of all.
+
+    With a ``seed`` the order is random; ``ids_only`` gives the ids alone.
+    """
+    return listing.list_events(_p(spark, data_dir).stored().events, source, offset, limit, seed, ids_only)
 
 
 def random_page(spark: SparkSession, data_dir: str, seed: int = 7, n: int = 10) -> DataFrame:
@@ -474,8 +484,8 @@ def _live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per employee and month, approximate distinct attendees of live calendar lines."""
-    return attendees.approx_distinct_attendees(_live_lines(spark, data_dir))
+    """Per employee and month, distinct attendees of live calendar lines."""
+    return attendees.distinct_attendees(_live_lines(spark, data_dir))
 
 
 def meeting_load_by_attendee(spark: SparkSession, data_dir: str) -> DataFrame:

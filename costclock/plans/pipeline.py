@@ -30,7 +30,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costclock.operators import allocation, attendees, mapping, replay
+from costclock.operators import allocation, attendees, mapping, replay, validation
 from costclock.operators.closing import PERIOD
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
@@ -44,6 +44,8 @@ T = TypeVar("T")
 
 # Configuration in force for reports.
 ACTIVE_CONFIG = 1
+# Hashes of 8 bytes that are sent to every task; more of them are joined by a shuffle.
+MOST_BROADCAST_HASHES = 2_000_000
 STAGED = ("staged_days", "staged_events")
 IMPORTED = ("calendar_distinct", "violations", "imported_days", "imported_events", "upload_status", "accepted_uploads", "import_log", *STAGED)
 BY_DATE, BY_START = ["employee_id", "date"], ["employee_id", "start"]
@@ -162,8 +164,13 @@ class Pipeline:
         once however many tables depend on them.
         """
         store, plan = self.store, ImportPlan(raw)
-        # Distinct calendar lines feed both the checks and the ingestion.
-        plan.use(distinct_calendar=store.add("calendar_distinct", plan.distinct_calendar, sort_within=["upload_id"]))
+        # Distinct calendar lines feed both the checks and the ingestion. A short list of
+        # repeated hashes goes to every task, so that lines without copies are not shuffled.
+        repeated = self.wh.write(validation.repeated_line_hashes(raw.calendar_lines), "repeated_lines")
+        if repeated.count() <= MOST_BROADCAST_HASHES:
+            repeated = F.broadcast(repeated)
+        distinct = validation.dedup_calendar(raw.calendar_lines, repeated)
+        plan.use(distinct_calendar=store.add("calendar_distinct", distinct, sort_within=["upload_id"]))
         plan.use(violations=store.add("violations", plan.violations, sort_within=["upload_id"]))
         days = store.add("imported_days", plan.days.withColumn("month", F.trunc("date", "month")), ["month"], BY_DATE)
         events = store.add("imported_events", plan.events.withColumn("month", F.trunc(F.to_date("start"), "month")), ["month"], BY_START)

@@ -67,16 +67,7 @@ VIOLATIONS_SCHEMA = (
 )
 
 
-def staged_events_path(wh: Warehouse) -> str:
-    return wh.path(EVENTS_TABLE)
-
-
-def violations_path(wh: Warehouse) -> str:
-    return wh.path(VIOLATIONS_TABLE)
-
-
 def ensure_imported(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = Warehouse.for_streams(spark, data_dir)
     import_stream(spark, data_dir, wh)
     return wh
-

@@ -71,6 +71,24 @@ def test_weekly_hours_are_exact_floors(spark, golden_dir):
     assert labels["booked_minutes"] == "booked_hours"
 
 
+def test_hours_with_a_decimal_point(spark, golden_dir):
+    rows = jobs.weekly_cost_report_hours(spark, golden_dir, *JUNE, decimal_comma=False).collect()
+    assert {r["value"] for r in rows if (r["date"], r["metric"]) == (dt.date(2025, 6, 3), "booked_minutes")} == {"7.80"}
+
+
+def test_random_pages_and_ids(spark, golden_dir):
+    stored = {r["id"]: r for r in jobs.commit_batch_events(spark, golden_dir).collect()}
+    page = [r["id"] for r in jobs.random_page(spark, golden_dir, seed=3, n=6).collect()]
+    assert page == [r["id"] for r in jobs.random_page(spark, golden_dir, seed=3, n=6).collect()] and len(set(page)) == 6 and set(page) <= set(stored)
+    assert page != [r["id"] for r in jobs.random_page(spark, golden_dir, seed=4, n=6).collect()]
+    rows = jobs.list_events(spark, golden_dir, None, 0, 100, seed=3, ids_only=True).collect()
+    assert [r["position"] for r in rows] == list(range(1, 11)) and {r["id"] for r in rows} == set(stored) and [r["id"] for r in rows][:6] == page
+    in_order = [r["id"] for r in jobs.list_events(spark, golden_dir, None, 0, 4, ids_only=True).collect()]
+    assert [stored[i]["start"] for i in in_order] == sorted(r["start"] for r in stored.values())[:4]
+    days = [jobs.list_days(spark, golden_dir, False, 0, 40, seed=s, ids_only=True).collect() for s in (1, 2)]
+    assert days[0] != days[1] and {r["id"] for r in days[0]} == {r["id"] for r in jobs.commit_batch(spark, golden_dir).collect()}
+
+
 def test_store_keys_are_clean(spark, golden_dir):
     assert jobs.check_keys(spark, golden_dir).count() == 0
 

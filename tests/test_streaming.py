@@ -59,6 +59,16 @@ def test_violation_counts_equal_batch(spark, sf):
     assert _bag(stream) == _bag(batch.select(*stream.columns))
 
 
+def test_a_replayed_import_batch_counts_once(spark, sf):
+    before = [_bag(monitoring.stream_upload_minutes(spark, sf)), _bag(monitoring.stream_violation_counts(spark, sf))]
+    wh = Warehouse.for_streams(spark, sf)
+    for table, schema in ((imports.EVENTS_TABLE, imports.STAGED_EVENTS_SCHEMA), (imports.VIOLATIONS_TABLE, imports.VIOLATIONS_SCHEMA)):
+        rows = common.read_table(spark, wh, table, f"{schema}, batch_id bigint").where("batch_id = 0").drop("batch_id")
+        # what the import does when it is stopped after the write and starts again
+        common.write_batch(spark.createDataFrame(rows.collect(), rows.schema), wh, table, 0)
+    assert [_bag(monitoring.stream_upload_minutes(spark, sf)), _bag(monitoring.stream_violation_counts(spark, sf))] == before
+
+
 def test_streams_survive_tables_without_accepted_uploads(spark, data_root):
     odd = f"{data_root}/odd"
     assert imports.stream_import_uploads(spark, odd).count() > 0
