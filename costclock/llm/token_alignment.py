@@ -2,8 +2,8 @@
 
 Both tokenizers encode the whole text. Where a token of each ends at the same byte and the
 next ones begin with a space, nothing reaches across, so these anchors split a document
-into short windows of token ids. Natural text repeats most of its windows: each distinct
-pair of id tuples is aligned once and remembered.
+into short windows of token ids. Natural text repeats most of its windows, so of every few megabytes
+each distinct pair of id tuples is aligned once, and its alignment serves all the others.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from .words import chunks, hash_spans, mix, text_bytes
 
 #: Pairs of ids whose counts go to every task; the occurrences of rarer ones are joined with theirs.
 COMMON_PAIRS = 1_000_000
-#: Distinct pieces or windows that a worker remembers.
-_MEMORY = 500_000
+#: Distinct pieces that a worker remembers.
+_MEMORY = 150_000
 _SPACE = 32
 
 
@@ -50,7 +50,7 @@ class ByteLevel(PieceEncoder):
     """A byte-level tokenizer that reads the names of special tokens as plain text."""
 
     def __init__(self, path: str):
-        super().__init__(path)
+        super().__init__(path, memory=2 * _MEMORY)
         self._tokenizer.encode_special_tokens = True
         letters = {char: byte for byte, char in _byte_alphabet().items()}
         spell = lambda token: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
@@ -110,6 +110,12 @@ def _tokenizers(byte_level: str, pieces: str) -> tuple[ByteLevel, SentencePieces
     return ByteLevel(byte_level), SentencePieces(pieces)
 
 
+@lru_cache(maxsize=1)
+def _digits(count: int = 1 << 17) -> _Spelling:
+    """Ids in decimal."""
+    return _Spelling([str(i).encode() for i in range(count)])
+
+
 def _spelled_right(ids: np.ndarray, first: np.ndarray, spelling: _Spelling, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text, whether its tokens' bytes joined are its bytes."""
     sizes = np.append(0, np.cumsum(spelling.sizes[ids]))[first]
@@ -130,7 +136,7 @@ def _tokenized(named: DataFrame, byte_level: str, pieces: str, key_type: str) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = _tokenizers(byte_level, pieces)
-        for part in chunks(batches, limit=2 << 20):
+        for part in chunks(batches, limit=1 << 20):
             texts = part.column("text").cast(pa.large_string()).fill_null("")
             full = pc.greater(pc.binary_length(texts), 0)
             spaced = pc.if_else(full, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())), texts)
@@ -143,53 +149,63 @@ def _tokenized(named: DataFrame, byte_level: str, pieces: str, key_type: str) ->
     return named.mapInArrow(run, f"key {key_type}, a binary, b binary")
 
 
-def align_window(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
-    """The groups between shared ends as text, and the linked pairs as a << 32 | b.
+class _Windows:
+    """The windows of many tokenised texts; each distinct pair of id tuples is aligned once.
 
-    Tokens are linked if their bytes overlap. `size_a` and `size_b` are their lengths.
+    Text i has windows first[i] to first[i + 1], and `codes` says which distinct one each
+    is. Distinct window w has sizes[w] of the `links`, pairs of ids as a << 32 | b. Both
+    sides of a window cover the same bytes, so ends can be compared over all windows at once.
     """
-    i = j = from_i = from_j = 0
-    end_a, end_b, groups, links = size_a[0], size_b[0], [], []
-    while True:
-        links.append(a[i] << 32 | b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-            from_i, from_j = i, j
-            if i == len(a):
-                return ";".join(groups), links
-        end_a += size_a[i] if step_a else 0
-        end_b += size_b[j] if step_b else 0
-
-
-class _Windows:
-    """The windows of many tokenised texts, each distinct one aligned once."""
 
-    def __init__(self, a: pa.Array, b: pa.Array, one: _Spelling, other: _Spelling, known: dict[tuple[bytes, bytes], tuple[str, np.ndarray]]):
+    def __init__(self, a: pa.Array, b: pa.Array, one: _Spelling, other: _Spelling):
         (ids_a, first_a), (ids_b, first_b) = self._ids(a), self._ids(b)
         self.count_a, self.count_b = np.diff(first_a), np.diff(first_b)
         ends_a, ends_b = np.cumsum(one.sizes[ids_a]), np.cumsum(other.sizes[ids_b])
         stops_a, stops_b = self._anchors(ids_a, first_a, ends_a, one, ends_b), self._anchors(ids_b, first_b, ends_b, other, ends_a)
-        hashes = self._hashes(ids_a, stops_a) * np.uint64(3) + self._hashes(ids_b, stops_b)
-        self.codes, distinct = pd.factorize(hashes)
-        self.first = np.searchsorted(stops_a, first_a, side="right")  # text i has windows first[i] to first[i + 1]
+        self.codes, distinct = pd.factorize(self._hashes(ids_a, stops_a) * np.uint64(3) + self._hashes(ids_b, stops_b))
+        self.first = np.searchsorted(stops_a, first_a, side="right")
         example = np.zeros(len(distinct), dtype=np.int64)
         example[self.codes] = np.arange(len(self.codes))
-        if len(known) + len(distinct) > _MEMORY:
-            known.clear()
-        self.groups, links = [], []
-        begin_a, begin_b = np.append(0, stops_a), np.append(0, stops_b)
-        for w in example.tolist():
-            x, y = ids_a[begin_a[w] : begin_a[w + 1]], ids_b[begin_b[w] : begin_b[w + 1]]
-            key = x.tobytes(), y.tobytes()
-            if key not in known:
-                text, pairs = align_window(x.tolist(), y.tolist(), one.sizes[x].tolist(), other.sizes[y].tolist())
-                known[key] = text, np.array(pairs, dtype=np.int64)
-            self.groups.append(known[key][0])
-            links.append(known[key][1])
-        self.sizes = np.array([len(x) for x in links], dtype=np.int64)
-        self.links = np.concatenate([*links, np.zeros(0, dtype=np.int64)])
+
+        self._a, self._b = self._tokens_of(ids_a, stops_a, example), self._tokens_of(ids_b, stops_b, example)
+        self._ends_a, self._ends_b = np.cumsum(one.sizes[self._a]), np.cumsum(other.sizes[self._b])
+        total = int(self._ends_a[-1]) if len(self._a) else 0
+        in_a, in_b = np.zeros(total + 1, dtype=bool), np.zeros(total + 1, dtype=bool)
+        in_a[self._ends_a], in_b[self._ends_b] = True, True
+        # between two ends that follow each other lies one token of each, and every overlap is one such place
+        ends, self._shared = np.flatnonzero(in_a | in_b), np.flatnonzero(in_a & in_b)
+        self.links = (self._a[np.searchsorted(self._ends_a, ends)].astype(np.int64) << 32) | self._b[np.searchsorted(self._ends_b, ends)]
+        begins = np.append(0, stops_a)
+        self._stops = np.append(0, self._ends_a)[np.cumsum(np.append(0, begins[example + 1] - begins[example]))]
+        self.sizes = np.diff(np.searchsorted(ends, self._stops, side="right"))
+        self.group_counts = np.diff(np.searchsorted(self._shared, self._stops, side="right"))
+
+    def groups(self, digits: _Spelling) -> list[str]:
+        """The groups between shared ends of each distinct window, written as "a1,a2|b1;a3|b2"."""
+        group_a, group_b = np.searchsorted(self._shared, self._ends_a), np.searchsorted(self._shared, self._ends_b)
+        place_a = np.arange(len(self._a)) + np.searchsorted(group_b, group_a)
+        place_b = np.arange(len(self._b)) + np.searchsorted(group_a, group_b, side="right")
+        ids, marks = np.zeros(len(self._a) + len(self._b), dtype=np.int64), np.zeros(len(self._a) + len(self._b), dtype=np.uint8)
+        last = lambda group: np.append(group[1:] != group[:-1], True)[: len(group)]
+        ids[place_a], marks[place_a] = self._a, np.where(last(group_a), ord("|"), ord(","))
+        ids[place_b], marks[place_b] = self._b, np.where(last(group_b), ord(";"), ord(","))
+        sizes = digits.sizes[ids]
+        ends = np.cumsum(sizes + 1)
+        letters = np.ones(int(ends[-1]) if len(ends) else 0, dtype=bool)
+        letters[ends - 1] = False
+        written = np.empty(len(letters), dtype=np.uint8)
+        written[letters], written[ends - 1] = digits.join(ids), marks
+        text = written.tobytes().decode("ascii")
+        tokens = np.searchsorted(self._ends_a, self._stops, side="right") + np.searchsorted(self._ends_b, self._stops, side="right")
+        bounds = np.append(0, ends)[tokens].tolist()
+        return [text[x : y - 1] for x, y in zip(bounds, bounds[1:])]
+
+    @staticmethod
+    def _tokens_of(ids: np.ndarray, stops: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The ids of some windows one after another."""
+        begins = np.append(0, stops)
+        sizes = begins[windows + 1] - begins[windows]
+        return ids[np.repeat(begins[windows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
     @staticmethod
     def _ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -224,9 +240,9 @@ class _Windows:
 
 def _over_windows(tokens: DataFrame, byte_level: str, pieces: str, schema: str, make: Callable[[pa.RecordBatch, _Windows], pa.RecordBatch]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (one, other), known = _tokenizers(byte_level, pieces), {}
-        for part in chunks(batches, "a", 2 << 20):
-            yield make(part, _Windows(part.column("a"), part.column("b"), one.spelling, other.spelling, known))
+        one, other = _tokenizers(byte_level, pieces)
+        for part in chunks(batches, "a", 1 << 20):
+            yield make(part, _Windows(part.column("a"), part.column("b"), one.spelling, other.spelling))
 
     return tokens.mapInArrow(run, schema)
 
@@ -296,10 +312,9 @@ def align_tokenizers(
         n, is_rare = look_up(found.links)
         is_best = ~is_rare & (n == table.value[2][found.links & 0xFFFFFFFF])
         more = [pc.fill_null(part.column(c), 0).to_numpy(zero_copy_only=False) for c in ("rare_best", "rare_sum")]
-        written, codes = found.groups, found.codes.tolist()
+        written, codes = found.groups(_digits()), found.codes.tolist()
         groups = [";".join([written[w] for w in codes[a:b]]) for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist())]
-        sizes = np.array([g.count(";") + 1 for g in written], dtype=np.int64)
-        made = [found.count_a, found.count_b, found.per_text(sizes), found.per_text(found.sizes), found.per_text(found.per_window(is_best)) + more[0], found.per_text(found.per_window(n)) + more[1]]
+        made = [found.count_a, found.count_b, found.per_text(found.group_counts), found.per_text(found.sizes), found.per_text(found.per_window(is_best)) + more[0], found.per_text(found.per_window(n)) + more[1]]
         return pa.RecordBatch.from_arrays([part.column("key"), *map(pa.array, made), pa.array(groups, pa.string())], names=names)
 
     names = ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
