@@ -11,11 +11,25 @@ from costclock.operators.mapping import cost_unit_map
 MONTH = ["employee_id", "year", "month"]
 
 
-def corrected_months(live_then: DataFrame, live_now: DataFrame) -> DataFrame:
-    """(employee_id, period_year, period_month, then_id, now_id) where another upload is live by now."""
+def changed_months(live_then: DataFrame, live_now: DataFrame) -> DataFrame:
+    """(employee_id, period_year, period_month, then_id, now_id) where another upload is live by now.
+
+    then_id is null where none was.
+    """
     scope = ["employee_id", "period_year", "period_month"]
     then, now = live_then.select(*scope, F.col("upload_id").alias("then_id")), live_now.select(*scope, F.col("upload_id").alias("now_id"))
-    return then.join(now, scope).where("then_id <> now_id")
+    return now.join(then, scope, "left").where(~F.col("then_id").eqNullSafe(F.col("now_id")))
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report days of ``after`` that ``before`` lacks ('added') or that differ there ('changed')."""
+    keys = ["employee_id", "date"]
+    values = [f"`{c}`" for c in after.columns if c not in keys]
+    return (
+        after.join(before.select(*keys, F.struct(*values).alias("_before")), keys, "left")
+        .where(~F.col("_before").eqNullSafe(F.struct(*values)))
+        .select(*keys, F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"), *values)
+    )
 
 
 def restated_totals(then: DataFrame, now: DataFrame, corrected: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ reach them for an accepted upload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costclock.functions import parsing as P
@@ -29,7 +29,7 @@ EVENT_COLUMNS = [
 STORED_EVENT_COLUMNS = EVENT_COLUMNS + ["id"]
 
 
-def row_id(*cols) -> "F.Column":
+def row_id(*cols) -> Column:
     """Stable 128-bit text id from the row's fields.
 
     Two differently seeded 64-bit hashes; the null flags keep a null apart
@@ -66,11 +66,17 @@ def calendar_event_columns(distinct_lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+def punch_details() -> Column:
+    """The fields of a punch-clock event's ``additional_metadata``, null for other events."""
+    return F.from_json("additional_metadata", "kapow_billed decimal(38,0), kapow_note string")
+
+
+def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One event per distinct calendar line of an accepted upload starting in its month.
 
     ``distinct_lines`` is the output of ``validation.dedup_calendar``. Lines
     that differ only in subject or extra columns give equal rows; all stay.
+    Columns of either table named in ``keep`` follow at the end.
     """
     lines = distinct_lines.where(~P.is_blank(*CALENDAR_TEXT)).drop("employee_id")
     parsed = calendar_event_columns(lines.join(accepted, "upload_id"))
@@ -86,6 +92,7 @@ def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame) -> DataFrame
         F.lit("outlook").alias("source"),
         F.lit(None).cast("string").alias("additional_metadata"),
         row_id(F.col("upload_id"), *CALENDAR_TEXT).alias("id"),
+        *keep,
     )
 
 

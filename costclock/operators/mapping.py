@@ -168,12 +168,12 @@ def config_units(unit_configs: DataFrame, config_id: int) -> list[tuple[str, str
 
 
 def cost_unit_map_for(unit_configs: DataFrame, config_id: int) -> DataFrame:
-    """(cost_unit, source, category) rows of one configuration.
+    """(cost_unit, source, category) rows of one configuration, each once however often it is listed.
 
     Joins of it carry no hint: the planner knows the size of the configurations'
     file and broadcasts it while that is small.
     """
-    return cost_unit_map(unit_configs).where(F.col("config_id") == config_id).select("cost_unit", "source", "category")
+    return cost_unit_map(unit_configs).where(F.col("config_id") == config_id).select("cost_unit", "source", "category").distinct()
 
 
 def mapped_by_source(unit_configs: DataFrame, config_id: int) -> dict[str, list[str]]:

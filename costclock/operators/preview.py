@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costclock.operators.closing import PERIOD
+from costclock.operators.ingest import punch_details
+
 SAMPLE_SIZE = 3
 REQUIRED_FEEDS = ("timesheet", "outlook")
 # Full precision for upload times in the sampled JSON rows.
@@ -115,3 +118,42 @@ def all_rows(days: DataFrame, events: DataFrame) -> DataFrame:
     return rows.join(counts, "feed").select(
         "feed", "n_rows", "date", "booked_minutes", "day_category", "start", "end", "categories", "additional_metadata"
     )
+
+
+def replaced_uploads(accepted: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(upload_id, employee_id, stored_id): whose rows the store held for the month when an upload arrived.
+
+    That is the last commit decided before ``uploaded_at``. Arrivals and commits of a month
+    stand in one order of time, so none is compared with every other.
+    """
+    arrivals = accepted.select(*PERIOD, F.col("uploaded_at").alias("at"), F.lit(False).alias("is_commit"), "upload_id")
+    commits = outcomes.where(F.col("outcome") == "committed").select(*PERIOD, F.col("decided_at").alias("at"), F.lit(True).alias("is_commit"), "upload_id")
+    # at the same instant an arrival comes first, since only earlier commits count
+    so_far = Window.partitionBy(*PERIOD).orderBy("at", "is_commit", "upload_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stored = F.last(F.when(F.col("is_commit"), F.col("upload_id")), ignorenulls=True).over(so_far)
+    return arrivals.unionByName(commits).withColumn("stored_id", stored).where("not is_commit and stored_id is not null").select("upload_id", "employee_id", "stored_id")
+
+
+def preview_replacement(replaced: DataFrame, days: DataFrame, events: DataFrame) -> DataFrame:
+    """Distinct rows of which a confirm would change the number of copies, for each row of ``replaced``.
+
+    n_stored copies are in the store when the upload arrives, n_staged after its confirm.
+    """
+    columns = ["feed", "date", "booked_minutes", "day_category", "start", "end", "categories", "kapow_billed", "kapow_note"]
+    rows = days.select("upload_id", F.lit("timesheet").alias("feed"), "date", "booked_minutes", "day_category").unionByName(
+        events.withColumn("details", punch_details()).select(
+            "upload_id", F.col("source").alias("feed"), F.to_date("start").alias("date"), "start", "end", "categories",
+            F.col("details.kapow_billed").try_cast("long").alias("kapow_billed"), "details.kapow_note",
+        ),
+        allowMissingColumns=True,
+    )
+    # equal rows of an upload become one before they go to every upload that would replace them
+    copies = rows.groupBy("upload_id", *columns).agg(F.count("*").alias("n")).withColumnRenamed("upload_id", "from_id")
+    sides = F.inline(F.array(F.struct(F.col("stored_id").alias("from_id"), F.lit(True).alias("is_stored")), F.struct(F.col("upload_id").alias("from_id"), F.lit(False).alias("is_stored"))))
+    count = lambda side: F.sum(F.when(side, F.col("n")).otherwise(0))
+    return (
+        copies.join(replaced.select("upload_id", "employee_id", sides), "from_id")
+        .groupBy("upload_id", "employee_id", *columns)
+        .agg(count(F.col("is_stored")).alias("n_stored"), count(~F.col("is_stored")).alias("n_staged"))
+        .where("n_stored <> n_staged")
+    )

@@ -29,6 +29,7 @@ from costclock.operators import (
     quality,
     replay,
     summaries,
+    tracing,
     validation,
     weekly,
 )
@@ -173,6 +174,16 @@ def preview_upload(spark: SparkSession, data_dir: str, upload_id: int | None = N
     return preview.all_rows(days, events)
 
 
+def preview_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored days and events that the confirm of a repeated upload would remove, and those it would add."""
+    p = _p(spark, data_dir)
+    imp = p.imported()
+    replaced = p.wh.write(preview.replaced_uploads(imp.accepted, p.stored().outcomes), "replaced_uploads")
+    ids = replaced.select(F.explode(F.array("upload_id", "stored_id")).alias("upload_id"))
+    days, events = (rows.join(ids, "upload_id", "left_semi") for rows in (imp.days, imp.events))
+    return preview.preview_replacement(replaced, days, events)
+
+
 # --- original files ----------------------------------------------------------
 
 
@@ -285,6 +296,14 @@ def missing_months(spark: SparkSession, data_dir: str, start: dt.date = REPORT_S
     return closing.missing_months(p.raw.uploads, p.imported().status, p.stored().outcomes, start, end)
 
 
+def _changed_months(p: Pipeline, as_of: dt.datetime) -> DataFrame:
+    """The months whose live upload is another one than after the decisions up to ``as_of``."""
+    imp, outcomes = p.imported(), p.stored().outcomes
+    known = p.raw.upload_decisions.where(F.col("decided_at") <= F.lit(as_of))
+    then = replay.live_uploads(replay.outcomes(p.raw.uploads, imp.status, known, imp.accepted))
+    return p.wh.write(changes.changed_months(then, outcomes.where("live")), "changed_months")
+
+
 def restated_cost_units(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = BOOKED_AT, start: dt.date = REPORT_START, end: dt.date = REPORT_END
 ) -> DataFrame:
@@ -293,10 +312,8 @@ def restated_cost_units(
     Only months whose live upload has changed since are allocated again.
     """
     p = _p(spark, data_dir)
-    imp, outcomes = p.imported(), p.stored().outcomes
-    known = p.raw.upload_decisions.where(F.col("decided_at") <= F.lit(as_of))
-    then = replay.live_uploads(replay.outcomes(p.raw.uploads, imp.status, known, imp.accepted))
-    corrected = p.wh.write(changes.corrected_months(then, outcomes.where("live")), "corrected_months")
+    imp = p.imported()
+    corrected = _changed_months(p, as_of).where("then_id is not null")
 
     def totals(upload: str) -> DataFrame:
         ids = corrected.select(F.col(upload).alias("upload_id"))
@@ -333,6 +350,33 @@ def daily_cost_report(spark: SparkSession, data_dir: str, start: dt.date = REPOR
     return daily_report(spark, data_dir, start, end)
 
 
+def refresh_daily_cost_report(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = BOOKED_AT, start: dt.date = REPORT_START, end: dt.date = REPORT_END
+) -> DataFrame:
+    """Bring the stored report up to date; its days that are new or differ since the decisions up to ``as_of``.
+
+    Laid over the earlier report by employee and date, they give the present one. Earlier
+    values are allocated again only for months whose live upload has changed.
+    """
+    p = _p(spark, data_dir)
+    report, imp = p.daily_report(start, end), p.imported()
+    changed = _changed_months(p, as_of)
+    months = changed.select("employee_id", F.make_date("period_year", "period_month", F.lit(1)).alias("_month"))
+    after = report.withColumn("_month", F.trunc("date", "month")).join(months, ["employee_id", "_month"], "left_semi").drop("_month")
+    earlier = changed.select(F.col("then_id").alias("upload_id"))
+    days, events = (rows.join(earlier, "upload_id", "left_semi") for rows in (imp.days, imp.events))
+    return changes.changed_days(allocation.daily_cost_report(days, events, p.unit_map, p.unit_keys, start, end), after)
+
+
+def trace_cost_units(spark: SparkSession, data_dir: str, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
+    """Every mapped event behind the daily report's minutes, with its calendar entry or note and its file."""
+    p = _p(spark, data_dir)
+    st, accepted = p.stored(), p.imported().accepted
+    files = p.raw.uploads.select("upload_id", "calendar_file", "punch_file")
+    live = accepted.join(st.outcomes.where("live").select("upload_id"), "upload_id", "left_semi").join(files, "upload_id")
+    return tracing.trace_cost_units(st.days, st.events, p.plan.distinct_calendar, live, p.unit_map, start, end)
+
+
 def check_ambiguous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events with more than one mapped category occurrence."""
     p = _p(spark, data_dir)

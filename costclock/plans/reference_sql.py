@@ -256,7 +256,7 @@ unit_map_all AS (
            []::VARCHAR[])) AS category
   FROM unit_keys k JOIN unit_configs u USING (config_id), (VALUES ('outlook'), ('kapow')) f(source)
 ),
-unit_map AS (SELECT cost_unit, source, category FROM unit_map_all WHERE config_id = 1)"""
+unit_map AS (SELECT DISTINCT cost_unit, source, category FROM unit_map_all WHERE config_id = 1)"""
 
 REPORT_UNITS = ("default_cost_unit", "overhead", "harbor", "lumen", "field_service")
 
@@ -798,3 +798,55 @@ FROM keys k
 LEFT JOIN mapped f ON f.config_id = 1 AND (f.year, f.month, f.cost_unit) = (k.year, k.month, k.cost_unit)
 LEFT JOIN mapped p ON p.config_id = k.config_id AND (p.year, p.month, p.cost_unit) = (k.year, k.month, k.cost_unit)
 WHERE coalesce(p.minutes, 0) <> coalesce(f.minutes, 0)"""
+
+# --- replacements, refreshed days and origins -------------------------------------
+
+PREVIEW_REPLACEMENT_SQL = "WITH" + _CHECKS + _REPLAY + """,
+pairs AS (
+  SELECT a.upload_id, a.employee_id, (
+           SELECT arg_max(c.upload_id, (c.committed_at, c.upload_id)) FROM committed c
+           WHERE (c.employee_id, c.period_year, c.period_month) = (a.employee_id, a.period_year, a.period_month)
+             AND c.committed_at < a.uploaded_at) AS stored_id
+  FROM accepted a
+),
+rows AS (
+  SELECT upload_id, 'timesheet' AS feed, date, booked_minutes, day_category, NULL::TIMESTAMP AS start, NULL::TIMESTAMP AS "end",
+         NULL::VARCHAR[] AS categories, NULL::BIGINT AS kapow_billed, NULL::VARCHAR AS kapow_note
+  FROM ingested_days
+  UNION ALL
+  SELECT upload_id, source, start::DATE, NULL, NULL, start, "end", categories,
+         (additional_metadata::JSON ->> 'kapow_billed')::BIGINT, additional_metadata::JSON ->> 'kapow_note'
+  FROM ingested_events
+),
+both_sides AS (
+  SELECT p.upload_id, p.employee_id, r.* EXCLUDE (upload_id), 1 AS stored, 0 AS staged FROM pairs p JOIN rows r ON r.upload_id = p.stored_id
+  UNION ALL
+  SELECT p.upload_id, p.employee_id, r.* EXCLUDE (upload_id), 0, 1 FROM pairs p JOIN rows r ON r.upload_id = p.upload_id WHERE p.stored_id IS NOT NULL
+)
+SELECT * EXCLUDE (stored, staged), sum(stored)::BIGINT AS n_stored, sum(staged)::BIGINT AS n_staged
+FROM both_sides GROUP BY ALL HAVING n_stored <> n_staged"""
+
+REFRESH_DAILY_COST_REPORT_SQL = f"""
+SELECT n.*, CASE WHEN t.employee_id IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM (SELECT * FROM ({DAILY_COST_REPORT_SQL}) EXCEPT SELECT * FROM ({DAILY_COST_REPORT_SQL.replace("upload_decisions", _KNOWN_DECISIONS)})) n
+LEFT JOIN ({DAILY_COST_REPORT_SQL.replace("upload_decisions", _KNOWN_DECISIONS)}) t ON (t.employee_id, t.date) = (n.employee_id, n.date)"""
+
+TRACE_COST_UNITS_SQL = "WITH" + _CHECKS + _REPLAY + _UNIT_MAP + f""",
+entries AS (
+  SELECT employee_id, upload_id, 'outlook' AS source, subject AS entry,
+         (({_dmy("start_date")})::VARCHAR || ' ' || {_hms("start_time")})::TIMESTAMP AS start,
+         (({_dmy("end_date")})::VARCHAR || ' ' || {_hms("end_time")})::TIMESTAMP AS "end",
+         string_split(coalesce(nullif(categories, ''), 'outlook_default'), ';') AS categories
+  FROM cal_distinct WHERE upload_id IN (SELECT upload_id FROM live) AND {_nonblank(_CAL_TEXT)}
+  UNION ALL
+  SELECT employee_id, upload_id, source, additional_metadata::JSON ->> 'kapow_note', start, "end", categories
+  FROM store_events WHERE source = 'kapow'
+),
+occurrences AS (SELECT *, unnest(categories) AS category FROM entries)
+SELECT d.employee_id, d.date, m.cost_unit, {_MIN} AS minutes, o.source, o.category, o.start, o."end", o.entry, o.upload_id,
+       CASE o.source WHEN 'outlook' THEN u.calendar_file ELSE u.punch_file END AS file_name
+FROM occurrences o
+JOIN unit_map m ON (m.source, m.category) = (o.source, o.category)
+JOIN uploads u ON u.upload_id = o.upload_id
+JOIN store_days d ON d.upload_id = o.upload_id AND d.date = o.start::DATE
+WHERE d.day_category = 'on_work' AND d.date BETWEEN DATE '2024-09-01' AND DATE '2025-02-28'"""

@@ -61,6 +61,9 @@ CASES = [
     ("decision_feedback", jobs.decision_feedback, R.DECISION_FEEDBACK_SQL),
     ("restated_cost_units", jobs.restated_cost_units, R.RESTATED_COST_UNITS_SQL),
     ("mapping_impact", jobs.mapping_impact, R.MAPPING_IMPACT_SQL),
+    ("preview_replacement", jobs.preview_replacement, R.PREVIEW_REPLACEMENT_SQL),
+    ("refresh_daily_cost_report", jobs.refresh_daily_cost_report, R.REFRESH_DAILY_COST_REPORT_SQL),
+    ("trace_cost_units", jobs.trace_cost_units, R.TRACE_COST_UNITS_SQL),
     ("meeting_load_by_attendee", jobs.meeting_load_by_attendee, R.MEETING_LOAD_BY_ATTENDEE_SQL),
 ]
 
