@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from .frames import Scratch
 from .words import ASCII_LOWER, WHITE_SPACE, chunks, find_words, hash_spans, mix, text_bytes
 
 #: 64-bit words of a filter that travel together between tasks.
@@ -124,8 +125,11 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
             rows = pa.array([int(t) for t, _ in own], pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("key").take(rows), pa.array([d for _, d in own], pa.binary())], names=["key", "line"])
 
-    found = named.mapInArrow(suspects, f"key {key_type}, line binary")
-    repeated = found.groupBy("line").agg(F.count("*").alias("n"), F.max("key").alias("keeper")).where(F.col("n") >= least_docs).select("line", "keeper")
+    # Written tables: the texts are searched once, and the join can split a line that very many documents hold
+    scratch = Scratch(spark, "line-dedup")
+    found = scratch.write(named.mapInArrow(suspects, f"key {key_type}, line binary"), "suspects")
+    keepers = found.groupBy("line").agg(F.count("*").alias("n"), F.max("key").alias("keeper"))
+    repeated = scratch.write(keepers.where(F.col("n") >= least_docs).select("line", "keeper"), "repeated")
     # a document without a key can't be the keeper of a line that one with a key holds
     dropped = found.join(repeated, "line").where(~F.col("key").eqNullSafe(F.col("keeper"))).groupBy("key").agg(F.collect_set("line").alias("lines"))
 
