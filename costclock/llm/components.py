@@ -35,24 +35,27 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     """(id, component) for every node of `links` (a long, b long) but the least of its component.
 
     Large-star and small-star steps alternate until nothing changes, which takes about
-    the logarithm of the longest path. Each round is one written table.
+    the logarithm of the longest path. What is joined is written first, so that a node
+    with very many neighbours can be split over tasks.
     """
     edges = lambda df: df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = scratch.write(edges(edges(links).distinct().mapInArrow(_union_find, "a long, b long")).distinct(), f"{name}-0")
     measure = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     before, turn = measure(links), 0
     while before[0]:
+        turn += 1
+        write = lambda df, step: scratch.write(df, f"{name}-{turn}{step}")
         # each node's larger neighbours move to its least neighbour
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
+        least = write(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m")), "-least")
         large = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
+        large = write(large.distinct(), "-large")
         # then each node and its smaller neighbours move to the least of them
-        down = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(down.withColumnRenamed("a", "node"), F.col("a") == F.col("node")).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        turn += 1
-        links = scratch.write(edges(small).distinct(), f"{name}-{turn}")
-        scratch.drop(f"{name}-{turn - 1}")
+        down = write(large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")), "-down")
+        small = large.join(down, F.col("a") == F.col("node")).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        links = write(edges(small).distinct(), "")
+        for done in (f"{turn - 1}", f"{turn}-least", f"{turn}-large", f"{turn}-down"):
+            scratch.drop(f"{name}-{done}")
         after = measure(links)
         if after == before:
             break

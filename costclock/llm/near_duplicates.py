@@ -185,7 +185,8 @@ def near_duplicates(
     copies = scratch.write(full.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("same", "first"), "copies")
     equal = full.join(copies, "same").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     single = full.join(equal.select(F.col("a").alias("id")), "id", "left_anti").select("id", F.explode("bands").alias("bucket"))
-    shared = single.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("lead"), F.count("*").alias("n")).where("n > 1").select("bucket", F.col("lead.id").alias("lead"))
+    leads = single.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("lead"), F.count("*").alias("n"))
+    shared = scratch.write(leads.where("n > 1").select("bucket", F.col("lead.id").alias("lead")), "shared")  # so that a large bucket can be split
     members = scratch.write(single.join(shared, "bucket").select("bucket", "id", "lead"), "members")
     chosen = named.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     sets = scratch.write(_full_sets(chosen, shingle_words), "sets")
