@@ -31,33 +31,33 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": pa.array(nodes, pa.int64()), "b": pa.array([parent[x] for x in nodes], pa.int64())})
 
 
+def _ends_at_least(links: DataFrame) -> bool:
+    """True if every node has one link down, to a node that has none; then that is its component's least."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.down").alias("n_down"), F.min("end.down").alias("least"))
+    return nodes.where("n_down > least").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(id, component) for every node of `links` (a long, b long) but the least of its component.
 
-    Large-star and small-star steps alternate until nothing changes, which takes about
-    the logarithm of the longest path. What is joined is written first, so that a node
-    with very many neighbours can be split over tasks.
+    Large-star and small-star steps alternate until each node is linked to its component's
+    least alone, which takes about the logarithm of the longest path. Each turn is one written table.
     """
     edges = lambda df: df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = scratch.write(edges(edges(links).distinct().mapInArrow(_union_find, "a long, b long")).distinct(), f"{name}-0")
-    measure = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-    before, turn = measure(links), 0
-    while before[0]:
-        turn += 1
-        write = lambda df, step: scratch.write(df, f"{name}-{turn}{step}")
+    # joined on the inverted number, so that the least neighbours, which were grouped by the
+    # number itself, are dealt anew: only then can a node with very many links be split over tasks
+    same_node = F.bitwise_not("a") == F.bitwise_not("node")
+    links, turn = scratch.write(edges(edges(links).distinct().mapInArrow(_union_find, "a long, b long")).distinct(), f"{name}-0"), 0
+    while not _ends_at_least(links):
         # each node's larger neighbours move to its least neighbour
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = write(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m")), "-least")
-        large = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = write(large.distinct(), "-large")
+        least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+        large = both.where("b > a").join(least, same_node).select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         # then each node and its smaller neighbours move to the least of them
-        down = write(large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")), "-down")
-        small = large.join(down, F.col("a") == F.col("node")).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = write(edges(small).distinct(), "")
-        for done in (f"{turn - 1}", f"{turn}-least", f"{turn}-large", f"{turn}-down"):
-            scratch.drop(f"{name}-{done}")
-        after = measure(links)
-        if after == before:
-            break
-        before = after
+        down = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+        small = large.join(down, same_node).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        turn += 1
+        links = scratch.write(edges(small).distinct(), f"{name}-{turn}")
+        scratch.drop(f"{name}-{turn - 1}")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

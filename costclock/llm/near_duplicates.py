@@ -186,8 +186,9 @@ def near_duplicates(
     equal = full.join(copies, "same").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     single = full.join(equal.select(F.col("a").alias("id")), "id", "left_anti").select("id", F.explode("bands").alias("bucket"))
     leads = single.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("lead"), F.count("*").alias("n"))
-    shared = scratch.write(leads.where("n > 1").select("bucket", F.col("lead.id").alias("lead")), "shared")  # so that a large bucket can be split
-    members = scratch.write(single.join(shared, "bucket").select("bucket", "id", "lead"), "members")
+    shared = leads.where("n > 1").select(F.col("bucket").alias("led"), F.col("lead.id").alias("lead"))
+    # inverted, so that the leaders are dealt anew and a large bucket can be split
+    members = scratch.write(single.join(shared, F.bitwise_not("bucket") == F.bitwise_not("led")).select("bucket", "id", "lead"), "members")
     chosen = named.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     sets = scratch.write(_full_sets(chosen, shingle_words), "sets")
 
@@ -197,7 +198,7 @@ def near_duplicates(
     found = connected_components(links, scratch, "led")
     labelled = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")).distinct()
     more = _confirm_rest(scratch.write(labelled, "labelled"), sets, least_percent)
-    groups = connected_components(scratch.write(links.union(more).union(equal), "all-links"), scratch, "groups")
+    groups = connected_components(equal.union(found).union(more), scratch, "groups")
 
     result = signed.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return result.withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)))
