@@ -5,6 +5,10 @@ nodes are numbered. A word without its letter i is then a pair of numbers, the n
 what lies before and that of what lies behind. Two words that replace one letter share
 such a pair. Where one word has a letter more, its pair equals a pair of neighbouring
 nodes of the other. So joins of integers find exactly the words at distance one.
+
+All joined tables grow with the vocabulary. Their files are up to a hundred times smaller
+than their rows in memory, so the joins ask for a merge: by the size of the files alone,
+whole tables would be collected and sent to every task.
 """
 
 from __future__ import annotations
@@ -53,12 +57,12 @@ def _trie_path(words: DataFrame, letters: Column, scratch: Scratch, name: str) -
     steps = words.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.char_length("word")), lambda i: F.substring(letters, F.lit(1), i))).alias("prefix"))
     nodes = scratch.write(steps.select("prefix").distinct().withColumn("node", F.monotonically_increasing_id()), f"{name}-nodes")
     path = F.array_sort(F.collect_list(F.struct(F.char_length("prefix").alias("depth"), "node")))
-    return steps.join(nodes, "prefix").groupBy("id").agg(F.transform(path, lambda step: step["node"]).alias(name))
+    return steps.join(nodes.hint("merge"), "prefix").groupBy("id").agg(F.transform(path, lambda step: step["node"]).alias(name))
 
 
 def _neighbours(words: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, other): every two words (id, word) that differ by one letter put in, left out or replaced, both ways."""
-    paths = _trie_path(words, F.col("word"), scratch, "heads").join(_trie_path(words, F.reverse("word"), scratch, "tails"), "id")
+    paths = _trie_path(words, F.col("word"), scratch, "heads").join(_trie_path(words, F.reverse("word"), scratch, "tails").hint("merge"), "id")
     paths = scratch.write(paths, "paths")
     length = F.size("heads") - 1
 
@@ -68,8 +72,8 @@ def _neighbours(words: DataFrame, scratch: Scratch) -> DataFrame:
         at = F.transform(places, lambda i: F.struct(F.get("heads", i).alias("head"), F.get("tails", length - skipped - i).alias("tail")))
         return paths.select(F.col("id").alias(id_), F.inline(at))
 
-    replaced = pairs(1, "id").join(pairs(1, "other"), ["head", "tail"]).where("id <> other").select("id", "other")
-    shorter = pairs(1, "id").join(pairs(0, "other"), ["head", "tail"]).select("id", "other")
+    replaced = pairs(1, "id").join(pairs(1, "other").hint("merge"), ["head", "tail"]).where("id <> other").select("id", "other")
+    shorter = pairs(1, "id").join(pairs(0, "other").hint("merge"), ["head", "tail"]).select("id", "other")
     return replaced.union(shorter).union(shorter.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
 
 
@@ -82,7 +86,7 @@ def _roots(forms: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         turn += 1
-        moved = scratch.write(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots-{turn}")
+        moved = scratch.write(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots-{turn}")
         scratch.drop(f"roots-{turn - 1}")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -105,13 +109,13 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_letters: int =
     words = scratch.write(counted.where(F.col("n") >= least_count).withColumn("id", F.monotonically_increasing_id()), "words")
     other = words.select(F.col("id").alias("other"), F.col("n").alias("near_n"), F.col("word").alias("near"))
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
-    near = _neighbours(words, scratch).join(other, "other").groupBy("id").agg(F.count("*").alias("n_near"), best)
+    near = _neighbours(words, scratch).join(other.hint("merge"), "other").groupBy("id").agg(F.count("*").alias("n_near"), best)
     taken = -F.col("best.order") >= dominance * F.col("n")
     variants = scratch.write(
-        words.join(near, "id", "left").select(
+        words.join(near.hint("merge"), "id", "left").select(
             "word", F.when(taken, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(taken, -F.col("best.order")).alias("form_n")
         ),
         "variants",
     )
     roots = _roots(variants.where("form is not null"), scratch)
-    return variants.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return variants.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from costclock.llm.spelling import spelling_variants
+from costclock.llm.frames import Scratch
+from costclock.llm.spelling import _neighbours, _trie_path, spelling_variants
 
 
 def variants_of(texts, least_letters=5, least_count=3):
@@ -43,3 +45,14 @@ def test_variants_match_all_pairs(spark, odd_docs):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("",), ("1 2",)], "text string")).count() == 0
+
+
+def test_no_table_is_collected(spark):
+    # files as small as these would be sent to every task, whatever their rows take in memory
+    words, scratch = spark.createDataFrame([(0, "harbour"), (1, "harbor")], "id long, word string"), Scratch(spark, "test")
+    results = [
+        _trie_path(words, F.col("word"), scratch, "heads"), _neighbours(words, Scratch(spark, "test")),
+        spelling_variants(spark.createDataFrame([("harbour " * 9 + "harbor " * 3,)], "text string")),
+    ]
+    for plan in (r._jdf.queryExecution().toString() for r in results):
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
