@@ -61,7 +61,8 @@ class _Runs:
         self.data, self.offsets = text_bytes(texts)
         size = max(8, length // 3)
         width = length - size + 1
-        anchors = _least_ahead(_substring_hashes(self.data, size), width)
+        hashes = _substring_hashes(self.data, size)
+        anchors = _least_ahead(hashes, width)
         owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))[: len(anchors)]
         starts = np.arange(len(anchors))
         fits = starts + length <= self.offsets[owner + 1]
@@ -76,10 +77,14 @@ class _Runs:
         self.starts = np.repeat(first, pieces) + nth * width
         self.stops = np.minimum(self.starts + width, np.repeat(stops, pieces))
         self.texts, self.anchors = owner[self.starts], anchors[self.starts].view(np.int64)
+        # an anchor that its run goes on with after the first substring of that hash occurs twice in it
+        twice = np.flatnonzero((hashes[: len(anchors)] == anchors)[:-1] & ~new[1:] & fits[:-1])
+        self.repeats = np.zeros(len(self.starts), dtype=bool)
+        self.repeats[np.searchsorted(self.starts, twice, side="right") - 1] = True
 
 
 def _anchors(named: DataFrame, length: int) -> DataFrame:
-    """(anchor, doc, n): how many runs of each text have an anchor."""
+    """(anchor, doc, n): how many runs of each text have an anchor; one that may repeat a passage counts twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -87,7 +92,8 @@ def _anchors(named: DataFrame, length: int) -> DataFrame:
             order = np.lexsort((runs.anchors, runs.texts))
             texts, anchors = runs.texts[order], runs.anchors[order]
             first = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (anchors[1:] != anchors[:-1]))[: len(order)])
-            counts = np.diff(np.append(first, len(order))).astype(np.int32)
+            total = np.append(0, np.cumsum(1 + runs.repeats[order]))
+            counts = np.diff(total[np.append(first, len(order))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(anchors[first]), part.column("doc").take(pa.array(texts[first])), pa.array(counts)], names=["anchor", "doc", "n"])
 
     return named.select("doc", "text").mapInArrow(run, "anchor long, doc long, n int")

@@ -50,6 +50,15 @@ def test_removal_matches_brute_force(spark, odd_docs, monkeypatch, shared_runs):
         assert sum(s.stop - s.start for s in r.removed) == r.n_removed and r.n_bytes == len((r.text or "").encode()) and (r.doc, r.spans) == (1, 2)
 
 
+def test_short_texts_that_repeat_themselves(spark):
+    # each has passages no other text shares, and too few for more than one run of them
+    rows = [(i, unit * n + tail) for i, (unit, n, tail) in enumerate([("y", 150, ""), ("ab", 60, "end"), ("0123456789", 13, "x"), ("a longer unit of some 40 letters or so. ", 4, ""), ("é", 52, "")])]
+    expected = left_of(rows, 100)
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id, r.text.encode()] for r in got)
+    assert all(r.n_removed for r in got)
+
+
 def test_keys_of_text_and_long_repeats(spark):
     rows = [("b", "y" * 50_000), ("a", "y" * 300), (None, "y" * 99), ("c", "word " * 20_000)]
     got = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
