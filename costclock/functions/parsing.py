@@ -3,6 +3,10 @@
 Every parser returns null for text it cannot read instead of raising, so a
 whole table can be checked in one pass and every bad value reported. The
 checks in ``operators.validation`` turn those nulls into violations.
+
+Each parser names its text once or twice only. Plans copy a parser into every condition
+and column that uses its result, and a copy that repeats its own parts soon makes a
+method of generated code that is too long for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -13,14 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \z ends each pattern, since $ would also match before a final line break.
-# d.M.yyyy: one or two digit day and month, four digit year, nothing else.
-DMY_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
+# d.M.yyyy: one or two digit day and month, four digit year; any other text has no groups.
+DMY_PATTERN = r"^(?s:([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})|.*)\z"
 # yyyy-MM-dd as written by the punch clock.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# H:m, one or two digits each (timesheet hours worked).
-HM_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
-# H:m:s, one or two digits each, seconds required, no zone offset.
-HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+# H:m from 0:0 to 23:59, one or two digits each (timesheet hours worked).
+HM_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
+# H:m:s from 0:0:0 to 23:59:59, one or two digits each, seconds required, no zone offset.
+HMS_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 # An integer as the punch clock writes billing flags.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -53,14 +57,7 @@ def _part(c: Column, sep: str, idx: int) -> Column:
 
 def dmy_date(c: Column) -> Column:
     """Parse ``d.M.yyyy`` into a date; null unless the text is a real date."""
-    iso = F.concat(
-        _part(c, ".", 3),
-        F.lit("-"),
-        F.lpad(_part(c, ".", 2), 2, "0"),
-        F.lit("-"),
-        F.lpad(_part(c, ".", 1), 2, "0"),
-    )
-    return F.when(c.rlike(DMY_PATTERN), iso.try_cast("date"))
+    return F.regexp_replace(c, DMY_PATTERN, "$3-$2-$1").try_cast("date")
 
 
 def iso_date(c: Column) -> Column:
@@ -73,25 +70,13 @@ def hm_minutes(c: Column) -> Column:
 
     Hours run 0-23 and minutes 0-59, so ``24:00`` and ``7.30`` are rejected.
     """
-    h = _part(c, ":", 1).try_cast("int")
-    m = _part(c, ":", 2).try_cast("int")
-    ok = c.rlike(HM_PATTERN) & (h <= 23) & (m <= 59)
-    return F.when(c == F.lit(""), F.lit(0).cast("long")).when(ok, (h * 60 + m).cast("long"))
+    h, m = (_part(c, ":", i).try_cast("long") for i in (1, 2))
+    return F.when(c == F.lit(""), F.lit(0).cast("long")).when(c.rlike(HM_PATTERN), h * 60 + m)
 
 
 def hms_text(c: Column) -> Column:
-    """Normalise ``H:m:s`` to ``HH:mm:ss``; null when unreadable or out of range."""
-    h, m, s = (_part(c, ":", i) for i in (1, 2, 3))
-    ok = (
-        c.rlike(HMS_PATTERN)
-        & (h.try_cast("int") <= 23)
-        & (m.try_cast("int") <= 59)
-        & (s.try_cast("int") <= 59)
-    )
-    return F.when(
-        ok,
-        F.concat(F.lpad(h, 2, "0"), F.lit(":"), F.lpad(m, 2, "0"), F.lit(":"), F.lpad(s, 2, "0")),
-    )
+    """``H:m:s`` as it is written; null when unreadable or out of range."""
+    return F.when(c.rlike(HMS_PATTERN), c)
 
 
 def wall_clock(date: Column, time_text: Column) -> Column:
@@ -100,11 +85,7 @@ def wall_clock(date: Column, time_text: Column) -> Column:
     The result is ``TIMESTAMP_NTZ``: no session time zone or daylight-saving
     rule touches it.
     """
-    t = hms_text(time_text)
-    return F.when(
-        date.isNotNull() & t.isNotNull(),
-        F.concat(date.cast("string"), F.lit(" "), t).try_cast("timestamp_ntz"),
-    )
+    return F.concat(date.cast("string"), F.lit(" "), hms_text(time_text)).try_cast("timestamp_ntz")
 
 
 def day_category(code: Column, comment: Column) -> Column:

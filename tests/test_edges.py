@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import golden
+from costclock.functions import parsing
 from costclock.functions.timecalc import floor_hours_text
 from costclock.operators import weekly
 from costclock.plans import jobs
@@ -24,6 +25,16 @@ def test_floor_hours_text(spark):
     assert got == ["7,80", "0,15", "5,83", "1,66", "-0,02", "0,00", "1,00", "23,98", "-1,00", "-1,02"]
 
 
+def test_parsers_do_not_repeat_their_text(spark):
+    # a plan copies them into conditions, where repeated parts multiply
+    parsed = str(parsing.wall_clock(parsing.dmy_date(F.col("start_date")), F.col("start_time")))
+    assert parsed.count("start_date") == 1 and parsed.count("start_time") <= 2
+    rows = [("1.2.2024", "7:5:3"), ("29.2.2023", "7:5:3"), ("1.2.2024\n", "7:5:3"), ("1.2.2024", "24:0:0"), ("1.2.2024", ""), ("1.2.2024", None), ("2024-02-01", "7:5:3")]
+    df = spark.createDataFrame(rows, "start_date string, start_time string")
+    got = df.select(parsing.wall_clock(parsing.dmy_date(F.col("start_date")), F.col("start_time"))).collect()
+    assert [r[0] for r in got] == [dt.datetime(2024, 2, 1, 7, 5, 3)] + [None] * 6
+
+
 def test_negative_session_alone_stays_negative(spark, tmp_path):
     punch = golden.PUNCH + [("ferry", "session", "2025-06-03", "23:00:00", "00:30:00", "0", "")]
     rows = _report(spark, golden.write_tables(str(tmp_path), punch=punch))
