@@ -18,9 +18,13 @@ from pyspark.sql import types as T
 from costclock.plans.warehouse import Warehouse
 
 
-def table_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 16, missing_files: str = "false") -> DataFrame:
-    """A file stream over a folder; ``missing_files`` passes over files that have been replaced since they were listed."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=missing_files).parquet(folder)
+def table_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None, missing_files: str = "false") -> DataFrame:
+    """A file stream over a folder, by default with all new files in one micro-batch.
+
+    ``missing_files`` passes over files that have been replaced since they were listed.
+    """
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", missing_files)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def table_source(wh: Warehouse, data_dir: str, name: str, table: DataFrame, key: list[str]) -> str:

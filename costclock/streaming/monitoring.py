@@ -26,12 +26,15 @@ VIOLATION_COUNTS_TABLE = "stream/violation_count_partials"
 
 
 def _follow_batches(wh: Warehouse, name: str, source: str, schema: str, target: str, partial: Callable[[DataFrame], DataFrame]) -> None:
-    """Writes ``partial`` of every import batch that has new files; its rows carry the batch_id."""
+    """Writes ``partial`` of every import batch that has new files; its rows carry the batch_id.
+
+    All new files come in one micro-batch, so an import batch of many files is read once.
+    """
     schema += ", batch_id bigint"
     stream = table_stream(wh.spark, wh.path(source), schema, missing_files="true").select("batch_id")
 
     def process(batch: DataFrame, _: int) -> None:
-        changed = [r.batch_id for r in batch.distinct().collect()]  # no more than files of a micro-batch
+        changed = [r.batch_id for r in batch.distinct().collect()]  # numbers of import batches, not rows
         rows = read_table(wh.spark, wh, source, schema).where(F.col("batch_id").isin(changed))
         wh.replace_partitions(partial(rows), target, ["batch_id"])
 

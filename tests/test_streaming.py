@@ -7,6 +7,7 @@ from costclock.operators import allocation
 from costclock.plans import jobs
 from costclock.plans.pipeline import Pipeline
 from costclock.plans.warehouse import Warehouse
+from costclock.sources.raw import TABLES
 from costclock.streaming import common, imports, monitoring
 
 
@@ -69,6 +70,28 @@ def test_a_replayed_import_batch_counts_once(spark, sf):
     assert [_bag(monitoring.stream_upload_minutes(spark, sf)), _bag(monitoring.stream_violation_counts(spark, sf))] == before
 
 
+def test_an_import_batch_of_many_files_is_read_once(spark, tmp_path):
+    wh, made = Warehouse(spark, str(tmp_path / "wh")), []
+    spark.range(40).selectExpr("id as k", "0L as batch_id").repartition(40).write.partitionBy("batch_id").parquet(wh.path("rows"))
+
+    def partial(rows):
+        made.append(1)
+        return rows.groupBy("batch_id").agg(F.sum("k").alias("total"))
+
+    monitoring._follow_batches(wh, "totals", "rows", "k long", "sums", partial)
+    assert len(made) == 1 and spark.read.parquet(wh.path("sums")).first().total == 780
+
+
+def test_all_waiting_uploads_are_imported_together(spark, sf, tmp_path):
+    for name in TABLES:
+        table = spark.read.parquet(f"{sf}/{name}.parquet")
+        table.repartition(20 if name == "uploads" else 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = _bag(imports.stream_import_uploads(spark, str(tmp_path)))
+    assert got == _bag(imports.stream_import_uploads(spark, sf))
+    status = spark.read.parquet(Warehouse.for_streams(spark, str(tmp_path)).path(imports.STATUS_TABLE))
+    assert [r.batch_id for r in status.select("batch_id").distinct().collect()] == [0]
+
+
 def test_streams_survive_tables_without_accepted_uploads(spark, data_root):
     odd = f"{data_root}/odd"
     assert imports.stream_import_uploads(spark, odd).count() > 0
