@@ -5,6 +5,7 @@ ingestion as the batch import (``operators.imports.ImportPlan``) on the
 uploads it holds. All checks are per upload, so a micro-batch's results
 equal the batch import's rows for those uploads. The line tables are
 restricted to the batch's uploads; an upload's lines are present when its row arrives.
+All uploads that wait go into one micro-batch, since each one searches the line tables.
 """
 
 from __future__ import annotations
