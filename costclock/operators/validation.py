@@ -111,9 +111,11 @@ def _field_problems(df: DataFrame, feed: str, problems: list[tuple[str, Column]]
     """Explode (field, bad) pairs into one row per offending field.
 
     The conditions are computed once in a projection (whole-stage codegen,
-    common subexpressions shared); the explode only reads the flags.
+    common subexpressions shared); the explode only reads the flags. Most rows
+    have no bad field and leave before any list is made for them.
     """
-    flags = df.select(
+    any_bad = reduce(Column.__or__, [F.coalesce(bad, F.lit(False)) for _, bad in problems])
+    flags = df.where(any_bad).select(
         "upload_id",
         "employee_id",
         *[F.col(field).alias(f"_v{i}") for i, (field, _) in enumerate(problems)],
