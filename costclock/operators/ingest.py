@@ -78,9 +78,16 @@ def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame, keep: tuple[
     that differ only in subject or extra columns give equal rows; all stay.
     Columns of either table named in ``keep`` follow at the end.
     """
-    lines = distinct_lines.where(~P.is_blank(*CALENDAR_TEXT)).drop("employee_id")
-    parsed = calendar_event_columns(lines.join(accepted, "upload_id"))
-    return parsed.where(
+    # The join may shuffle the lines, so their long texts are left behind before it.
+    parsed = calendar_event_columns(distinct_lines.where(~P.is_blank(*CALENDAR_TEXT))).select(
+        "upload_id",
+        "start",
+        "end",
+        P.calendar_categories(F.col("categories")).alias("categories"),
+        row_id(F.col("upload_id"), *CALENDAR_TEXT).alias("id"),
+        *[c for c in keep if c in distinct_lines.columns],
+    )
+    return parsed.join(accepted, "upload_id").where(
         F.to_date("start").between(F.col("period_first"), F.col("period_last"))
     ).select(
         "upload_id",
@@ -88,10 +95,10 @@ def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame, keep: tuple[
         "uploaded_at",
         "start",
         "end",
-        P.calendar_categories(F.col("categories")).alias("categories"),
+        "categories",
         F.lit("outlook").alias("source"),
         F.lit(None).cast("string").alias("additional_metadata"),
-        row_id(F.col("upload_id"), *CALENDAR_TEXT).alias("id"),
+        "id",
         *keep,
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import golden
 from costclock.functions import parsing
 from costclock.functions.timecalc import floor_hours_text
-from costclock.operators import weekly
+from costclock.operators import ingest, weekly
 from costclock.plans import jobs
 
 JUNE = (dt.date(2025, 6, 1), dt.date(2025, 6, 30))
@@ -219,3 +219,16 @@ def test_batch_without_calendar_events_is_refused(spark, tmp_path):
     imp = Pipeline.of(spark, folder).imported()
     with pytest.raises(ValueError, match="outlook"):
         preview.preview_batch(imp.days, imp.events, golden.UPLOAD, seed=1)
+
+
+def test_calendar_texts_are_not_joined(spark, tmp_path):
+    folder = golden.write_tables(str(tmp_path))
+    lines = spark.read.parquet(f"{folder}/calendar_lines.parquet")
+    accepted = jobs.Pipeline.of(spark, folder).imported().accepted
+    events = ingest.ingest_calendar(accepted, lines)
+    plan = events._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    sides = plan.left().output().mkString(" ") + plan.right().output().mkString(" ")
+    assert "start#" in sides and "description#" not in sides and "subject#" not in sides
+    assert events.count() > 0
