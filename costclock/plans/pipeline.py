@@ -67,6 +67,18 @@ class Stored:
     events: DataFrame
 
 
+def distinct_calendar_lines(lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """The distinct calendar lines of each upload.
+
+    A short list of repeated hashes goes to every task, so that lines without copies are
+    not shuffled.
+    """
+    repeated = wh.write(validation.repeated_line_hashes(lines), "repeated_lines")
+    if repeated.count() <= MOST_BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    return validation.dedup_calendar(lines, repeated)
+
+
 class Pipeline:
     """Import, commit and report stages of one data folder as it is now."""
 
@@ -164,12 +176,8 @@ class Pipeline:
         once however many tables depend on them.
         """
         store, plan = self.store, ImportPlan(raw)
-        # Distinct calendar lines feed both the checks and the ingestion. A short list of
-        # repeated hashes goes to every task, so that lines without copies are not shuffled.
-        repeated = self.wh.write(validation.repeated_line_hashes(raw.calendar_lines), "repeated_lines")
-        if repeated.count() <= MOST_BROADCAST_HASHES:
-            repeated = F.broadcast(repeated)
-        distinct = validation.dedup_calendar(raw.calendar_lines, repeated)
+        # distinct calendar lines feed both the checks and the ingestion
+        distinct = distinct_calendar_lines(raw.calendar_lines, self.wh)
         plan.use(distinct_calendar=store.add("calendar_distinct", distinct, sort_within=["upload_id"]))
         plan.use(violations=store.add("violations", plan.violations, sort_within=["upload_id"]))
         days = store.add("imported_days", plan.days.withColumn("month", F.trunc("date", "month")), ["month"], BY_DATE)

@@ -92,10 +92,14 @@ class Warehouse:
         self._versions[name] = version, df.schema
         return self.read(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Overwrite only the partitions ``df`` has rows for."""
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str], rebalance: bool = True) -> None:
+        """Overwrite only the partitions ``df`` has rows for.
+
+        Without ``rebalance`` each task writes its own rows, which spares a shuffle but
+        makes a file for every task and partition.
+        """
         (
-            df.hint("rebalance", *partition_by)
+            (df.hint("rebalance", *partition_by) if rebalance else df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)

@@ -65,13 +65,13 @@ def run_to_end(
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> DataFrame:
+def write_batch(df: DataFrame, wh: Warehouse, name: str, batch_id: int, rebalance: bool = True) -> DataFrame:
     """Write one micro-batch's rows as the ``batch_id`` partition of a table.
 
     Returns the written rows read back (empty with the same schema when the
     batch had none).
     """
-    wh.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), name, ["batch_id"])
+    wh.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), name, ["batch_id"], rebalance)
     schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
     return read_table(wh.spark, wh, name, schema).where(
         F.col("batch_id") == F.lit(batch_id)

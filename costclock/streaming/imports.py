@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from costclock.operators.imports import STATUS_COLUMNS, ImportPlan
 from costclock.operators.ingest import DAY_COLUMNS, EVENT_COLUMNS
+from costclock.plans.pipeline import distinct_calendar_lines
 from costclock.plans.warehouse import Warehouse
 from costclock.sources.raw import RawTables
 from costclock.streaming.common import read_table, run_to_end, table_source, table_stream, write_batch
@@ -36,8 +37,9 @@ def import_stream(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
         done = read_table(spark, wh, STATUS_TABLE, "upload_id bigint, batch_id bigint").where(F.col("batch_id") < batch_id)
         batch = batch.join(done, "upload_id", "left_anti")
         plan = ImportPlan(raw.of_uploads(batch))
-        # checks and ingestion both start from the distinct calendar lines
-        plan.use(distinct_calendar=write_batch(plan.distinct_calendar, wh, CALENDAR_TABLE, batch_id))
+        # Checks and ingestion both start from the distinct calendar lines, whose long texts stay in the tasks that read them.
+        distinct = distinct_calendar_lines(plan.raw.calendar_lines, Warehouse.for_data(spark, data_dir))
+        plan.use(distinct_calendar=write_batch(distinct, wh, CALENDAR_TABLE, batch_id, rebalance=False))
         plan.use(violations=write_batch(plan.violations, wh, VIOLATIONS_TABLE, batch_id))
         days = write_batch(plan.days.select(*DAY_COLUMNS, "id"), wh, DAYS_TABLE, batch_id)
         events = write_batch(plan.events.select(*EVENT_COLUMNS, "uploaded_at", "id"), wh, EVENTS_TABLE, batch_id)

@@ -97,3 +97,12 @@ def test_streams_survive_tables_without_accepted_uploads(spark, data_root):
     assert imports.stream_import_uploads(spark, odd).count() > 0
     monitoring.stream_upload_minutes(spark, odd).collect()
     monitoring.stream_violation_counts(spark, odd).collect()
+
+
+def test_long_calendar_texts_are_not_gathered_in_a_task(spark, sf, tmp_path):
+    for name in TABLES:
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(3 if name == "calendar_lines" else 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    imports.stream_import_uploads(spark, str(tmp_path))
+    lines = spark.read.parquet(Warehouse.for_streams(spark, str(tmp_path)).path(imports.CALENDAR_TABLE))
+    assert len(lines.inputFiles()) >= 3  # each task wrote what it read
+    assert lines.count() == jobs.dedup_calendar(spark, sf).count()
