@@ -110,6 +110,14 @@ def _tokenizers(byte_level: str, pieces: str) -> tuple[ByteLevel, SentencePieces
     return ByteLevel(byte_level), SentencePieces(pieces)
 
 
+@lru_cache(maxsize=1)
+def _spellings(byte_level: str, pieces: str) -> tuple[_Spelling, _Spelling]:
+    """The tokens' bytes alone; a worker that aligns gives up its tokenizers and the pieces they remember."""
+    one, other = _tokenizers(byte_level, pieces)
+    _tokenizers.cache_clear()
+    return one.spelling, other.spelling
+
+
 @lru_cache(maxsize=1)
 def _digits(count: int = 1 << 17) -> _Spelling:
     """Ids in decimal."""
@@ -145,6 +153,7 @@ def _tokenized(named: DataFrame, byte_level: str, pieces: str, key_type: str) ->
             b, first_b = other.encode(spaced)
             right = _spelled_right(a, first_a, one.spelling, data, offsets) & _spelled_right(b, first_b, other.spelling, data, offsets)
             yield pa.RecordBatch.from_arrays([part.column("key"), lists(a, first_a, right), lists(b, first_b, right)], names=["key", "a", "b"])
+            pa.default_memory_pool().release_unused()  # else it keeps what earlier batches took
 
     return named.mapInArrow(run, f"key {key_type}, a binary, b binary")
 
@@ -240,9 +249,10 @@ class _Windows:
 
 def _over_windows(tokens: DataFrame, byte_level: str, pieces: str, schema: str, make: Callable[[pa.RecordBatch, _Windows], pa.RecordBatch]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, other = _tokenizers(byte_level, pieces)
+        one, other = _spellings(byte_level, pieces)
         for part in chunks(batches, "a", 1 << 20):
-            yield make(part, _Windows(part.column("a"), part.column("b"), one.spelling, other.spelling))
+            yield make(part, _Windows(part.column("a"), part.column("b"), one, other))
+            pa.default_memory_pool().release_unused()
 
     return tokens.mapInArrow(run, schema)
 

@@ -7,6 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from costclock.llm import token_alignment
 from costclock.llm.token_alignment import align_tokenizers
 from costclock.llm.tokens import _byte_alphabet, tokenizer_file
 
@@ -52,3 +53,10 @@ def test_alignment_matches_all_pairs(spark, odd_docs, data_root, common_pairs):
 def test_nothing_to_align(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id string, text string"), *FILES).count() == 0
     assert align_tokenizers(spark.createDataFrame([("a", None), (None, "")], "doc_id string, text string"), *FILES).where("n_a = 0 and groups = ''").count() == 2
+
+
+def test_aligning_gives_up_the_tokenizers():
+    token_alignment._tokenizers(*FILES)
+    one, other = token_alignment._spellings(*FILES)
+    assert token_alignment._tokenizers.cache_info().currsize == 0
+    assert len(one.sizes) > 0 and len(other.sizes) > 0
