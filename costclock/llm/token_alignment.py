@@ -134,13 +134,18 @@ def _spelled_right(ids: np.ndarray, first: np.ndarray, spelling: _Spelling, data
     return right
 
 
+def _id_type(spelling: _Spelling) -> np.dtype:
+    """The little-endian numbers in which a vocabulary's ids are kept: 16 bits if all fit, which halves every batch."""
+    return np.dtype("<u2" if len(spelling.sizes) <= 1 << 16 else "<u4")
+
+
 def _tokenized(named: DataFrame, byte_level: str, pieces: str, key_type: str) -> DataFrame:
-    """(key, a, b): both tokenizers' ids of each text, as little-endian 32-bit numbers; none where bytes are lost."""
+    """(key, a, b): both tokenizers' ids of each text, as numbers of their `_id_type`; none where bytes are lost."""
 
-    def lists(ids: np.ndarray, first: np.ndarray, right: np.ndarray) -> pa.Array:
-        sizes = np.diff(first) * right
-        kept = ids[np.repeat(right, np.diff(first))].astype("<u4")
-        return pa.BinaryArray.from_buffers(pa.binary(), len(right), [None, pa.py_buffer(np.append(0, np.cumsum(sizes * 4)).astype(np.int32)), pa.py_buffer(kept.tobytes())])
+    def lists(ids: np.ndarray, first: np.ndarray, right: np.ndarray, spelling: _Spelling) -> pa.Array:
+        kept = ids[np.repeat(right, np.diff(first))].astype(_id_type(spelling))
+        ends = np.cumsum(np.diff(first) * right * kept.itemsize)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(right), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(kept.tobytes())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = _tokenizers(byte_level, pieces)
@@ -152,7 +157,7 @@ def _tokenized(named: DataFrame, byte_level: str, pieces: str, key_type: str) ->
             a, first_a, _, _ = one.encode(spaced)
             b, first_b = other.encode(spaced)
             right = _spelled_right(a, first_a, one.spelling, data, offsets) & _spelled_right(b, first_b, other.spelling, data, offsets)
-            yield pa.RecordBatch.from_arrays([part.column("key"), lists(a, first_a, right), lists(b, first_b, right)], names=["key", "a", "b"])
+            yield pa.RecordBatch.from_arrays([part.column("key"), lists(a, first_a, right, one.spelling), lists(b, first_b, right, other.spelling)], names=["key", "a", "b"])
             pa.default_memory_pool().release_unused()  # else it keeps what earlier batches took
 
     return named.mapInArrow(run, f"key {key_type}, a binary, b binary")
@@ -167,7 +172,7 @@ class _Windows:
     """
 
     def __init__(self, a: pa.Array, b: pa.Array, one: _Spelling, other: _Spelling):
-        (ids_a, first_a), (ids_b, first_b) = self._ids(a), self._ids(b)
+        (ids_a, first_a), (ids_b, first_b) = self._ids(a, one), self._ids(b, other)
         self.count_a, self.count_b = np.diff(first_a), np.diff(first_b)
         ends_a, ends_b = np.cumsum(one.sizes[ids_a]), np.cumsum(other.sizes[ids_b])
         stops_a, stops_b = self._anchors(ids_a, first_a, ends_a, one, ends_b), self._anchors(ids_b, first_b, ends_b, other, ends_a)
@@ -217,9 +222,10 @@ class _Windows:
         return ids[np.repeat(begins[windows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
     @staticmethod
-    def _ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        sizes = pc.binary_length(lists).to_numpy(zero_copy_only=False) // 4
-        return np.frombuffer(b"".join(lists.to_pylist()), dtype="<u4"), np.append(0, np.cumsum(sizes))
+    def _ids(lists: pa.Array, spelling: _Spelling) -> tuple[np.ndarray, np.ndarray]:
+        kind = _id_type(spelling)
+        sizes = pc.binary_length(lists).to_numpy(zero_copy_only=False) // kind.itemsize
+        return np.frombuffer(b"".join(lists.to_pylist()), dtype=kind).astype(np.uint32), np.append(0, np.cumsum(sizes))
 
     @staticmethod
     def _anchors(ids: np.ndarray, first: np.ndarray, ends: np.ndarray, spelling: _Spelling, others: np.ndarray) -> np.ndarray:
@@ -250,7 +256,7 @@ class _Windows:
 def _over_windows(tokens: DataFrame, byte_level: str, pieces: str, schema: str, make: Callable[[pa.RecordBatch, _Windows], pa.RecordBatch]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = _spellings(byte_level, pieces)
-        for part in chunks(batches, "a", 1 << 20):
+        for part in chunks(batches, "a", _id_type(one).itemsize << 18):
             yield make(part, _Windows(part.column("a"), part.column("b"), one, other))
             pa.default_memory_pool().release_unused()
 

@@ -60,3 +60,12 @@ def test_aligning_gives_up_the_tokenizers():
     one, other = token_alignment._spellings(*FILES)
     assert token_alignment._tokenizers.cache_info().currsize == 0
     assert len(one.sizes) > 0 and len(other.sizes) > 0
+
+
+def test_ids_take_as_few_bytes_as_their_vocabulary_allows(spark):
+    docs = spark.createDataFrame([("a", "one two three")], "key string, text string")
+    row = token_alignment._tokenized(docs, *FILES, "string").first()
+    n = align_tokenizers(docs, *FILES, key="key").first()
+    assert (len(row.a), len(row.b)) == (2 * n.n_a, 2 * n.n_b)
+    few, many = (token_alignment._Spelling([b"x"] * size) for size in (1 << 16, (1 << 16) + 1))
+    assert (token_alignment._id_type(few).itemsize, token_alignment._id_type(many).itemsize) == (2, 4)
