@@ -7,35 +7,38 @@ month. Attendee texts are ``;``-separated addresses, trimmed and lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costclock.functions import parsing as P
 from costclock.functions.timecalc import duration_minutes
 
+# Every character that Unicode calls white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 
 def live_calendar_lines(distinct_lines: DataFrame, live: DataFrame) -> DataFrame:
     """Distinct lines of live uploads starting in the upload's period month.
 
     ``live`` holds (upload_id, period_year, period_month) of live uploads.
     """
-    lines = distinct_lines.join(live, "upload_id")
     start = P.wall_clock(P.dmy_date(F.col("start_date")), F.col("start_time"))
     end = P.wall_clock(P.dmy_date(F.col("end_date")), F.col("end_time"))
-    return (
-        lines.select("*", start.alias("start"), end.alias("end"))
-        .where(
-            (F.year("start") == F.col("period_year")) & (F.month("start") == F.col("period_month"))
-        )
-    )
+    lines = distinct_lines.join(live, "upload_id").select("*", start.alias("start"), end.alias("end"))
+    # one condition, since the plan parses the start again for each
+    return lines.where(F.trunc("start", "month") == F.make_date("period_year", "period_month", F.lit(1)))
 
 
-def attendee_addresses(text):
-    items = F.transform(
-        F.split(F.coalesce(text, F.lit("")), ";", -1),
-        lambda x: F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", "")),
-    )
-    return F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
+def _items(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), ";", -1)
+
+
+def _address(item: Column) -> Column:
+    return F.lower(F.btrim(item, F.lit(WHITE_SPACE)))
+
+
+def attendee_addresses(text: Column) -> Column:
+    return F.array_distinct(F.filter(F.transform(_items(text), _address), lambda x: x != F.lit("")))
 
 
 def distinct_attendees(lines: DataFrame) -> DataFrame:
@@ -44,14 +47,16 @@ def distinct_attendees(lines: DataFrame) -> DataFrame:
     Lines are counted by attendee first, so a shared calendar with many attendees is
     spread over tasks, and the usual short lists need no sketch.
     """
-    per_address = lines.select(
+    per_item = lines.select(
         "employee_id",
         F.year("start").cast("int").alias("year"),
         F.month("start").cast("int").alias("month"),
-        F.posexplode_outer(attendee_addresses(F.col("attendees"))).alias("pos", "attendee"),
+        F.posexplode(_items(F.col("attendees"))).alias("pos", "item"),
     )
     month = ["employee_id", "year", "month"]
-    counted = per_address.groupBy(*month, "attendee").agg(F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_lines"))
+    # every line has a first item, if only an empty one, whose null address is not counted
+    address = F.nullif(_address(F.col("item")), F.lit("")).alias("attendee")
+    counted = per_item.groupBy(*month, address).agg(F.count_if(F.col("pos") == 0).alias("n_lines"))
     return counted.groupBy(*month).agg(F.sum("n_lines").alias("n_lines"), F.count("attendee").cast("double").alias("approx_distinct_attendees"))
 
 

@@ -44,7 +44,7 @@ T = TypeVar("T")
 
 # Configuration in force for reports.
 ACTIVE_CONFIG = 1
-# Hashes of 8 bytes that are sent to every task; more of them are joined by a shuffle.
+# Hashes of 8 bytes, or uploads with their months, that are sent to every task; more of them are joined by a shuffle.
 MOST_BROADCAST_HASHES = 2_000_000
 STAGED = ("staged_days", "staged_events")
 IMPORTED = ("calendar_distinct", "violations", "imported_days", "imported_events", "upload_status", "accepted_uploads", "import_log", *STAGED)
@@ -362,6 +362,8 @@ class Pipeline:
             if "live_calendar_lines" not in self._reports_by_name:
                 st = self.stored()
                 live = st.outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month")
+                if live.count() <= MOST_BROADCAST_HASHES:  # else the lines are shuffled with all their texts
+                    live = F.broadcast(live)
                 lines = attendees.live_calendar_lines(self.plan.distinct_calendar.drop("n_copies"), live)
                 self._reports_by_name["live_calendar_lines"] = self.wh.write(
                     lines.select("employee_id", "upload_id", "attendees", "start", "end"),

@@ -27,6 +27,26 @@ def test_distinct_attendees_within_five_percent(spark, sf):
         assert abs(r["approx_distinct_attendees"] - r["exact"]) <= 0.05 * r["exact"]
 
 
+def test_live_lines_are_joined_without_a_shuffle(spark, data_root, monkeypatch):
+    p = Pipeline(spark, f"{data_root}/sf0.001")
+    p.stored()
+    monkeypatch.setattr(p.wh, "write", lambda df, name: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = p.live_calendar_lines()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_attendees_are_trimmed_and_counted_once(spark):
+    texts = ["\u3000A@x.org\t;a@X.org; b c@x.org\xa0;;", " ; ", None, "a@x.org"]
+    lines = spark.createDataFrame([(1, t) for t in texts], "employee_id long, attendees string").withColumn("start", F.lit("2024-09-02 08:00:00").cast("timestamp_ntz"))
+    assert [r.a for r in lines.select(attendees.attendee_addresses(F.col("attendees")).alias("a")).collect()] == [["a@x.org", "b c@x.org"], [], [], ["a@x.org"]]
+    assert [tuple(r) for r in attendees.distinct_attendees(lines).collect()] == [(1, 2024, 9, 4, 2.0)]
+
+
 def test_active_employees_within_five_percent(spark, sf):
     approx = jobs.approx_active_employees(spark, sf)
     from costclock.operators.summaries import unit_values
