@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costclock.functions import parsing as P
 from costclock.functions.timecalc import duration_minutes
+from costclock.operators.ingest import read_calendar_lines
 
 # Every character that Unicode calls white space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -22,10 +22,8 @@ def live_calendar_lines(distinct_lines: DataFrame, live: DataFrame) -> DataFrame
 
     ``live`` holds (upload_id, period_year, period_month) of live uploads.
     """
-    start = P.wall_clock(P.dmy_date(F.col("start_date")), F.col("start_time"))
-    end = P.wall_clock(P.dmy_date(F.col("end_date")), F.col("end_time"))
-    lines = distinct_lines.join(live, "upload_id").select("*", start.alias("start"), end.alias("end"))
-    # one condition, since the plan parses the start again for each
+    lines = read_calendar_lines(distinct_lines).join(live, "upload_id")
+    # one condition, since the plan may parse the start again for each
     return lines.where(F.trunc("start", "month") == F.make_date("period_year", "period_month", F.lit(1)))
 
 

@@ -57,12 +57,20 @@ def ingest_timesheet(accepted: DataFrame, timesheet_lines: DataFrame) -> DataFra
     )
 
 
-def calendar_event_columns(distinct_lines: DataFrame) -> DataFrame:
-    """Parse the start, end and categories of distinct calendar lines."""
+def read_calendar_lines(distinct_lines: DataFrame) -> DataFrame:
+    """Distinct calendar lines with the start, end and id of their events.
+
+    Unreadable times are null, and so is the id of a blank line. Lines that have these
+    columns pass as they are: the import writes them once, and later steps then need
+    neither parse a line again nor read its long texts.
+    """
+    if {"start", "end", "id"} <= set(distinct_lines.columns):
+        return distinct_lines
     return distinct_lines.select(
         "*",
         P.wall_clock(P.dmy_date(F.col("start_date")), F.col("start_time")).alias("start"),
         P.wall_clock(P.dmy_date(F.col("end_date")), F.col("end_time")).alias("end"),
+        F.when(~P.is_blank(*CALENDAR_TEXT), row_id(F.col("upload_id"), *CALENDAR_TEXT)).alias("id"),
     )
 
 
@@ -79,12 +87,12 @@ def ingest_calendar(accepted: DataFrame, distinct_lines: DataFrame, keep: tuple[
     Columns of either table named in ``keep`` follow at the end.
     """
     # The join may shuffle the lines, so their long texts are left behind before it.
-    parsed = calendar_event_columns(distinct_lines.where(~P.is_blank(*CALENDAR_TEXT))).select(
+    parsed = read_calendar_lines(distinct_lines).where(F.col("id").isNotNull()).select(
         "upload_id",
         "start",
         "end",
         P.calendar_categories(F.col("categories")).alias("categories"),
-        row_id(F.col("upload_id"), *CALENDAR_TEXT).alias("id"),
+        "id",
         *[c for c in keep if c in distinct_lines.columns],
     )
     return parsed.join(accepted, "upload_id").where(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costclock.functions import parsing as P
+from costclock.operators.ingest import read_calendar_lines
 from costclock.sources.raw import CALENDAR_TEXT, TIMESHEET_TEXT
 
 # Header names each feed's file must carry.
@@ -188,7 +189,9 @@ def dedup_calendar(calendar_lines: DataFrame, repeated: DataFrame | None = None)
 
 
 def calendar_problems(distinct_lines: DataFrame) -> DataFrame:
-    lines = distinct_lines.where(~P.is_blank(*CALENDAR_TEXT))
+    # A start and an end that can be read have no bad field; only other lines are looked at closely.
+    unread = F.col("start").isNull() | F.col("end").isNull()
+    lines = read_calendar_lines(distinct_lines).where(unread & F.col("id").isNotNull())
     return _field_problems(
         lines,
         "calendar",

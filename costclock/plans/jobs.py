@@ -123,7 +123,7 @@ def dedup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct calendar lines per upload with their copy counts."""
     p = _p(spark, data_dir)
     p.imported()
-    return p.plan.distinct_calendar
+    return p.plan.distinct_calendar.select("upload_id", "employee_id", *CALENDAR_TEXT, "n_copies")
 
 
 def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:

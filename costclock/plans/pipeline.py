@@ -30,7 +30,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costclock.operators import allocation, attendees, mapping, replay, validation
+from costclock.operators import allocation, attendees, ingest, mapping, replay, validation
 from costclock.operators.closing import PERIOD
 from costclock.operators.imports import ImportPlan
 from costclock.operators.ingest import STORED_DAY_COLUMNS, STORED_EVENT_COLUMNS
@@ -67,16 +67,19 @@ class Stored:
     events: DataFrame
 
 
+def sent_to_tasks(few: DataFrame) -> DataFrame:
+    """Hashes or uploads that a join sends to every task, unless there are too many, so that the other side is not shuffled."""
+    return F.broadcast(few) if few.count() <= MOST_BROADCAST_HASHES else few
+
+
 def distinct_calendar_lines(lines: DataFrame, wh: Warehouse) -> DataFrame:
-    """The distinct calendar lines of each upload.
+    """The distinct calendar lines of each upload, with their events' start, end and id.
 
     A short list of repeated hashes goes to every task, so that lines without copies are
     not shuffled.
     """
-    repeated = wh.write(validation.repeated_line_hashes(lines), "repeated_lines")
-    if repeated.count() <= MOST_BROADCAST_HASHES:
-        repeated = F.broadcast(repeated)
-    return validation.dedup_calendar(lines, repeated)
+    repeated = sent_to_tasks(wh.write(validation.repeated_line_hashes(lines), "repeated_lines"))
+    return ingest.read_calendar_lines(validation.dedup_calendar(lines, repeated))
 
 
 class Pipeline:
@@ -180,6 +183,7 @@ class Pipeline:
         distinct = distinct_calendar_lines(raw.calendar_lines, self.wh)
         plan.use(distinct_calendar=store.add("calendar_distinct", distinct, sort_within=["upload_id"]))
         plan.use(violations=store.add("violations", plan.violations, sort_within=["upload_id"]))
+        plan.use(accepted=sent_to_tasks(plan.accepted))
         days = store.add("imported_days", plan.days.withColumn("month", F.trunc("date", "month")), ["month"], BY_DATE)
         events = store.add("imported_events", plan.events.withColumn("month", F.trunc(F.to_date("start"), "month")), ["month"], BY_START)
         plan.use(days=days, events=events)
@@ -222,7 +226,7 @@ class Pipeline:
             "work_events": lambda new: (imp.events.join(new, ["upload_id", "month"], "left_semi").select(*STORED_EVENT_COLUMNS, "month"), BY_START),
         }
         self._follow(live, "live_uploads", rows, one)
-        decided = outcomes.where(F.col("outcome").isin("committed", "discarded"))
+        decided = sent_to_tasks(outcomes.where(F.col("outcome").isin("committed", "discarded")))
         for name in STAGED:
             self.store.remove(name, decided, one)
 
@@ -245,8 +249,9 @@ class Pipeline:
                 return
         else:
             new = self.wh.write(live, f"{log_table}_new")
+        added = sent_to_tasks(new)
         for name, rows_of in tables.items():
-            rows, order = rows_of(new)
+            rows, order = rows_of(added)
             store.add(name, rows, ["month"], order)
         store.add(log_table, new)
 
@@ -361,9 +366,7 @@ class Pipeline:
         with self._stage_lock:
             if "live_calendar_lines" not in self._reports_by_name:
                 st = self.stored()
-                live = st.outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month")
-                if live.count() <= MOST_BROADCAST_HASHES:  # else the lines are shuffled with all their texts
-                    live = F.broadcast(live)
+                live = sent_to_tasks(st.outcomes.where(F.col("live")).select("upload_id", "period_year", "period_month"))
                 lines = attendees.live_calendar_lines(self.plan.distinct_calendar.drop("n_copies"), live)
                 self._reports_by_name["live_calendar_lines"] = self.wh.write(
                     lines.select("employee_id", "upload_id", "attendees", "start", "end"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import golden
 from costclock.functions import parsing
 from costclock.functions.timecalc import floor_hours_text
-from costclock.operators import ingest, weekly
+from costclock.operators import ingest, validation, weekly
 from costclock.plans import jobs
 
 JUNE = (dt.date(2025, 6, 1), dt.date(2025, 6, 30))
@@ -232,3 +232,30 @@ def test_calendar_texts_are_not_joined(spark, tmp_path):
     sides = plan.left().output().mkString(" ") + plan.right().output().mkString(" ")
     assert "start#" in sides and "description#" not in sides and "subject#" not in sides
     assert events.count() > 0
+
+
+def test_calendar_lines_are_read_once(spark, tmp_path):
+    p = jobs.Pipeline.of(spark, golden.write_tables(str(tmp_path)))
+    accepted, lines = p.imported().accepted, p.plan.distinct_calendar
+    for step in (ingest.ingest_calendar(accepted, lines), validation.calendar_problems(lines)):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" in plan and "description#" not in plan and "attendees#" not in plan
+
+
+def test_events_are_joined_to_uploads_without_a_shuffle(spark, tmp_path, monkeypatch):
+    p = jobs.Pipeline.of(spark, golden.write_tables(str(tmp_path)))
+    plans, add = {}, p.store.add
+
+    def noted(name, rows, *layout, **options):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return add(name, rows, *layout, **options)
+
+    monkeypatch.setattr(p.store, "add", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p.stored()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans["imported_events"].count("BroadcastHashJoin") >= 2  # calendar lines and punch sessions
+    assert "BroadcastHashJoin" in plans["work_events"] and "SortMergeJoin" not in plans["work_events"]
